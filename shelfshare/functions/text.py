@@ -16,16 +16,18 @@ def brand_key(text: Column, aliases: Mapping[str, str] = BRAND_ALIASES) -> Colum
 
     Spaces go and letters are upper-cased, accents stay. ``aliases`` then maps whole keys to others.
     """
-    key = F.upper(F.replace(text, F.lit(" ")))
-    if aliases:
-        lookup = F.create_map(*(F.lit(name) for pair in aliases.items() for name in pair))
-        key = F.coalesce(F.try_element_at(lookup, key), key)
-    return F.when(F.trim(text) != "", key)
+    # Between two spaces, which a key never holds, an alias can only match as a whole.
+    key = F.concat(F.lit(" "), F.upper(F.replace(text, F.lit(" "))), F.lit(" "))
+    for alias, name in aliases.items():
+        key = F.replace(key, F.lit(f" {alias} "), F.lit(name))
+    return F.when(F.trim(text) != "", F.trim(key))
 
 
 def product_brand(product: Column) -> Column:
-    """The brand as spelled in a product named ``<category> - <brand>``; empty if it has none."""
-    return F.split_part(product, F.lit(" - "), F.lit(2))
+    """The second piece of a product named ``<category> - <brand>``, as it is spelled; null without one."""
+    separator = " - "
+    rest = F.substr(product, F.instr(product, separator) + len(separator))
+    return F.when(product.contains(separator), F.substring_index(rest, separator, 1))
 
 
 def label_brand(label: Column) -> Column:

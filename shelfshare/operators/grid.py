@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.config import PageLayout
+from shelfshare.functions.arrays import computed_once
 from shelfshare.functions.numbers import is_finite
 from shelfshare.operators.joins import join_lookup
+from shelfshare.workspace import materialize
 
-LINE_KEY = ("file_path", "page_no", "row_no")
+PAGE_KEY = ("file_path", "page_no")
+LINE_KEY = (*PAGE_KEY, "row_no")
 
 # Page and line as one number that sorts in reading order. Spark aggregates numbers in a hash table
 # but has to sort for a struct.
@@ -35,13 +38,13 @@ def build_grid(tokens: DataFrame, layout: PageLayout = PageLayout()) -> DataFram
 
     A word goes whole into the column that holds its left edge. A column without words is empty text.
     """
-    words = _words(tokens)
+    lines = _lines(tokens, layout.line_gap)
     if layout.guess_cuts:
-        lines = _lines(words, layout.line_gap)
-        return _split_at_own_cuts(lines, _cuts_of_lines(lines))
-    cell = " + ".join(f"int(x >= {float(cut)!r}D)" for cut in layout.cuts)
-    lines = _lines(words.selectExpr("*", f"{cell} AS cell"), layout.line_gap, ["cell"])
-    return _with_cells(lines.selectExpr("*", "words.cell AS cell_numbers", f"{len(layout.cuts)} AS last_cell"))
+        return _split_at_own_cuts(materialize(lines))
+    cells = ", ".join(_text_of_cell(number) for number in range(len(layout.cuts) + 1))
+    return lines.selectExpr(*LINE_KEY, _placed_words(_cell_number(layout.cuts))).selectExpr(
+        *LINE_KEY, computed_once(f"array({cells})", "cells")
+    )
 
 
 def spread_cells(grid: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
@@ -51,8 +54,7 @@ def spread_cells(grid: DataFrame, layout: PageLayout = PageLayout()) -> DataFram
 
 def complete_lines(grid: DataFrame) -> DataFrame:
     """Drop every line with an empty cell: titles, footers, wrapped text and damaged lines."""
-    # Spark would push a plain filter below the step that builds the cells and so build them twice.
-    return grid.selectExpr(*LINE_KEY, "explode(if(array_contains(cells, ''), NULL, array(cells))) AS cells")
+    return grid.where("NOT array_contains(cells, '')")
 
 
 def first_copies(grid: DataFrame) -> DataFrame:
@@ -75,52 +77,53 @@ def guess_cuts(tokens: DataFrame, layout: PageLayout = PageLayout()) -> DataFram
     Returns ``cut_no`` from 1, its position ``x``, and as ``support`` how often that column is
     filled compared with the document's fullest one. A document without a table has no rows.
     """
-    return _cuts_of_lines(_lines(_words(tokens), layout.line_gap))
-
-
-def _words(tokens: DataFrame) -> DataFrame:
-    placed = tokens.where(is_finite(F.col("x")) & is_finite(F.col("y")))
-    return placed.selectExpr("file_path", "page_no", "x", "y", "trim(token) AS token").where("token <> ''")
+    return _cuts_of_lines(materialize(_lines(tokens, layout.line_gap)))
 
 
-def _lines(words: DataFrame, line_gap: float, extra: Sequence[str] = ()) -> DataFrame:
-    """Chain baselines into lines, each with its distinct ``words`` from left to right.
+def _lines(tokens: DataFrame, line_gap: float) -> DataFrame:
+    """Chain baselines into lines, each with its distinct ``words`` as an array of ``x, y, token``.
 
     Words are gathered by baseline first. That removes copies before the shuffle, and the window
     over a page then sees a few rows per line instead of every word.
     """
     down_the_page = "PARTITION BY file_path, page_no ORDER BY y"
     return (
-        words.groupBy("file_path", "page_no", "y")
-        .agg(F.collect_set(F.struct("x", "y", "token", *extra)).alias("words"))
-        .selectExpr("*", f"coalesce(y - lag(y) OVER ({down_the_page}) > {float(line_gap)!r}D, true) AS starts_line")
-        .selectExpr("*", f"int(count_if(starts_line) OVER ({down_the_page} ROWS UNBOUNDED PRECEDING)) AS row_no")
+        tokens.where(is_finite(F.col("x")) & is_finite(F.col("y")) & F.expr("trim(token) <> ''"))
+        # Spark sorts groups fastest by the first bytes of their first key, in which paths look alike.
+        .groupBy(F.expr("xxhash64(file_path, page_no, y)"), "file_path", "page_no", "y")
+        .agg(F.expr("collect_set(struct(x, y, token)) AS words"))
+        .selectExpr("*", f"y - lag(y) OVER ({down_the_page}) > {float(line_gap)!r}D AS after_gap")
+        .selectExpr("*", f"int(count_if(after_gap) OVER ({down_the_page} ROWS UNBOUNDED PRECEDING)) + 1 AS row_no")
         .groupBy(*LINE_KEY)
-        .agg(F.expr("sort_array(flatten(collect_list(words))) AS words"))
+        .agg(F.expr("flatten(collect_list(words)) AS words"))
     )
 
 
-def _with_cells(lines: DataFrame) -> DataFrame:
-    """Join the words of each cell. They are in order of x, so a cell is one stretch of the array."""
-    cells = """
-        transform(sequence(0, last_cell), cell -> array_join(
-            slice(texts,
-                  greatest(array_position(cell_numbers, cell), 1),
-                  size(cell_numbers) - size(array_remove(cell_numbers, cell))),
-            ' ')) AS cells"""
-    # The generator makes Spark take the two arrays out of ``words`` once per line, not once per cell.
-    arrays = "inline(array(struct(words.token AS texts, cell_numbers)))"
-    return lines.selectExpr(*LINE_KEY, "last_cell", arrays).selectExpr(*LINE_KEY, cells)
-
-
-def _split_at_own_cuts(lines: DataFrame, cuts: DataFrame) -> DataFrame:
-    by_document = cuts.groupBy("file_path").agg(F.expr("collect_list(x) AS cuts"))
-    return _with_cells(
-        join_lookup(lines, by_document, ["file_path"]).selectExpr(
-            "*",
-            "transform(words, word -> size(filter(cuts, cut -> cut <= word.x))) AS cell_numbers",
-            "size(cuts) AS last_cell",
-        )
+def _placed_words(cell: str) -> str:
+    """SQL for a line's ``words`` from left to right, trimmed, each with the ``cell`` that ``word`` falls into."""
+    placed = f"struct(word.x AS x, word.y AS y, trim(word.token) AS token, {cell} AS cell)"
+    return computed_once(f"sort_array(transform(words, word -> {placed}))", "words")
+
+
+def _cell_number(cuts: Sequence[float], first: int = 0) -> str:
+    """SQL that counts the cuts at or left of ``word.x`` by halving them."""
+    if not cuts:
+        return str(first)
+    middle = len(cuts) // 2
+    left, right = _cell_number(cuts[:middle], first), _cell_number(cuts[middle + 1 :], first + middle + 1)
+    return f"if(word.x < {float(cuts[middle])!r}D, {left}, {right})"
+
+
+def _text_of_cell(number: int | str) -> str:
+    return f"array_join(filter(words, word -> word.cell = {number}).token, ' ')"
+
+
+def _split_at_own_cuts(lines: DataFrame) -> DataFrame:
+    cuts = _cuts_of_lines(lines).groupBy("file_path").agg(F.expr("collect_list(x) AS cuts"))
+    return (
+        join_lookup(lines, cuts, ["file_path"])
+        .selectExpr(*LINE_KEY, "cuts", _placed_words("size(filter(cuts, cut -> cut <= word.x))"))
+        .selectExpr(*LINE_KEY, computed_once(f"transform(sequence(0, size(cuts)), n -> {_text_of_cell('n')})", "cells"))
     )
 
 
@@ -130,7 +133,7 @@ def _cell_starts(lines: DataFrame) -> DataFrame:
     Words come without widths, so a document's character pitch is read off its most tightly set
     prose. A word runs on if it follows a word without digits at about that pitch.
     """
-    steps = lines.selectExpr(
+    steps = lines.selectExpr("file_path", _placed_words(cell="0")).selectExpr(
         "file_path",
         """inline(transform(words, (word, n) -> struct(
                word.x AS x,

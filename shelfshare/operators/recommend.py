@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfshare.config import Policy
+from shelfshare.functions.arrays import brand_entry, brand_sum
 from shelfshare.functions.numbers import to_hundredths
 from shelfshare.functions.text import text_array
 from shelfshare.operators.joins import broadcast_if_small, join_lookup
-from shelfshare.operators.units import UNIT_KEY, brand_sum
+from shelfshare.operators.units import UNIT_KEY
 
 MOVE_COLUMNS = (*UNIT_KEY, "pog", "cohort", "recommended_brand", "rate", "space_allocation", "dollar_opportunity")
 
@@ -73,7 +74,7 @@ def assess(units: DataFrame, policy: Policy, **varied: Column) -> DataFrame:
     }
     return (
         units.withColumns(terms | varied)
-        .selectExpr("*", "get(brands, int(array_position(brands.brand, priority_brand)) - 1) AS priority")
+        .selectExpr("*", f"{brand_entry('priority_brand')} AS priority")
         .where("priority.brand_index IS NOT NULL")
         .selectExpr(
             "* EXCEPT (priority)",

@@ -1,4 +1,8 @@
-"""Sales in the long layout: one row per store and product."""
+"""Cleaning sales that come in the long layout, with one row per store and product.
+
+Clean sales have two forms. The *shares* form has one row per store and brand. The *stores* form has
+one row per store, with ``brand, dollar_sales, sales_share`` in the array ``sold``, sorted by brand.
+"""
 
 from __future__ import annotations
 
@@ -8,87 +12,116 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.config import BRAND_ALIASES
-from shelfshare.functions.numbers import finite
+from shelfshare.functions.arrays import brand_sum, computed_once
+from shelfshare.functions.numbers import finite, is_finite
 from shelfshare.functions.text import brand_key, product_brand
 from shelfshare.operators.joins import join_lookup
-from shelfshare.operators.shares import brand_share
 
 SALES_COLUMNS = ("store_number", "geography", "price_zone", "product", "dollar_sales")
 
+# Far more rows than a store has products in one category.
+CROWDED_STORE = 10_000
+
 
-def sales_shares(
-    sales: DataFrame, aliases: Mapping[str, str] = BRAND_ALIASES, scope: Sequence[str] = ()
+def clean_sales(
+    sales: DataFrame, aliases: Mapping[str, str] = BRAND_ALIASES, scope: Sequence[str] = (), crowded: bool = True
 ) -> DataFrame:
-    """Dollars and share of the store's sales for every store and brand.
+    """The stores form: each brand's dollars, over all its spellings, and its share of the store's total.
 
     Incomplete rows and products without a brand are left out, and copies count once. A store that
-    reports one product with two figures, or has two labels or price zones, is left out whole,
+    reports one product with two amounts, or has two labels or price zones, is left out whole,
     since none of its shares could be trusted. ``sales_rejects`` lists all these rows.
+
+    Before a store's rows are gathered, each product's are reduced to the lowest and the highest,
+    which differ if any two do. So no array outgrows the list of products, however many rows a
+    store has. A caller to whom ``has_crowded_store`` said no can spare that shuffle with ``crowded``.
     """
     store = [*scope, "store_number"]
-    per_store = f"OVER (PARTITION BY {', '.join(store)})"
+    rows = _usable(sales)
+    if crowded:
+        rows = _product_extremes(rows, store).selectExpr(*store, "product", "inline(array(low, high))")
+
+    def branded(figure: Column) -> Column:
+        return F.struct(brand_key(product_brand(figure.product), aliases).alias("brand"), figure.amount.alias("amount"))
+
+    brands = f"""
+        if(size(array_distinct(products.brand)) = size(products),
+           products,
+           transform(array_distinct(products.brand), name -> struct(
+               name AS brand, {brand_sum("if(b.brand = name, b.amount, 0D)", "products")} AS amount)))"""
+    sold = """
+        transform(brands, b -> struct(
+            b.brand AS brand, b.amount AS dollar_sales, try_divide(b.amount, total) AS sales_share))"""
     return (
-        _product_figures(sales, store)
-        .withColumn("fault", _store_fault(per_store))
-        .where("fault IS NULL")
-        .groupBy(
-            *store,
-            brand_key(product_brand(F.col("product")), aliases).alias("brand"),
-            "labels.geography",
-            "labels.price_zone",
+        rows.groupBy(*store)
+        .agg(
+            # Adding zero turns a negative zero into the plain one, of which it is a copy.
+            F.expr("collect_set(struct(product, dollar_sales + 0D AS amount)) AS figures"),
+            F.expr("collect_set(labels) AS labels"),
         )
-        .agg(F.expr("sum(dollar_sales) AS dollar_sales"))
-        .withColumn("sales_share", brand_share("dollar_sales", store))
+        .where("size(labels) = 1 AND size(array_distinct(figures.product)) = size(figures)")
+        .select(*store, F.expr("labels[0] AS labels"), F.sort_array(F.transform("figures", branded)).alias("products"))
+        .selectExpr(*store, "labels.*", f"{brands} AS brands")
+        .selectExpr("*", f"{brand_sum('b.amount')} AS total")
+        .selectExpr(*store, "geography", "price_zone", computed_once(sold, "sold"))
+    )
+
+
+def has_crowded_store(sales: DataFrame) -> bool:
+    """Whether any store has more rows than should be gathered in one array. Reads a single column."""
+    sizes = sales.where("store_number IS NOT NULL").groupBy("store_number").count()
+    return not sizes.where(f"count > {CROWDED_STORE}").isEmpty()
+
+
+def to_shares(stores: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The shares form of the stores form."""
+    return stores.selectExpr("*", "inline(sold)").select(
+        *scope, "store_number", "brand", "geography", "price_zone", "dollar_sales", "sales_share"
+    )
+
+
+def from_shares(shares: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The stores form of the shares form."""
+    return shares.groupBy(*scope, "store_number", "geography", "price_zone").agg(
+        F.expr("sort_array(collect_list(struct(brand, dollar_sales, sales_share))) AS sold")
     )
 
 
 def sales_rejects(sales: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each distinct row that ``sales_shares`` cannot use, with the reason and its number of copies."""
+    """Each distinct row that ``clean_sales`` cannot use, with the reason and its number of copies."""
     store = [*scope, "store_number"]
     faulty_stores = (
-        _product_figures(sales, store)
+        _product_extremes(_usable(sales), store)
         .groupBy(*store)
-        .agg(_store_fault().alias("fault"))
-        .where("fault IS NOT NULL")
+        .agg(
+            F.expr("""CASE WHEN max(low <> high) THEN 'repeated_product'
+                           WHEN min(low.labels) <> max(low.labels) THEN 'store_mismatch'
+                      END AS store_fault""")
+        )
+        .where("store_fault IS NOT NULL")
     )
+    reason = F.when(~_is_complete(), "missing_value").when(_has_brand(), F.col("store_fault")).otherwise("no_brand")
     return (
-        join_lookup(_with_finite_amounts(sales), faulty_stores, store, "left")
-        .withColumn("reason", F.coalesce(_row_fault(), "fault"))
+        join_lookup(sales, faulty_stores, store, "left")
+        .withColumns({"reason": reason, "dollar_sales": finite(F.col("dollar_sales"))})
         .where("reason IS NOT NULL")
         .groupBy(*scope, *SALES_COLUMNS, "reason")
         .agg(F.expr("count(*) AS copies"))
     )
 
 
-def _with_finite_amounts(sales: DataFrame) -> DataFrame:
-    return sales.withColumn("dollar_sales", finite(F.col("dollar_sales")))
+def _usable(sales: DataFrame) -> DataFrame:
+    return sales.where(_is_complete() & _has_brand()).selectExpr("*", "struct(geography, price_zone) AS labels")
 
 
-def _row_fault() -> Column:
-    """Why a row is unusable on its own; null for a good row."""
-    incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in SALES_COLUMNS))
-    return F.when(incomplete, "missing_value").when(F.trim(product_brand(F.col("product"))) == "", "no_brand")
+def _product_extremes(usable: DataFrame, store: Sequence[str]) -> DataFrame:
+    figure = "struct(labels, dollar_sales)"
+    return usable.groupBy(*store, "product").agg(F.expr(f"min({figure}) AS low"), F.expr(f"max({figure}) AS high"))
 
 
-def _product_figures(sales: DataFrame, store: Sequence[str]) -> DataFrame:
-    """One row per store and product, which says whether the product came with differing figures.
-
-    Comparing the lowest with the highest figure needs no list of them, so any number of rows of
-    one store shrinks to the size of its assortment before the first shuffle.
-    """
-    figure = "struct(struct(geography, price_zone) AS labels, dollar_sales)"
-    return (
-        _with_finite_amounts(sales)
-        .where(_row_fault().isNull())
-        .groupBy(*store, "product")
-        .agg(F.expr(f"min({figure}) AS lowest"), F.expr(f"max({figure}) AS highest"))
-        .selectExpr(*store, "product", "lowest.*", "lowest <> highest AS repeated")
-    )
+def _is_complete() -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in SALES_COLUMNS)) & is_finite(F.col("dollar_sales"))
 
 
-def _store_fault(over: str = "") -> Column:
-    """Why a store's product figures contradict each other, as an aggregate or ``over`` a window."""
-    return F.expr(f"""
-        CASE WHEN max(repeated) {over} THEN 'repeated_product'
-             WHEN min(labels) {over} <> max(labels) {over} THEN 'store_mismatch'
-        END""")
+def _has_brand() -> Column:
+    return F.trim(product_brand(F.col("product"))) != ""

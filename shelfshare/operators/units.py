@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfshare.functions.arrays import brand_sum, computed_once
 from shelfshare.operators.joins import distinct_values, join_lookup
 
 UNIT_KEY = ("store_number", "dbkey")
@@ -37,33 +38,30 @@ def clean_store_list(store_planograms: DataFrame) -> DataFrame:
     )
 
 
-def build_units(sales: DataFrame, space: DataFrame, store_list: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def build_units(stores: DataFrame, space: DataFrame, store_list: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The units form for every listed pair whose store has sales and whose planogram has space.
 
     A brand on one side only stays, with nulls for the other. Its index is its share of sales over
     its share of space, times 100, so 100 means that the shelf matches the sales.
 
-    Each side is folded to one row per key before the joins, which so move one row per unit
-    instead of one per unit and brand.
+    ``stores`` are clean sales in their stores form. With the space folded likewise, the joins move
+    one row per unit instead of one per unit and brand.
     """
-    sold = sales.groupBy(*scope, "store_number", "geography", "price_zone").agg(
-        F.expr("map_from_entries(collect_list(struct(brand, struct(dollar_sales, sales_share)))) AS sold")
-    )
-    shelved = space.groupBy("dbkey").agg(
-        F.expr("map_from_entries(collect_list(struct(brand, struct(space, space_share)))) AS shelved")
-    )
+    planograms = space.groupBy("dbkey").agg(F.expr("collect_list(struct(brand, space, space_share)) AS shelved"))
     brands = """
-        sort_array(map_values(map_zip_with(sold, shelved, (brand, sale, shelf) -> struct(
-            brand AS brand,
-            sale.dollar_sales AS dollar_sales,
-            sale.sales_share AS sales_share,
-            shelf.space AS space,
-            shelf.space_share AS space_share,
-            try_divide(sale.sales_share, shelf.space_share) * 100 AS brand_index,
-            try_divide(sale.dollar_sales, shelf.space) AS dollars_per_inch
-        )))) AS brands"""
-    units = join_lookup(join_lookup(store_list, shelved, ["dbkey"]), sold, ["store_number"])
-    return units.selectExpr(*scope, *UNIT_KEY, *UNIT_LABELS, brands)
+        sort_array(map_values(map_zip_with(
+            map_from_arrays(sold.brand, sold),
+            map_from_arrays(shelved.brand, shelved),
+            (brand, sale, shelf) -> struct(
+                brand AS brand,
+                sale.dollar_sales AS dollar_sales,
+                sale.sales_share AS sales_share,
+                shelf.space AS space,
+                shelf.space_share AS space_share,
+                try_divide(sale.sales_share, shelf.space_share) * 100 AS brand_index,
+                try_divide(sale.dollar_sales, shelf.space) AS dollars_per_inch))))"""
+    units = join_lookup(join_lookup(store_list, planograms, ["dbkey"]), stores, ["store_number"])
+    return units.selectExpr(*scope, *UNIT_KEY, *UNIT_LABELS, computed_once(brands, "brands"))
 
 
 def to_fact(units: DataFrame, scope: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
@@ -78,11 +76,6 @@ def from_fact(fact: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def brand_sum(value: str, brands: str = "brands") -> str:
-    """SQL that adds up ``value``, an expression in ``b``, over an array of brands, skipping nulls."""
-    return f"aggregate({brands}, 0D, (total, b) -> total + coalesce({value}, 0D))"
-
-
 def unit_totals(units: DataFrame) -> DataFrame:
     """Total sales and shelf of each unit, and how many brands it sells and shelves."""
     return units.selectExpr(

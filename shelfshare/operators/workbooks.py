@@ -16,7 +16,7 @@ from shelfshare.config import BRAND_ALIASES, WorkbookLayout
 from shelfshare.functions.numbers import parse_decimal, parse_identifier
 from shelfshare.functions.text import brand_key, position_of
 from shelfshare.operators.joins import join_lookup
-from shelfshare.operators.sales import SALES_COLUMNS, sales_rejects, sales_shares
+from shelfshare.operators.sales import SALES_COLUMNS, clean_sales, sales_rejects, to_shares
 from shelfshare.operators.shares import brand_share
 
 RECORD_COLUMNS = ("workbook", "sheet", "row_no", "sheet_role", *SALES_COLUMNS)
@@ -195,7 +195,7 @@ def workbook_sales(records: DataFrame, checked: DataFrame, aliases: Mapping[str,
         "sheets": merged_sales(checked).withColumn(
             "sales_share", brand_share("dollar_sales", ["workbook", "store_number"])
         ),
-        "long": sales_shares(_long_rows(records), aliases, ["workbook"]),
+        "long": to_shares(clean_sales(_long_rows(records), aliases, ["workbook"]), ["workbook"]),
     }
     sheets, long = (
         sales.selectExpr(

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfshare.config import Settings
 from shelfshare.operators import recommend, space, units
-from shelfshare.operators.sales import sales_shares
+from shelfshare.operators.grid import PAGE_KEY, build_grid
+from shelfshare.operators.sales import clean_sales, has_crowded_store
 from shelfshare.sources import inputs
-from shelfshare.workspace import materialize
+from shelfshare.workspace import materialize, run_together
 
 TABLES = (
     "pog_tokens",
@@ -103,15 +104,22 @@ class Chain:
         """The item master with brand keys and widths in inches."""
         return space.parse_items(self.item_master, self.settings.aliases)
 
+    @cached_property
+    def grid(self) -> DataFrame:
+        """The printed lines of all documents, split into cells."""
+        return build_grid(inputs.spread_if_small(self.pog_tokens, *PAGE_KEY), self.settings.page)
+
     @cached_property
     def planned_space(self) -> DataFrame:
         """Space per planogram and brand according to the planning system."""
-        return space.brand_space(self.shelf_positions.distinct(), self.items)
+        positions = inputs.spread_if_small(self.shelf_positions, "dbkey")
+        return space.brand_space(positions.distinct(), self.items)
 
     @cached_property
     def sales(self) -> DataFrame:
-        """Dollars and share of sales per store and brand."""
-        return sales_shares(self.store_sales, self.settings.aliases)
+        """The usable sales, one row per store with its brands' dollars and shares."""
+        rows = inputs.spread_if_small(self.store_sales, "store_number")
+        return clean_sales(rows, self.settings.aliases, crowded=has_crowded_store(self.store_sales))
 
     @cached_property
     def store_list(self) -> DataFrame:
@@ -121,7 +129,8 @@ class Chain:
     @cached_property
     def units(self) -> DataFrame:
         """The store table, one row per unit, from ``sales`` and ``planned_space``."""
-        return units.build_units(self.sales, self.planned_space, self.store_list)
+        parts = run_together(self.spark, lambda: self.sales, lambda: self.planned_space, lambda: self.store_list)
+        return units.build_units(*parts)
 
     @cached_property
     def stored_units(self) -> DataFrame:

@@ -9,9 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shelfshare.config import PageLayout
 from shelfshare.operators import documents, grid, space, units, workbooks
-from shelfshare.operators.sales import sales_rejects
+from shelfshare.operators.sales import from_shares, sales_rejects
 from shelfshare.plans.chain import Chain
 from shelfshare.sources.outputs import OutputFolder
 from shelfshare.workspace import materialize, run_together
@@ -29,14 +28,15 @@ class PrintedPlanograms:
     table: DataFrame
 
     @classmethod
-    def read(cls, tokens: DataFrame, layout: PageLayout) -> PrintedPlanograms:
+    def read(cls, chain: Chain) -> PrintedPlanograms:
         """Rebuild and clean the tables once; headers, placements and rejects all come from that."""
+        tokens = chain.pog_tokens
         lines, files = run_together(
-            tokens.sparkSession,
-            lambda: materialize(grid.clean_lines(grid.build_grid(tokens, layout))),
+            chain.spark,
+            lambda: materialize(grid.clean_lines(chain.grid)),
             lambda: materialize(documents.with_file_status(tokens.select("file_path").distinct())),
         )
-        judged = materialize(documents.judge_files(files, documents.find_headers(lines, layout)))
+        judged = materialize(documents.judge_files(files, documents.find_headers(lines, chain.settings.page)))
         return cls(judged, documents.table_lines(lines, judged))
 
     def placements(self) -> DataFrame:
@@ -57,7 +57,7 @@ class PrintedPlanograms:
 
 def extract_placements(chain: Chain, output: OutputFolder) -> DataFrame:
     """Write ``placements``, the usable lines of all printed planograms."""
-    printed = PrintedPlanograms.read(chain.pog_tokens, chain.settings.page)
+    printed = PrintedPlanograms.read(chain)
     output.write_all({"placements": printed.placements(), **printed.quarantine()})
     return output.read("placements")
 
@@ -65,7 +65,7 @@ def extract_placements(chain: Chain, output: OutputFolder) -> DataFrame:
 def extract_space(chain: Chain, output: OutputFolder) -> DataFrame:
     """Write ``space``, the inches and share of shelf per printed planogram and brand."""
     items = chain.items
-    printed = PrintedPlanograms.read(chain.pog_tokens, chain.settings.page)
+    printed = PrintedPlanograms.read(chain)
     output.write_all({"space": printed.space(items), **printed.quarantine()})
     return output.read("space")
 
@@ -109,7 +109,8 @@ def extract_store_table(chain: Chain, output: OutputFolder, run_id: str | None =
     )
 
     def join() -> None:
-        joined = units.build_units(output.read("sales"), output.read("space"), chain.store_list, BY_WORKBOOK)
+        stores = from_shares(output.read("sales"), BY_WORKBOOK)
+        joined = units.build_units(stores, output.read("space"), chain.store_list, BY_WORKBOOK)
         output.write("store_table", units.to_fact(joined, BY_WORKBOOK))
 
     output.run_once("store_table", run, join)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfshare.operators import revisions
 from shelfshare.operators.joins import distinct_values
-from shelfshare.operators.sales import sales_shares
+from shelfshare.operators.sales import clean_sales
 from shelfshare.operators.units import MEASURES, UNIT_KEY, UNIT_LABELS, build_units, to_fact
 from shelfshare.plans.chain import Chain
 from shelfshare.plans.extraction import PrintedPlanograms
@@ -97,7 +97,7 @@ def refresh_store_table(chain: Chain, output: OutputFolder) -> DataFrame:
         table.overwrite(fact_of(chain.sales, refreshed=False))
     stores = revisions.revised_stores(chain.sales_revisions)
     ledger = revisions.revised_ledger(revisions.of_stores(chain.store_sales, stores), chain.sales_revisions)
-    revised = sales_shares(revisions.current_sales(ledger), chain.settings.aliases)
+    revised = clean_sales(revisions.current_sales(ledger), chain.settings.aliases)
     table.replace(fact_of(revised, refreshed=True), stores)
     return table.read()
 
@@ -114,7 +114,7 @@ def merge_printed_space(chain: Chain, output: OutputFolder) -> DataFrame:
         if not table.exists():
             table.overwrite(chain.planned_space.withColumn("source", F.lit("positions")))
 
-    _, printed = run_together(chain.spark, start, lambda: PrintedPlanograms.read(chain.pog_tokens, chain.settings.page))
+    _, printed = run_together(chain.spark, start, lambda: PrintedPlanograms.read(chain))
     run_together(
         chain.spark,
         lambda: table.replace(printed.space(chain.items).withColumn("source", F.lit("documents"))),

@@ -8,6 +8,7 @@ from shelfshare.config import PageLayout, Settings
 from shelfshare.operators import documents, grid
 from shelfshare.plans import extraction
 from shelfshare.plans.chain import Chain
+from shelfshare.sources.inputs import spread_if_small
 from shelfshare.sources.outputs import OutputFolder
 from shelfshare.workspace import materialize, run_together
 
@@ -19,22 +20,22 @@ def planogram_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guess_column_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's column boundaries, found from its words, for layouts whose cuts are not configured."""
-    return grid.guess_cuts(Chain(spark, data_dir).pog_tokens)
+    return grid.guess_cuts(spread_if_small(Chain(spark, data_dir).pog_tokens, *grid.PAGE_KEY))
 
 
 def tokens_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The printed lines of all documents, each split into the cells of the standard layout."""
-    return grid.spread_cells(grid.build_grid(Chain(spark, data_dir).pog_tokens))
+    return grid.spread_cells(Chain(spark, data_dir).grid)
 
 
 def clean_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those lines without titles, footers, incomplete lines, reprints and repeated page headings."""
-    return grid.spread_cells(grid.clean_lines(grid.build_grid(Chain(spark, data_dir).pog_tokens)))
+    return grid.spread_cells(grid.clean_lines(Chain(spark, data_dir).grid))
 
 
 def document_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has its header, and in which cells it prints UPC, facings and description."""
-    return documents.find_headers(grid.clean_lines(grid.build_grid(Chain(spark, data_dir).pog_tokens)))
+    return documents.find_headers(grid.clean_lines(Chain(spark, data_dir).grid))
 
 
 def extract_placements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
     tokens = chain.pog_tokens
     files, lines = run_together(
-        spark, lambda: materialize(documents.list_files(tokens)), lambda: materialize(grid.build_grid(tokens))
+        spark, lambda: materialize(documents.list_files(tokens)), lambda: materialize(chain.grid)
     )
     return documents.audit(files, lines, chain.item_master)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfshare.config import HEADLINE_BRANDS
 from shelfshare.operators import diagnostics, explore, reshape, workbooks
+from shelfshare.operators.sales import to_shares
 from shelfshare.plans import extraction
 from shelfshare.plans.chain import Chain
 from shelfshare.segmentation import knee
@@ -38,7 +39,7 @@ def brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's dollars and share of its store's sales."""
-    return Chain(spark, data_dir).sales
+    return to_shares(Chain(spark, data_dir).sales)
 
 
 def sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +50,12 @@ def sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_sales(spark: SparkSession, data_dir: str, brands: Sequence[str] = HEADLINE_BRANDS) -> DataFrame:
     """One row per store, with the sales and share of the chosen brands and of all others together."""
     ids, measures = ["store_number", "geography", "price_zone"], {"dollar_sales": "sales", "sales_share": "share"}
-    return reshape.pivot_brands(Chain(spark, data_dir).sales, ids, brands, measures)
+    return reshape.pivot_brands(store_sales_share(spark, data_dir), ids, brands, measures)
 
 
 def sales_share_histogram(spark: SparkSession, data_dir: str, bins: int = 5) -> DataFrame:
     """How each brand's share of sales is spread over the stores."""
-    shares = materialize(Chain(spark, data_dir).sales.select("brand", "sales_share"))
+    shares = materialize(store_sales_share(spark, data_dir).select("brand", "sales_share"))
     return explore.histogram(shares, "sales_share", ["brand"], bins).withColumnRenamed("count", "stores")
 
 

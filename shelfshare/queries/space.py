@@ -55,7 +55,7 @@ def select_space_columns(spark: SparkSession, data_dir: str, include: str = "spa
 def union_space_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The space figures of documents, positions and the hand-kept sheet in one table, each under its source."""
     chain = Chain(spark, data_dir)
-    printed = PrintedPlanograms.read(chain.pog_tokens, chain.settings.page)
+    printed = PrintedPlanograms.read(chain)
     accepted = printed.files.where("reason IS NULL").select("dbkey", "file_path")
     return space.stack_sources(
         {
@@ -69,7 +69,7 @@ def union_space_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_space_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each brand's space in the planning system differs from that in the printed planogram."""
     chain = Chain(spark, data_dir)
-    printed = PrintedPlanograms.read(chain.pog_tokens, chain.settings.page)
+    printed = PrintedPlanograms.read(chain)
     return space.compare_editions(printed.space(chain.items), chain.planned_space)
 
 

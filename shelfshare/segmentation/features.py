@@ -28,16 +28,16 @@ class Features:
 
 def unit_mixes(units: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Each unit's key, any ``extra`` columns and its ``mix``, a map from sold brand to share."""
-    sold = "filter(brands, b -> b.dollar_sales IS NOT NULL)"
-    mix = f"map_from_entries(transform({sold}, b -> struct(b.brand, coalesce(b.sales_share, 0D)))) AS mix"
-    return units.selectExpr(*UNIT_KEY, *extra, mix)
+    return units.selectExpr(*UNIT_KEY, *extra, _mix("filter(brands, b -> b.dollar_sales IS NOT NULL)"))
 
 
-def store_mixes(sales: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """The same for each store of a table of sales shares."""
-    return sales.groupBy("store_number", *extra).agg(
-        F.expr("map_from_entries(collect_list(struct(brand, coalesce(sales_share, 0D)))) AS mix")
-    )
+def store_mixes(stores: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The same for each store of the clean sales."""
+    return stores.selectExpr("store_number", *extra, _mix("sold"))
+
+
+def _mix(sold: str) -> str:
+    return f"map_from_entries(transform({sold}, b -> struct(b.brand, coalesce(b.sales_share, 0D)))) AS mix"
 
 
 def build_features(mixes: DataFrame, by: str | None = None) -> Features:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Depths closer than this count as equal.
 _EQUAL = "1e-9"
@@ -40,7 +39,7 @@ def with_knee(curves: DataFrame, values: str) -> DataFrame:
     )
 
 
-def sales_curve_knees(sales: DataFrame) -> DataFrame:
+def sales_curve_knees(stores: DataFrame) -> DataFrame:
     """For each store, how many brands it sells and the knee of their sales in falling order."""
-    curves = sales.groupBy("store_number").agg(F.expr("sort_array(collect_list(dollar_sales), false) AS curve"))
+    curves = stores.selectExpr("store_number", "sort_array(sold.dollar_sales, false) AS curve")
     return with_knee(curves, "curve").selectExpr("store_number", "size(curve) AS points", "knee")

@@ -41,7 +41,7 @@ def placements_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
 
     def update(tokens: DataFrame, batch_id: int) -> None:
         arrived = {
-            "printed_lines": grid.clean_lines(grid.build_grid(tokens, layout)),
+            "printed_lines": grid.clean_lines(grid.build_grid(inputs.spread_if_small(tokens, *grid.PAGE_KEY), layout)),
             "printed_files": tokens.select("file_path").distinct(),
         }
         key = planogram_key(F.col("file_path"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.operators import revisions
-from shelfshare.operators.sales import sales_shares
+from shelfshare.operators.sales import clean_sales, to_shares
 from shelfshare.operators.units import UNIT_KEY, build_units, to_fact
 from shelfshare.plans.chain import Chain
 from shelfshare.plans.maintenance import SalesLedger
@@ -63,9 +63,9 @@ def sales_shares_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
 
     def start() -> None:
         if not table.exists():
-            table.overwrite(chain.sales)
+            table.overwrite(to_shares(chain.sales))
 
-    return _store_feed(chain, inbox, table, start, lambda shares, stores: shares)
+    return _store_feed(chain, inbox, table, start, lambda sales, stores: to_shares(sales))
 
 
 def index_alerts_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
@@ -76,16 +76,16 @@ def index_alerts_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
     """
     table = KeyedTable(chain.spark, output.path("live_alerts"), ALERTS, ["store_number"])
 
-    def fact_of(shares: DataFrame) -> DataFrame:
-        return to_fact(build_units(shares, output.read("baseline/space"), output.read("baseline/store_list")))
+    def fact_of(sales: DataFrame) -> DataFrame:
+        return to_fact(build_units(sales, output.read("baseline/space"), output.read("baseline/store_list")))
 
     def write_baseline() -> None:
         output.write_all({"baseline/space": chain.planned_space, "baseline/store_list": chain.store_list})
         output.write("baseline/indexes", fact_of(chain.sales).select(*UNIT_KEY, "brand", "brand_index"))
 
-    def alerts(shares: DataFrame, stores: DataFrame) -> DataFrame:
+    def alerts(sales: DataFrame, stores: DataFrame) -> DataFrame:
         before = revisions.of_stores(output.read("baseline/indexes"), stores)
-        return revisions.index_alerts(before, fact_of(shares), chain.settings.policy)
+        return revisions.index_alerts(before, fact_of(sales), chain.settings.policy)
 
     return _store_feed(chain, inbox, table, lambda: output.run_once("baseline", "written", write_baseline), alerts)
 
@@ -100,7 +100,7 @@ def _store_feed(
     """Merge each batch into a sales ledger, then replace the stores that it names in ``table``.
 
     One figure changes all shares of its store and can get the store rejected or accepted again,
-    so stores are recomputed whole: ``rows_of`` is given their new shares and their numbers. The
+    so stores are recomputed whole: ``rows_of`` is given their clean sales and their numbers. The
     ledger lies in the table's folder, which lets several feeds share an output folder.
     """
     ledger = SalesLedger(OutputFolder(chain.spark, table.path))
@@ -112,7 +112,7 @@ def _store_feed(
             lambda: ledger.merge(batch, f"batch-{batch_id}"),
             lambda: materialize(revisions.revised_stores(batch)),
         )
-        shares = sales_shares(revisions.of_stores(ledger.sales(), stores), chain.settings.aliases)
-        table.replace(rows_of(shares, stores), stores)
+        sales = clean_sales(revisions.of_stores(ledger.sales(), stores), chain.settings.aliases)
+        table.replace(rows_of(sales, stores), stores)
 
     return Feed(inbox.stream(chain.spark, inputs.REVISIONS), table, update)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfshare.queries import sql
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:
@@ -19,6 +23,23 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def expected_rows(folder: str, name: str) -> pa.Table:
+    """The result of one of the library's SQL files."""
+    return run_sql(folder, sql.statement(name))
+
+
+def run_queries(spark: SparkSession, folder: str, queries: Iterable[Callable]) -> dict[str, Future[pa.Table]]:
+    """The outcome of each query by name. On small tables most time goes into planning, so several run at once."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {query.__name__: pool.submit(lambda q: q(spark, folder).toArrow(), query) for query in queries}
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a small result as sorted tuples, nulls first."""
+    rows = map(tuple, frame.select(*columns or ["*"]).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any order and up to rounding in the last digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
