@@ -1,7 +1,9 @@
-"""SQL fragments for the arrays in which a row carries its brands, words or cells."""
+"""Working with the arrays in which a row carries its brands, words or cells."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 
 def computed_once(expression: str, name: str) -> str:
     """SQL that selects a costly ``expression`` as ``name``, for a column that later steps filter on.
@@ -12,9 +14,10 @@ def computed_once(expression: str, name: str) -> str:
     return f"explode(array({expression})) AS {name}"
 
 
-def brand_entry(brand: str, brands: str = "brands") -> str:
-    """SQL for the entry of ``brand`` in an array of brands; null if there is none."""
-    return f"get({brands}, int(array_position({brands}.brand, {brand})) - 1)"
+def with_slots(rows: DataFrame, wanted: str) -> DataFrame:
+    """Add ``slots``: for each name in the array column ``wanted``, its entry in ``brands`` or null."""
+    slots = f"transform({wanted}, name -> get(brands, int(array_position(names, name)) - 1))"
+    return rows.selectExpr("*", computed_once("brands.brand", "names")).selectExpr("* EXCEPT (names)", f"{slots} AS slots")
 
 
 def brand_sum(value: str, brands: str = "brands") -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfshare.config import BRAND_ALIASES, Policy
 from shelfshare.functions.text import brand_key, label_brand, product_brand, text_array
 from shelfshare.operators.joins import join_lookup
-from shelfshare.operators.recommend import assess, index_band
+from shelfshare.operators.recommend import has_priority_index, index_band
 from shelfshare.operators.space import stack_sources
 from shelfshare.operators.units import brand_list, to_fact
 from shelfshare.workspace import materialize
@@ -81,19 +81,17 @@ def store_funnel(
 
     The store numbers of all steps are stacked and counted in one aggregation instead of joined.
     """
-    steps = {
-        "known": raw_store_list,
-        "reported": raw_sales,
-        "accepted": sales,
-        "listed": store_list,
-        "shelved": units,
-        "recommended": assess(units, policy),
-    }
+    tables = {"known": raw_store_list, "reported": raw_sales, "accepted": sales, "listed": store_list}
+    steps = {step: rows.select("store_number") for step, rows in tables.items()}
+    steps["shelved"] = units.select("store_number", has_priority_index(policy).alias("in_cohort"))
     return (
-        stack_sources({step: rows.select("store_number") for step, rows in steps.items()})
-        .dropna()
+        stack_sources(steps)
+        .where("store_number IS NOT NULL")
         .groupBy("store_number")
-        .agg(*(F.expr(f"count_if(source = '{step}') AS {step}") for step in steps))
+        .agg(
+            *(F.expr(f"count_if(source = '{step}') AS {step}") for step in steps),
+            F.expr("count_if(in_cohort) AS recommended"),
+        )
         .selectExpr(
             "store_number",
             """CASE WHEN reported = 0 THEN 'no_sales'
@@ -131,9 +129,8 @@ def brand_ranks(units: DataFrame, policy: Policy) -> DataFrame:
 
     These are the units with an index for the priority brand; in them a missing index counts as 0.
     """
-    charted = F.exists("brands", lambda b: (b.brand == policy.priority_brand) & b.brand_index.isNotNull())
     totals = materialize(
-        to_fact(units.withColumn("charted", charted), extra=["charted"])
+        to_fact(units.withColumn("charted", has_priority_index(policy)), extra=["charted"])
         .groupBy("brand")
         .agg(F.expr("sum(brand_index) FILTER (WHERE charted) AS index_total"), F.expr("count(brand_index) AS indexed"))
     )

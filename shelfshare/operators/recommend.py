@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfshare.config import Policy
-from shelfshare.functions.arrays import brand_entry, brand_sum
+from shelfshare.functions.arrays import brand_sum
 from shelfshare.functions.numbers import to_hundredths
 from shelfshare.functions.text import text_array
 from shelfshare.operators.joins import broadcast_if_small, join_lookup
@@ -59,6 +59,11 @@ def top_brands(units: DataFrame) -> DataFrame:
     )
 
 
+def has_priority_index(policy: Policy) -> Column:
+    """Whether a unit has an index for the priority brand. Only such units are in a cohort."""
+    return F.exists("brands", lambda b: (b.brand == policy.priority_brand) & b.brand_index.isNotNull())
+
+
 def assess(units: DataFrame, policy: Policy, **varied: Column) -> DataFrame:
     """Judge every unit on its own. Units without an index for the priority brand drop out.
 
@@ -74,7 +79,7 @@ def assess(units: DataFrame, policy: Policy, **varied: Column) -> DataFrame:
     }
     return (
         units.withColumns(terms | varied)
-        .selectExpr("*", f"{brand_entry('priority_brand')} AS priority")
+        .selectExpr("*", "get(brands, int(array_position(brands.brand, priority_brand)) - 1) AS priority")
         .where("priority.brand_index IS NOT NULL")
         .selectExpr(
             "* EXCEPT (priority)",

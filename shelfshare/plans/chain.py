@@ -9,8 +9,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfshare.config import Settings
-from shelfshare.operators import recommend, space, units
+from shelfshare.operators import recommend, space, units, workbooks
 from shelfshare.operators.grid import PAGE_KEY, build_grid
+from shelfshare.operators.joins import broadcast_if_small
 from shelfshare.operators.sales import clean_sales, has_crowded_store
 from shelfshare.sources import inputs
 from shelfshare.workspace import materialize, run_together
@@ -109,6 +110,17 @@ class Chain:
         """The printed lines of all documents, split into cells."""
         return build_grid(inputs.spread_if_small(self.pog_tokens, *PAGE_KEY), self.settings.page)
 
+    @cached_property
+    def sheets(self) -> DataFrame:
+        """The sheets of all workbooks, with their roles and the places of their headings."""
+        settings = self.settings
+        return broadcast_if_small(workbooks.describe_sheets(self.workbook_rows, settings.workbook, settings.aliases))
+
+    @cached_property
+    def sheet_records(self) -> DataFrame:
+        """The rows of all sheets, as typed sales columns."""
+        return workbooks.read_records(inputs.spread_if_small(self.workbook_rows, "workbook"), self.sheets)
+
     @cached_property
     def planned_space(self) -> DataFrame:
         """Space per planogram and brand according to the planning system."""
@@ -124,7 +136,7 @@ class Chain:
     @cached_property
     def store_list(self) -> DataFrame:
         """Each pair of store and planogram once."""
-        return units.clean_store_list(self.store_planograms)
+        return units.clean_store_list(inputs.spread_if_small(self.store_planograms, "store_number"))
 
     @cached_property
     def units(self) -> DataFrame:

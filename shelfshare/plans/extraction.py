@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from shelfshare.operators import documents, grid, space, units, workbooks
+from shelfshare.operators.joins import broadcast_if_small
 from shelfshare.operators.sales import from_shares, sales_rejects
 from shelfshare.plans.chain import Chain
 from shelfshare.sources.outputs import OutputFolder
@@ -36,7 +37,7 @@ class PrintedPlanograms:
             lambda: materialize(grid.clean_lines(chain.grid)),
             lambda: materialize(documents.with_file_status(tokens.select("file_path").distinct())),
         )
-        judged = materialize(documents.judge_files(files, documents.find_headers(lines, chain.settings.page)))
+        judged = broadcast_if_small(documents.judge_files(files, documents.find_headers(lines, chain.settings.page)))
         return cls(judged, documents.table_lines(lines, judged))
 
     def placements(self) -> DataFrame:
@@ -73,13 +74,12 @@ def extract_space(chain: Chain, output: OutputFolder) -> DataFrame:
 def extract_sales(chain: Chain, output: OutputFolder) -> DataFrame:
     """Write ``sales``, the dollars and share of sales per workbook, store and brand."""
     layout, aliases = chain.settings.workbook, chain.settings.aliases
-    sheets = materialize(workbooks.describe_sheets(chain.workbook_rows, layout, aliases))
-    records = materialize(workbooks.read_records(chain.workbook_rows, sheets))
-    checked = workbooks.check_stores(records)
+    records = materialize(chain.sheet_records)
+    checked = materialize(workbooks.check_stores(records))
     output.write_all(
         {
             "sales": workbooks.workbook_sales(records, checked, aliases),
-            "quarantine/workbooks": workbooks.workbook_problems(sheets, layout),
+            "quarantine/workbooks": workbooks.workbook_problems(chain.sheets, layout),
             "quarantine/cells": workbooks.unreadable_cells(records),
             "quarantine/stores": workbooks.dropped_stores(checked),
             "quarantine/sales_rows": workbooks.rejected_long_rows(records),

@@ -66,37 +66,31 @@ def sales_curve_knees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each sheet of each workbook is long-layout sales, the store list, a brand, or to be skipped."""
-    sheets = workbooks.describe_sheets(Chain(spark, data_dir).workbook_rows)
-    return sheets.select("workbook", "sheet", "sheet_role", "brand", "row_count")
+    return Chain(spark, data_dir).sheets.select("workbook", "sheet", "sheet_role", "brand", "row_count")
 
 
 def read_sheet_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales columns of every sheet, found by their headings and typed. Unreadable numbers are reported."""
-    records = materialize(_workbook_records(spark, data_dir))
+    records = materialize(Chain(spark, data_dir).sheet_records)
     OutputFolder.scratch(spark, "sheet-columns").write("quarantine/cells", workbooks.unreadable_cells(records))
     return records.select(*workbooks.RECORD_COLUMNS)
 
 
 def merge_brand_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook's brand sheets merged onto its store list, for the stores that every sheet reports."""
-    return workbooks.merged_sales(workbooks.check_stores(_workbook_records(spark, data_dir)))
+    return workbooks.merged_sales(workbooks.check_stores(Chain(spark, data_dir).sheet_records))
 
 
 def dropped_workbook_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores that this merge loses, and why."""
-    return workbooks.dropped_stores(workbooks.check_stores(_workbook_records(spark, data_dir)))
+    return workbooks.dropped_stores(workbooks.check_stores(Chain(spark, data_dir).sheet_records))
 
 
 def workbook_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks to send back: those without exactly one store list, a brand sheet or a needed heading."""
-    return workbooks.workbook_problems(workbooks.describe_sheets(Chain(spark, data_dir).workbook_rows))
+    return workbooks.workbook_problems(Chain(spark, data_dir).sheets)
 
 
 def workbook_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollars and share of sales per store and brand, from workbooks of either layout."""
     return extraction.extract_sales(Chain(spark, data_dir), OutputFolder.scratch(spark, "workbook-sales"))
-
-
-def _workbook_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = Chain(spark, data_dir).workbook_rows
-    return workbooks.read_records(rows, workbooks.describe_sheets(rows))

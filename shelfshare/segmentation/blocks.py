@@ -117,5 +117,4 @@ class Blocks:
 def _spread(rows: DataFrame, blocks: int) -> DataFrame:
     """Partition by block, sizing the tasks by the number of blocks: their cost is in arithmetic, not in bytes."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(blocks, cores), blocks // BLOCKS_PER_TASK, 1)
-    return rows.repartition(tasks, "population", "block_no")
+    return rows.repartition(max(min(blocks, cores), blocks // BLOCKS_PER_TASK, 1), "population", "block_no")

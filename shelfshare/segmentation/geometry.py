@@ -10,10 +10,10 @@ _TIE = 1e-14
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The squared distance of every point, in rows, to every other one, in columns."""
-    distances = points @ (-2 * others.T)
-    distances += (points**2).sum(axis=1)[:, None]
-    distances += (others**2).sum(axis=1)
-    return np.maximum(distances, 0, out=distances)
+    left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
+    right = np.vstack([-2 * others.T, np.ones(len(others)), (others**2).sum(axis=1)])
+    distances = left @ right
+    return np.abs(distances, out=distances)
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

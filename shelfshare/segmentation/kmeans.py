@@ -58,7 +58,7 @@ def improve(blocks: Blocks, models: DataFrame, max_passes: int = MAX_PASSES, tol
     for pass_no in range(1, max_passes + 1):
         advanced = _advance(blocks, models.where("NOT settled"), tolerance)
         if blocks.populations > 1:
-            advanced = advanced.unionByName(models.where("settled"))
+            advanced = advanced.unionByName(models.where("settled")).hint("rebalance")
         models, measured = measure_lookup(advanced, unsettled="count_if(NOT settled)")
         log.info("k-means pass %d: %d models have not settled", pass_no, measured["unsettled"])
         if not measured["unsettled"]:

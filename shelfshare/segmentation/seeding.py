@@ -13,10 +13,14 @@ import numpy as np
 from shelfshare.segmentation.cells import MEAN, WEIGHT
 from shelfshare.segmentation.geometry import squared_distances
 
-# A bad start costs most when there are few clusters, so these get the most restarts.
-_MOST_RESTARTS, _FEWEST_RESTARTS, _CENTRES_TRIED = 32, 6, 160
+# Each k gets the restarts that this many distances per step allow. That favours few clusters and
+# few points, where a bad start costs most.
+_DISTANCES_PER_STEP = 80_000
+_FEWEST_RESTARTS, _MOST_RESTARTS = 6, 32
 _CANDIDATES = 4
 _MAX_STEPS = 30
+# The restarts have settled when a step lowers no error by more than this part.
+_LEAST_GAIN = 0.002
 
 
 def starting_centres(cells: np.ndarray, ks: Sequence[int], seed: int) -> np.ndarray:
@@ -26,7 +30,7 @@ def starting_centres(cells: np.ndarray, ks: Sequence[int], seed: int) -> np.ndar
     picks = _spread_out(points, weight, feasible[-1], np.random.default_rng(seed))
     found = []
     for k in feasible:
-        restarts = max(_FEWEST_RESTARTS, _CENTRES_TRIED // k)
+        restarts = max(_FEWEST_RESTARTS, _DISTANCES_PER_STEP // (k * len(cells)))
         found.append(np.column_stack([np.full(k, k), _best_fit(points, weight, points[picks[:restarts, :k]])]))
     return np.concatenate(found)
 
@@ -51,13 +55,14 @@ def _spread_out(points: np.ndarray, weight: np.ndarray, count: int, random: np.r
 def _best_fit(points: np.ndarray, weight: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Let the centres of all restarts settle side by side, and return those with the least error."""
     restarts, k, width = centres.shape
-    labels = None
+    weighted = np.column_stack([points * weight[:, None], weight])
+    errors = np.full(restarts, np.inf)
     for _ in range(_MAX_STEPS):
         distances = squared_distances(centres.reshape(-1, width), points).reshape(restarts, k, -1)
-        previous, labels = labels, distances.argmin(axis=1)
-        if np.array_equal(previous, labels):
+        least = distances.min(axis=1)
+        totals = (distances == least[:, None]).astype(float) @ weighted
+        np.divide(totals[..., :-1], totals[..., -1:], out=centres, where=totals[..., -1:] > 0)
+        previous, errors = errors, least @ weight
+        if (errors >= (1 - _LEAST_GAIN) * previous).all():
             break
-        members = (labels[:, None, :] == np.arange(k)[:, None]) * weight
-        sizes = members.sum(axis=2, keepdims=True)
-        centres = np.divide(members @ points, sizes, out=centres.copy(), where=sizes > 0)
-    return centres[(distances.min(axis=1) @ weight).argmin()]
+    return centres[errors.argmin()]

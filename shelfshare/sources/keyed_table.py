@@ -42,7 +42,8 @@ class KeyedTable:
         """The table as of now; empty before the first write. Later updates don't change the result."""
         versions = self._current_versions()
         if not versions:
-            return self.spark.createDataFrame([], ddl(self.schema))
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.items())
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         rows = self._scan(versions).where("NOT _removal")
         if len(versions) > 1:
             patched = self._scan(versions[1:]).groupBy(*self.key).agg(F.expr("max(_version) AS _newest"))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfshare.sources.files import Location
 from shelfshare.sources.inputs import CSV_OPTIONS
 from shelfshare.workspace import new_folder, run_together
 
+log = logging.getLogger(__name__)
+
 REPORT_FORMATS = ("csv", "parquet")
 
 
@@ -47,6 +50,7 @@ class OutputFolder:
         """Write one table, with a subfolder for each value of ``partition_by``."""
         _replacing(rows, partition_by).parquet(self.path(name))
         self._schemas[name] = rows.schema
+        log.info("wrote %s", self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables side by side."""
@@ -65,6 +69,7 @@ class OutputFolder:
         if self.report_format == "csv":
             writer = writer.options(**CSV_OPTIONS)
         writer.save(self.report_path(name))
+        log.info("wrote %s", self.report_path(name))
 
     def run_once(self, step: str, run_id: str | None, action: Callable[[], object]) -> None:
         """Run a step of a job unless the same run has completed it here; without an id, always.
@@ -74,12 +79,13 @@ class OutputFolder:
         """
         marker = Location(self.spark, self.path(f"_steps/{step}"))
         if run_id and marker.read_text() == run_id:
+            log.info("step %s is already complete", step)
             return
         marker.write_text("")
         action()
         marker.write_text(run_id or "")
 
 
-def _replacing(rows: DataFrame, partition_by: Sequence[str]):
+def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """A writer that leaves no partition of an earlier write behind, whatever the session's default."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)

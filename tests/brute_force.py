@@ -5,10 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
+
+
+def share_matrix(rows: pd.DataFrame, key: list[str]) -> pd.DataFrame:
+    """One row per key and one column per sold brand, with 0 for a missing share."""
+    sold = rows[rows.dollar_sales.notna()]
+    return sold.pivot(index=key, columns="brand", values="sales_share").fillna(0).sort_index()
 
 
 def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.linalg.norm(points - other, axis=1) for other in others])
+    return np.sqrt(sum((mine - theirs[:, None]) ** 2 for mine, theirs in zip(points.T.copy(), others.T))).T
 
 
 def principal_components(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
