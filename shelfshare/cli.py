@@ -32,7 +32,12 @@ JOBS = {
     "refresh-store-table": maintenance.refresh_store_table,
     "merge-space": maintenance.merge_printed_space,
 }
-INGESTS = {"ingest-documents": ingest.ingest_documents, "ingest-workbooks": ingest.ingest_workbooks}
+INGESTS = {
+    "ingest-documents": ingest.ingest_documents,
+    "ingest-workbooks": ingest.ingest_workbooks,
+    "ingest-items": ingest.ingest_item_master,
+    "ingest-stores": ingest.ingest_store_list,
+}
 FEEDS = {
     "stream-placements": planograms.placements_feed,
     "stream-space": planograms.space_feed,

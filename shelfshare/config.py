@@ -62,6 +62,21 @@ class WorkbookLayout:
         }
 
 
+@dataclass(frozen=True)
+class TableSheet:
+    """A sheet that holds one plain table. Rows count from 0."""
+
+    # The heading of each wanted column.
+    headings: Mapping[str, str]
+    header_row: int = 0
+    skip_rows: tuple[int, ...] = ()
+
+
+# Headings and header rows of the usual exports of the item master and the store list.
+ITEM_MASTER_SHEET = TableSheet({"upc": "UPC", "brand": "Brand", "width": "Width"}, header_row=1)
+STORE_LIST_SHEET = TableSheet({"store_number": "Store Number", "dbkey": "dbkey", "desc9": "Desc9", "pog_name": "name"})
+
+
 @dataclass(frozen=True)
 class Policy:
     """Who may gain shelf and who may lose it. Brands are given as brand keys."""

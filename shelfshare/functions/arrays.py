@@ -17,7 +17,8 @@ def computed_once(expression: str, name: str) -> str:
 def with_slots(rows: DataFrame, wanted: str) -> DataFrame:
     """Add ``slots``: for each name in the array column ``wanted``, its entry in ``brands`` or null."""
     slots = f"transform({wanted}, name -> get(brands, int(array_position(names, name)) - 1))"
-    return rows.selectExpr("*", computed_once("brands.brand", "names")).selectExpr("* EXCEPT (names)", f"{slots} AS slots")
+    named = rows.selectExpr("*", computed_once("brands.brand", "names"))
+    return named.selectExpr("* EXCEPT (names)", f"{slots} AS slots")
 
 
 def brand_sum(value: str, brands: str = "brands") -> str:

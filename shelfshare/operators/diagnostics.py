@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfshare.config import BRAND_ALIASES, Policy
 from shelfshare.functions.text import brand_key, label_brand, product_brand, text_array
-from shelfshare.operators.joins import join_lookup
+from shelfshare.operators.joins import join_salted
 from shelfshare.operators.recommend import has_priority_index, index_band
 from shelfshare.operators.space import stack_sources
 from shelfshare.operators.units import brand_list, to_fact
@@ -166,7 +166,7 @@ def item_distribution(positions: DataFrame, store_list: DataFrame) -> DataFrame:
     stores = store_list.groupBy("dbkey").agg(F.hll_sketch_agg("store_number", _SKETCH_BITS).alias("sketch"))
     shelved = positions.select("upc", "dbkey").dropna().distinct()
     return (
-        join_lookup(shelved, stores, ["dbkey"], "left")
+        join_salted(shelved, stores, ["dbkey"], salt_by="upc", how="left")
         .groupBy("upc")
         .agg(
             F.expr("count(*) AS planograms"),

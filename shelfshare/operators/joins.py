@@ -12,6 +12,7 @@ from shelfshare.workspace import materialize
 
 # A lookup table is broadcast only if it measures at most this much as JSON text.
 BROADCAST_BYTES = 32 * 2**20
+SALTS = 16
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,6 +29,17 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return joined.drop("_key_hash")
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
+    """``join_lookup`` with every key spread over several tasks by the column ``salt_by``.
+
+    Adaptive execution sees how large the rows of a key are, but not how much work its lookup row
+    causes. This is for lookups that are costly to apply, and small enough to be repeated.
+    """
+    salted = rows.selectExpr("*", f"pmod(hash({salt_by}), {SALTS}) AS _salt")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    return join_lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
+
+
 def measure_lookup(lookup: DataFrame, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Compute a lookup table once and mark it for broadcast if its measured size allows.
 

@@ -7,7 +7,7 @@ under-indexing brands that are neither prioritised nor protected, and is counted
 * by cohort: a brand that is a donor in any unit of a cohort gives up all its shelf in all of them;
 * by excess: a unit's own donors give up only what exceeds their share of sales.
 
-The worth of a move is gross: the sales that donors lose are not subtracted.
+The worth of a move is gross: the sales that donors lose are only subtracted by ``net_of_lost_sales``.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ MOVE_COLUMNS = (*UNIT_KEY, "pog", "cohort", "recommended_brand", "rate", "space_
 _TOP_BRAND = """
     aggregate(brands, brands[0], (top, b) ->
         if(coalesce(b.brand_index, 0D) > coalesce(top.brand_index, 0D), b, top))"""
+_SURPLUS_INCHES = "total_space * (b.space_share - b.sales_share)"
 
 
 def index_band(index: Column, policy: Policy) -> Column:
@@ -65,7 +66,7 @@ def has_priority_index(policy: Policy) -> Column:
 
 
 def assess(units: DataFrame, policy: Policy, **varied: Column) -> DataFrame:
-    """Judge every unit on its own. Units without an index for the priority brand drop out.
+    """Look at every unit on its own. Units without an index for the priority brand drop out.
 
     Adds ``priority_index``, ``cohort``, ``own_donors`` (entries of ``brands``), ``total_space``,
     ``recommended_brand`` and its ``rate`` in dollars per inch. ``varied`` may replace the policy's
@@ -131,7 +132,7 @@ def moves_by_cohort(assessed: DataFrame, scope: Sequence[str] = ()) -> DataFrame
 
 def moves_by_excess(assessed: DataFrame) -> DataFrame:
     """Add ``space_allocation`` and ``dollar_opportunity``, counting by excess."""
-    return _priced(assessed, brand_sum("total_space * (b.space_share - b.sales_share)", "own_donors"))
+    return _priced(assessed, brand_sum(_SURPLUS_INCHES, "own_donors"))
 
 
 def wasted_by_cohort(moves: DataFrame) -> DataFrame:
@@ -150,6 +151,29 @@ def wasted_by_excess(assessed: DataFrame) -> DataFrame:
     )
 
 
+def net_of_lost_sales(moves: DataFrame) -> DataFrame:
+    """Add to ``moves_by_excess`` the donors' ``lost_sales`` at their own rates, and the ``net_opportunity``."""
+    lost = brand_sum(f"{_SURPLUS_INCHES} * b.dollars_per_inch", "own_donors")
+    return moves.selectExpr("*", f"{lost} AS lost_sales", "dollar_opportunity - lost_sales AS net_opportunity")
+
+
+def target_space(fact: DataFrame) -> DataFrame:
+    """The inches at which each brand's index would be 100 over all the stores of a planogram together.
+
+    A planogram is reset for all its stores at once, so their sales are pooled. A brand without
+    positive pooled sales gets no shelf, and if no brand has any there is no target.
+    """
+    pooled = fact.groupBy("dbkey", "brand").agg(
+        F.expr("count(dollar_sales) AS selling_stores"),
+        F.expr("coalesce(sum(dollar_sales), 0D) AS pooled_sales"),
+        F.expr("coalesce(max(space), 0D) AS space"),
+    )
+    planogram = "OVER (PARTITION BY dbkey)"
+    share = f"try_divide(greatest(pooled_sales, 0D), sum(greatest(pooled_sales, 0D)) {planogram})"
+    targets = pooled.selectExpr("*", f"{share} * sum(space) {planogram} AS target_space")
+    return targets.selectExpr("*", "target_space - space AS space_change")
+
+
 def threshold_sweep(units: DataFrame, policy: Policy, margins: Sequence[int]) -> DataFrame:
     """Cohort totals for thresholds of 100 plus and minus each margin. Reads ``units`` twice."""
     margin = F.col("margin")

@@ -6,15 +6,18 @@ figure stays in it with a null amount, so that an older revision which arrives l
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfshare.config import Policy
+from shelfshare.config import BRAND_ALIASES, Policy
 from shelfshare.functions.numbers import finite
 from shelfshare.operators.joins import join_lookup
 from shelfshare.operators.recommend import index_band
-from shelfshare.operators.sales import SALES_COLUMNS
+from shelfshare.operators.sales import SALES_COLUMNS, clean_sales
 from shelfshare.operators.units import UNIT_KEY
+from shelfshare.workspace import materialize
 
 FIGURE_KEY = ("store_number", "product")
 
@@ -82,6 +85,11 @@ def of_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
     return join_lookup(rows, stores, ["store_number"], "left_semi")
 
 
+def revised_sales(ledger: DataFrame, stores: DataFrame, aliases: Mapping[str, str] = BRAND_ALIASES) -> DataFrame:
+    """The clean sales of ``stores`` as the ledger has them. The ledger is read once, and only their rows go on."""
+    return clean_sales(materialize(of_stores(current_sales(ledger), stores)), aliases)
+
+
 def delivery_month() -> Column:
     """The UTC month in which a revision arrived, such as ``2024-03``, in any session time zone."""
     return F.expr("substring(string(date_from_unix_date(int(floor(unix_seconds(received_at) / 86400)))), 1, 7)")

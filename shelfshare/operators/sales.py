@@ -23,56 +23,29 @@ SALES_COLUMNS = ("store_number", "geography", "price_zone", "product", "dollar_s
 CROWDED_STORE = 10_000
 
 
-def clean_sales(
-    sales: DataFrame, aliases: Mapping[str, str] = BRAND_ALIASES, scope: Sequence[str] = (), crowded: bool = True
-) -> DataFrame:
+def clean_sales(sales: DataFrame, aliases: Mapping[str, str] = BRAND_ALIASES, scope: Sequence[str] = ()) -> DataFrame:
     """The stores form: each brand's dollars, over all its spellings, and its share of the store's total.
 
     Incomplete rows and products without a brand are left out, and copies count once. A store that
     reports one product with two amounts, or has two labels or price zones, is left out whole,
     since none of its shares could be trusted. ``sales_rejects`` lists all these rows.
 
-    Before a store's rows are gathered, each product's are reduced to the lowest and the highest,
-    which differ if any two do. So no array outgrows the list of products, however many rows a
-    store has. A caller to whom ``has_crowded_store`` said no can spare that shuffle with ``crowded``.
+    The rows per store are counted first, which reads only their key. Normally every store is
+    small and its rows are gathered in a single shuffle; otherwise they are reduced step by step.
     """
     store = [*scope, "store_number"]
-    rows = _usable(sales)
-    if crowded:
-        rows = _product_extremes(rows, store).selectExpr(*store, "product", "inline(array(low, high))")
-
-    def branded(figure: Column) -> Column:
-        return F.struct(brand_key(product_brand(figure.product), aliases).alias("brand"), figure.amount.alias("amount"))
-
-    brands = f"""
-        if(size(array_distinct(products.brand)) = size(products),
-           products,
-           transform(array_distinct(products.brand), name -> struct(
-               name AS brand, {brand_sum("if(b.brand = name, b.amount, 0D)", "products")} AS amount)))"""
+    crowded = sales.where("store_number IS NOT NULL").groupBy(*store).count().where(f"count > {CROWDED_STORE}")
+    fold = _fold_at_once if crowded.isEmpty() else _fold_in_steps
     sold = """
         transform(brands, b -> struct(
             b.brand AS brand, b.amount AS dollar_sales, try_divide(b.amount, total) AS sales_share))"""
     return (
-        rows.groupBy(*store)
-        .agg(
-            # Adding zero turns a negative zero into the plain one, of which it is a copy.
-            F.expr("collect_set(struct(product, dollar_sales + 0D AS amount)) AS figures"),
-            F.expr("collect_set(labels) AS labels"),
-        )
-        .where("size(labels) = 1 AND size(array_distinct(figures.product)) = size(figures)")
-        .select(*store, F.expr("labels[0] AS labels"), F.sort_array(F.transform("figures", branded)).alias("products"))
-        .selectExpr(*store, "labels.*", f"{brands} AS brands")
+        fold(_usable(sales), store, aliases)
         .selectExpr("*", f"{brand_sum('b.amount')} AS total")
-        .selectExpr(*store, "geography", "price_zone", computed_once(sold, "sold"))
+        .selectExpr(*store, "labels.*", computed_once(sold, "sold"))
     )
 
 
-def has_crowded_store(sales: DataFrame) -> bool:
-    """Whether any store has more rows than should be gathered in one array. Reads a single column."""
-    sizes = sales.where("store_number IS NOT NULL").groupBy("store_number").count()
-    return not sizes.where(f"count > {CROWDED_STORE}").isEmpty()
-
-
 def to_shares(stores: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The shares form of the stores form."""
     return stores.selectExpr("*", "inline(sold)").select(
@@ -114,7 +87,52 @@ def _usable(sales: DataFrame) -> DataFrame:
     return sales.where(_is_complete() & _has_brand()).selectExpr("*", "struct(geography, price_zone) AS labels")
 
 
+def _fold_at_once(usable: DataFrame, store: Sequence[str], aliases: Mapping[str, str]) -> DataFrame:
+    """Each consistent store with its ``labels`` and its sorted ``brands``, each with its ``amount``."""
+
+    def branded(figure: Column) -> Column:
+        return F.struct(brand_key(product_brand(figure.product), aliases).alias("brand"), figure.amount.alias("amount"))
+
+    brands = f"""
+        if(size(array_distinct(products.brand)) = size(products),
+           products,
+           transform(array_distinct(products.brand), name -> struct(
+               name AS brand, {brand_sum("if(b.brand = name, b.amount, 0D)", "products")} AS amount)))"""
+    return (
+        usable.groupBy(*store)
+        .agg(
+            # Adding zero turns a negative zero into the plain one, of which it is a copy.
+            F.expr("collect_set(struct(product, dollar_sales + 0D AS amount)) AS figures"),
+            F.expr("collect_set(labels) AS all_labels"),
+        )
+        .where("size(all_labels) = 1 AND size(array_distinct(figures.product)) = size(figures)")
+        .withColumn("products", F.sort_array(F.transform("figures", branded)))
+        .selectExpr(*store, "all_labels[0] AS labels", f"{brands} AS brands")
+    )
+
+
+def _fold_in_steps(usable: DataFrame, store: Sequence[str], aliases: Mapping[str, str]) -> DataFrame:
+    """The same by product, then brand, then store, so that no task sees more of a store than its brands."""
+    return (
+        _product_extremes(usable, store)
+        .groupBy(*store, brand_key(product_brand(F.col("product")), aliases).alias("brand"))
+        .agg(
+            F.expr("sum(low.dollar_sales) AS amount"),
+            F.expr("min(low.labels) AS labels"),
+            F.expr("every(low = high) AND min(low.labels) = max(low.labels) AS consistent"),
+        )
+        .groupBy(*store)
+        .agg(
+            F.expr("sort_array(collect_list(struct(brand, amount))) AS brands"),
+            F.expr("every(consistent) AND min(labels) = max(labels) AS consistent"),
+            F.expr("min(labels) AS labels"),
+        )
+        .where("consistent")
+    )
+
+
 def _product_extremes(usable: DataFrame, store: Sequence[str]) -> DataFrame:
+    """The ``low`` and ``high`` row of each store and product, which differ if any two of its rows do."""
     figure = "struct(labels, dollar_sales)"
     return usable.groupBy(*store, "product").agg(F.expr(f"min({figure}) AS low"), F.expr(f"max({figure}) AS high"))
 

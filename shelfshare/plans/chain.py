@@ -12,7 +12,7 @@ from shelfshare.config import Settings
 from shelfshare.operators import recommend, space, units, workbooks
 from shelfshare.operators.grid import PAGE_KEY, build_grid
 from shelfshare.operators.joins import broadcast_if_small
-from shelfshare.operators.sales import clean_sales, has_crowded_store
+from shelfshare.operators.sales import clean_sales
 from shelfshare.sources import inputs
 from shelfshare.workspace import materialize, run_together
 
@@ -130,8 +130,7 @@ class Chain:
     @cached_property
     def sales(self) -> DataFrame:
         """The usable sales, one row per store with its brands' dollars and shares."""
-        rows = inputs.spread_if_small(self.store_sales, "store_number")
-        return clean_sales(rows, self.settings.aliases, crowded=has_crowded_store(self.store_sales))
+        return clean_sales(inputs.spread_if_small(self.store_sales, "store_number"), self.settings.aliases)
 
     @cached_property
     def store_list(self) -> DataFrame:

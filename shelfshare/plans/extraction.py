@@ -37,8 +37,8 @@ class PrintedPlanograms:
             lambda: materialize(grid.clean_lines(chain.grid)),
             lambda: materialize(documents.with_file_status(tokens.select("file_path").distinct())),
         )
-        judged = broadcast_if_small(documents.judge_files(files, documents.find_headers(lines, chain.settings.page)))
-        return cls(judged, documents.table_lines(lines, judged))
+        screened = broadcast_if_small(documents.screen_files(files, documents.find_headers(lines, chain.settings.page)))
+        return cls(screened, documents.table_lines(lines, screened))
 
     def placements(self) -> DataFrame:
         """Planogram key, UPC, facings and description of every usable line."""

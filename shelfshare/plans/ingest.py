@@ -1,22 +1,45 @@
-"""Jobs that turn folders of documents and exported workbooks into the raw tables of a review."""
+"""Jobs that turn folders of documents and exported workbooks into the raw tables of a review.
+
+Each writes ``<table>.parquet``, so their output folder is the input folder of the other jobs.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfshare.config import ITEM_MASTER_SHEET, STORE_LIST_SHEET, TableSheet
+from shelfshare.functions.numbers import parse_identifier
+from shelfshare.operators.workbooks import sheet_table
 from shelfshare.sources.csv_workbooks import read_workbook_folders
 from shelfshare.sources.outputs import OutputFolder
 from shelfshare.sources.pdf_documents import decode_documents
 
 
 def ingest_documents(folder: str, output: OutputFolder) -> DataFrame:
-    """Write the words of all PDF files as ``pog_tokens.parquet`` and list the unreadable files."""
+    """Write the words of all PDF files as ``pog_tokens``, and list the unreadable files."""
     decoded = decode_documents(output.spark, folder)
-    output.write_all({"pog_tokens.parquet": decoded.tokens, "quarantine/documents": decoded.unreadable})
-    return output.read("pog_tokens.parquet")
+    output.write("quarantine/documents", decoded.unreadable)
+    return _write("pog_tokens", decoded.tokens, output)
 
 
 def ingest_workbooks(folder: str, output: OutputFolder) -> DataFrame:
-    """Write the rows of all sheets of all workbook folders as ``workbook_rows.parquet``."""
-    output.write("workbook_rows.parquet", read_workbook_folders(output.spark, folder))
-    return output.read("workbook_rows.parquet")
+    """Write the rows of all exported sales workbooks as ``workbook_rows``."""
+    return _write("workbook_rows", read_workbook_folders(output.spark, folder), output)
+
+
+def ingest_item_master(folder: str, output: OutputFolder, sheet: TableSheet = ITEM_MASTER_SHEET) -> DataFrame:
+    """Write the exported sheets of article dimensions as ``item_master``."""
+    return _write("item_master", sheet_table(read_workbook_folders(output.spark, folder), sheet), output)
+
+
+def ingest_store_list(folder: str, output: OutputFolder, sheet: TableSheet = STORE_LIST_SHEET) -> DataFrame:
+    """Write the exported lists of stores by planogram as ``store_planograms``."""
+    texts = sheet_table(read_workbook_folders(output.spark, folder), sheet)
+    keys = {key: parse_identifier(F.trim(key)) for key in ("store_number", "dbkey")}
+    return _write("store_planograms", texts.withColumns(keys), output)
+
+
+def _write(table: str, rows: DataFrame, output: OutputFolder) -> DataFrame:
+    output.write(f"{table}.parquet", rows)
+    return output.read(f"{table}.parquet")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfshare.operators import revisions
 from shelfshare.operators.joins import distinct_values
-from shelfshare.operators.sales import clean_sales
 from shelfshare.operators.units import MEASURES, UNIT_KEY, UNIT_LABELS, build_units, to_fact
 from shelfshare.plans.chain import Chain
 from shelfshare.plans.extraction import PrintedPlanograms
@@ -47,8 +46,7 @@ class SalesLedger:
 
     def open(self, sales: DataFrame) -> None:
         """Start the ledger from ``sales``, unless it has been started before."""
-        if not self.table.exists():
-            self.table.overwrite(revisions.opening_ledger(sales))
+        self.table.start_with(lambda: revisions.opening_ledger(sales))
 
     def merge(self, delivery: DataFrame, name: str) -> None:
         """Apply the revisions of a delivery that are newer than what is stored, and quarantine unkeyed ones.
@@ -87,17 +85,20 @@ def refresh_store_table(chain: Chain, output: OutputFolder) -> DataFrame:
     One revised figure changes all shares and indexes of its store, so stores are replaced whole.
     A store that is left without usable sales disappears. The first run builds the table.
     """
-    table = KeyedTable(chain.spark, output.path("current_store_table"), {**FACT, "refreshed": "boolean"}, ["store_number"])
-    space = materialize(chain.planned_space)
+    schema = {**FACT, "refreshed": "boolean"}
+    table = KeyedTable(chain.spark, output.path("current_store_table"), schema, ["store_number"])
+    stores = revisions.revised_stores(chain.sales_revisions)
+    ledger = revisions.revised_ledger(chain.store_sales, chain.sales_revisions)
+    space, revised = run_together(
+        chain.spark,
+        lambda: materialize(chain.planned_space),
+        lambda: revisions.revised_sales(ledger, stores, chain.settings.aliases),
+    )
 
     def fact_of(sales: DataFrame, refreshed: bool) -> DataFrame:
         return to_fact(build_units(sales, space, chain.store_list)).withColumn("refreshed", F.lit(refreshed))
 
-    if not table.exists():
-        table.overwrite(fact_of(chain.sales, refreshed=False))
-    stores = revisions.revised_stores(chain.sales_revisions)
-    ledger = revisions.revised_ledger(revisions.of_stores(chain.store_sales, stores), chain.sales_revisions)
-    revised = clean_sales(revisions.current_sales(ledger), chain.settings.aliases)
+    table.start_with(lambda: fact_of(chain.sales, refreshed=False))
     table.replace(fact_of(revised, refreshed=True), stores)
     return table.read()
 
@@ -109,12 +110,11 @@ def merge_printed_space(chain: Chain, output: OutputFolder) -> DataFrame:
     starts the table from the planning system's positions; ``source`` tells the two apart.
     """
     table = KeyedTable(chain.spark, output.path("current_space"), {**SPACE, "source": "string"}, ["dbkey"])
-
-    def start() -> None:
-        if not table.exists():
-            table.overwrite(chain.planned_space.withColumn("source", F.lit("positions")))
-
-    _, printed = run_together(chain.spark, start, lambda: PrintedPlanograms.read(chain))
+    _, printed = run_together(
+        chain.spark,
+        lambda: table.start_with(lambda: chain.planned_space.withColumn("source", F.lit("positions"))),
+        lambda: PrintedPlanograms.read(chain),
+    )
     run_together(
         chain.spark,
         lambda: table.replace(printed.space(chain.items).withColumn("source", F.lit("documents"))),

@@ -44,12 +44,26 @@ def store_opportunity_excess(spark: SparkSession, data_dir: str, policy: Policy
     return recommend.moves_by_excess(_chain(spark, data_dir, policy).assessed).select(*recommend.MOVE_COLUMNS)
 
 
+def net_opportunity(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
+    """What the cautious move is worth once the sales that its donors lose are subtracted."""
+    moves = recommend.net_of_lost_sales(recommend.moves_by_excess(_chain(spark, data_dir, policy).assessed))
+    figures = ("space_allocation", "dollar_opportunity", "lost_sales", "net_opportunity")
+    return moves.select(*UNIT_KEY, "recommended_brand", *figures)
+
+
+def planogram_target_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How to divide each planogram's shelf so that it matches the pooled sales of the stores that use it."""
+    return recommend.target_space(Chain(spark, data_dir).fact)
+
+
 def planogram_donor_means(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """How much shelf each donor gives up on average, per planogram name and recommended brand."""
     return reports.donor_means(_chain(spark, data_dir, policy).moves)
 
 
-def best_opportunities_by_state(spark: SparkSession, data_dir: str, policy: Policy = Policy(), count: int = 10) -> DataFrame:
+def best_opportunities_by_state(
+    spark: SparkSession, data_dir: str, policy: Policy = Policy(), count: int = 10
+) -> DataFrame:
     """The most valuable moves of every state, to decide which stores to reset first."""
     return recommend.best_by_state(_chain(spark, data_dir, policy).moves, count)
 

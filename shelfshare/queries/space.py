@@ -47,7 +47,9 @@ def ready_space_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return space.ready_space(sheet)
 
 
-def select_space_columns(spark: SparkSession, data_dir: str, include: str = "space", exclude: str = "share") -> DataFrame:
+def select_space_columns(
+    spark: SparkSession, data_dir: str, include: str = "space", exclude: str = "share"
+) -> DataFrame:
     """The columns of that sheet whose names match a pattern, with their total in each row."""
     return reshape.total_of_family(Chain(spark, data_dir).ready_space, ["dbkey"], include, exclude, "total_space")
 

@@ -65,7 +65,7 @@ def brand_ranks(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -
 
 
 def approx_index_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10th, 50th and 90th percentile of each brand's index, against which to judge the thresholds."""
+    """The 10th, 50th and 90th percentile of each brand's index, to see where the thresholds fall."""
     return diagnostics.index_quantiles(Chain(spark, data_dir).fact)
 
 

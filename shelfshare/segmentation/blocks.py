@@ -105,7 +105,8 @@ class Blocks:
         while covered < self.most_blocks:
             covered *= FAN_IN
             level = (
-                level.selectExpr("population", "struct(block_no, summary) AS part", f"block_no div {FAN_IN} AS block_no")
+                level.withColumn("part", F.struct("block_no", "summary"))
+                .selectExpr("population", "part", f"block_no div {FAN_IN} AS block_no")
                 .transform(_spread, self.populations + self.total_blocks // covered)
                 .groupBy("population", "block_no")
                 .agg(F.expr("sort_array(collect_list(part)).summary AS parts"))

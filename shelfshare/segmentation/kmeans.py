@@ -131,5 +131,6 @@ def _tally(points: np.ndarray, ks: np.ndarray, centres: np.ndarray, means: np.nd
         labels = nearest(points, own)
         errors = ((points - own[labels]) ** 2).sum(axis=1)
         before = labels if np.array_equal(own, centres[ks == k]) else nearest(points, centres[ks == k])
-        tallies.append(sums_by_label(labels, np.column_stack([np.ones(len(points)), errors, labels != before, points]), k))
+        figures = np.column_stack([np.ones(len(points)), errors, labels != before, points])
+        tallies.append(sums_by_label(labels, figures, k))
     return np.concatenate(tallies)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.functions.numbers import distance
@@ -34,11 +34,12 @@ class SavedSegments:
         Brands that the segmentation has not seen are ignored. This is a plain projection, so it
         works on a stream too.
         """
+
+        def option(centre: Column, number: Column) -> Column:
+            return F.struct(distance(F.col("point"), centre).alias("distance"), number.alias("cluster_id"))
+
         point = F.transform(text_array(self.brands), lambda brand: F.zeroifnull(F.try_element_at("mix", brand)))
-        options = F.transform(
-            F.lit(self.centres).cast("array<array<double>>"),
-            lambda centre, number: F.struct(distance(F.col("point"), centre).alias("distance"), number.alias("cluster_id")),
-        )
+        options = F.transform(F.lit(self.centres).cast("array<array<double>>"), option)
         return (
             mixes.withColumn("point", F.explode(F.array(point)))
             .withColumn("nearest", F.explode(F.slice(F.sort_array(options), 1, 1)))

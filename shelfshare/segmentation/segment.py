@@ -1,4 +1,4 @@
-"""The whole segmentation: from brand mixes to labelled members, with what is needed to judge it."""
+"""The whole segmentation: from brand mixes to labelled members, with measures of how good it is."""
 
 from __future__ import annotations
 
@@ -123,12 +123,12 @@ class Segmentation:
 
     @cached_property
     def _members(self) -> DataFrame:
-        return (
-            self._labelled.meet(self._models.selectExpr("population", "clusters.mean AS means"))
-            .frame.selectExpr(
-                "population", "means", "inline(arrays_zip(members, points, labels)) AS (member, point, cluster_id)"
-            )
-            .selectExpr("population", "member.*", "point", "cluster_id", "means[cluster_id] AS centre", "size(means) AS k")
+        blocks = self._labelled.meet(self._models.selectExpr("population", "clusters.mean AS means"))
+        entries = blocks.frame.selectExpr(
+            "population", "means", "inline(arrays_zip(members, points, labels)) AS (member, point, cluster_id)"
+        )
+        return entries.selectExpr(
+            "population", "member.*", "point", "cluster_id", "means[cluster_id] AS centre", "size(means) AS k"
         )
 
     @cached_property

@@ -27,7 +27,9 @@ def zone_silhouettes(units: DataFrame, components: int = 2) -> DataFrame:
     return (
         silhouettes(scores.with_column("labels", _zone_numbers(zones)).stored("labels"))
         .select("silhouette", F.explode(F.map_from_arrays(text_array(zones), "by_label")).alias("price_zone", "zone"))
-        .selectExpr("price_zone", "zone.size AS units", "zone.score AS zone_silhouette", "silhouette AS overall_silhouette")
+        .selectExpr(
+            "price_zone", "zone.size AS units", "zone.score AS zone_silhouette", "silhouette AS overall_silhouette"
+        )
     )
 
 
@@ -46,18 +48,19 @@ def refine_zones(sales: DataFrame, max_moves: int = 20) -> DataFrame:
 
     starts = shares.reduce(block_function(tally)("points", _zone_numbers(zones)), sum).selectExpr(
         "population",
-        "transform(summary, zone -> transform(zone, (total, n) -> if(n = 0, size(summary), total / zone[0]))) AS starts",
+        """transform(summary, zone -> concat(
+               array(double(size(summary))),
+               transform(slice(zone, 2, size(zone)), total -> total / zone[0]))) AS starts""",
     )
     # Each pass is one move, and placing the stores by the final means is the last.
     models = kmeans.improve(shares, kmeans.models_from(starts), max_passes=max_moves - 1, tolerance=0)
-    return (
-        kmeans.assign(shares, models, to="mean")
-        .frame.selectExpr("clusters.mean AS means", "inline(arrays_zip(members, points, labels)) AS (member, point, zone)")
-        .select(
-            "member.*",
-            F.get(text_array(zones), "zone").alias("fitted_zone"),
-            distance(F.col("point"), F.expr("means[zone]")).alias("distance"),
-        )
+    stores = kmeans.assign(shares, models, to="mean").frame.selectExpr(
+        "clusters.mean AS means", "inline(arrays_zip(members, points, labels)) AS (member, point, zone)"
+    )
+    return stores.select(
+        "member.*",
+        F.get(text_array(zones), "zone").alias("fitted_zone"),
+        distance(F.col("point"), F.expr("means[zone]")).alias("distance"),
     )
 
 

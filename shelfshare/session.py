@@ -13,6 +13,8 @@ RECOMMENDED_CONF: Mapping[str, str] = {
     # Lists are only collected per printed line, store or planogram. They are short, so many fit
     # in the hash table before Spark has to fall back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
+    # A review runs several hundred distinct stages, many of them repeatedly; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column triples the time it takes to build a plan.

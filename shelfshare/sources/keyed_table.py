@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,10 @@ class KeyedTable:
         self.max_patches = max_patches
         self._folder = Location(spark, self.path)
 
-    def exists(self) -> bool:
-        """Whether a write has ever completed."""
-        return bool(self._current_versions())
+    def start_with(self, first_rows: Callable[[], DataFrame]) -> None:
+        """Write the table's first content, unless a write has completed before."""
+        if not self._current_versions():
+            self.overwrite(first_rows())
 
     def read(self) -> DataFrame:
         """The table as of now; empty before the first write. Later updates don't change the result."""

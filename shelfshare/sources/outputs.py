@@ -19,7 +19,7 @@ REPORT_FORMATS = ("csv", "parquet")
 
 
 class OutputFolder:
-    """Named outputs under one root. Writing a name again replaces that output and no other.
+    """Named outputs under one root. Writing a name again replaces that output, and never anything else.
 
     Tables are Parquet under ``<root>/<name>``; reports go to ``<root>/reports/<name>.<format>``.
     Spark moves the files into place when a write has succeeded and then adds ``_SUCCESS``.
@@ -48,7 +48,7 @@ class OutputFolder:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write one table, with a subfolder for each value of ``partition_by``."""
-        _replacing(rows, partition_by).parquet(self.path(name))
+        self._writer(self.path(name), rows, partition_by).parquet(self.path(name))
         self._schemas[name] = rows.schema
         log.info("wrote %s", self.path(name))
 
@@ -65,7 +65,7 @@ class OutputFolder:
 
     def write_report(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a report for people and dashboards, with a header and no row index."""
-        writer = _replacing(rows, partition_by).format(self.report_format)
+        writer = self._writer(self.report_path(name), rows, partition_by).format(self.report_format)
         if self.report_format == "csv":
             writer = writer.options(**CSV_OPTIONS)
         writer.save(self.report_path(name))
@@ -85,7 +85,11 @@ class OutputFolder:
         action()
         marker.write_text(run_id or "")
 
-
-def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that leaves no partition of an earlier write behind, whatever the session's default."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    def _writer(self, path: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+        """A writer that replaces all of an earlier output at ``path``, and refuses to replace anything else."""
+        claim = Location(self.spark, self.path(f"_written{path.removeprefix(self.root)}"))
+        if not claim.exists():
+            if Location(self.spark, path).exists():
+                raise FileExistsError(f"{path} is not an earlier output of these jobs, so it is not replaced")
+            claim.write_text("")
+        return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)

@@ -42,12 +42,10 @@ def decode_documents(spark: SparkSession, folder: str) -> DecodedDocuments:
     pages = files.select("path", "content").mapInPandas(
         _split_into_pages, "file_path string, page_no int, top double, streams array<binary>, reason string"
     )
-    runs = materialize(
-        pages.repartition(max(files.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism), "file_path", "page_no")
-        .mapInPandas(
-            _decode_pages, "file_path string, page_no int, x double, y double, size double, text string, reason string"
-        )
+    decoded = pages.repartition("file_path", "page_no").mapInPandas(
+        _decode_pages, "file_path string, page_no int, x double, y double, size double, text string, reason string"
     )
+    runs = materialize(decoded)
     unreadable = runs.where("reason IS NOT NULL").groupBy("file_path").agg(F.expr("min(reason) AS reason"))
     characters_before = "aggregate(slice(words, 1, place), 0, (total, word) -> total + length(word) + 1)"
     tokens = (

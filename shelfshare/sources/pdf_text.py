@@ -12,8 +12,15 @@ from collections.abc import Iterator, Sequence
 
 _REFUSED = {b"/Encrypt": "encrypted", b"/Type0": "composite_font", b"/ObjStm": "packed_objects"}
 _OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:\bstream\r?\n(.*?)endstream\s*)?endobj", re.S)
-# A string, with brackets nested one deep, a hex string, a name, a number or an operator.
-_ITEM = re.compile(rb"\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*\)|<[0-9A-Fa-f\s]*>|/[^\s/\[<(]*|[-+.\d]+|[A-Za-z*'\"]+", re.S)
+_ITEM = re.compile(
+    rb"""\( (?: \\. | [^\\()] | \( (?: \\. | [^\\()] )* \) )* \)  # a string, with brackets nested one deep
+       | <[0-9A-Fa-f\s]*>                                        # a string in hexadecimal
+       | /[^\s/\[<(]*                                            # a name
+       | [-+.\d]+                                                # a number
+       | [A-Za-z*'"]+                                            # an operator
+    """,
+    re.S | re.X,
+)
 _ESCAPE = re.compile(rb"\\([0-7]{1,3})|\\(\r\n|.)", re.S)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 # A gap between two strings of more than this many thousandths of the font size is a space.

@@ -49,10 +49,10 @@ def placements_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
         touched = output.read(f"printed_files/batch={batch_id}").select("dbkey").dropna().distinct()
         lines, files = (join_lookup(output.read(name), touched, ["dbkey"], "left_semi") for name in arrived)
         lines = materialize(grid.first_copies(lines))
-        judged = documents.judge_files(
+        screened = documents.screen_files(
             documents.with_file_status(files.select("file_path").distinct()), documents.find_headers(lines, layout)
         )
-        table.replace(documents.placements(documents.table_lines(lines, judged)), touched)
+        table.replace(documents.placements(documents.table_lines(lines, screened)), touched)
 
     return Feed(inbox.stream(chain.spark, inputs.TOKENS), table, update)
 

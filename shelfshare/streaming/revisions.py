@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.operators import revisions
-from shelfshare.operators.sales import clean_sales, to_shares
+from shelfshare.operators.sales import to_shares
 from shelfshare.operators.units import UNIT_KEY, build_units, to_fact
 from shelfshare.plans.chain import Chain
 from shelfshare.plans.maintenance import SalesLedger
@@ -60,11 +61,7 @@ def latest_sales_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
 def sales_shares_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
     """Keep ``live_shares``, every store's brand shares, current. It starts from the chain's sales."""
     table = KeyedTable(chain.spark, output.path("live_shares"), SALES_SHARES, ["store_number"])
-
-    def start() -> None:
-        if not table.exists():
-            table.overwrite(to_shares(chain.sales))
-
+    start = partial(table.start_with, lambda: to_shares(chain.sales))
     return _store_feed(chain, inbox, table, start, lambda sales, stores: to_shares(sales))
 
 
@@ -112,7 +109,7 @@ def _store_feed(
             lambda: ledger.merge(batch, f"batch-{batch_id}"),
             lambda: materialize(revisions.revised_stores(batch)),
         )
-        sales = clean_sales(revisions.of_stores(ledger.sales(), stores), chain.settings.aliases)
+        sales = revisions.revised_sales(ledger.table.read(), stores, chain.settings.aliases)
         table.replace(rows_of(sales, stores), stores)
 
     return Feed(inbox.stream(chain.spark, inputs.REVISIONS), table, update)

@@ -145,7 +145,7 @@ def odd_tokens() -> list[tuple]:
     return [
         *page(book, 2, [HEADINGS, *lines, line("7", "03", "4"), line("8", "05", "1e3")]),
         *page(book, 1, table) * 2,
-        *[(book, 1, x, y, text) for x, y, text in [(nan, 95.0, "x"), (9.0, inf, "x"), (9.0, 95.0, None), (9, 95, "  ")]],
+        *[(book, 1, x, y, text) for x, y, text in [(nan, 95, "x"), (9, inf, "x"), (9, 95, None), (9, 95, "  ")]],
         *[(book, 3, x, y, text) for x, y, text in [(63, 10, "é"), (63, 10, "Z"), (63, 10, " Z"), (62.9, 12, "\tb")]],
         *[(book, 3, -5.0, 14.0, "chained"), (book, 3, 900.0, 16.01, "apart")],
         *page("/a.b/2.PDF", 1, [cells[::-1] for cells in [*table, line("3", "06", "3", "x")]]),
@@ -260,7 +260,7 @@ def _odd_sales() -> list[tuple]:
     exact = {1: (30, 30, 40), 2: (20, 20, 60), 3: (0, 0, 0), 4: (-10, 60, 50), 8: (25, 25, 50)}
     return [
         *mixed,
-        *[sale(store, b, float(n)) for store, mix in exact.items() for b, n in zip(("Zorvi", "Quember", "Tolvane"), mix)],
+        *[sale(store, *sold) for store, mix in exact.items() for sold in zip(("Zorvi", "Quember", "Tolvane"), mix)],
         sale(1, "Zorvi", 30.0),
         *[sale(1, "Nimbrel", amount) for amount in (nan, inf, -inf, None)],
         *[(1, "Kelm #1", "Metro", product, 5.0) for product in ("Spreads", "Spreads -  ", "Spreads-Zorvi", None)],
@@ -292,6 +292,7 @@ def _odd_workbooks() -> list[tuple]:
         *sheet("Région 1/2", "Tolvane", 8, tolvane),
         *sheet("_long 100%+", ".Index", 0, [LONG_HEADINGS, *long]),
         *sheet("one mix", "Data", 0, [LONG_HEADINGS, *long[:3]]),
+        *sheet("", "", 0, [LONG_HEADINGS, *long[:6]]),
         *sheet("no product", "Data", 0, [["Store Number"], ["1"]]),
         *(row for name in ("Total", "Total 2") for row in sheet("two lists", name, 8, stores)),
         *sheet("two lists", "Zorvi", 8, zorvi),

@@ -13,7 +13,7 @@ from shelfshare.plans.chain import Chain
 from shelfshare.queries import documents, opportunities, store_table
 from shelfshare.queries import sales as sales_queries
 from shelfshare.sources.inputs import spread_if_small
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, expected_rows, rows_of
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -105,14 +105,16 @@ def test_a_store_with_masses_of_rows_is_noticed_and_cleaned_correctly(spark):
         "'Spreads - ' || id % 5 AS product",
         "double(if(id % 2 = 0, 10, id)) AS dollar_sales",
     )
-    assert sales.has_crowded_store(rows) and not sales.has_crowded_store(rows.limit(100))
     shares = sales.to_shares(sales.clean_sales(rows))
+    assert "collect_set" not in final_plan(shares)
     assert rows_of(shares, "store_number", "dollar_sales", "sales_share") == [(0, 10, 0.2)] * 5
 
 
-def test_sales_are_cleaned_the_same_with_and_without_the_reducing_step(spark, odd_chain):
-    rows = Chain(spark, odd_chain).store_sales
-    assert rows_of(sales.clean_sales(rows, crowded=True)) == rows_of(sales.clean_sales(rows, crowded=False))
+@pytest.mark.parametrize("chain", ["odd_chain", "medium_chain"])
+def test_sales_are_cleaned_the_same_when_stores_count_as_crowded(spark, request, monkeypatch, chain):
+    monkeypatch.setattr(sales, "CROWDED_STORE", 0)
+    folder = request.getfixturevalue(chain)
+    assert_same_rows(sales_queries.store_sales_share(spark, folder), expected_rows(folder, "store_sales_share"))
 
 
 def test_a_upc_that_is_hot_on_both_sides_makes_no_pairs(spark):

@@ -3,9 +3,12 @@ from __future__ import annotations
 import csv
 import random
 import zlib
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
+from shelfshare.config import ITEM_MASTER_SHEET
 from shelfshare.plans import ingest, publish
 from shelfshare.plans.chain import Chain
 from shelfshare.sources import catalog, inputs
@@ -41,6 +44,28 @@ def test_sheets_are_read_cell_for_cell_wherever_their_files_are_split(spark, tmp
     ]
 
 
+def test_item_master_and_store_list_are_found_by_their_headings(tmp_path, output):
+    (tmp_path / "export" / "master").mkdir(parents=True)
+    (tmp_path / "export/master/items.csv").write_text("Dimensions\nWidth,Height,UPC,Brand\nin,in\n2.5 in,4,007,Zorvi\n")
+    (tmp_path / "export/master/stores.csv").write_text("name,dbkey,Store Number,Desc9\nFour foot,101, 7 ,North\nEnd\n")
+    folder = str(tmp_path / "export")
+    items = ingest.ingest_item_master(folder, output, replace(ITEM_MASTER_SHEET, skip_rows=(2,)))
+    assert rows_of(items) == [("007", "Zorvi", "2.5 in")]
+    ingest.ingest_store_list(folder, output)
+    assert rows_of(Chain(output.spark, output.root).store_list) == [(7, 101, "North", "Four foot")]
+    with pytest.raises(ValueError, match="no sheet has the headings"):
+        ingest.ingest_item_master(folder, output, replace(ITEM_MASTER_SHEET, header_row=0))
+
+
+def test_an_output_never_replaces_what_someone_else_put_there(spark, output):
+    theirs = Path(output.path("space/notes.txt"))
+    theirs.parent.mkdir(parents=True)
+    theirs.write_text("keep")
+    with pytest.raises(FileExistsError):
+        output.write("space", spark.range(1))
+    assert theirs.read_text() == "keep"
+
+
 def pdf(*contents: bytes, extra: bytes = b"") -> bytes:
     """A made-up PDF file whose pages are stored last to first; the second and later ones are deflated."""
     kids = b" ".join(b"%d 0 R" % (90 - 2 * number) for number in range(len(contents)))

@@ -17,8 +17,9 @@ from tests.comparing import assert_same_rows, expected_rows, rows_of
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
     stored = KeyedTable(spark, str(tmp_path / "table"), {"id": "int", "note": "string"}, ["id"], max_patches=2)
-    assert not stored.exists() and stored.read().isEmpty()
-    stored.overwrite(notes(spark, "(1, 'a'), (1, 'b'), (2, 'c'), (NULL, 'd')"))
+    assert stored.read().isEmpty()
+    stored.start_with(lambda: notes(spark, "(1, 'a'), (1, 'b'), (2, 'c'), (NULL, 'd')"))
+    stored.start_with(lambda: pytest.fail("the table has been started already"))
     return stored
 
 
@@ -75,12 +76,11 @@ def test_running_a_job_twice_changes_nothing(spark, odd_chain, output, job, expe
     assert_same_rows(job(Chain(spark, odd_chain), output), expected_rows(odd_chain, expected))
 
 
-def test_a_new_clustering_leaves_no_output_of_the_old_one(spark, odd_chain, output, configure, capsys):
+def test_a_new_clustering_leaves_no_output_of_the_old_one(spark, odd_chain, output, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     for k in (4, 2):
         segmentation.write_by_cluster(Chain(spark, odd_chain, Settings(segmenting=Segmenting(k=k))), output)
     assert {folder.name for folder in Path(output.path("clusters")).glob("*=*")} == {"cluster_id=0", "cluster_id=1"}
     one = segmentation.read_cluster(output, 1)
     assert rows_of(one.select("cluster_id").distinct()) == [(1,)]
-    one.explain("formatted")
-    assert "PartitionFilters: [isnotnull(cluster_id" in capsys.readouterr().out
+    assert {Path(file).parent.name for file in one.inputFiles()} == {"cluster_id=1"}
