@@ -1,9 +1,7 @@
-"""Working with the arrays in which a row carries its brands, words or cells."""
+"""SQL fragments for the arrays in which a row carries its brands, words or cells."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 
 def computed_once(expression: str, name: str) -> str:
     """SQL that selects a costly ``expression`` as ``name``, for a column that later steps filter on.
@@ -14,11 +12,14 @@ def computed_once(expression: str, name: str) -> str:
     return f"explode(array({expression})) AS {name}"
 
 
-def with_slots(rows: DataFrame, wanted: str) -> DataFrame:
-    """Add ``slots``: for each name in the array column ``wanted``, its entry in ``brands`` or null."""
-    slots = f"transform({wanted}, name -> get(brands, int(array_position(names, name)) - 1))"
-    named = rows.selectExpr("*", computed_once("brands.brand", "names"))
-    return named.selectExpr("* EXCEPT (names)", f"{slots} AS slots")
+def brand_entry(name: str, names: str = "brands.brand") -> str:
+    """SQL for the entry of a brand in the array ``brands``, or null. ``names`` may be a column of their names."""
+    return f"get(brands, int(array_position({names}, {name})) - 1)"
+
+
+def ratio(dividend: str, divisor: str) -> str:
+    """SQL that divides, giving null for a divisor of 0. Inside a lambda, ``try_divide`` pays for an exception."""
+    return f"if({divisor} = 0, NULL, ({dividend}) / ({divisor}))"
 
 
 def brand_sum(value: str, brands: str = "brands") -> str:

@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfshare.config import Policy
-from shelfshare.functions.arrays import brand_sum
+from shelfshare.functions.arrays import brand_entry, brand_sum
 from shelfshare.functions.numbers import to_hundredths
 from shelfshare.functions.text import text_array
 from shelfshare.operators.joins import broadcast_if_small, join_lookup
-from shelfshare.operators.units import UNIT_KEY
+from shelfshare.operators.units import UNIT_KEY, for_each_brand
 
 MOVE_COLUMNS = (*UNIT_KEY, "pog", "cohort", "recommended_brand", "rate", "space_allocation", "dollar_opportunity")
 
@@ -80,7 +80,7 @@ def assess(units: DataFrame, policy: Policy, **varied: Column) -> DataFrame:
     }
     return (
         units.withColumns(terms | varied)
-        .selectExpr("*", "get(brands, int(array_position(brands.brand, priority_brand)) - 1) AS priority")
+        .selectExpr("*", f"{brand_entry('priority_brand')} AS priority")
         .where("priority.brand_index IS NOT NULL")
         .selectExpr(
             "* EXCEPT (priority)",
@@ -137,11 +137,7 @@ def moves_by_excess(assessed: DataFrame) -> DataFrame:
 
 def wasted_by_cohort(moves: DataFrame) -> DataFrame:
     """A row of ``moves_by_cohort`` for each donor ``brand`` of its cohort, with its ``wasted_space``."""
-    return (
-        moves.selectExpr("*", "map_from_arrays(brands.brand, brands.space) AS inches")
-        .selectExpr("*", "explode(cohort_donors) AS brand")
-        .selectExpr("* EXCEPT (inches)", "coalesce(try_element_at(inches, brand), 0D) AS wasted_space")
-    )
+    return for_each_brand(moves, "cohort_donors").selectExpr("*", "coalesce(entry.space, 0D) AS wasted_space")
 
 
 def wasted_by_excess(assessed: DataFrame) -> DataFrame:

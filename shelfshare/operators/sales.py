@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.config import BRAND_ALIASES
-from shelfshare.functions.arrays import brand_sum, computed_once
+from shelfshare.functions.arrays import brand_sum, computed_once, ratio
 from shelfshare.functions.numbers import finite, is_finite
 from shelfshare.functions.text import brand_key, product_brand
 from shelfshare.operators.joins import join_lookup
@@ -36,9 +36,9 @@ def clean_sales(sales: DataFrame, aliases: Mapping[str, str] = BRAND_ALIASES, sc
     store = [*scope, "store_number"]
     crowded = sales.where("store_number IS NOT NULL").groupBy(*store).count().where(f"count > {CROWDED_STORE}")
     fold = _fold_at_once if crowded.isEmpty() else _fold_in_steps
-    sold = """
+    sold = f"""
         transform(brands, b -> struct(
-            b.brand AS brand, b.amount AS dollar_sales, try_divide(b.amount, total) AS sales_share))"""
+            b.brand AS brand, b.amount AS dollar_sales, {ratio("b.amount", "total")} AS sales_share))"""
     return (
         fold(_usable(sales), store, aliases)
         .selectExpr("*", f"{brand_sum('b.amount')} AS total")

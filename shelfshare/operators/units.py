@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfshare.functions.arrays import brand_sum, computed_once
+from shelfshare.functions.arrays import brand_entry, brand_sum, computed_once, ratio
 from shelfshare.operators.joins import distinct_values, join_lookup
 
 UNIT_KEY = ("store_number", "dbkey")
@@ -48,7 +48,7 @@ def build_units(stores: DataFrame, space: DataFrame, store_list: DataFrame, scop
     one row per unit instead of one per unit and brand.
     """
     planograms = space.groupBy("dbkey").agg(F.expr("collect_list(struct(brand, space, space_share)) AS shelved"))
-    brands = """
+    brands = f"""
         sort_array(map_values(map_zip_with(
             map_from_arrays(sold.brand, sold),
             map_from_arrays(shelved.brand, shelved),
@@ -58,8 +58,8 @@ def build_units(stores: DataFrame, space: DataFrame, store_list: DataFrame, scop
                 sale.sales_share AS sales_share,
                 shelf.space AS space,
                 shelf.space_share AS space_share,
-                try_divide(sale.sales_share, shelf.space_share) * 100 AS brand_index,
-                try_divide(sale.dollar_sales, shelf.space) AS dollars_per_inch))))"""
+                {ratio("sale.sales_share", "shelf.space_share")} * 100 AS brand_index,
+                {ratio("sale.dollar_sales", "shelf.space")} AS dollars_per_inch))))"""
     units = join_lookup(join_lookup(store_list, planograms, ["dbkey"]), stores, ["store_number"])
     return units.selectExpr(*scope, *UNIT_KEY, *UNIT_LABELS, computed_once(brands, "brands"))
 
@@ -76,6 +76,15 @@ def from_fact(fact: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def for_each_brand(units: DataFrame, wanted: str) -> DataFrame:
+    """Repeat each unit for every ``brand`` in its array ``wanted``, with the unit's ``entry`` for it or null."""
+    return (
+        units.selectExpr("*", "brands.brand AS names")
+        .selectExpr("*", f"explode({wanted}) AS brand")
+        .selectExpr("* EXCEPT (names)", f"{brand_entry('brand', 'names')} AS entry")
+    )
+
+
 def unit_totals(units: DataFrame) -> DataFrame:
     """Total sales and shelf of each unit, and how many brands it sells and shelves."""
     return units.selectExpr(

@@ -68,7 +68,7 @@ def build_features(mixes: DataFrame, by: str | None = None) -> Features:
             "member",
             "ranges.brand AS brands",
             "shares",
-            "zip_with(shares, ranges, (s, r) -> coalesce(try_divide(s - r.low, r.high - r.low), 0D)) AS scaled",
+            "zip_with(shares, ranges, (s, r) -> if(r.high = r.low, 0D, (s - r.low) / (r.high - r.low))) AS scaled",
         )
     )
     brands = ranges.selectExpr("population", "ranges.brand AS brands")

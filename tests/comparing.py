@@ -30,7 +30,7 @@ def expected_rows(folder: str, name: str) -> pa.Table:
 
 def run_queries(spark: SparkSession, folder: str, queries: Iterable[Callable]) -> dict[str, Future[pa.Table]]:
     """The outcome of each query by name. On small tables most time goes into planning, so several run at once."""
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         return {query.__name__: pool.submit(lambda q: q(spark, folder).toArrow(), query) for query in queries}
 
 
