@@ -24,7 +24,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     or after, would switch the splitting off. Joining on a hash of the key as well gives the join
     a partitioning of its own, which keeps it splittable wherever it stands in a plan.
     """
-    key_hash = f"hash({', '.join(on)}) AS _key_hash"
+    # Equal numbers of different types hash differently, so both sides hash the type that ``rows`` has.
+    types = dict(rows.dtypes)
+    keys = ", ".join(f"try_cast({key} AS {types[key]})" for key in on)
+    key_hash = f"hash({keys}) AS _key_hash"
     joined = rows.selectExpr("*", key_hash).join(lookup.selectExpr("*", key_hash), [*on, "_key_hash"], how)
     return joined.drop("_key_hash")
 

@@ -40,8 +40,11 @@ def _condense(cells: np.ndarray, limit: int) -> np.ndarray:
     pool, pools = np.zeros(len(cells), dtype=int), 1
     while True:
         pool_weight = sums_by_label(pool, weight, pools)
-        pool_mean = sums_by_label(pool, weight * points, pools) / pool_weight
-        offset = points - pool_mean[pool]
+        # Measuring from one of a pool's own points gives equal points no scatter at any magnitude.
+        origin = points[np.unique(pool, return_index=True)[1]]
+        offset = points - origin[pool]
+        to_mean = sums_by_label(pool, weight * offset, pools) / pool_weight
+        offset -= to_mean[pool]
         scatter = sums_by_label(pool, weight * offset**2, pools)
         divisible = np.flatnonzero((scatter > _NO_VARIANCE * pool_weight).any(axis=1))
         ranked = divisible[np.argsort(-scatter[divisible].sum(axis=1), kind="stable")]
@@ -54,4 +57,4 @@ def _condense(cells: np.ndarray, limit: int) -> np.ndarray:
         pool, pools = np.where(is_upper, upper_half[pool], pool), pools + len(chosen)
     inner_scatter = sums_by_label(pool, weight * cells[:, [SPREAD]], pools)
     spread = (inner_scatter + scatter.sum(axis=1, keepdims=True)) / pool_weight
-    return np.column_stack([np.full(pools, cells[0, LABEL]), pool_weight, spread, pool_mean])
+    return np.column_stack([np.full(pools, cells[0, LABEL]), pool_weight, spread, origin + to_mean])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -43,6 +44,13 @@ def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, no_broa
     assert_same_rows(splittable, plain)
 
 
+@pytest.mark.parametrize("join", [joins.join_lookup, partial(joins.join_salted, salt_by="id")])
+def test_lookups_match_what_a_plain_join_matches(spark, join):
+    rows = spark.range(40).selectExpr("id", "int(nullif(id % 4, 3)) AS key")
+    lookup = spark.range(4).selectExpr("nullif(id, 2) AS key", "id AS found")
+    assert_same_rows(join(rows, lookup, ["key"], how="left"), rows.join(lookup, "key", "left"))
+
+
 def test_a_lookup_is_broadcast_only_below_the_size_limit(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
     plans = [

@@ -92,6 +92,13 @@ def test_k_is_at_most_the_number_of_distinct_points(spark, tiny_blocks):
     assert rows_of(centres, "cluster_id", "size") == [(0, 300), (1, 300), (2, 300)]
 
 
+def test_copies_of_a_far_outlier_form_one_cluster(spark):
+    # Refunds that nearly cancel a store's sales give it enormous shares.
+    points = np.vstack([planted(3, 90), np.full((300, 8), 1e8 / 3)])
+    centres = Segmentation(mixes(spark, all=points), Segmenting(components=0, k=4)).centres()
+    assert rows_of(centres, "size") == [(30,), (30,), (30,), (300,)]
+
+
 def test_equal_points_have_no_components(spark, tiny_blocks):
     segmentation = Segmentation(mixes(spark, all=[[0.1, 0.2, 0.7]] * 900))
     assert segmentation.explained_variance().isEmpty()
