@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
+import tomllib
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 
 from shelfshare.config import Settings
 from shelfshare.plans import extraction, ingest, maintenance, publish, review, segmentation
-from shelfshare.plans.chain import Chain
+from shelfshare.plans.chain import TABLES, Chain
 from shelfshare.session import build_session
 from shelfshare.sources.catalog import create_namespace
+from shelfshare.sources.jdbc import Database
 from shelfshare.sources.outputs import REPORT_FORMATS, OutputFolder
 from shelfshare.streaming import planograms, revisions
 from shelfshare.streaming.feed import Inbox
 
-RESTARTABLE_JOBS = {"review": review.run_review, "extract": extraction.extract_store_table}
+RESTARTABLE_JOBS = {
+    "review": review.run_review,
+    "extract": extraction.extract_store_table,
+    "reports": review.report_on_planned_space,
+}
 JOBS = {
     "placements": extraction.extract_placements,
     "printed-space": extraction.extract_space,
@@ -26,8 +33,8 @@ JOBS = {
     "store-table": extraction.build_store_table,
     "ready-store-table": extraction.build_store_table_from_ready_space,
     "check-sales": extraction.quarantine_sales,
-    "reports": review.report_on_planned_space,
     "split-by-cluster": segmentation.write_by_cluster,
+    "assign-new-stores": segmentation.assign_new_stores,
     "merge-revisions": maintenance.upsert_revisions,
     "refresh-store-table": maintenance.refresh_store_table,
     "merge-space": maintenance.merge_printed_space,
@@ -48,38 +55,49 @@ FEEDS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A bad setting or input ends it with a one-line message and exit status 1."""
+    """Run one command. A bad setting or input ends it with a short message and exit status 1."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfshare").setLevel(logging.INFO)
     try:
-        _run(options)
+        settings = Settings.from_toml(options.settings) if options.settings else Settings()
+        spark = build_session(options.master, dict(options.conf))
+        chain = Chain(spark, options.input, settings, dict(options.table))
+        options.run(options, chain, OutputFolder(spark, options.output, options.format))
     except (ValueError, OSError, AnalysisException) as error:
         raise SystemExit(f"shelfshare {options.command}: {error}") from error
 
 
-def _run(options: argparse.Namespace) -> None:
-    settings = Settings.from_toml(options.settings) if options.settings else Settings()
-    spark = build_session(options.master, dict(options.conf))
-    chain = Chain(spark, options.input, settings, dict(options.table))
-    output = OutputFolder(spark, options.output, options.format)
-    command = options.command
-    if command in RESTARTABLE_JOBS:
-        RESTARTABLE_JOBS[command](chain, output, options.run_id)
-    elif command in JOBS:
-        JOBS[command](chain, output)
-    elif command in INGESTS:
-        INGESTS[command](options.folder, output)
-    elif command in FEEDS:
-        feed = FEEDS[command](chain, Inbox(options.inbox, options.files_per_batch), output)
-        feed.start(options.every).awaitTermination()
-    else:
-        create_namespace(spark, options.namespace, output.path(options.namespace))
-        publish.publish_results(chain, options.namespace).show()
-
-
-def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+def _run_job(options: Namespace, chain: Chain, output: OutputFolder) -> None:
+    options.job(chain, output)
+
+
+def _run_restartable_job(options: Namespace, chain: Chain, output: OutputFolder) -> None:
+    options.job(chain, output, options.run_id)
+
+
+def _run_ingest(options: Namespace, chain: Chain, output: OutputFolder) -> None:
+    options.job(options.folder, output)
+
+
+def _run_database_ingest(options: Namespace, chain: Chain, output: OutputFolder) -> None:
+    properties = tomllib.loads(options.properties.read_text(encoding="utf-8")) if options.properties else {}
+    database = Database(options.url, {key: str(value) for key, value in properties.items()})
+    options.job(database, options.query, options.raw_table, output, options.split_on)
+
+
+def _run_feed(options: Namespace, chain: Chain, output: OutputFolder) -> None:
+    feed = options.job(chain, Inbox(options.inbox, options.files_per_batch), output)
+    feed.start(options.every).awaitTermination()
+
+
+def _run_publish(options: Namespace, chain: Chain, output: OutputFolder) -> None:
+    create_namespace(chain.spark, options.namespace, output.path(options.namespace))
+    options.job(chain, options.namespace).show()
+
+
+def _parser() -> ArgumentParser:
+    common = ArgumentParser(add_help=False)
     pairs = {"action": "append", "default": [], "type": _pair}
     common.add_argument("--input", metavar="FOLDER", help="folder that holds the raw tables as <table>.parquet")
     common.add_argument("--table", metavar="NAME=LOCATION", help="read one raw table from elsewhere", **pairs)
@@ -89,30 +107,38 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--master", help="Spark master, unless spark-submit supplies it")
     common.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **pairs)
 
-    parser = argparse.ArgumentParser(prog="shelfshare", description="Shelf-space analytics on Spark.")
+    parser = ArgumentParser(prog="shelfshare", description="Shelf-space analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def add(name: str, job: Callable) -> argparse.ArgumentParser:
+    def add(name: str, job: Callable, run: Callable) -> ArgumentParser:
         text = inspect.getdoc(job).replace("``", "")
-        return commands.add_parser(name, parents=[common], help=text.splitlines()[0], description=text)
+        command = commands.add_parser(name, parents=[common], help=text.splitlines()[0], description=text)
+        command.set_defaults(job=job, run=run)
+        return command
 
     for name, job in RESTARTABLE_JOBS.items():
-        add(name, job).add_argument("--run-id", help="give the same id again to resume a stopped run")
+        add(name, job, _run_restartable_job).add_argument("--run-id", help="give it again to resume a stopped run")
     for name, job in JOBS.items():
-        add(name, job)
+        add(name, job, _run_job)
     for name, job in INGESTS.items():
-        add(name, job).add_argument("folder", help="folder of the files to read")
+        add(name, job, _run_ingest).add_argument("folder", help="folder of the files to read")
+    database = add("ingest-database", ingest.ingest_from_database, _run_database_ingest)
+    database.add_argument("raw_table", choices=TABLES, metavar="TABLE", help="the raw table to write")
+    database.add_argument("--url", required=True, help="JDBC address that all executors can reach")
+    database.add_argument("--query", required=True, help="a SELECT that gives the table's columns")
+    database.add_argument("--split-on", metavar="COLUMN", help="whole-number column by which to read in parallel")
+    database.add_argument("--properties", metavar="FILE", type=Path, help="TOML file with user, password and so on")
     for name, job in FEEDS.items():
-        stream = add(name, job)
+        stream = add(name, job, _run_feed)
         stream.add_argument("inbox", help="folder in which Parquet files arrive")
         stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; without it, stop when caught up")
         stream.add_argument("--files-per-batch", metavar="N", type=int, help="take at most this many files at a time")
-    add("publish", publish.publish_results).add_argument("namespace", help="name of the namespace to create")
+    add("publish", publish.publish_results, _run_publish).add_argument("namespace", help="the namespace to create")
     return parser
 
 
 def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+        raise ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
     return name, value

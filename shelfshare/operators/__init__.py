@@ -1,4 +1,5 @@
 """Transformations from DataFrames to DataFrames. They read no input files and write no outputs.
 
+Most only build a plan; a few first count or checkpoint something in order to choose a safe one.
 Many take a ``scope``: columns, such as ``workbook``, that divide the rows into independent reviews.
 """

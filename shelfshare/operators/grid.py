@@ -26,6 +26,10 @@ READING_ORDER = "shiftleft(bigint(page_no), 32) + row_no"
 
 # Words that start within this many points of each other start in the same column.
 _COLUMN_SLACK = 6
+# A word runs on from the one before if it follows at no more than this multiple of the document's pitch.
+_RUN_ON_PITCH = 1.2
+# Compared with the fullest of its kind, a position needs this many starts to count, and a column this many.
+_LEAST_POSITION_SUPPORT, _LEAST_COLUMN_SUPPORT = 0.01, 0.5
 
 
 def page_and_row(reading_order: str) -> tuple[str, str]:
@@ -142,11 +146,11 @@ def _cell_starts(lines: DataFrame) -> DataFrame:
                   NULL) AS pitch)))""",
     )
     prose = steps.groupBy("file_path").agg(F.expr("percentile(round(pitch, 1), 0.1) AS prose_pitch"))
-    return join_lookup(steps, prose, ["file_path"]).where("pitch IS NULL OR pitch > 1.2 * prose_pitch")
+    return join_lookup(steps, prose, ["file_path"]).where(f"pitch IS NULL OR pitch > {_RUN_ON_PITCH} * prose_pitch")
 
 
 def _cuts_of_lines(lines: DataFrame) -> DataFrame:
-    """A column is a narrow band in which at least half as many cells start as in the fullest band.
+    """A column is a narrow band in which a cell starts on most lines.
 
     Starts are counted per point of page width first, so the windows see at most a few hundred
     rows of any document. Rare positions are ignored, or stray words would bridge two columns.
@@ -156,14 +160,14 @@ def _cuts_of_lines(lines: DataFrame) -> DataFrame:
         _cell_starts(lines)
         .groupBy("file_path", F.expr("double(floor(x)) AS x"))
         .agg(F.expr("count(*) AS starts"))
-        .selectExpr("*", f"starts >= 0.01 * max(starts) OVER ({document}) AS common")
+        .selectExpr("*", f"starts >= {_LEAST_POSITION_SUPPORT} * max(starts) OVER ({document}) AS common")
         .where("common")
         .selectExpr("*", f"x - lag(x) OVER ({document} ORDER BY x) > {_COLUMN_SLACK} AS after_gap")
         .selectExpr("*", f"count_if(after_gap) OVER ({document} ORDER BY x) AS band")
         .groupBy("file_path", "band")
         .agg(F.expr(f"min(x) - {_COLUMN_SLACK} / 2 AS x"), F.expr("sum(starts) AS starts"))
         .selectExpr("*", f"starts / max(starts) OVER ({document}) AS support")
-        .where("support >= 0.5 AND starts > 1")
+        .where(f"support >= {_LEAST_COLUMN_SUPPORT} AND starts > 1")
         .selectExpr("file_path", f"row_number() OVER ({document} ORDER BY x) - 1 AS cut_no", "x", "support")
         .where("cut_no > 0")
     )

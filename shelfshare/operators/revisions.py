@@ -85,9 +85,9 @@ def of_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
     return join_lookup(rows, stores, ["store_number"], "left_semi")
 
 
-def revised_sales(ledger: DataFrame, stores: DataFrame, aliases: Mapping[str, str] = BRAND_ALIASES) -> DataFrame:
-    """The clean sales of ``stores`` as the ledger has them. The ledger is read once, and only their rows go on."""
-    return clean_sales(materialize(of_stores(current_sales(ledger), stores)), aliases)
+def revised_sales(ledger: DataFrame, aliases: Mapping[str, str] = BRAND_ALIASES) -> DataFrame:
+    """The clean sales of a ledger, or of some stores' part of it, which is computed once."""
+    return clean_sales(materialize(current_sales(ledger)), aliases)
 
 
 def delivery_month() -> Column:

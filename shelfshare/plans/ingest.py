@@ -1,4 +1,4 @@
-"""Jobs that turn folders of documents and exported workbooks into the raw tables of a review.
+"""Jobs that turn documents, exported workbooks and database tables into the raw tables of a review.
 
 Each writes ``<table>.parquet``, so their output folder is the input folder of the other jobs.
 """
@@ -12,6 +12,7 @@ from shelfshare.config import ITEM_MASTER_SHEET, STORE_LIST_SHEET, TableSheet
 from shelfshare.functions.numbers import parse_identifier
 from shelfshare.operators.workbooks import sheet_table
 from shelfshare.sources.csv_workbooks import read_workbook_folders
+from shelfshare.sources.jdbc import Database
 from shelfshare.sources.outputs import OutputFolder
 from shelfshare.sources.pdf_documents import decode_documents
 
@@ -40,6 +41,13 @@ def ingest_store_list(folder: str, output: OutputFolder, sheet: TableSheet = STO
     return _write("store_planograms", texts.withColumns(keys), output)
 
 
+def ingest_from_database(
+    database: Database, query: str, table: str, output: OutputFolder, split_on: str | None = None
+) -> DataFrame:
+    """Write the result of a query in a relational database as one of the raw tables."""
+    return _write(table, database.read_query(output.spark, query, split_on), output)
+
+
 def _write(table: str, rows: DataFrame, output: OutputFolder) -> DataFrame:
     output.write(f"{table}.parquet", rows)
     return output.read(f"{table}.parquet")

@@ -88,11 +88,11 @@ def refresh_store_table(chain: Chain, output: OutputFolder) -> DataFrame:
     schema = {**FACT, "refreshed": "boolean"}
     table = KeyedTable(chain.spark, output.path("current_store_table"), schema, ["store_number"])
     stores = revisions.revised_stores(chain.sales_revisions)
-    ledger = revisions.revised_ledger(chain.store_sales, chain.sales_revisions)
+    ledger = revisions.revised_ledger(revisions.of_stores(chain.store_sales, stores), chain.sales_revisions)
     space, revised = run_together(
         chain.spark,
         lambda: materialize(chain.planned_space),
-        lambda: revisions.revised_sales(ledger, stores, chain.settings.aliases),
+        lambda: revisions.revised_sales(ledger, chain.settings.aliases),
     )
 
     def fact_of(sales: DataFrame, refreshed: bool) -> DataFrame:

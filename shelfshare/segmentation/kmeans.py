@@ -96,8 +96,13 @@ def assign(blocks: Blocks, models: DataFrame, to: str = "centre") -> Blocks:
 
 
 def _with_curve(models: DataFrame) -> DataFrame:
-    errors = "transform(ks, k -> aggregate(clusters, 0D, (total, c) -> total + if(c.k = k, c.error, 0D))) AS errors"
-    return with_knee(models.selectExpr("*", "array_distinct(clusters.k) AS ks").selectExpr("*", errors), "errors")
+    of_k = "slice(cluster_errors, array_position(owners, k), k)"
+    curves = (
+        models.selectExpr("*", "inline(array(struct(clusters.k AS owners, clusters.error AS cluster_errors)))")
+        .selectExpr("*", "array_distinct(owners) AS ks")
+        .selectExpr("*", f"transform(ks, k -> aggregate({of_k}, 0D, (total, error) -> total + error)) AS errors")
+    )
+    return with_knee(curves, "errors")
 
 
 def _advance(blocks: Blocks, models: DataFrame, tolerance: float) -> DataFrame:

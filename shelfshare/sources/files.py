@@ -12,6 +12,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path in full, with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self, child: str = "") -> bool:
         """Whether there is something at this path, or at ``child`` below it."""
         return self._system.exists(self._path.suffix(f"/{child}"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfshare.config import PageLayout
 from shelfshare.functions.text import planogram_key
 from shelfshare.operators import documents, grid, space
-from shelfshare.operators.joins import join_lookup
+from shelfshare.operators.joins import distinct_values, join_lookup
 from shelfshare.plans.chain import Chain
 from shelfshare.plans.maintenance import SPACE
 from shelfshare.sources import inputs
@@ -40,23 +41,33 @@ def placements_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
     table = KeyedTable(chain.spark, output.path("live_placements"), PLACEMENTS, ["dbkey"])
 
     def update(tokens: DataFrame, batch_id: int) -> None:
-        arrived = {
-            "printed_lines": grid.clean_lines(grid.build_grid(inputs.spread_if_small(tokens, *grid.PAGE_KEY), layout)),
-            "printed_files": tokens.select("file_path").distinct(),
-        }
-        key = planogram_key(F.col("file_path"))
-        output.write_all({f"{name}/batch={batch_id}": rows.withColumn("dbkey", key) for name, rows in arrived.items()})
-        touched = output.read(f"printed_files/batch={batch_id}").select("dbkey").dropna().distinct()
-        lines, files = (join_lookup(output.read(name), touched, ["dbkey"], "left_semi") for name in arrived)
-        lines = materialize(grid.first_copies(lines))
-        screened = documents.screen_files(
-            documents.with_file_status(files.select("file_path").distinct()), documents.find_headers(lines, layout)
-        )
-        table.replace(documents.placements(documents.table_lines(lines, screened)), touched)
+        touched = _keep_pages(tokens, layout, output, batch_id)
+        table.replace(_extract_from_kept_pages(touched, layout, output, batch_id), touched)
 
     return Feed(inbox.stream(chain.spark, inputs.TOKENS), table, update)
 
 
+def _keep_pages(tokens: DataFrame, layout: PageLayout, output: OutputFolder, batch_id: int) -> DataFrame:
+    """Write a batch's clean lines and the names of its files, and return the planogram keys in it."""
+    arrived = {
+        "printed_lines": grid.clean_lines(grid.build_grid(inputs.spread_if_small(tokens, *grid.PAGE_KEY), layout)),
+        "printed_files": tokens.select("file_path").distinct(),
+    }
+    key = planogram_key(F.col("file_path"))
+    output.write_all({f"{name}/batch={batch_id}": rows.withColumn("dbkey", key) for name, rows in arrived.items()})
+    return output.read(f"printed_files/batch={batch_id}").select("dbkey").dropna().distinct()
+
+
+def _extract_from_kept_pages(keys: DataFrame, layout: PageLayout, output: OutputFolder, batch_id: int) -> DataFrame:
+    """The placements of some planograms. Lines are read only from the batches that hold their files."""
+    files = materialize(join_lookup(output.read("printed_files"), keys, ["dbkey"], "left_semi"))
+    kept = output.read("printed_lines").where(F.col("batch").isin(distinct_values(files, "batch", batch_id + 1)))
+    lines = materialize(grid.first_copies(join_lookup(kept, keys, ["dbkey"], "left_semi")))
+    statuses = documents.with_file_status(files.select("file_path").distinct())
+    screened = documents.screen_files(statuses, documents.find_headers(lines, layout))
+    return documents.placements(documents.table_lines(lines, screened))
+
+
 def space_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
     """Keep ``live_space`` current as shelf positions arrive. The item master is taken as fixed.
 

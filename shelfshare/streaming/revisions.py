@@ -109,7 +109,7 @@ def _store_feed(
             lambda: ledger.merge(batch, f"batch-{batch_id}"),
             lambda: materialize(revisions.revised_stores(batch)),
         )
-        sales = revisions.revised_sales(ledger.table.read(), stores, chain.settings.aliases)
+        sales = revisions.revised_sales(revisions.of_stores(ledger.table.read(), stores), chain.settings.aliases)
         table.replace(rows_of(sales, stores), stores)
 
     return Feed(inbox.stream(chain.spark, inputs.REVISIONS), table, update)

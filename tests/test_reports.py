@@ -31,7 +31,10 @@ def read_report(output: OutputFolder, name: str, key: list[str]) -> pd.DataFrame
 def written(spark, worked_example, tmp_path_factory) -> OutputFolder:
     output = OutputFolder(spark, str(tmp_path_factory.mktemp("reports")))
     units = Chain(spark, worked_example).stored_units
-    Reports(units, WORKED_POLICY, output).all(members_of(units))
+    reports = Reports(units, WORKED_POLICY, output)
+    reports.main(members_of(units))
+    reports.radar(members_of(units))
+    reports.store_and_planogram()
     return output
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from shelfshare import cli
 from shelfshare.config import ITEM_MASTER_SHEET
 from shelfshare.plans import ingest, publish
 from shelfshare.plans.chain import Chain
@@ -136,6 +137,12 @@ def test_filters_and_queries_run_in_the_database(spark, database, capsys):
     assert database.read_query(spark, query.format(99), '"store_number"').isEmpty()
 
 
+def test_the_command_line_makes_a_raw_table_from_a_database(spark, odd_chain, database, output):
+    source = ["--url", database.url, "--query", "SELECT * FROM stores", "--split-on", '"dbkey"']
+    cli.main(["ingest-database", "store_planograms", *source, "--output", output.root])
+    assert_same_rows(Chain(spark, output.root).store_planograms, Chain(spark, odd_chain).store_planograms)
+
+
 def test_credentials_stay_out_of_messages():
     # The password is made up for the test.
     assert "made-up" not in repr(Database("jdbc:example", {"password": "made-up"}))
