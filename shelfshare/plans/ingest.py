@@ -5,20 +5,22 @@ Each writes ``<table>.parquet``, so their output folder is the input folder of t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshare.config import ITEM_MASTER_SHEET, STORE_LIST_SHEET, TableSheet
 from shelfshare.functions.numbers import parse_identifier
 from shelfshare.operators.workbooks import sheet_table
-from shelfshare.sources.csv_workbooks import read_workbook_folders
+from shelfshare.sources.csv_workbooks import CSV_FILES, read_workbook_folders
+from shelfshare.sources.inputs import InputError
 from shelfshare.sources.jdbc import Database
 from shelfshare.sources.outputs import OutputFolder
-from shelfshare.sources.pdf_documents import decode_documents
+from shelfshare.sources.pdf_documents import PDF_FILES, decode_documents
 
 
 def ingest_documents(folder: str, output: OutputFolder) -> DataFrame:
     """Write the words of all PDF files as ``pog_tokens``, and list the unreadable files."""
+    _require_files(output.spark, folder, PDF_FILES)
     decoded = decode_documents(output.spark, folder)
     output.write("quarantine/documents", decoded.unreadable)
     return _write("pog_tokens", decoded.tokens, output)
@@ -26,17 +28,17 @@ def ingest_documents(folder: str, output: OutputFolder) -> DataFrame:
 
 def ingest_workbooks(folder: str, output: OutputFolder) -> DataFrame:
     """Write the rows of all exported sales workbooks as ``workbook_rows``."""
-    return _write("workbook_rows", read_workbook_folders(output.spark, folder), output)
+    return _write("workbook_rows", _sheet_rows(output.spark, folder), output)
 
 
 def ingest_item_master(folder: str, output: OutputFolder, sheet: TableSheet = ITEM_MASTER_SHEET) -> DataFrame:
     """Write the exported sheets of article dimensions as ``item_master``."""
-    return _write("item_master", sheet_table(read_workbook_folders(output.spark, folder), sheet), output)
+    return _write("item_master", sheet_table(_sheet_rows(output.spark, folder), sheet), output)
 
 
 def ingest_store_list(folder: str, output: OutputFolder, sheet: TableSheet = STORE_LIST_SHEET) -> DataFrame:
     """Write the exported lists of stores by planogram as ``store_planograms``."""
-    texts = sheet_table(read_workbook_folders(output.spark, folder), sheet)
+    texts = sheet_table(_sheet_rows(output.spark, folder), sheet)
     keys = {key: parse_identifier(F.trim(key)) for key in ("store_number", "dbkey")}
     return _write("store_planograms", texts.withColumns(keys), output)
 
@@ -48,6 +50,18 @@ def ingest_from_database(
     return _write(table, database.read_query(output.spark, query, split_on), output)
 
 
+def _sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
+    _require_files(spark, folder, CSV_FILES)
+    return read_workbook_folders(spark, folder)
+
+
+def _require_files(spark: SparkSession, folder: str, pattern: str) -> None:
+    """A mistyped folder must not replace a good table by an empty one."""
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    if files.select("path").isEmpty():
+        raise InputError(f"{folder} holds no files like {pattern}")
+
+
 def _write(table: str, rows: DataFrame, output: OutputFolder) -> DataFrame:
     output.write(f"{table}.parquet", rows)
     return output.read(f"{table}.parquet")

@@ -22,7 +22,8 @@ def load_store_list(chain: Chain, output: OutputFolder, table: str) -> DataFrame
     """
     even = F.expr("store_number % 2 <=> 0")
     loads = [chain.store_planograms.where(even), chain.store_planograms.where(~even)]
-    refused = catalog.load_table(chain.spark, table, STORE_LIST_TABLE, output.path("store_list"), loads)
+    location = output.claim(output.path("store_list"))
+    refused = catalog.load_table(chain.spark, table, STORE_LIST_TABLE, location, loads)
     output.write("quarantine/store_list", refused.withColumn("reason", F.lit("text_too_long")))
     return chain.spark.table(table)
 

@@ -9,6 +9,7 @@ from shelfshare.operators import diagnostics, recommend, units
 from shelfshare.plans import extraction
 from shelfshare.plans.chain import Chain
 from shelfshare.sources.outputs import OutputFolder
+from shelfshare.workspace import materialize, run_together
 
 _INDEX_COLUMNS = (*units.UNIT_KEY, "brand", "geography", "pog", "sales_share", "space_share", "brand_index")
 
@@ -72,6 +73,6 @@ def approx_index_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_funnel(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """For every store, whether it gets a recommendation or at which join or check it drops out."""
     chain = Chain(spark, data_dir)
-    return diagnostics.store_funnel(
-        chain.store_sales, chain.store_planograms, chain.sales, chain.store_list, chain.units, policy
-    )
+    sales, space = run_together(spark, lambda: materialize(chain.sales), lambda: materialize(chain.planned_space))
+    joined = units.build_units(sales, space, chain.store_list)
+    return diagnostics.store_funnel(chain.store_sales, chain.store_planograms, sales, chain.store_list, joined, policy)

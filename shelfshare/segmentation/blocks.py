@@ -30,6 +30,8 @@ LABELS = ArrayType(IntegerType())
 
 BLOCK_SIZE = 4_096
 BLOCKS_PER_TASK = 64
+# Beyond this, scheduling costs more than longer tasks do.
+MAX_TASKS = 200_000
 # How many summaries one step of the tree merges.
 FAN_IN = 32
 
@@ -39,7 +41,8 @@ def block_function(kernel: Callable[..., Any], returns: DataType = MATRIX) -> Ca
     arrow_type = to_arrow_type(returns)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array([kernel(*map(_from_arrow, row)).tolist() for row in zip(*columns)], arrow_type)
+        results = (kernel(*map(_from_arrow, row)) for row in zip(*columns))
+        return pa.chunked_array(([result.tolist()] for result in results), arrow_type).combine_chunks()
 
     return F.arrow_udf(apply, returns)
 
@@ -118,4 +121,5 @@ class Blocks:
 def _spread(rows: DataFrame, blocks: int) -> DataFrame:
     """Partition by block, sizing the tasks by the number of blocks: their cost is in arithmetic, not in bytes."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(min(blocks, cores), blocks // BLOCKS_PER_TASK, 1), "population", "block_no")
+    tasks = max(min(blocks, cores), min(blocks // BLOCKS_PER_TASK, MAX_TASKS), 1)
+    return rows.repartition(tasks, "population", "block_no")

@@ -63,6 +63,8 @@ def improve(blocks: Blocks, models: DataFrame, max_passes: int = MAX_PASSES, tol
         log.info("k-means pass %d: %d models have not settled", pass_no, measured["unsettled"])
         if not measured["unsettled"]:
             break
+        if pass_no == MAX_PASSES:
+            log.warning("k-means stops after %d passes although not all models have settled", pass_no)
     return models
 
 

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshare.operators.joins import join_lookup
+from shelfshare.workspace import materialize
+
+CSV_FILES = "*.[cC][sS][vV]"
 
 # A quoted or a bare cell, and the comma after it.
 _CELL = r'("(?:[^"]++|"")*+"|[^,]*),'
@@ -23,7 +26,7 @@ def read_workbook_folders(spark: SparkSession, root: str) -> DataFrame:
     ``row_no`` counts a sheet's records from 0, empty ones included, and every cell is its text
     unchanged. A character that cannot be in a file name may be written there as ``%XX``.
     """
-    lines = spark.read.text(root, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True).selectExpr(
+    lines = spark.read.text(root, lineSep="\n", pathGlobFilter=CSV_FILES, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
         "_metadata.file_block_length < _metadata.file_size AS is_part",
@@ -61,11 +64,17 @@ def _with_row_numbers(lines: DataFrame) -> DataFrame:
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     earlier_lines = f"OVER (PARTITION BY file, split ORDER BY position {earlier})"
     earlier_splits = f"OVER (PARTITION BY file ORDER BY split {earlier})"
-    quoted = lines.selectExpr("*", "length(text) - length(replace(text, '\"', '')) AS quotes")
-    balanced = f"sum(quotes) {so_far} % 2 = 0 AS balanced"
+    counted = materialize(
+        lines.selectExpr("*", "length(text) - length(replace(text, '\"', '')) AS quotes")
+        .selectExpr("*", f"sum(quotes) {so_far} % 2 = 0 AS balanced")
+        .selectExpr(
+            "*",
+            f"count_if(balanced) {earlier_lines} AS ends_from_outside",
+            f"count_if(NOT balanced) {earlier_lines} AS ends_from_inside",
+        )
+    )
     splits = (
-        quoted.where("is_part")
-        .selectExpr("*", balanced)
+        counted.where("is_part")
         .groupBy("file", "split")
         .agg(
             F.expr("sum(quotes) AS quotes"),
@@ -80,11 +89,6 @@ def _with_row_numbers(lines: DataFrame) -> DataFrame:
             f"sum(if(starts_inside, ends_from_inside, ends_from_outside)) {earlier_splits} AS rows_before",
         )
     )
-    counted = quoted.selectExpr("*", balanced).selectExpr(
-        "*",
-        f"count_if(balanced) {earlier_lines} AS ends_from_outside",
-        f"count_if(NOT balanced) {earlier_lines} AS ends_from_inside",
-    )
     return join_lookup(counted, splits, ["file", "split"], "left").selectExpr(
         "*", "int(coalesce(rows_before, 0) + if(starts_inside, ends_from_inside, ends_from_outside)) AS row_no"
     )

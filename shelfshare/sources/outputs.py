@@ -48,7 +48,7 @@ class OutputFolder:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write one table, with a subfolder for each value of ``partition_by``."""
-        self._writer(self.path(name), rows, partition_by).parquet(self.path(name))
+        _replacing(rows, partition_by).parquet(self.claim(self.path(name)))
         self._schemas[name] = rows.schema
         log.info("wrote %s", self.path(name))
 
@@ -65,10 +65,10 @@ class OutputFolder:
 
     def write_report(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a report for people and dashboards, with a header and no row index."""
-        writer = self._writer(self.report_path(name), rows, partition_by).format(self.report_format)
+        writer = _replacing(rows, partition_by).format(self.report_format)
         if self.report_format == "csv":
             writer = writer.options(**CSV_OPTIONS)
-        writer.save(self.report_path(name))
+        writer.save(self.claim(self.report_path(name)))
         log.info("wrote %s", self.report_path(name))
 
     def run_once(self, step: str, run_id: str | None, action: Callable[[], object]) -> None:
@@ -85,11 +85,16 @@ class OutputFolder:
         action()
         marker.write_text(run_id or "")
 
-    def _writer(self, path: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-        """A writer that replaces all of an earlier output at ``path``, and refuses to replace anything else."""
-        claim = Location(self.spark, self.path(f"_written{path.removeprefix(self.root)}"))
-        if not claim.exists():
+    def claim(self, path: str) -> str:
+        """Record a path under the root as an output, which may be replaced. It must not hold anything else."""
+        record = Location(self.spark, self.path(f"_written{path.removeprefix(self.root)}"))
+        if not record.exists():
             if Location(self.spark, path).exists():
                 raise FileExistsError(f"{path} is not an earlier output of these jobs, so it is not replaced")
-            claim.write_text("")
-        return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+            record.write_text("")
+        return path
+
+
+def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer that leaves no partition of an earlier write behind, whatever the session's default."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)

@@ -19,6 +19,8 @@ from shelfshare.operators.joins import join_lookup
 from shelfshare.sources import pdf_text
 from shelfshare.workspace import materialize
 
+PDF_FILES = "*.[pP][dD][fF]"
+
 # What a damaged or unsupported file raises.
 _UNREADABLE = (ValueError, LookupError, RecursionError, zlib.error)
 # The width of an average character as a part of the font size. It places the later words of a text run.
@@ -38,7 +40,7 @@ class DecodedDocuments:
 
 def decode_documents(spark: SparkSession, folder: str) -> DecodedDocuments:
     """Decode all ``*.pdf`` files in and below ``folder``. See ``pdf_text`` for what can be read."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.[pP][dD][fF]", recursiveFileLookup=True)
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=PDF_FILES, recursiveFileLookup=True)
     pages = files.select("path", "content").mapInPandas(
         _split_into_pages, "file_path string, page_no int, top double, streams array<binary>, reason string"
     )

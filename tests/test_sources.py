@@ -58,6 +58,12 @@ def test_item_master_and_store_list_are_found_by_their_headings(tmp_path, output
         ingest.ingest_item_master(folder, output, replace(ITEM_MASTER_SHEET, header_row=0))
 
 
+@pytest.mark.parametrize("job", [ingest.ingest_documents, ingest.ingest_workbooks])
+def test_a_folder_without_the_expected_files_is_refused(odd_chain, output, job):
+    with pytest.raises(inputs.InputError, match="holds no files"):
+        job(odd_chain, output)
+
+
 def test_an_output_never_replaces_what_someone_else_put_there(spark, output):
     theirs = Path(output.path("space/notes.txt"))
     theirs.parent.mkdir(parents=True)
@@ -157,6 +163,14 @@ def test_loading_a_table_again_starts_from_empty_and_loses_no_row(spark, odd_cha
     assert_same_rows(loaded.union(refused.drop("reason")), chain.store_planograms)
 
 
+def test_another_table_of_the_same_name_is_left_alone(spark, tmp_path):
+    name = catalog.unique_name("numbers")
+    catalog.load_table(spark, name, {"id": "bigint"}, str(tmp_path / "Kelm's 100% é"), [spark.range(3)])
+    with pytest.raises(FileExistsError):
+        catalog.load_table(spark, name, {"id": "bigint"}, str(tmp_path / "elsewhere"), [spark.range(1)])
+    assert spark.table(name).count() == 3
+
+
 def test_a_temporary_namespace_goes_even_after_an_error_and_takes_no_other_along(spark):
     with catalog.temporary_namespace(spark, "outer") as outer:
         catalog.save_tables(spark, outer, {"numbers": spark.range(3)})
