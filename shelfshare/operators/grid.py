@@ -27,7 +27,8 @@ READING_ORDER = "shiftleft(bigint(page_no), 32) + row_no"
 # Words that start within this many points of each other start in the same column.
 _COLUMN_SLACK = 6
 # A word runs on from the one before if it follows at no more than this multiple of the document's pitch.
-_RUN_ON_PITCH = 1.2
+# In a proportional font, capitals are about this much wider than the narrowest words.
+_RUN_ON_PITCH = 1.5
 # Compared with the fullest of its kind, a position needs this many starts to count, and a column this many.
 _LEAST_POSITION_SUPPORT, _LEAST_COLUMN_SUPPORT = 0.01, 0.5
 

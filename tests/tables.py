@@ -60,15 +60,21 @@ def line(place: str, upc: str, facings: str, description: str = "ZORVI Smooth Sp
     return [place, upc, "1", "2", "3", description, "4", "5", facings, "6", "7", "8", "9"]
 
 
-def page(path: str, page_no: int, lines: Sequence[Sequence[str]], cuts: Sequence[float] = PageLayout().cuts) -> list:
-    """The tokens of a page with a title, the given lines and a footer."""
+def page(
+    path: str,
+    page_no: int,
+    lines: Sequence[Sequence[str]],
+    cuts: Sequence[float] = PageLayout().cuts,
+    capital_width: float = 2.75,
+) -> list[tuple]:
+    """The tokens of a page with a title, the given lines and a footer. Other characters are 2.75 wide."""
     tokens = [(path, page_no, 30.0, 40.0, "Listing"), (path, page_no, 270.0, 760.0, f"p{page_no}")]
     for number, cells in enumerate(lines):
         for left, text in zip([28, *cuts], cells):
             x = left + 1.0
             for word in text.split():
                 tokens.append((path, page_no, x, 80.0 + 15 * number, word))
-                x += 2.75 * (len(word) + 1)
+                x += sum(capital_width if character.isupper() else 2.75 for character in word + " ")
     return tokens
 
 
