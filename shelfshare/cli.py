@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from shelfshare.config import Settings
 from shelfshare.plans import extraction, ingest, maintenance, publish, review, segmentation
 from shelfshare.plans.chain import TABLES, Chain
+from shelfshare.queries.index import QUESTIONS, answer
 from shelfshare.session import build_session
 from shelfshare.sources.catalog import create_namespace
 from shelfshare.sources.jdbc import Database
@@ -96,6 +97,10 @@ def _run_publish(options: Namespace, chain: Chain, output: OutputFolder) -> None
     options.job(chain, options.namespace).show()
 
 
+def _run_question(options: Namespace, chain: Chain, output: OutputFolder) -> None:
+    options.job(options.question, chain, output)
+
+
 def _parser() -> ArgumentParser:
     common = ArgumentParser(add_help=False)
     pairs = {"action": "append", "default": [], "type": _pair}
@@ -134,6 +139,7 @@ def _parser() -> ArgumentParser:
         stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; without it, stop when caught up")
         stream.add_argument("--files-per-batch", metavar="N", type=int, help="take at most this many files at a time")
     add("publish", publish.publish_results, _run_publish).add_argument("namespace", help="the namespace to create")
+    add("ask", answer, _run_question).add_argument("question", choices=QUESTIONS, metavar="NAME", help="%(choices)s")
     return parser
 
 

@@ -84,6 +84,16 @@ def test_the_command_line_takes_a_settings_file(spark, worked_example, tmp_path,
     assert rows_of(output.read("recommendations"), "dollar_opportunity") == [(450,), (550,), (600,), (1400,)]
 
 
+def test_the_command_line_answers_a_question_with_the_settings_it_can_use(spark, worked_example, tmp_path, output):
+    (tmp_path / "review.toml").write_text('[policy]\npriority_brand = "ACME"\n')
+    options = ["--input", worked_example, "--output", output.root, "--settings", f"{tmp_path}/review.toml"]
+    cli.main(["ask", "store_cohorts", *options])
+    cohorts = rows_of(read_sheet(spark, output.report_path("store_cohorts")), "store_number", "cohort")
+    assert cohorts == [("1", "priority"), ("2", "priority"), ("3", "other"), ("4", "other")]
+    with pytest.raises(SystemExit, match="takes no settings"):
+        cli.main(["ask", "unit_totals", *options])
+
+
 def test_the_command_line_names_a_missing_column_before_writing_anything(spark, odd_chain, output):
     wrong = f"store_planograms={odd_chain}/item_master.parquet"
     with pytest.raises(SystemExit, match="lacks the columns"):
