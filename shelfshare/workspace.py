@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, which the cluster names in ``spark.checkpoint.dir``.
@@ -40,6 +43,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Write ``rows`` once to the shared folder as Parquet, for a result of which steps read different parts.
+
+    Unlike a checkpoint, the table can be pruned by column and filter, and Spark knows its size. Nothing
+    needs the shuffles that led to it any more, so Spark is asked to release them at once.
+    """
+    spark, location = rows.sparkSession, new_folder(rows.sparkSession, "table")
+    with _releasing_shuffles(spark):
+        rows.write.partitionBy(*partition_by).parquet(location, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have the queries in this block delete their shuffle files when they end, unless the session has a choice."""
+    if spark.conf.get(RELEASE_SHUFFLES, None) is not None:
+        yield
+        return
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(RELEASE_SHUFFLES)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that one fills the cores that another leaves idle.
 
