@@ -23,7 +23,9 @@ class Corpus:
     """
 
     def __init__(self, docs: DataFrame) -> None:
-        row_key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+        # Stored fields are nullable. Left to the join, this cast would hide its partitioning from later steps.
+        stored_type = f"struct<doc_id: {dict(docs.dtypes)['doc_id']}, text_hash: bigint>"
+        row_key = F.struct("doc_id", F.xxhash64("text")).cast(stored_type)
         self._columns = docs.columns
         self._key = unused_name(docs, "row_key")
         self._keyed = docs.withColumn(self._key, row_key).drop("doc_id")

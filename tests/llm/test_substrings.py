@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -59,3 +60,4 @@ def test_the_texts_are_shuffled_once(spark, configure, small_chain):
     cut.collect()
     plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert sum("FileScan" in line and "text:string" in line for line in plan.splitlines()) == 1
+    assert not re.search(r"Exchange.*\n.*WindowGroupLimit", plan)
