@@ -29,7 +29,7 @@ from shelfshare.workspace import store
 
 # Either edge of a tile has about this many shingles, and no more than about this many sets.
 TILE_SHINGLES = 2**19
-TILE_SETS = 512
+TILE_SETS = 256
 
 
 def verified_links(candidates: DataFrame, threshold: Fraction) -> DataFrame:
@@ -89,7 +89,7 @@ def _tiles(placed: DataFrame, sets: DataFrame) -> DataFrame:
         F.expr("ceil(sum(load) FILTER (WHERE visitor))").alias("tile_columns"),
     )
     seated = join_lookup(seats, store(grids.where("tile_columns > 0")), ["side"])
-    seated = join_lookup(seated, sets.join(placed.select("text_id", "groups"), "text_id"), ["text_id"])
+    seated = seated.join(placed.select("text_id", "groups"), "text_id").join(sets, "text_id")
 
     def lines(count: str, in_all: Column) -> Column:
         own = F.array(F.pmod(F.xxhash64("text_id"), count))
