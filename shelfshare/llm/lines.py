@@ -54,7 +54,7 @@ def _first_holders(lines: DataFrame, batches: int, fanout: int) -> DataFrame:
     """Each ``hash`` with the largest ``document`` that has it."""
     cuts = F.percentile_approx("document", [number / batches for number in range(batches)])
     count, lowest_ids = lines.agg(F.count("*"), cuts).first()
-    buckets = max(count // BUCKET_LINES + 1, min(shuffle_partitions(lines), count // 2**12 + 1))
+    buckets = max(count // BUCKET_LINES + 1, shuffle_partitions(lines))
     with SortedRuns(lines.sparkSession, buckets, fanout) as seen:
         added = [
             seen.add(lines.where(in_batch).groupBy("hash").agg(F.max("document").alias("document")))
