@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.llm.arrays import from_lists, to_lists
-from shelfshare.llm.frames import text_function
+from shelfshare.llm.frames import text_function, with_fields
 from shelfshare.llm.piece_model import from_piece, serialize, to_piece
 
 # The split into pre-tokens that the GPT-2 family of vocabularies was built with.
@@ -35,6 +36,7 @@ NEWER_CHARACTERS = re.compile(
 )
 # A task remembers the ids of pre-tokens until they number this many or hold this many bytes.
 CACHED_PRE_TOKENS, CACHED_BYTES = 2**18, 2**24
+ROWS_AT_ONCE = 256
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -59,45 +61,75 @@ class BytePairCodec:
 
         Bytes that are not valid UTF-8 are encoded as U+FFFD.
         """
-        return text_function(_Encoder(self.model, self._ids, self._split_pattern), "array<int>", once=True)(text)
+        return text_function(self._encoder(), "array<int>")(text)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that ids stand for, which need not end on a character. Null has none; an unknown id gives null."""
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=self.model).id_to_piece(list(range(len(self._ids))))
-        ids, tokens = pa.array(self._ids), pa.array(map(from_piece, pieces), pa.binary())
+        return _id_function(self._decode, "binary")(token_ids)
 
-        def on_batch(batch: pa.Array) -> pa.Array:
-            parts = (batch.slice(start, 256) for start in range(0, len(batch), 256))
-            return pa.concat_arrays([_decode(part, ids, tokens) for part in parts])
+    def encode_checked(self, text: Column | str) -> Column:
+        """A text's ``token_ids`` and ``n_tokens``, and as ``lossless`` whether the ids decode to it."""
+        encode = self._encoder()
 
-        return F.arrow_udf(on_batch, "binary")(token_ids)
+        def there_and_back(texts: list[bytes]) -> pa.Array:
+            ids = encode(texts)
+            lossless = pc.equal(self._decode(ids), pa.array(texts, pa.binary()))
+            columns = {"token_ids": ids, "n_tokens": from_lists(ids)[1], "lossless": lossless}
+            return pa.record_batch(columns).to_struct_array()
 
+        return text_function(there_and_back, "token_ids array<int>, n_tokens bigint, lossless boolean")(text)
 
-def tokenize(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``. A null or empty text has none; each row is encoded on its own."""
-    return docs.withColumn("token_ids", codec.encode("text")).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    def checksums(self, token_ids: Column | str) -> Column:
+        """``n_tokens``, and the SHA-256 of known ids as little-endian 32-bit integers and of what they decode to.
+
+        Applied straight to ``encode``, it runs in the same worker, and the ids never leave that.
+        """
+
+        def of_rows(rows: pa.ListArray) -> pa.Array:
+            ids, counts = from_lists(rows)
+            columns = {
+                "n_tokens": counts,
+                "ids_sha256": [sha256(row).hexdigest() for row in np.split(ids.astype("<u4"), counts.cumsum()[:-1])],
+                "decoded_sha256": [sha256(data).hexdigest() for data in self._decode(rows).to_pylist()],
+            }
+            return pa.record_batch(columns).to_struct_array()
+
+        return _id_function(of_rows, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")(token_ids)
 
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        """The bytes of each piece of the model."""
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=self.model).id_to_piece(list(range(len(self._ids))))
+        return pa.array(map(from_piece, pieces), pa.binary())
+
+    def _encoder(self) -> _Encoder:
+        return _Encoder(self.model, self._ids, self._tokens, self._split_pattern)
 
-def ids_as_bytes(token_ids: Column | str) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the form in which training jobs map them from disk."""
+    def _decode(self, rows: pa.ListArray) -> pa.Array:
+        tokens = self._tokens.take(pc.index_in(rows.flatten(), pa.array(self._ids)))
+        return pc.binary_join(to_lists(tokens, rows.value_lengths().fill_null(0).to_numpy()), b"")
+
+
+def tokenize(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """Add ``token_ids``, ``n_tokens`` and ``lossless``, which is false only for a text that is not valid UTF-8.
 
-    def on_batch(batch: pa.Array) -> pa.Array:
-        ids, counts = from_lists(batch)
-        return pa.array((row.astype("<u4").tobytes() for row in np.split(ids, counts.cumsum()[:-1])), pa.binary())
+    A null or empty text has no tokens. Each row is encoded on its own, whatever its id.
+    """
+    return with_fields(docs, codec.encode_checked("text"))
 
-    return F.arrow_udf(on_batch, "binary")(token_ids)
 
+def _id_function(function: Callable[[pa.ListArray], pa.Array], returns: str) -> Callable[..., Column]:
+    def on_batch(rows: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(rows.slice(at, ROWS_AT_ONCE)) for at in range(0, len(rows), ROWS_AT_ONCE)])
 
-def _decode(rows: pa.ListArray, ids: pa.Array, tokens: pa.Array) -> pa.Array:
-    found = tokens.take(pc.index_in(rows.flatten(), ids))
-    return pc.binary_join(to_lists(found, rows.value_lengths().fill_null(0).to_numpy()), b"")
+    return F.arrow_udf(on_batch, returns)
 
 
 class _Encoder:
     """Encodes slices of texts within one task. Most pre-tokens recur, so each is merged only once."""
 
-    def __init__(self, model: bytes, ids: np.ndarray, split_pattern: str) -> None:
-        self._model, self._ids, self._split = model, ids, regex.compile(split_pattern)
+    def __init__(self, model: bytes, ids: np.ndarray, tokens: pa.Array, split_pattern: str) -> None:
+        self._model, self._ids, self._tokens, self._split = model, ids, tokens, regex.compile(split_pattern)
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
@@ -116,8 +148,8 @@ class _Encoder:
     @cached_property
     def _whole_tokens(self) -> dict[str, bytes]:
         """A pre-token that the vocabulary has is one token, even if no series of merges leads to it."""
-        pieces = self._processor.id_to_piece(list(range(len(self._ids))))
-        return {from_piece(p).decode(errors="surrogateescape"): id_.tobytes() for p, id_ in zip(pieces, self._ids)}
+        texts = (token.decode(errors="surrogateescape") for token in self._tokens.to_pylist())
+        return {text: token_id.tobytes() for text, token_id in zip(texts, self._ids)}
 
     def _pre_tokens(self, text: str) -> list[str]:
         masked, newer = NEWER_CHARACTERS.subn("�", text)

@@ -28,13 +28,8 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, start + count) for start, count in zip(starts.tolist(), counts.tolist()))
 
 
-def text_function(
-    function: Callable[..., pa.Array], returns: DataType | str, once: bool = False
-) -> Callable[..., Column]:
-    """Make a column function of one that takes a list of texts as bytes, and any further Arrow columns.
-
-    Spark repeats a call for each Python function that uses its result, unless it is marked with ``once``.
-    """
+def text_function(function: Callable[..., pa.Array], returns: DataType | str) -> Callable[..., Column]:
+    """Make a column function of one that takes a list of texts as bytes, and any further Arrow columns."""
 
     def on_batch(*columns: pa.Array) -> pa.Array:
         texts, *others = columns
@@ -42,8 +37,6 @@ def text_function(
         return pa.concat_arrays(parts)
 
     udf = F.arrow_udf(on_batch, returns)
-    if once:
-        udf = udf.asNondeterministic()
     return lambda text, *others: udf(text_bytes(text), *others)
 
 

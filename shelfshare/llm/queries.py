@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshare.llm.additive_model import AdditiveModel
-from shelfshare.llm.bpe import BytePairCodec, ids_as_bytes, read_ranks, tokenize
+from shelfshare.llm.bpe import BytePairCodec, read_ranks
 from shelfshare.llm.decontamination import find_contamination
-from shelfshare.llm.frames import text_bytes
+from shelfshare.llm.frames import text_bytes, with_fields
 from shelfshare.llm.jaccard import group_near_duplicates
 from shelfshare.llm.licenses import scan_licenses
 from shelfshare.llm.lines import remove_common_lines
@@ -89,12 +89,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's tokens, and the bytes that decoding them gives back."""
     codec = multilingual_codec(tokenizer_dir)
-    return tokenize(read_table(spark, data_dir, "documents"), codec).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2(ids_as_bytes("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
-    )
+    return with_fields(read_table(spark, data_dir, "documents"), codec.checksums(codec.encode("text"))).drop("text")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
