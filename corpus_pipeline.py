@@ -64,9 +64,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Every row stays. A null or empty text has no tokens. Columns named like these three are replaced.
     """
-    codec = multilingual_codec()
-    lossless = codec.decode("token_ids").cast("string") == F.coalesce("text", F.lit(""))
-    return tokenize(docs, codec).withColumn("lossless", lossless).drop("text")
+    return tokenize(docs, multilingual_codec()).drop("text")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
