@@ -39,6 +39,18 @@ def parse_width(text: Column, pattern: str = WIDTH_PATTERN) -> Column:
     return parse_decimal(F.regexp_extract(text, pattern, 0))
 
 
+def repeatable_sum(value: Column) -> Column:
+    """An aggregate sum that is the same to the last bit in whatever order the rows come.
+
+    Each value is split into its whole part and two 31-bit pieces of its fraction, and these add up without
+    rounding while the magnitudes total less than 9e15. A single value is returned as it is.
+    """
+    piece = 2.0**31
+    fraction = (value - F.rint(value)) * piece
+    coarse, fine = (F.sum(F.rint(part).cast("bigint")) for part in (fraction, (fraction - F.rint(fraction)) * piece))
+    return F.when(F.count(value) == 1, F.sum(value)).otherwise(F.sum(F.rint(value)) + (coarse + fine / piece) / piece)
+
+
 def to_hundredths(value: Column) -> Column:
     """Round to two decimals by scaling, halves to even. Adding zero removes a negative zero."""
     return F.rint(value * 100) / 100 + 0.0

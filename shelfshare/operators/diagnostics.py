@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfshare.config import BRAND_ALIASES, Policy
-from shelfshare.functions.text import brand_key, label_brand, product_brand, text_array
+from shelfshare.functions.text import brand_key, label_brand, product_brand
 from shelfshare.operators.joins import join_salted
 from shelfshare.operators.recommend import has_priority_index, index_band
 from shelfshare.operators.space import stack_sources
-from shelfshare.operators.units import brand_list, to_fact
-from shelfshare.workspace import materialize
+from shelfshare.operators.units import to_fact
 
 # Sketches of 2^13 buckets count distinct stores with a standard error of about 1%.
 _SKETCH_BITS = 13
@@ -129,17 +128,17 @@ def brand_ranks(units: DataFrame, policy: Policy) -> DataFrame:
 
     These are the units with an index for the priority brand; in them a missing index counts as 0.
     """
-    totals = materialize(
+    totals = (
         to_fact(units.withColumn("charted", has_priority_index(policy)), extra=["charted"])
         .groupBy("brand")
         .agg(F.expr("sum(brand_index) FILTER (WHERE charted) AS index_total"), F.expr("count(brand_index) AS indexed"))
     )
-    brands = brand_list(totals, "array(brand)")
-    charted_units = totals.where(F.col("brand") == policy.priority_brand).select("indexed").scalar()
+    all_brands = Window.partitionBy()
+    charted_units = F.max(F.when(F.col("brand") == policy.priority_brand, F.col("indexed"))).over(all_brands)
     return totals.select(
         "brand",
-        F.array_position(text_array(brands), F.col("brand")).cast("int").alias("brand_rank"),
-        F.lit(len(brands)).alias("brand_count"),
+        F.row_number().over(all_brands.orderBy("brand")).alias("brand_rank"),
+        F.count("*").over(all_brands).cast("int").alias("brand_count"),
         F.try_divide(F.zeroifnull("index_total"), charted_units).alias("mean_index"),
     )
 

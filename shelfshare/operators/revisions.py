@@ -17,7 +17,6 @@ from shelfshare.operators.joins import join_lookup
 from shelfshare.operators.recommend import index_band
 from shelfshare.operators.sales import SALES_COLUMNS, clean_sales
 from shelfshare.operators.units import UNIT_KEY
-from shelfshare.workspace import materialize
 
 FIGURE_KEY = ("store_number", "product")
 
@@ -86,8 +85,8 @@ def of_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def revised_sales(ledger: DataFrame, aliases: Mapping[str, str] = BRAND_ALIASES) -> DataFrame:
-    """The clean sales of a ledger, or of some stores' part of it, which is computed once."""
-    return clean_sales(materialize(current_sales(ledger)), aliases)
+    """The clean sales of a ledger, or of some stores' part of it."""
+    return clean_sales(current_sales(ledger), aliases)
 
 
 def delivery_month() -> Column:

@@ -13,15 +13,12 @@ from pyspark.sql import functions as F
 
 from shelfshare.config import BRAND_ALIASES
 from shelfshare.functions.arrays import brand_sum, computed_once, ratio
-from shelfshare.functions.numbers import finite, is_finite
+from shelfshare.functions.numbers import finite, is_finite, repeatable_sum
 from shelfshare.functions.text import brand_key, product_brand
 from shelfshare.operators.joins import join_lookup
 
 SALES_COLUMNS = ("store_number", "geography", "price_zone", "product", "dollar_sales")
 
-# Far more rows than a store has products in one category.
-CROWDED_STORE = 10_000
-
 
 def clean_sales(sales: DataFrame, aliases: Mapping[str, str] = BRAND_ALIASES, scope: Sequence[str] = ()) -> DataFrame:
     """The stores form: each brand's dollars, over all its spellings, and its share of the store's total.
@@ -30,17 +27,14 @@ def clean_sales(sales: DataFrame, aliases: Mapping[str, str] = BRAND_ALIASES, sc
     reports one product with two amounts, or has two labels or price zones, is left out whole,
     since none of its shares could be trusted. ``sales_rejects`` lists all these rows.
 
-    The rows per store are counted first, which reads only their key. Normally every store is
-    small and its rows are gathered in a single shuffle; otherwise they are reduced step by step.
+    Rows are reduced by product, then brand, then store, so no task sees more of a store than its brands.
     """
     store = [*scope, "store_number"]
-    crowded = sales.where("store_number IS NOT NULL").groupBy(*store).count().where(f"count > {CROWDED_STORE}")
-    fold = _fold_at_once if crowded.isEmpty() else _fold_in_steps
     sold = f"""
         transform(brands, b -> struct(
             b.brand AS brand, b.amount AS dollar_sales, {ratio("b.amount", "total")} AS sales_share))"""
     return (
-        fold(_usable(sales), store, aliases)
+        _fold(_usable(sales), store, aliases)
         .selectExpr("*", f"{brand_sum('b.amount')} AS total")
         .selectExpr(*store, "labels.*", computed_once(sold, "sold"))
     )
@@ -87,37 +81,13 @@ def _usable(sales: DataFrame) -> DataFrame:
     return sales.where(_is_complete() & _has_brand()).selectExpr("*", "struct(geography, price_zone) AS labels")
 
 
-def _fold_at_once(usable: DataFrame, store: Sequence[str], aliases: Mapping[str, str]) -> DataFrame:
+def _fold(usable: DataFrame, store: Sequence[str], aliases: Mapping[str, str]) -> DataFrame:
     """Each consistent store with its ``labels`` and its sorted ``brands``, each with its ``amount``."""
-
-    def branded(figure: Column) -> Column:
-        return F.struct(brand_key(product_brand(figure.product), aliases).alias("brand"), figure.amount.alias("amount"))
-
-    brands = f"""
-        if(size(array_distinct(products.brand)) = size(products),
-           products,
-           transform(array_distinct(products.brand), name -> struct(
-               name AS brand, {brand_sum("if(b.brand = name, b.amount, 0D)", "products")} AS amount)))"""
-    return (
-        usable.groupBy(*store)
-        .agg(
-            # Adding zero turns a negative zero into the plain one, of which it is a copy.
-            F.expr("collect_set(struct(product, dollar_sales + 0D AS amount)) AS figures"),
-            F.expr("collect_set(labels) AS all_labels"),
-        )
-        .where("size(all_labels) = 1 AND size(array_distinct(figures.product)) = size(figures)")
-        .withColumn("products", F.sort_array(F.transform("figures", branded)))
-        .selectExpr(*store, "all_labels[0] AS labels", f"{brands} AS brands")
-    )
-
-
-def _fold_in_steps(usable: DataFrame, store: Sequence[str], aliases: Mapping[str, str]) -> DataFrame:
-    """The same by product, then brand, then store, so that no task sees more of a store than its brands."""
     return (
         _product_extremes(usable, store)
         .groupBy(*store, brand_key(product_brand(F.col("product")), aliases).alias("brand"))
         .agg(
-            F.expr("sum(low.dollar_sales) AS amount"),
+            repeatable_sum(F.col("low.dollar_sales")).alias("amount"),
             F.expr("min(low.labels) AS labels"),
             F.expr("every(low = high) AND min(low.labels) = max(low.labels) AS consistent"),
         )

@@ -60,7 +60,8 @@ def build_units(stores: DataFrame, space: DataFrame, store_list: DataFrame, scop
                 shelf.space_share AS space_share,
                 {ratio("sale.sales_share", "shelf.space_share")} * 100 AS brand_index,
                 {ratio("sale.dollar_sales", "shelf.space")} AS dollars_per_inch))))"""
-    units = join_lookup(join_lookup(store_list, planograms, ["dbkey"]), stores, ["store_number"])
+    # Clean sales are partitioned by store already, and a plain join leaves them where they are.
+    units = join_lookup(stores.join(store_list, "store_number"), planograms, ["dbkey"])
     return units.selectExpr(*scope, *UNIT_KEY, *UNIT_LABELS, computed_once(brands, "brands"))
 
 

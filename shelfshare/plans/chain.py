@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfshare.config import Settings
 from shelfshare.operators import recommend, space, units, workbooks
-from shelfshare.operators.grid import PAGE_KEY, build_grid
+from shelfshare.operators.grid import build_grid
 from shelfshare.operators.joins import broadcast_if_small
 from shelfshare.operators.sales import clean_sales
 from shelfshare.sources import inputs
@@ -108,7 +108,7 @@ class Chain:
     @cached_property
     def grid(self) -> DataFrame:
         """The printed lines of all documents, split into cells."""
-        return build_grid(inputs.spread_if_small(self.pog_tokens, *PAGE_KEY), self.settings.page)
+        return build_grid(self.pog_tokens, self.settings.page)
 
     @cached_property
     def sheets(self) -> DataFrame:
@@ -119,23 +119,22 @@ class Chain:
     @cached_property
     def sheet_records(self) -> DataFrame:
         """The rows of all sheets, as typed sales columns."""
-        return workbooks.read_records(inputs.spread_if_small(self.workbook_rows, "workbook"), self.sheets)
+        return workbooks.read_records(self.workbook_rows, self.sheets)
 
     @cached_property
     def planned_space(self) -> DataFrame:
         """Space per planogram and brand according to the planning system."""
-        positions = inputs.spread_if_small(self.shelf_positions, "dbkey")
-        return space.brand_space(positions.distinct(), self.items)
+        return space.brand_space(self.shelf_positions.distinct(), self.items)
 
     @cached_property
     def sales(self) -> DataFrame:
         """The usable sales, one row per store with its brands' dollars and shares."""
-        return clean_sales(inputs.spread_if_small(self.store_sales, "store_number"), self.settings.aliases)
+        return clean_sales(self.store_sales, self.settings.aliases)
 
     @cached_property
     def store_list(self) -> DataFrame:
         """Each pair of store and planogram once."""
-        return units.clean_store_list(inputs.spread_if_small(self.store_planograms, "store_number"))
+        return units.clean_store_list(self.store_planograms)
 
     @cached_property
     def units(self) -> DataFrame:

@@ -72,14 +72,3 @@ def read_input(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     if list(found.items()) == list(schema.items()):
         return rows
     return rows.select(*(column_named(name).cast(kind) for name, kind in schema.items()))
-
-
-def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a table by ``keys`` right after reading it, if a single task reads all of it.
-
-    That task would otherwise also do the first aggregation alone, and a hot key cannot make it any
-    worse. A larger table is left as it is, to be aggregated before it is shuffled.
-    """
-    if scan.rdd.getNumPartitions() != 1:
-        return scan
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *keys)

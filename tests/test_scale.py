@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
+from itertools import permutations
 from types import SimpleNamespace
 
 import pytest
@@ -11,10 +13,11 @@ from pyspark.sql import DataFrame
 from shelfshare import workspace
 from shelfshare.operators import joins, sales, space
 from shelfshare.plans.chain import Chain
-from shelfshare.queries import documents, opportunities, store_table
+from shelfshare.queries import documents, opportunities, segments, store_table
 from shelfshare.queries import sales as sales_queries
-from shelfshare.sources.inputs import spread_if_small
-from tests.comparing import assert_same_rows, expected_rows, rows_of
+from shelfshare.sources import inputs
+from tests import tables
+from tests.comparing import assert_same_rows, rows_of
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -95,18 +98,8 @@ def test_a_count_reads_one_column_and_passes_its_filter_to_the_scan(spark, small
     assert "GreaterThan(dollar_sales,1000000.0)" in plan and "ReadSchema: struct<dollar_sales:double>" in plan
 
 
-def test_only_a_table_of_one_split_is_shuffled_up_front(spark, small_chain, configure):
-    def is_spread() -> bool:
-        scan = Chain(spark, small_chain).store_sales
-        return spread_if_small(scan, "store_number") is not scan
-
-    assert is_spread()
-    configure({"spark.sql.files.maxPartitionBytes": "4k"})
-    assert not is_spread()
-
-
-def test_a_store_with_masses_of_rows_is_noticed_and_cleaned_correctly(spark):
-    rows = spark.range(3 * sales.CROWDED_STORE).selectExpr(
+def test_a_store_with_masses_of_rows_is_cleaned_correctly(spark):
+    rows = spark.range(30_000).selectExpr(
         "id % 2 AS store_number",
         "'Kelm' AS geography",
         "'Metro' AS price_zone",
@@ -118,11 +111,30 @@ def test_a_store_with_masses_of_rows_is_noticed_and_cleaned_correctly(spark):
     assert rows_of(shares, "store_number", "dollar_sales", "sales_share") == [(0, 10, 0.2)] * 5
 
 
-@pytest.mark.parametrize("chain", ["odd_chain", "medium_chain"])
-def test_sales_are_cleaned_the_same_when_stores_count_as_crowded(spark, request, monkeypatch, chain):
-    monkeypatch.setattr(sales, "CROWDED_STORE", 0)
-    folder = request.getfixturevalue(chain)
-    assert_same_rows(sales_queries.store_sales_share(spark, folder), expected_rows(folder, "store_sales_share"))
+def test_a_stores_sums_depend_neither_on_row_order_nor_on_a_huge_other_store(spark):
+    orders = list(permutations([0.7, 0.2, 0.1]))
+    rows = [
+        tables.sale(store, brand, amount)
+        for store, amounts in enumerate(orders)
+        for brand, amount in zip(["Zorvi", "ZORVI", "Zor vi", "Tolvane"], [*amounts, -1.0])
+    ]
+    for others in ([], [tables.sale(99, f"Zorvi - {n}", 1.0) for n in range(10_001)]):
+        shares = sales.to_shares(sales.clean_sales(spark.createDataFrame(rows + others, inputs.ddl(inputs.SALES))))
+        found = rows_of(shares.where("store_number < 99 AND brand = 'ZORVI'"), "dollar_sales", "sales_share")
+        assert found == [(1.0, None)] * len(orders)
+
+
+def test_long_results_take_thousands_of_brands(spark, tmp_path):
+    many = [tables.sale(1 + n % 2, f"B{n:04}", 1.0) for n in range(3_000)]
+    folder = tables.write(tmp_path, **{**tables.worked_rows(), "store_sales": many})
+    assert rows_of(store_table.brand_ranks(spark, folder), "brand", "brand_rank")[-1] == ("DUNE", 3_004)
+    assert rows_of(segments.scale_sales_shares(spark, folder), "scaled_share") == [(0,)] * 3_000 + [(1,)] * 3_000
+
+
+def test_clean_sales_are_not_shuffled_again_for_the_store_list(spark, small_chain, no_broadcast):
+    plan = Chain(spark, small_chain).units._jdf.queryExecution().executedPlan().toString()
+    by_store = re.findall(r"Exchange hashpartitioning\(store_number#\d+L, (?:_key_hash|\d)", plan)
+    assert len(by_store) == 2, "one to fold the sales and one to bring the store list to them"
 
 
 def test_a_upc_that_is_hot_on_both_sides_makes_no_pairs(spark):
