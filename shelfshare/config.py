@@ -110,12 +110,22 @@ class Segmenting:
     # Used where the error curve has no knee.
     fallback_k: int = 2
     seed: int = 0
+    # Starts that are tried for each k.
+    restarts: int = 24
+    # It is an error if some k has not settled after this many passes over the points.
+    max_passes: int = 500
+    # The silhouette measures every point against this many cells per cluster. It is exact for clusters of
+    # no more distinct points, and otherwise off by a few thousandths.
+    silhouette_cells: int = 256
+    # Each brand is an axis of the matrices that a task holds; a population with more is an error.
+    max_brands: int = 2_700
 
     def __post_init__(self) -> None:
         if self.components < 0:
             raise ValueError("components must not be negative")
-        if any(count is not None and count < 1 for count in (self.k, self.max_k, self.fallback_k)):
-            raise ValueError("k, max_k and fallback_k must be at least 1")
+        for name in ("k", "max_k", "fallback_k", "restarts", "max_passes", "silhouette_cells", "max_brands"):
+            if getattr(self, name) is not None and getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1")
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -65,7 +66,7 @@ def folder_name(text: Column) -> Column:
 
 def text_array(values: Iterable[str]) -> Column:
     """A constant array of texts, which keeps its type when it is empty."""
-    return F.lit(list(values)).cast("array<string>")
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
 def column_named(name: str) -> Column:

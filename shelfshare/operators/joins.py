@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -43,7 +43,9 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], salt_by:
     return join_lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def measure_lookup(lookup: DataFrame, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
+def measure_lookup(
+    lookup: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, **figures: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """Compute a lookup table once and mark it for broadcast if its measured size allows.
 
     Knowing the size up front spares the large side of a join even the first half of a shuffle.
@@ -52,7 +54,7 @@ def measure_lookup(lookup: DataFrame, **figures: str) -> tuple[DataFrame, dict[s
     observation = Observation()
     figures = {**figures, "bytes": "coalesce(sum(octet_length(to_json(struct(*)))), 0)"}
     metrics = [F.expr(f"{figure} AS {name}") for name, figure in figures.items()]
-    stored = materialize(lookup.observe(observation, *metrics))
+    stored = keep(lookup.observe(observation, *metrics))
     measured = observation.get
     return (F.broadcast(stored) if measured["bytes"] <= BROADCAST_BYTES else stored), measured
 

@@ -10,13 +10,14 @@ from shelfshare.plans import segmentation as jobs
 from shelfshare.plans.chain import Chain
 from shelfshare.segmentation import features, segment, zones
 from shelfshare.sources.outputs import OutputFolder
+from shelfshare.workspace import materialize
 
 DEFAULT_K = 5
 
 
 def scale_sales_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every brand's sales share scaled to 0..1 across stores, so small brands weigh as much as large ones."""
-    return features.feature_rows(features.build_features(features.unit_mixes(Chain(spark, data_dir).units)))
+    return features.scaled_shares(_mixes(spark, data_dir))
 
 
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def segment_each_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate segmentation, with its own k, for every state, on the components of the whole chain."""
     chain = Chain(spark, data_dir)
     output = OutputFolder.scratch(spark, "state-segments")
-    return jobs.segment_on_common_components(chain.units, chain.settings.segmenting, output, by="state")
+    return jobs.segment_on_common_components(chain.stored_units, chain.settings.segmenting, output, by="state")
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
@@ -103,9 +104,13 @@ def refine_price_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.refine_zones(Chain(spark, data_dir).sales)
 
 
+def _mixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(features.unit_mixes(Chain(spark, data_dir).units))
+
+
 def _segmentation(spark: SparkSession, data_dir: str, settings: Segmenting) -> segment.Segmentation:
-    return segment.Segmentation(features.unit_mixes(Chain(spark, data_dir).units), settings)
+    return segment.Segmentation(_mixes(spark, data_dir), settings)
 
 
 def _segment_units(spark: SparkSession, data_dir: str, settings: Segmenting) -> DataFrame:
-    return jobs.segment_units(Chain(spark, data_dir).units, settings, OutputFolder.scratch(spark, "segments"))
+    return jobs.segment_units(Chain(spark, data_dir).stored_units, settings, OutputFolder.scratch(spark, "segments"))

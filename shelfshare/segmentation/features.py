@@ -8,9 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfshare.operators.joins import join_lookup, measure_lookup
-from shelfshare.operators.units import MAX_BRANDS, UNIT_KEY
-from shelfshare.workspace import materialize
+from shelfshare.config import Segmenting
+from shelfshare.operators.joins import broadcast_if_small, join_lookup, measure_lookup
+from shelfshare.operators.units import UNIT_KEY
+
+# A mix's share of the brand of range r, and a share s within that range.
+_SHARE = "coalesce(try_element_at(mix, r.brand), 0D)"
+_SCALED = "if(r.high = r.low, 0D, (s - r.low) / (r.high - r.low))"
 
 
 @dataclass(frozen=True)
@@ -40,16 +44,16 @@ def _mix(sold: str) -> str:
     return f"map_from_entries(transform({sold}, b -> struct(b.brand, coalesce(b.sales_share, 0D)))) AS mix"
 
 
-def build_features(mixes: DataFrame, by: str | None = None) -> Features:
+def build_features(mixes: DataFrame, by: str | None = None, max_brands: int = Segmenting.max_brands) -> Features:
     """Give every mix a share for each brand sold in its population, 0 where it has none.
 
     ``by`` names the column that tells populations apart; the other columns beside ``mix`` must
     identify the row. ``scaled`` holds the shares stretched to 0..1 by each brand's lowest and
     highest in the population, and 0 for a brand whose share is the same everywhere.
+
+    ``mixes`` are read twice, so they should come from a stored table.
     """
-    member = ", ".join(name for name in mixes.columns if name not in ("mix", by))
-    population = by or "'all'"
-    stored = materialize(mixes.selectExpr(f"{population} AS population", f"struct({member}) AS member", "mix"))
+    stored = _members(mixes, by)
     ranges, measured = measure_lookup(
         _brand_ranges(stored),
         populations="count(*)",
@@ -57,31 +61,41 @@ def build_features(mixes: DataFrame, by: str | None = None) -> Features:
         largest_size="coalesce(max(population_size), 0)",
         most_brands="coalesce(max(size(ranges)), 0)",
     )
-    if measured["most_brands"] > MAX_BRANDS:
-        raise ValueError(f"expected at most {MAX_BRANDS} brands, found {measured['most_brands']}")
+    if measured["most_brands"] > max_brands:
+        raise ValueError(f"a population has {measured['most_brands']} brands, but max_brands is {max_brands}")
     points = (
         join_lookup(stored, ranges, ["population"])
-        .selectExpr("*", "transform(ranges, r -> coalesce(try_element_at(mix, r.brand), 0D)) AS shares")
+        .selectExpr("*", f"transform(ranges, r -> {_SHARE}) AS shares")
         .selectExpr(
             "population",
             "population_size",
             "member",
             "ranges.brand AS brands",
             "shares",
-            "zip_with(shares, ranges, (s, r) -> if(r.high = r.low, 0D, (s - r.low) / (r.high - r.low))) AS scaled",
+            f"zip_with(shares, ranges, (s, r) -> {_SCALED}) AS scaled",
         )
     )
     brands = ranges.selectExpr("population", "ranges.brand AS brands")
     return Features(points, brands, measured["populations"], measured["total_size"], measured["largest_size"])
 
 
-def feature_rows(features: Features) -> DataFrame:
-    """One row per member and brand, with its share as it is and as scaled."""
-    return features.points.selectExpr(
-        "member.*", "inline(arrays_zip(brands, shares, scaled)) AS (brand, sales_share, scaled_share)"
+def scaled_shares(mixes: DataFrame) -> DataFrame:
+    """The same figures in long form, one row per mix and brand, for any number of brands."""
+    members = _members(mixes, None)
+    ranges = broadcast_if_small(_brand_ranges(members).selectExpr("population", "explode(ranges) AS r"))
+    return (
+        join_lookup(members, ranges, ["population"])
+        .selectExpr("*", f"{_SHARE} AS s")
+        .selectExpr("member.*", "r.brand", "s AS sales_share", f"{_SCALED} AS scaled_share")
     )
 
 
+def _members(mixes: DataFrame, by: str | None) -> DataFrame:
+    member = ", ".join(name for name in mixes.columns if name not in ("mix", by))
+    population = by or "'all'"
+    return mixes.selectExpr(f"{population} AS population", f"struct({member}) AS member", "mix")
+
+
 def _brand_ranges(mixes: DataFrame) -> DataFrame:
     """Per population, its size and each brand's range, which takes in 0 if a member lacks the brand."""
     return (

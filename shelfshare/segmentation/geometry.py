@@ -4,23 +4,30 @@ from __future__ import annotations
 
 import numpy as np
 
-# Squared distances that differ by less than this, relative to their terms, differ only by rounding.
-_TIE = 1e-14
+# Squared distances that differ by less than this part differ only by rounding.
+_TIE = 1e-11
+# A matrix product loses too many digits on a squared distance below this part of the point's squared length.
+_CANCELLED = 1e-4
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The squared distance of every point, in rows, to every other one, in columns."""
-    left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
+    """The squared distance of every point, in rows, to every other one, in columns.
+
+    Pairs that are close together and far from the origin are measured by their differences.
+    """
+    lengths = (points**2).sum(axis=1)
+    left = np.column_stack([points, lengths, np.ones(len(points))])
     right = np.vstack([-2 * others.T, np.ones(len(others)), (others**2).sum(axis=1)])
     distances = left @ right
-    return np.abs(distances, out=distances)
+    rows, columns = np.divmod(np.flatnonzero(distances < _CANCELLED * lengths[:, None]), len(others))
+    distances[rows, columns] = ((points[rows] - others[columns]) ** 2).sum(axis=1)
+    return distances
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each point's nearest centre, the first of equally near ones."""
     distances = squared_distances(points, centres)
-    least = distances.min(axis=1)
-    return (distances <= (least + _TIE * (least + (points**2).sum(axis=1)))[:, None]).argmax(axis=1)
+    return (distances <= distances.min(axis=1, keepdims=True) * (1 + _TIE)).argmax(axis=1)
 
 
 def sums_by_label(labels: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:

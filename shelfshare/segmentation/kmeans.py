@@ -6,7 +6,8 @@ several values of k at once, each as:
 * ``k``: the number of clusters of the solution that it belongs to;
 * ``centre``: what the points were assigned to in the last pass;
 * ``mean``, ``size``, ``error``: the mean and number of the points so assigned, and the sum of their
-  squared distances to ``centre``.
+  squared distances to ``centre``;
+* ``settled``: 1 once its solution has settled, after which that sits out the remaining passes.
 """
 
 from __future__ import annotations
@@ -25,19 +26,21 @@ from shelfshare.segmentation.cells import summarise
 from shelfshare.segmentation.geometry import nearest, sums_by_label
 from shelfshare.segmentation.knee import with_knee
 from shelfshare.segmentation.seeding import starting_centres
+from shelfshare.workspace import store
 
 log = logging.getLogger(__name__)
 
 SEED_CELLS = 512
 # A model has settled when at most this part of its points would be nearer to another cluster's mean.
 TOLERANCE = 0.005
-MAX_PASSES = 100
+# The first columns of a tally. Then come the summed offsets from the mean, and the farthest point.
+_SIZE, _ERROR, _MOVED, _FARTHEST, _VECTORS = 0, 1, 2, 3, slice(4, None)
 
 
-def seed_models(blocks: Blocks, ks: Sequence[int], seed: int) -> DataFrame:
+def seed_models(blocks: Blocks, ks: Sequence[int], restarts: int, seed: int) -> DataFrame:
     """Starting models for each of ``ks``, or for the number of distinct points where that is lower."""
     cells = summarise(blocks, F.expr("array_repeat(0, size(points))"), max(SEED_CELLS, 4 * max(ks)))
-    starts = block_function(partial(starting_centres, ks=list(ks), seed=seed))("summary")
+    starts = block_function(partial(starting_centres, ks=list(ks), restarts=restarts, seed=seed))("summary")
     return models_from(cells.select("population", starts.alias("starts")))
 
 
@@ -48,26 +51,25 @@ def models_from(starts: DataFrame) -> DataFrame:
             int(start[0]) AS k,
             slice(start, 2, size(start)) AS centre,
             slice(start, 2, size(start)) AS mean,
-            bigint(NULL) AS size,
-            double(NULL) AS error)) AS clusters"""
-    return broadcast_if_small(starts.selectExpr("population", clusters, "false AS settled"))
+            0L AS size,
+            0D AS error,
+            0 AS settled)) AS clusters"""
+    return broadcast_if_small(starts.selectExpr("population", clusters))
 
 
-def improve(blocks: Blocks, models: DataFrame, max_passes: int = MAX_PASSES, tolerance: float = TOLERANCE) -> DataFrame:
-    """Run Lloyd's algorithm until all models have settled. A settled one sits out the later passes."""
-    for pass_no in range(1, max_passes + 1):
-        advanced = _advance(blocks, models.where("NOT settled"), tolerance)
-        if blocks.populations > 1:
-            advanced = advanced.unionByName(models.where("settled")).hint("rebalance")
-        models, measured = measure_lookup(advanced, unsettled="count_if(NOT settled)")
-        log.info("k-means pass %d: %d models have not settled", pass_no, measured["unsettled"])
-        if not measured["unsettled"]:
-            break
-        if pass_no == MAX_PASSES:
-            log.warning("k-means stops after %d passes although not all models have settled", pass_no)
+def settle(blocks: Blocks, models: DataFrame, max_passes: int) -> DataFrame:
+    """Run Lloyd's algorithm on all points until every k of every population has settled with no empty cluster."""
+    models, unsettled = _iterate(blocks, models, max_passes, TOLERANCE, refill=True)
+    if unsettled:
+        raise ValueError(f"k-means has not settled for {unsettled} populations in {max_passes} passes")
     return models
 
 
+def move_centres(blocks: Blocks, models: DataFrame, passes: int) -> DataFrame:
+    """Run this many passes, or fewer if no point moves any more. A cluster that empties keeps its last mean."""
+    return _iterate(blocks, models, passes, tolerance=0, refill=False)[0]
+
+
 def error_curves(models: DataFrame) -> DataFrame:
     """One row per population and k with its ``squared_error``, marking the knee of the curve."""
     return (
@@ -83,12 +85,12 @@ def at_knee(models: DataFrame, fallback_k: int) -> DataFrame:
     Without a knee it is that of ``fallback_k``, or of 1 if there are fewer than three distinct points.
     """
     chosen = f"coalesce(knee, if(size(ks) < 3, 1, least({fallback_k:d}, size(ks))))"
-    return _with_curve(models).selectExpr("population", f"filter(clusters, c -> c.k = {chosen}) AS clusters", "settled")
+    return _with_curve(models).selectExpr("population", f"filter(clusters, c -> c.k = {chosen}) AS clusters")
 
 
 def in_order(models: DataFrame) -> DataFrame:
-    """Models of one k with their clusters in the order of their means, and without any empty one."""
-    ordered = "sort_array(transform(filter(clusters, c -> c.size > 0), c -> struct(c.mean, c AS cluster)))"
+    """Models of one k with their clusters in the order of their means."""
+    ordered = "sort_array(transform(clusters, c -> struct(c.mean, c AS cluster)))"
     return models.selectExpr("population", f"{ordered}.cluster AS clusters")
 
 
@@ -107,37 +109,85 @@ def _with_curve(models: DataFrame) -> DataFrame:
     return with_knee(curves, "errors")
 
 
-def _advance(blocks: Blocks, models: DataFrame, tolerance: float) -> DataFrame:
-    """One pass: assign the points to the last means and take the new ones.
+def _iterate(blocks: Blocks, models: DataFrame, passes: int, tolerance: float, refill: bool) -> tuple[DataFrame, int]:
+    is_settled, unsettled = "array_min(clusters.settled) = 1", blocks.populations
+    for pass_no in range(1, passes + 1):
+        advanced = _advance(blocks, models.where(f"NOT {is_settled}"), tolerance, refill)
+        if blocks.populations > 1:
+            advanced = advanced.unionByName(models.where(is_settled)).hint("rebalance")
+        # A checkpoint would hand on its size estimate, whose digits multiply with each pass until planning stalls.
+        models, measured = measure_lookup(advanced, store, unsettled=f"count_if(NOT {is_settled})")
+        unsettled = measured["unsettled"]
+        log.info("k-means pass %d: %d populations have not settled", pass_no, unsettled)
+        if not unsettled:
+            break
+    return models, unsettled
 
-    The pass also counts the points that this moves. If they are few enough the *old* model stays,
-    because that count is a statement about it: so few of its points lie nearer to another mean.
-    """
-    tallies = block_function(_tally)("points", "clusters.k", "clusters.centre", "clusters.mean")
-    moved = "aggregate(summary, 0D, (total, tally) -> total + tally[2])"
-    assigned = "aggregate(clusters, 0L, (total, c) -> total + c.size)"
-    advanced = """
-        zip_with(clusters, summary, (c, tally) -> struct(
+
+def _advance(blocks: Blocks, models: DataFrame, tolerance: float, refill: bool) -> DataFrame:
+    """One pass: assign the points to the last means and take the new ones."""
+    model = [f"clusters.{field}" for field in ("k", "settled", "centre", "mean")]
+    tallies = blocks.meet(models).reduce(block_function(_tally)("points", *model), _merge_tallies)
+    update = block_function(partial(_update, tolerance=tolerance, refill=refill))
+    clusters = """
+        zip_with(clusters, updated, (c, new) -> struct(
             c.k AS k,
-            c.mean AS centre,
-            if(tally[0] > 0, transform(slice(tally, 4, size(tally)), total -> total / tally[0]), c.mean) AS mean,
-            bigint(tally[0]) AS size,
-            tally[1] AS error))"""
+            slice(new, 4, size(c.mean)) AS centre,
+            slice(new, 4 + size(c.mean), size(c.mean)) AS mean,
+            bigint(new[0]) AS size,
+            new[1] AS error,
+            int(new[2]) AS settled)) AS clusters"""
     return (
-        join_lookup(blocks.meet(models).reduce(tallies, sum), models, ["population"])
-        .withColumn("settled", F.expr(f"coalesce({moved} <= {float(tolerance)!r}D * {assigned}, false)"))
-        .selectExpr("population", f"if(settled, clusters, {advanced}) AS clusters", "settled")
+        join_lookup(tallies, models, ["population"])
+        .withColumn("updated", update("summary", "clusters.size", "clusters.error", *model))
+        .selectExpr("population", clusters)
     )
 
 
-def _tally(points: np.ndarray, ks: np.ndarray, centres: np.ndarray, means: np.ndarray) -> np.ndarray:
-    """A row per mean: the count, squared error, newcomers and coordinate sums of the points nearest to it."""
-    tallies = []
-    for k in np.unique(ks):
+def _tally(
+    points: np.ndarray, ks: np.ndarray, settled: np.ndarray, centres: np.ndarray, means: np.ndarray
+) -> np.ndarray:
+    """A row per mean, about the points nearest to it."""
+    tallies = np.zeros((len(ks), _VECTORS.start + 2 * points.shape[1]))
+    for k in np.unique(ks[settled == 0]):
         own = means[ks == k]
         labels = nearest(points, own)
-        errors = ((points - own[labels]) ** 2).sum(axis=1)
+        offsets = points - own[labels]
+        errors = (offsets**2).sum(axis=1)
         before = labels if np.array_equal(own, centres[ks == k]) else nearest(points, centres[ks == k])
-        figures = np.column_stack([np.ones(len(points)), errors, labels != before, points])
-        tallies.append(sums_by_label(labels, figures, k))
-    return np.concatenate(tallies)
+        largest, farthest = np.zeros(k), np.zeros_like(own)
+        np.maximum.at(largest, labels, errors)
+        is_farthest = errors == largest[labels]
+        farthest[labels[is_farthest]] = points[is_farthest]
+        counts = sums_by_label(labels, np.column_stack([np.ones(len(points)), errors, labels != before]), k)
+        tallies[ks == k] = np.column_stack([counts, largest, sums_by_label(labels, offsets, k), farthest])
+    return tallies
+
+
+def _merge_tallies(parts: list[np.ndarray]) -> np.ndarray:
+    stacked = np.stack(parts)
+    total, extreme = stacked.sum(axis=0), stacked[stacked[:, :, _FARTHEST].argmax(axis=0), np.arange(len(parts[0]))]
+    offsets, farthest = np.hsplit(total[:, _VECTORS], 2)[0], np.hsplit(extreme[:, _VECTORS], 2)[1]
+    return np.column_stack([total[:, :_FARTHEST], extreme[:, _FARTHEST], offsets, farthest])
+
+
+def _update(tallies: np.ndarray, *model: np.ndarray, tolerance: float, refill: bool) -> np.ndarray:
+    """A row per cluster: its size, error, whether it has settled, its centre and its mean.
+
+    If few enough points have moved, the *old* solution stays, because that count is a statement about it:
+    so few of its points lie nearer to another mean. With ``refill``, an empty cluster starts again at the
+    point that lies farthest from its own mean.
+    """
+    sizes, errors, ks, settled, centres, means = map(np.array, model)
+    for k in np.unique(ks[settled == 0]):
+        own = np.flatnonzero(ks == k)
+        tally, complete = tallies[own], sizes[own].all() if refill else sizes[own].any()
+        if complete and tally[:, _MOVED].sum() <= tolerance * sizes[own].sum():
+            settled[own] = 1
+            continue
+        offsets, farthest = np.hsplit(tally[:, _VECTORS], 2)
+        sizes[own], errors[own], centres[own] = tally[:, _SIZE], tally[:, _ERROR], means[own]
+        means[own] += offsets / tally[:, [_SIZE]].clip(min=1)
+        if refill and not sizes[own].all():
+            means[own[sizes[own].argmin()]] = farthest[tally[:, _FARTHEST].argmax()]
+    return np.column_stack([sizes, errors, settled, centres, means])

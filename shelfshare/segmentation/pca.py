@@ -11,7 +11,7 @@ from shelfshare.segmentation.blocks import Blocks, block_function
 
 # A variance below the first figure, or below this part of the largest, is rounding noise.
 _NO_VARIANCE = 1e-24
-_NO_RELATIVE_VARIANCE = 1e-13
+_NO_RELATIVE_VARIANCE = 1e-28
 
 # The part of the variance that the components up to each one explain.
 _EXPLAINED = """
@@ -62,28 +62,30 @@ def _project(blocks: Blocks, components: DataFrame) -> Blocks:
 
 
 def _moments(points: np.ndarray) -> np.ndarray:
-    """A row that repeats the count, a row of means, then the scatter matrix about these means."""
+    """A row that repeats the count, a row of means, then the QR factor R of the points about these means.
+
+    Forming the scatter matrix instead would square the points, and one far outlier would drown the rest.
+    """
     # Measuring from the first point makes the scatter of equal points exactly zero.
     shifted = points - points[0]
     offset = shifted.mean(axis=0)
     centred = shifted - offset
-    return np.vstack([np.full(points.shape[1], len(points)), points[0] + offset, centred.T @ centred])
+    return np.vstack([np.full(points.shape[1], len(points)), points[0] + offset, np.linalg.qr(centred, "r")])
 
 
 def _merge_moments(parts: list[np.ndarray]) -> np.ndarray:
     """Add the scatter between the parts' means to that within them (Chan, Golub and LeVeque, 1979)."""
-    stacked = np.stack(parts)
-    counts, means = stacked[:, 0], stacked[:, 1]
+    counts, means = np.stack([part[:2] for part in parts], axis=1)
     mean = means[0] + (counts * (means - means[0])).sum(axis=0) / counts.sum(axis=0)
-    between = (counts * (means - mean)).T @ (means - mean)
-    return np.vstack([counts.sum(axis=0), mean, stacked[:, 2:].sum(axis=0) + between])
+    factors = np.vstack([np.sqrt(counts) * (means - mean), *(part[2:] for part in parts)])
+    return np.vstack([counts.sum(axis=0), mean, np.linalg.qr(factors, "r")])
 
 
 def _components(moments: np.ndarray) -> np.ndarray:
     """A row per component: its variance, then its axis."""
     count = int(moments[0, 0])
-    variances, vectors = np.linalg.eigh(moments[2:] / count)
-    variances, axes = variances[::-1][:count], vectors.T[::-1][:count]
+    _, singular_values, axes = np.linalg.svd(moments[2:], full_matrices=False)
+    variances, axes = singular_values[:count] ** 2 / count, axes[:count]
     leading = np.isclose(abs(axes), abs(axes).max(axis=1, keepdims=True), rtol=1e-9, atol=0).argmax(axis=1)
     signs = np.sign(axes[np.arange(len(axes)), leading])
     varies = variances > max(_NO_VARIANCE, _NO_RELATIVE_VARIANCE * variances[0])

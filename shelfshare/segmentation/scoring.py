@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from shelfshare.functions.numbers import distance
 from shelfshare.functions.text import text_array
 
-MAX_CLUSTERS = 1_000
-
 
 @dataclass(frozen=True)
 class SavedSegments:
@@ -23,9 +21,9 @@ class SavedSegments:
     @classmethod
     def load(cls, centres: DataFrame) -> SavedSegments:
         """Read the stored ``Segmentation.centres()`` of one segmentation on unscaled, unprojected shares."""
-        rows = centres.orderBy("cluster_id").limit(MAX_CLUSTERS + 1).collect()
-        if len(rows) > MAX_CLUSTERS or [row.cluster_id for row in rows] != list(range(len(rows))):
-            raise ValueError(f"expected the centres of one segmentation with at most {MAX_CLUSTERS} clusters")
+        rows = centres.orderBy("cluster_id").collect()
+        if [row.cluster_id for row in rows] != list(range(len(rows))):
+            raise ValueError("expected the centres of one segmentation")
         return cls(rows[0].axes if rows else [], [row.centre for row in rows])
 
     def place(self, mixes: DataFrame) -> DataFrame:

@@ -13,37 +13,32 @@ import numpy as np
 from shelfshare.segmentation.cells import MEAN, WEIGHT
 from shelfshare.segmentation.geometry import squared_distances
 
-# Each k gets the restarts that this many distances per step allow. That favours few clusters and
-# few points, where a bad start costs most.
-_DISTANCES_PER_STEP = 80_000
-_FEWEST_RESTARTS, _MOST_RESTARTS = 6, 32
 _CANDIDATES = 4
 _MAX_STEPS = 30
 # The restarts have settled when a step lowers no error by more than this part.
 _LEAST_GAIN = 0.002
 
 
-def starting_centres(cells: np.ndarray, ks: Sequence[int], seed: int) -> np.ndarray:
+def starting_centres(cells: np.ndarray, ks: Sequence[int], restarts: int, seed: int) -> np.ndarray:
     """For each k, but at most the number of cells: k rows that hold k, then a centre."""
     weight, points = cells[:, WEIGHT], cells[:, MEAN]
     feasible = sorted({min(k, len(cells)) for k in ks})
-    picks = _spread_out(points, weight, feasible[-1], np.random.default_rng(seed))
-    found = []
-    for k in feasible:
-        restarts = max(_FEWEST_RESTARTS, _DISTANCES_PER_STEP // (k * len(cells)))
-        found.append(np.column_stack([np.full(k, k), _best_fit(points, weight, points[picks[:restarts, :k]])]))
-    return np.concatenate(found)
+    picks = _spread_out(points, weight, feasible[-1], restarts, np.random.default_rng(seed))
+    fits = ((k, _best_fit(points, weight, points[picks[:, :k]])) for k in feasible)
+    return np.concatenate([np.column_stack([np.full(k, k), centres]) for k, centres in fits])
 
 
-def _spread_out(points: np.ndarray, weight: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+def _spread_out(
+    points: np.ndarray, weight: np.ndarray, count: int, restarts: int, random: np.random.Generator
+) -> np.ndarray:
     """Per restart, ``count`` points in the order of greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
     cost = squared_distances(points, points) * weight
-    restart = np.arange(_MOST_RESTARTS)
-    picks = [random.choice(len(points), _MOST_RESTARTS, p=weight / weight.sum())]
+    restart = np.arange(restarts)
+    picks = [random.choice(len(points), restarts, p=weight / weight.sum())]
     remaining = cost[picks[0]]
     for _ in range(count - 1):
         cumulative = remaining.cumsum(axis=1)
-        draws = random.random((_MOST_RESTARTS, _CANDIDATES)) * cumulative[:, -1:]
+        draws = random.random((restarts, _CANDIDATES)) * cumulative[:, -1:]
         candidates = (cumulative[:, None, :] < draws[:, :, None]).sum(axis=2)
         outcomes = np.minimum(remaining[:, None, :], cost[candidates])
         best = outcomes.sum(axis=2).argmin(axis=1)

@@ -16,12 +16,12 @@ from shelfshare.operators.units import UNIT_KEY, to_fact
 from shelfshare.segmentation import kmeans, pca
 from shelfshare.segmentation.blocks import Blocks
 from shelfshare.segmentation.features import Features, build_features
-from shelfshare.segmentation.silhouette import silhouettes
+from shelfshare.segmentation.silhouette import overall_silhouettes, silhouettes
 
 
 @dataclass(frozen=True, eq=False)
 class Segmentation:
-    """A segmentation of ``mixes``, or a separate one for each value of the column ``by``.
+    """A segmentation of stored ``mixes``, or a separate one for each value of the column ``by``.
 
     Each step runs when a result first needs it and is then kept, so asking for the component
     scores fits no k-means, and all results describe the same clustering. Clusters are numbered
@@ -90,7 +90,7 @@ class Segmentation:
 
     @cached_property
     def _features(self) -> Features:
-        return build_features(self.mixes, self.by)
+        return build_features(self.mixes, self.by, self.settings.max_brands)
 
     @cached_property
     def _shares(self) -> Blocks:
@@ -108,14 +108,16 @@ class Segmentation:
 
     @cached_property
     def _candidates(self) -> DataFrame:
-        """A model for every k in question, after the one pass that measures its error on all points."""
-        ks = [self.settings.k] if self.settings.k else range(1, self.settings.max_k + 1)
-        return kmeans.improve(self._points, kmeans.seed_models(self._points, ks, self.settings.seed), max_passes=1)
+        """A model for every k in question, each fitted on all points."""
+        settings = self.settings
+        ks = [settings.k] if settings.k else range(1, settings.max_k + 1)
+        starts = kmeans.seed_models(self._points, ks, settings.restarts, settings.seed)
+        return kmeans.settle(self._points, starts, settings.max_passes)
 
     @cached_property
     def _models(self) -> DataFrame:
         chosen = self._candidates if self.settings.k else kmeans.at_knee(self._candidates, self.settings.fallback_k)
-        return kmeans.in_order(kmeans.improve(self._points, chosen))
+        return kmeans.in_order(chosen)
 
     @cached_property
     def _labelled(self) -> Blocks:
@@ -133,8 +135,8 @@ class Segmentation:
 
     @cached_property
     def _quality(self) -> DataFrame:
-        scores = silhouettes(self._labelled)
-        return broadcast_if_small(scores.selectExpr("population", "size(by_label) AS k", "silhouette"))
+        scores = silhouettes(self._labelled, self.settings.k or self.settings.max_k, self.settings.silhouette_cells)
+        return broadcast_if_small(overall_silhouettes(scores))
 
 
 def with_clusters(units: DataFrame, members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

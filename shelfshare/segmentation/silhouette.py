@@ -9,55 +9,76 @@ which give much higher scores.
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfshare.functions.numbers import repeatable_sum
 from shelfshare.operators.joins import broadcast_if_small
 from shelfshare.segmentation.blocks import Blocks, block_function
 from shelfshare.segmentation.cells import LABEL, MEAN, SPREAD, WEIGHT, summarise
-from shelfshare.segmentation.geometry import squared_distances, sums_by_label
+from shelfshare.segmentation.geometry import squared_distances
 
-CELLS_PER_CLUSTER = 256
+# The cells of this many clusters share a row, so a row stays small however many clusters there are.
+LABELS_PER_ROW = 32
 
 
-def silhouettes(labelled: Blocks) -> DataFrame:
-    """Score blocks whose ``labels`` run from 0 without a gap in each population.
+def silhouettes(labelled: Blocks, most_labels: int, cells_per_cluster: int) -> DataFrame:
+    """One row per ``population`` and ``label``, with the cluster's ``size`` and the ``total`` of its scores.
 
-    Gives each population's mean ``silhouette`` and, in ``by_label``, each cluster's ``size`` and
-    mean ``score``. The scores are null if there is only one cluster.
+    The blocks are stored, and their ``labels`` are below ``most_labels``.
     """
-    cells = summarise(labelled, F.col("labels"), CELLS_PER_CLUSTER).withColumnRenamed("summary", "cells")
-    scores = block_function(_score_block)("points", "labels", "cells")
-    return (
-        labelled.meet(broadcast_if_small(cells))
-        .reduce(scores, sum)
-        .selectExpr(
-            "population",
-            """transform(summary, tally -> struct(
-                   bigint(tally[0]) AS size, if(size(summary) > 1, tally[1] / tally[0], NULL) AS score)) AS by_label""",
-        )
-        .selectExpr(
-            "*",
-            """aggregate(by_label, 0D, (total, label) -> total + label.size * label.score)
-               / aggregate(by_label, 0L, (total, label) -> total + label.size) AS silhouette""",
-        )
+    rows = max(math.ceil(most_labels / LABELS_PER_ROW), 1)
+    cells = broadcast_if_small(_cells_by_label_range(labelled, rows, cells_per_cluster))
+    # What a block learns from the rows of cells is merged as if these were the blocks of a population.
+    met = labelled.meet(cells).frame.selectExpr(
+        "struct(population, block_no) AS population", "row AS block_no", "points", "labels", "cells"
+    )
+    distances = Blocks(met, labelled.total_blocks, labelled.total_blocks * rows, rows).reduce(
+        block_function(_mean_distances)("points", "labels", "cells"), np.minimum.reduce
+    )
+    points = distances.selectExpr(
+        "population.population", "inline(arrays_zip(summary[0], summary[1], summary[2])) AS (label, a, b)"
     )
+    score = F.expr("if(greatest(a, b) IN (0D, double('inf')), 0D, (b - a) / greatest(a, b))")
+    return points.groupBy("population", F.col("label").cast("int")).agg(
+        F.count("*").alias("size"), repeatable_sum(score).alias("total")
+    )
+
+
+def overall_silhouettes(by_label: DataFrame) -> DataFrame:
+    """Each population's ``k`` and mean ``silhouette``, which is null if there is only one cluster."""
+    mean = F.when(F.count("*") > 1, repeatable_sum(F.col("total")) / F.sum("size"))
+    return by_label.groupBy("population").agg(F.expr("int(count(*)) AS k"), mean.alias("silhouette"))
 
 
-def _score_block(points: np.ndarray, labels: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """A row per cluster: how many of these points it has, and the sum of their scores."""
-    sizes = np.bincount(cells[:, LABEL].astype(int), cells[:, WEIGHT])
-    within, nearest_other = np.zeros(len(points)), np.full(len(points), np.inf)
-    for label, size in enumerate(sizes):
-        total = _total_distance(points, cells[cells[:, LABEL] == label])
-        own = labels == label
-        within[own] = total[own] / max(size - 1, 1)
+def _cells_by_label_range(labelled: Blocks, rows: int, cells_per_cluster: int) -> DataFrame:
+    row_numbers = f"transform(labels, label -> label div {LABELS_PER_ROW})"
+    parts = (
+        labelled.frame.selectExpr("*", f"explode(array_distinct({row_numbers})) AS row")
+        .selectExpr("*", f"filter(arrays_zip(points, labels), p -> p.labels div {LABELS_PER_ROW} = row) AS own")
+        .selectExpr("struct(population, row) AS population", "block_no", "own.points", "own.labels")
+    )
+    ranges = replace(labelled, frame=parts, populations=labelled.populations * rows)
+    return summarise(ranges, F.col("labels"), cells_per_cluster).selectExpr("population.*", "summary AS cells")
+
+
+def _mean_distances(points: np.ndarray, labels: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Rows of the labels, the mean distance to the rest of the own cluster, and that to the nearest other one.
+
+    A distance is infinite where these cells hold no such points.
+    """
+    within, nearest_other = np.full((2, len(points)), np.inf)
+    for label in np.unique(cells[:, LABEL]):
+        of_label, own = cells[cells[:, LABEL] == label], labels == label
+        total, size = _total_distance(points, of_label), of_label[:, WEIGHT].sum()
+        if size > 1:
+            within[own] = total[own] / (size - 1)
         nearest_other[~own] = np.minimum(nearest_other[~own], total[~own] / size)
-    larger = np.maximum(within, nearest_other)
-    defined = (sizes[labels] > 1) & (larger > 0) & np.isfinite(larger)
-    scores = np.divide(nearest_other - within, larger, out=np.zeros(len(points)), where=defined)
-    return sums_by_label(labels, np.column_stack([np.ones(len(points)), scores]), len(sizes))
+    return np.vstack([labels, within, nearest_other])
 
 
 def _total_distance(points: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -68,7 +89,5 @@ def _total_distance(points: np.ndarray, cells: np.ndarray) -> np.ndarray:
     to be the part of all dimensions but one.
     """
     squared = squared_distances(points, cells[:, MEAN])
-    # Rounding leaves a point a hair away from itself, which the square root would magnify.
-    squared[squared < 1e-14 * (points**2).sum(axis=1, keepdims=True)] = 0
     squared += cells[:, SPREAD] * (1 - 1 / points.shape[1])
     return np.sqrt(squared, out=squared) @ cells[:, WEIGHT]

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfshare.config import Segmenting
 from shelfshare.functions.numbers import distance
 from shelfshare.functions.text import text_array
 from shelfshare.operators.joins import distinct_values
@@ -13,35 +14,41 @@ from shelfshare.segmentation import kmeans, pca
 from shelfshare.segmentation.blocks import Blocks, block_function
 from shelfshare.segmentation.features import build_features, store_mixes, unit_mixes
 from shelfshare.segmentation.geometry import sums_by_label
-from shelfshare.segmentation.silhouette import silhouettes
+from shelfshare.segmentation.silhouette import overall_silhouettes, silhouettes
+from shelfshare.workspace import materialize
 
-# Every point is compared with every zone, so these must be few next to the stores.
-MAX_ZONES = 10_000
+# Every point is compared with every zone. More than ``max_zones`` are taken for a mistake in the input.
+DEFAULT_MAX_ZONES = 100_000
 
 
-def zone_silhouettes(units: DataFrame, components: int = 2) -> DataFrame:
+def zone_silhouettes(
+    units: DataFrame, settings: Segmenting = Segmenting(), max_zones: int = DEFAULT_MAX_ZONES
+) -> DataFrame:
     """Each price zone's size and mean silhouette on the leading components, and the mean over all units."""
-    shares = Blocks.pack(build_features(unit_mixes(units, ["price_zone"])))
-    scores = pca.project(shares, pca.principal_components(shares), components)
-    zones = _zones(shares)
-    return (
-        silhouettes(scores.with_column("labels", _zone_numbers(zones)).stored("labels"))
-        .select("silhouette", F.explode(F.map_from_arrays(text_array(zones), "by_label")).alias("price_zone", "zone"))
-        .selectExpr(
-            "price_zone", "zone.size AS units", "zone.score AS zone_silhouette", "silhouette AS overall_silhouette"
-        )
+    mixes = materialize(unit_mixes(units, ["price_zone"]))
+    points = Blocks.pack(build_features(mixes, max_brands=settings.max_brands), settings.scaled)
+    zones = _zones(points, max_zones)
+    if settings.components:
+        points = pca.project(points, pca.principal_components(points), settings.components)
+    labelled = points.with_column("labels", _zone_numbers(zones)).stored("labels")
+    by_zone = materialize(silhouettes(labelled, len(zones), settings.silhouette_cells))
+    return by_zone.join(overall_silhouettes(by_zone), "population").select(
+        F.get(text_array(zones), "label").alias("price_zone"),
+        F.expr("size AS units"),
+        F.expr("if(k > 1, total / size, NULL) AS zone_silhouette"),
+        F.expr("silhouette AS overall_silhouette"),
     )
 
 
-def refine_zones(sales: DataFrame, max_moves: int = 20) -> DataFrame:
+def refine_zones(sales: DataFrame, max_moves: int = 20, max_zones: int = DEFAULT_MAX_ZONES) -> DataFrame:
     """Start k-means from the price zones and give each store the zone that it ends up in.
 
     Stores move to the zone with the nearest mean mix ``max_moves`` times, or until none moves. Ties
     go to the first zone by name, and a zone that empties keeps its last mean. ``distance`` is that
     to the mean by which the store was last placed.
     """
-    shares = Blocks.pack(build_features(store_mixes(sales, ["price_zone"])))
-    zones = _zones(shares)
+    shares = Blocks.pack(build_features(materialize(store_mixes(sales, ["price_zone"]))))
+    zones = _zones(shares, max_zones)
 
     def tally(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
         return sums_by_label(labels, np.column_stack([np.ones(len(points)), points]), len(zones))
@@ -53,7 +60,7 @@ def refine_zones(sales: DataFrame, max_moves: int = 20) -> DataFrame:
                transform(slice(zone, 2, size(zone)), total -> total / zone[0]))) AS starts""",
     )
     # Each pass is one move, and placing the stores by the final means is the last.
-    models = kmeans.improve(shares, kmeans.models_from(starts), max_passes=max_moves - 1, tolerance=0)
+    models = kmeans.move_centres(shares, kmeans.models_from(starts), passes=max_moves - 1)
     stores = kmeans.assign(shares, models, to="mean").frame.selectExpr(
         "clusters.mean AS means", "inline(arrays_zip(members, points, labels)) AS (member, point, zone)"
     )
@@ -64,9 +71,9 @@ def refine_zones(sales: DataFrame, max_moves: int = 20) -> DataFrame:
     )
 
 
-def _zones(blocks: Blocks) -> list[str]:
+def _zones(blocks: Blocks, max_zones: int) -> list[str]:
     named = blocks.frame.selectExpr("explode(array_distinct(members.price_zone)) AS price_zone")
-    return distinct_values(named, "price_zone", MAX_ZONES)
+    return distinct_values(named, "price_zone", max_zones)
 
 
 def _zone_numbers(zones: list[str]) -> Column:

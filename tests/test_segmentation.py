@@ -13,10 +13,11 @@ from pyspark.ml.functions import array_to_vector
 from shelfshare.config import Segmenting
 from shelfshare.operators import joins
 from shelfshare.segmentation import blocks, kmeans
+from shelfshare.segmentation.features import build_features
 from shelfshare.segmentation.knee import with_knee
 from shelfshare.segmentation.scoring import SavedSegments
 from shelfshare.segmentation.segment import Segmentation
-from shelfshare.segmentation.zones import refine_zones
+from shelfshare.segmentation.zones import refine_zones, zone_silhouettes
 from tests import brute_force
 from tests.comparing import rows_of
 
@@ -86,6 +87,47 @@ def test_passes_over_all_points_make_up_for_a_coarse_start(spark, monkeypatch):
     brute_force.assert_good_clustering(points, found.sort_values("id").cluster_id.to_numpy(), 5)
 
 
+def test_every_k_of_the_curve_is_fitted_on_all_points(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SEED_CELLS", 1)
+    points = np.random.default_rng(1).dirichlet(np.ones(3), 1_500)
+    curve = Segmentation(mixes(spark, all=points), Segmenting(components=0, max_k=10)).error_curve()
+    assert all(error <= 1.1 * brute_force.best_error(points, k) for k, error in rows_of(curve, "k", "squared_error"))
+
+
+def test_a_model_that_has_not_settled_is_an_error(spark):
+    with pytest.raises(ValueError, match="not settled"):
+        Segmentation(mixes(spark, all=planted(3, 30)), Segmenting(components=0, k=3, max_passes=1)).members()
+
+
+def test_empty_clusters_start_again_at_far_points(spark):
+    points = blocks.Blocks.pack(build_features(mixes(spark, all=[[0.0], [0.1], [5.0], [9.0]])))
+    starts = spark.sql("SELECT 'all' AS population, array(array(3D, 0D), array(3D, 99D), array(3D, 99D)) AS starts")
+    settled = kmeans.in_order(kmeans.settle(points, kmeans.models_from(starts), max_passes=9))
+    assert rows_of(settled, "clusters.size") == [([2, 1, 1],)]
+
+
+def test_the_silhouette_of_thousands_of_zones(spark):
+    points = np.random.default_rng(3).dirichlet(np.ones(3), 5_000)
+    units = mixes(spark, all=points).selectExpr(
+        "id AS store_number",
+        "0L AS dbkey",
+        "format_string('%04d', id % 2000) AS price_zone",
+        "transform(map_entries(mix), e -> struct(e.key AS brand, 1D AS dollar_sales, e.value AS sales_share)) brands",
+    )
+    labels = np.arange(5_000) % 2_000
+    scores = brute_force.silhouette_scores(points, labels)
+    found = np.array(rows_of(zone_silhouettes(units)), float)
+    np.testing.assert_allclose(found[:, 2], np.bincount(labels, scores) / np.bincount(labels), atol=1e-9)
+    np.testing.assert_allclose(found[:, 3], scores.mean())
+
+
+def test_the_silhouette_of_clusters_far_larger_than_their_cells(spark):
+    points = np.random.default_rng(4).dirichlet(np.ones(3), 12_000)
+    found = Segmentation(mixes(spark, all=points), Segmenting(k=2)).scored_members().toPandas().sort_values("id")
+    exact = brute_force.silhouette_scores(points, found.cluster_id.to_numpy()).mean()
+    assert found.silhouette.iloc[0] == pytest.approx(exact, abs=0.001)
+
+
 def test_k_is_at_most_the_number_of_distinct_points(spark, tiny_blocks):
     points = [[0.1, 0.2, 0.7], [0.3, 0.3, 0.4], [0.7, 0.2, 0.1]] * 300
     centres = Segmentation(mixes(spark, all=points), Segmenting(k=5)).centres()
