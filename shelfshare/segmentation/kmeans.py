@@ -20,6 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfshare.functions.arrays import computed_once
 from shelfshare.operators.joins import broadcast_if_small, join_lookup, measure_lookup
 from shelfshare.segmentation.blocks import LABELS, Blocks, block_function
 from shelfshare.segmentation.cells import summarise
@@ -85,7 +86,8 @@ def at_knee(models: DataFrame, fallback_k: int) -> DataFrame:
     Without a knee it is that of ``fallback_k``, or of 1 if there are fewer than three distinct points.
     """
     chosen = f"coalesce(knee, if(size(ks) < 3, 1, least({fallback_k:d}, size(ks))))"
-    return _with_curve(models).selectExpr("population", f"filter(clusters, c -> c.k = {chosen}) AS clusters")
+    decided = _with_curve(models).selectExpr("population", "clusters", computed_once(chosen, "chosen"))
+    return decided.selectExpr("population", "filter(clusters, c -> c.k = chosen) AS clusters")
 
 
 def in_order(models: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ class Segmentation:
     @cached_property
     def _models(self) -> DataFrame:
         chosen = self._candidates if self.settings.k else kmeans.at_knee(self._candidates, self.settings.fallback_k)
-        return kmeans.in_order(chosen)
+        return broadcast_if_small(kmeans.in_order(chosen))
 
     @cached_property
     def _labelled(self) -> Blocks:
