@@ -24,6 +24,7 @@ from shelfshare.streaming.feed import Inbox
 
 RESTARTABLE_JOBS = {
     "review": review.run_review,
+    "ready-review": review.review_ready_space,
     "extract": extraction.extract_store_table,
     "reports": review.report_on_planned_space,
 }
@@ -107,7 +108,7 @@ def _parser() -> ArgumentParser:
     common.add_argument("--input", metavar="FOLDER", help="folder that holds the raw tables as <table>.parquet")
     common.add_argument("--table", metavar="NAME=LOCATION", help="read one raw table from elsewhere", **pairs)
     common.add_argument("--output", metavar="FOLDER", required=True, help="folder for tables, reports and rejects")
-    common.add_argument("--settings", metavar="FILE", help="TOML file of layouts, aliases, policy and segmenting")
+    common.add_argument("--settings", metavar="FILE", help="TOML file of layouts, aliases, policy and so on")
     common.add_argument("--format", choices=REPORT_FORMATS, default="csv", help="of the reports (default: csv)")
     common.add_argument("--master", help="Spark master, unless spark-submit supplies it")
     common.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **pairs)

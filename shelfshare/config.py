@@ -4,16 +4,28 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields, replace
 from pathlib import Path
 
 # Brand keys that are short forms of another brand.
 BRAND_ALIASES: Mapping[str, str] = {"QUEMBER": "QUEMBERS", "PVL": "PRIVATELABEL"}
 
+# Digits, any one character, digits: how a width is written in the item master.
+WIDTH_PATTERN = r"[0-9]+[^\n][0-9]+"
+
+# The ways of counting wasted space, which ``shelfshare.operators.recommend`` explains.
+COUNTINGS = ("cohort", "excess")
+
 # The brands that get columns of their own in a pivot unless others are chosen.
 HEADLINE_BRANDS = ("ZORVI", "QUEMBERS", "PRIVATELABEL", "TOLVANE", "OLDFENNICK")
 
 
+def key_of_brand(name: str, aliases: Mapping[str, str] | None = None) -> str:
+    """The key of a brand that a setting names, as ``functions.text.brand_key`` gives it for the data."""
+    key = name.replace(" ", "").upper()
+    return (aliases or {}).get(key, key)
+
+
 @dataclass(frozen=True)
 class PageLayout:
     """How the table of a printed planogram sits on the page. Distances are in points."""
@@ -72,14 +84,21 @@ class TableSheet:
     skip_rows: tuple[int, ...] = ()
 
 
+@dataclass(frozen=True)
+class ItemSheet(TableSheet):
+    """The sheet of the item master, and the regular expression that finds the number in a width."""
+
+    width_pattern: str = WIDTH_PATTERN
+
+
 # Headings and header rows of the usual exports of the item master and the store list.
-ITEM_MASTER_SHEET = TableSheet({"upc": "UPC", "brand": "Brand", "width": "Width"}, header_row=1)
+ITEM_MASTER_SHEET = ItemSheet({"upc": "UPC", "brand": "Brand", "width": "Width"}, header_row=1)
 STORE_LIST_SHEET = TableSheet({"store_number": "Store Number", "dbkey": "dbkey", "desc9": "Desc9", "pog_name": "name"})
 
 
 @dataclass(frozen=True)
 class Policy:
-    """Who may gain shelf and who may lose it. Brands are given as brand keys."""
+    """Who may gain shelf and who may lose it. Brands may be written in any case and with spaces."""
 
     # Gets the freed shelf wherever it over-indexes, and never gives any up.
     priority_brand: str = "ZORVI"
@@ -94,6 +113,29 @@ class Policy:
             raise ValueError("protected_brands must be a list of brands, not one text")
         if self.under_index >= self.over_index:
             raise ValueError("under_index must be below over_index")
+        object.__setattr__(self, "priority_brand", key_of_brand(self.priority_brand))
+        object.__setattr__(self, "protected_brands", tuple(map(key_of_brand, self.protected_brands)))
+
+    def resolving(self, aliases: Mapping[str, str]) -> Policy:
+        """The same policy with short forms replaced by the brands that they stand for."""
+        priority, *protected = (key_of_brand(brand, aliases) for brand in (self.priority_brand, *self.protected_brands))
+        return replace(self, priority_brand=priority, protected_brands=protected)
+
+
+@dataclass(frozen=True)
+class Reporting:
+    """What the reports of a review show."""
+
+    # Each gets recommendations, a store report and a planogram report.
+    countings: tuple[str, ...] = ("cohort",)
+    # The brand whose over- and under-indexed stores are listed; None takes the priority brand.
+    listed_brand: str | None = None
+    # A wide report of more brands is an error. At six columns each, they no longer fit a spreadsheet.
+    max_brands: int = 2_700
+
+    def __post_init__(self) -> None:
+        if not self.countings or sorted(self.countings) != sorted(set(self.countings) & set(COUNTINGS)):
+            raise ValueError(f"countings must list one or both of {COUNTINGS}, got {self.countings!r}")
 
 
 @dataclass(frozen=True)
@@ -137,24 +179,26 @@ class Settings:
     policy: Policy = Policy()
     segmenting: Segmenting = Segmenting()
     aliases: Mapping[str, str] = field(default_factory=lambda: dict(BRAND_ALIASES))
+    items: ItemSheet = ITEM_MASTER_SHEET
+    stores: TableSheet = STORE_LIST_SHEET
+    reporting: Reporting = Reporting()
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "policy", self.policy.resolving(self.aliases))
+        for sheet, usual in ((self.items, ITEM_MASTER_SHEET), (self.stores, STORE_LIST_SHEET)):
+            if sheet.headings.keys() != usual.headings.keys():
+                raise ValueError(f"expected a heading for each of {list(usual.headings)}, got {list(sheet.headings)}")
 
     @classmethod
     def from_toml(cls, path: str | Path) -> Settings:
         """Read settings from a TOML file with one table per field. What it omits keeps its default."""
-        sections = {
-            "page": PageLayout,
-            "workbook": WorkbookLayout,
-            "policy": Policy,
-            "segmenting": Segmenting,
-            "aliases": dict,
-        }
-        chosen = {}
+        sections, chosen = [section.name for section in fields(cls)], {}
         for name, table in tomllib.loads(Path(path).read_text(encoding="utf-8")).items():
             if name not in sections:
-                raise ValueError(f"{path}: unknown section [{name}]; expected one of {list(sections)}")
+                raise ValueError(f"{path}: unknown section [{name}]; expected one of {sections}")
             values = {key: tuple(value) if isinstance(value, list) else value for key, value in table.items()}
             try:
-                chosen[name] = sections[name](**values)
+                chosen[name] = values if name == "aliases" else replace(getattr(cls, name), **values)
             except TypeError as error:
                 raise ValueError(f"{path}: bad setting in [{name}]: {error}") from error
         return cls(**chosen)

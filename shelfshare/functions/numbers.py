@@ -7,8 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Digits, any one character, digits: how a width is written in the item master.
-WIDTH_PATTERN = r"[0-9]+[^\n][0-9]+"
+from shelfshare.config import WIDTH_PATTERN
 
 
 def is_finite(value: Column) -> Column:

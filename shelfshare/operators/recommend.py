@@ -25,6 +25,7 @@ from shelfshare.operators.joins import broadcast_if_small, join_lookup
 from shelfshare.operators.units import UNIT_KEY, for_each_brand
 
 MOVE_COLUMNS = (*UNIT_KEY, "pog", "cohort", "recommended_brand", "rate", "space_allocation", "dollar_opportunity")
+INDEX_COLUMNS = (*UNIT_KEY, "brand", "geography", "pog", "sales_share", "space_share", "brand_index")
 
 # Brands are sorted by name and only a higher index displaces the leader, so ties go to the first.
 _TOP_BRAND = """
@@ -43,14 +44,14 @@ def index_band(index: Column, policy: Policy) -> Column:
     )
 
 
-def over_indexed(fact: DataFrame, policy: Policy) -> DataFrame:
-    """The rows in which a brand sells clearly more than its share of shelf."""
-    return fact.where(F.col("brand_index") >= policy.over_index)
+def over_indexed(fact: DataFrame, policy: Policy, brand: str | None = None) -> DataFrame:
+    """The rows in which a brand, or the one with the given key, sells clearly more than its share of shelf."""
+    return _of_brand(fact, brand).where(F.col("brand_index") >= policy.over_index)
 
 
-def under_indexed(fact: DataFrame, policy: Policy) -> DataFrame:
-    """The rows in which a brand holds clearly more shelf than its sales justify."""
-    return fact.where(F.col("brand_index") <= policy.under_index)
+def under_indexed(fact: DataFrame, policy: Policy, brand: str | None = None) -> DataFrame:
+    """The rows in which a brand, or the one with the given key, holds clearly more shelf than its sales justify."""
+    return _of_brand(fact, brand).where(F.col("brand_index") <= policy.under_index)
 
 
 def top_brands(units: DataFrame) -> DataFrame:
@@ -214,6 +215,10 @@ def opportunity_summary(moves: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _of_brand(fact: DataFrame, brand: str | None) -> DataFrame:
+    return fact if brand is None else fact.where(F.col("brand") == brand)
+
+
 def _priced(assessed: DataFrame, allocation: str) -> DataFrame:
     return assessed.selectExpr("*", f"{allocation} AS space_allocation").withColumn(
         "dollar_opportunity", to_hundredths(F.expr("rate * space_allocation"))

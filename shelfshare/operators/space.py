@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfshare.config import BRAND_ALIASES
+from shelfshare.config import BRAND_ALIASES, WIDTH_PATTERN
 from shelfshare.functions.numbers import finite, parse_width
 from shelfshare.functions.text import brand_key, column_named
 from shelfshare.operators.joins import join_lookup
@@ -18,13 +18,15 @@ _SPACE_ENDING = "_space"
 _SHARE_ENDING = "_space_share"
 
 
-def parse_items(item_master: DataFrame, aliases: Mapping[str, str] = BRAND_ALIASES) -> DataFrame:
+def parse_items(
+    item_master: DataFrame, aliases: Mapping[str, str] = BRAND_ALIASES, width_pattern: str = WIDTH_PATTERN
+) -> DataFrame:
     """Every row of the item master with its brand key and its width in inches, where readable."""
     return item_master.select(
         "upc",
         brand_key(F.col("brand"), aliases).alias("brand"),
         F.col("width").alias("width_text"),
-        parse_width(F.col("width")).alias("width"),
+        parse_width(F.col("width"), width_pattern).alias("width"),
     )
 
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfshare.config import Reporting
 from shelfshare.functions.arrays import brand_entry, brand_sum, computed_once, ratio
 from shelfshare.operators.joins import distinct_values, join_lookup
 
@@ -21,9 +22,6 @@ UNIT_LABELS = ("geography", "price_zone", "state", "pog")
 MEASURES = ("dollar_sales", "sales_share", "space", "space_share", "brand_index", "dollars_per_inch")
 FACT_COLUMNS = (*UNIT_KEY, "brand", *UNIT_LABELS, *MEASURES)
 
-# With six measures each, more brands than this no longer fit the 16,384 columns of a spreadsheet.
-MAX_BRANDS = 2_700
-
 
 def clean_store_list(store_planograms: DataFrame) -> DataFrame:
     """Each complete pair of store and planogram once, with the planogram's name and the state.
@@ -97,18 +95,9 @@ def unit_totals(units: DataFrame) -> DataFrame:
     )
 
 
-def brand_list(rows: DataFrame, names: str = "brands.brand") -> list[str]:
-    """The brands that occur anywhere in the arrays ``names``, in code point order."""
-    return distinct_values(rows.selectExpr(f"explode({names}) AS brand"), "brand", MAX_BRANDS)
-
-
-def brand_lists(units: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """For each value of the scope, its brands in code point order as ``all_brands``."""
-    return (
-        units.selectExpr(*scope, "explode(brands.brand) AS brand")
-        .groupBy(*scope)
-        .agg(F.expr("sort_array(collect_set(brand)) AS all_brands"))
-    )
+def brand_list(units: DataFrame, max_brands: int = Reporting.max_brands) -> list[str]:
+    """The brands of all units in code point order, for a caller that makes columns of them."""
+    return distinct_values(units.selectExpr("explode(brands.brand) AS brand"), "brand", max_brands)
 
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:

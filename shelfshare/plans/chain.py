@@ -53,9 +53,9 @@ class Chain:
             raise inputs.InputError(f"no location was given for {table}")
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
-    def run_key(self, run_id: str | None) -> str | None:
-        """What must be the same for a restart to build on earlier work: the id, the inputs and the settings."""
-        return run_id and repr((run_id, self.folder, sorted(self.locations.items()), self.settings))
+    def run_key(self, run_id: str | None, job: str = "") -> str | None:
+        """What must be the same for a restart to build on earlier work: the id, job, inputs and settings."""
+        return run_id and repr((run_id, job, self.folder, sorted(self.locations.items()), self.settings))
 
     def _read(self, table: str, schema: inputs.Schema) -> DataFrame:
         return inputs.read_input(self.spark, self.location(table), schema)
@@ -103,7 +103,7 @@ class Chain:
     @cached_property
     def items(self) -> DataFrame:
         """The item master with brand keys and widths in inches."""
-        return space.parse_items(self.item_master, self.settings.aliases)
+        return space.parse_items(self.item_master, self.settings.aliases, self.settings.items.width_pattern)
 
     @cached_property
     def grid(self) -> DataFrame:

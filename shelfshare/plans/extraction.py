@@ -14,7 +14,7 @@ from shelfshare.operators.joins import broadcast_if_small
 from shelfshare.operators.sales import from_shares, sales_rejects
 from shelfshare.plans.chain import Chain
 from shelfshare.sources.outputs import OutputFolder
-from shelfshare.workspace import materialize, run_together
+from shelfshare.workspace import materialize, run_together, store
 
 BY_WORKBOOK = ("workbook",)
 
@@ -29,16 +29,16 @@ class PrintedPlanograms:
     table: DataFrame
 
     @classmethod
-    def read(cls, chain: Chain) -> PrintedPlanograms:
-        """Rebuild and clean the tables once; headers, placements and rejects all come from that."""
-        tokens = chain.pog_tokens
+    def read(cls, chain: Chain, tokens: DataFrame | None = None) -> PrintedPlanograms:
+        """Rebuild and clean the tables of ``tokens``, or else of the chain's own, once for all results."""
+        tokens = chain.pog_tokens if tokens is None else tokens
         lines, files = run_together(
             chain.spark,
-            lambda: materialize(grid.clean_lines(chain.grid)),
+            lambda: materialize(grid.clean_lines(grid.build_grid(tokens, chain.settings.page))),
             lambda: materialize(documents.with_file_status(tokens.select("file_path").distinct())),
         )
         screened = broadcast_if_small(documents.screen_files(files, documents.find_headers(lines, chain.settings.page)))
-        return cls(screened, documents.table_lines(lines, screened))
+        return cls(screened, store(documents.table_lines(lines, screened)))
 
     def placements(self) -> DataFrame:
         """Planogram key, UPC, facings and description of every usable line."""
@@ -91,6 +91,8 @@ def extract_sales(chain: Chain, output: OutputFolder) -> DataFrame:
 def extract_store_table(chain: Chain, output: OutputFolder, run_id: str | None = None) -> DataFrame:
     """The whole extraction: write ``space``, ``sales`` and from them the ``store_table`` of every workbook.
 
+    ``units`` is the same table with one row per unit, which is how a review reads it.
+
     Started again with the same ``run_id``, it keeps the steps that had been completed.
     """
     # Opening all four inputs first makes a missing column stop the job before any work is done.
@@ -107,14 +109,23 @@ def extract_store_table(chain: Chain, output: OutputFolder, run_id: str | None =
         lambda: output.run_once("space", run, lambda: extract_space(chain, output)),
         lambda: output.run_once("sales", run, lambda: extract_sales(chain, output)),
     )
+    return _join_workbook_sales(chain, output, run)
 
-    def join() -> None:
-        stores = from_shares(output.read("sales"), BY_WORKBOOK)
-        joined = units.build_units(stores, output.read("space"), chain.store_list, BY_WORKBOOK)
-        output.write("store_table", units.to_fact(joined, BY_WORKBOOK))
 
-    output.run_once("store_table", run, join)
-    return output.read("store_table")
+def extract_ready_store_table(chain: Chain, output: OutputFolder, run_id: str | None = None) -> DataFrame:
+    """The same tables as ``extract_store_table``, with ready-made space figures in place of printed planograms."""
+    run_together(chain.spark, lambda: chain.ready_space, lambda: chain.workbook_rows, lambda: chain.store_planograms)
+    ready = {
+        "space": space.ready_space(chain.ready_space, chain.settings.aliases),
+        "quarantine/ready_space": space.ready_space_rejects(chain.ready_space),
+    }
+    run = chain.run_key(run_id, "ready space")
+    run_together(
+        chain.spark,
+        lambda: output.run_once("space", run, lambda: output.write_all(ready)),
+        lambda: output.run_once("sales", run, lambda: extract_sales(chain, output)),
+    )
+    return _join_workbook_sales(chain, output, run)
 
 
 def build_store_table(chain: Chain, output: OutputFolder) -> DataFrame:
@@ -141,3 +152,13 @@ def quarantine_sales(chain: Chain, output: OutputFolder) -> DataFrame:
     """Write the long-layout sales rows that cannot be used to ``quarantine/sales_rows``."""
     output.write("quarantine/sales_rows", sales_rejects(chain.store_sales))
     return output.read("quarantine/sales_rows")
+
+
+def _join_workbook_sales(chain: Chain, output: OutputFolder, run: str | None) -> DataFrame:
+    def join() -> None:
+        stores = from_shares(output.read("sales"), BY_WORKBOOK)
+        output.write("units", units.build_units(stores, output.read("space"), chain.store_list, BY_WORKBOOK))
+        output.write("store_table", units.to_fact(output.read("units"), BY_WORKBOOK))
+
+    output.run_once("store_table", run, join)
+    return output.read("store_table")

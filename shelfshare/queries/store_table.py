@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfshare.config import Policy
+from shelfshare.config import BRAND_ALIASES, Policy, key_of_brand
 from shelfshare.operators import diagnostics, recommend, units
 from shelfshare.plans import extraction
 from shelfshare.plans.chain import Chain
 from shelfshare.sources.outputs import OutputFolder
 from shelfshare.workspace import materialize, run_together
 
-_INDEX_COLUMNS = (*units.UNIT_KEY, "brand", "geography", "pog", "sales_share", "space_share", "brand_index")
-
 
 def store_list_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete pair of store and planogram once, with its state and planogram name."""
@@ -40,14 +38,20 @@ def unit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.unit_totals(Chain(spark, data_dir).units)
 
 
-def over_indexed_stores(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
-    """For every brand, the stores where it sells clearly more than its share of shelf."""
-    return recommend.over_indexed(Chain(spark, data_dir).fact, policy).select(*_INDEX_COLUMNS)
+def over_indexed_stores(
+    spark: SparkSession, data_dir: str, policy: Policy = Policy(), brand: str | None = None
+) -> DataFrame:
+    """For every brand, or the named one, the stores where it sells clearly more than its share of shelf."""
+    key = brand and key_of_brand(brand, BRAND_ALIASES)
+    return recommend.over_indexed(Chain(spark, data_dir).fact, policy, key).select(*recommend.INDEX_COLUMNS)
 
 
-def under_indexed_stores(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
-    """For every brand, the stores where it holds clearly more shelf than its sales justify."""
-    return recommend.under_indexed(Chain(spark, data_dir).fact, policy).select(*_INDEX_COLUMNS)
+def under_indexed_stores(
+    spark: SparkSession, data_dir: str, policy: Policy = Policy(), brand: str | None = None
+) -> DataFrame:
+    """For every brand, or the named one, the stores where it holds clearly more shelf than its sales justify."""
+    key = brand and key_of_brand(brand, BRAND_ALIASES)
+    return recommend.under_indexed(Chain(spark, data_dir).fact, policy, key).select(*recommend.INDEX_COLUMNS)
 
 
 def top_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +66,7 @@ def brand_coverage(spark: SparkSession, data_dir: str, policy: Policy = Policy()
 
 def brand_ranks(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """The brands with their place on the radar chart and their mean index."""
-    return diagnostics.brand_ranks(Chain(spark, data_dir).units, policy)
+    return diagnostics.brand_ranks(Chain(spark, data_dir).units, policy.resolving(BRAND_ALIASES))
 
 
 def approx_index_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +79,5 @@ def store_funnel(spark: SparkSession, data_dir: str, policy: Policy = Policy())
     chain = Chain(spark, data_dir)
     sales, space = run_together(spark, lambda: materialize(chain.sales), lambda: materialize(chain.planned_space))
     joined = units.build_units(sales, space, chain.store_list)
+    policy = policy.resolving(BRAND_ALIASES)
     return diagnostics.store_funnel(chain.store_sales, chain.store_planograms, sales, chain.store_list, joined, policy)

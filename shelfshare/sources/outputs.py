@@ -71,6 +71,17 @@ class OutputFolder:
         writer.save(self.claim(self.report_path(name)))
         log.info("wrote %s", self.report_path(name))
 
+    def write_report_lines(self, name: str, lines: DataFrame, partition_by: Sequence[str]) -> None:
+        """Write a CSV report whose subfolders differ in their columns, from rows of ``header`` and ``line``.
+
+        Each subfolder gets one file, which starts with the header of its rows.
+        """
+        headers = lines.selectExpr(*partition_by, "0 AS place", "header AS line").distinct()
+        files = headers.union(lines.selectExpr(*partition_by, "1 AS place", "line")).repartition(*partition_by)
+        ordered = files.sortWithinPartitions(*partition_by, "place", "line").drop("place")
+        _replacing(ordered, partition_by).text(self.claim(self.report_path(name)))
+        log.info("wrote %s", self.report_path(name))
+
     def run_once(self, step: str, run_id: str | None, action: Callable[[], object]) -> None:
         """Run a step of a job unless the same run has completed it here; without an id, always.
 

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from shelfshare.config import COUNTINGS, Reporting
 from shelfshare.operators.reports import MEASURE_TITLES
 from shelfshare.operators.reshape import melt_brands
 from shelfshare.operators.units import UNIT_KEY, UNIT_LABELS
@@ -23,7 +25,7 @@ def members_of(units):
 
 
 def read_report(output: OutputFolder, name: str, key: list[str]) -> pd.DataFrame:
-    parts = [pd.read_csv(part) for part in Path(output.report_path(name)).rglob("part-*.csv")]
+    parts = [pd.read_csv(part) for part in Path(output.report_path(name)).rglob("part-*")]
     return pd.DataFrame([row for part in parts for row in part.to_dict("records")]).set_index(key).sort_index()
 
 
@@ -31,7 +33,7 @@ def read_report(output: OutputFolder, name: str, key: list[str]) -> pd.DataFrame
 def written(spark, worked_example, tmp_path_factory) -> OutputFolder:
     output = OutputFolder(spark, str(tmp_path_factory.mktemp("reports")))
     units = Chain(spark, worked_example).stored_units
-    reports = Reports(units, WORKED_POLICY, output)
+    reports = Reports(units, WORKED_POLICY, output, reporting=Reporting(COUNTINGS))
     reports.main(members_of(units))
     reports.radar(members_of(units))
     reports.store_and_planogram()
@@ -72,6 +74,42 @@ def test_planogram_report_averages_each_donor_over_the_cohorts_it_donates_in(wri
     ]
 
 
+def test_reports_by_excess_show_only_the_surplus_inches(written):
+    assert read_report(written, "store_excess", ["store_number"]).filter(like="Wasted").fillna(-1).to_dict("list") == {
+        "CORE Wasted Space": pytest.approx([15, 0, 0, 12]),
+        "DUNE Wasted Space": pytest.approx([-1, -1, 20, 0]),
+    }
+    report = read_report(written, "planogram_excess", ["pog", "recommended_brand"])
+    assert report.fillna(-1).values.tolist()[0] == pytest.approx([2, 7.5, 17.5, 131.25, 7.5, -1])
+
+
+def test_another_workbook_with_other_brands_and_donors_changes_no_report(spark, worked_example, written, output):
+    mine = Chain(spark, worked_example).stored_units.withColumn("workbook", F.lit("mine"))
+    renamed = F.transform("brands", lambda b: b.withField("brand", F.replace(b.brand, F.lit("CORE"), F.lit('C,"R'))))
+    units = mine.union(mine.withColumns({"workbook": F.lit('other,\n"one"'), "brands": renamed}))
+    members = units.selectExpr("workbook", *UNIT_KEY, "int(store_number % 2) AS cluster_id")
+    reports = Reports(units, WORKED_POLICY, output, by="workbook")
+    reports.main(members)
+    reports.radar(members)
+    reports.store_and_planogram()
+    keys = {"main": ["store_number"], "store": ["store_number"], "radar": ["store_number", "brand"]}
+    for name, key in (keys | {"planogram": ["pog", "recommended_brand"]}).items():
+        own, other = map(pd.read_csv, sorted(Path(output.report_path(name)).rglob("part-*")))
+        alone = read_report(written, name, key)
+        pd.testing.assert_frame_equal(own.drop(columns="workbook").set_index(key).sort_index(), alone)
+        assert set(other.workbook) == {'other,\n"one"'}
+        assert other.columns.tolist() == [column.replace("CORE", 'C,"R') for column in own.columns]
+
+
+def test_only_wide_reports_are_limited_in_their_brands(spark, worked_example, tmp_path):
+    units = Chain(spark, worked_example).stored_units
+    output, few = OutputFolder(spark, str(tmp_path), "parquet"), Reporting(max_brands=3)
+    long = Reports(units, WORKED_POLICY, output, by="state", reporting=few).store()
+    assert_same_rows(spark.read.parquet(output.report_path("store")).drop("review"), long)
+    with pytest.raises(ValueError, match="max_brands is 3"):
+        Reports(units, WORKED_POLICY, output, reporting=few).store()
+
+
 def test_a_report_replaces_the_one_before(spark, worked_example, output):
     units = Chain(spark, worked_example).stored_units
     for chosen in (units, units.where("store_number = 1")):

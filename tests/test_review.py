@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 
 from shelfshare import cli
-from shelfshare.config import PageLayout, Policy, Segmenting, Settings
+from shelfshare.config import COUNTINGS, PageLayout, Policy, Reporting, Segmenting, Settings
 from shelfshare.plans.chain import Chain
 from shelfshare.plans.reports import Reports
-from shelfshare.plans.review import run_review
+from shelfshare.plans.review import review_ready_space, run_review
 from shelfshare.sources.inputs import read_sheet
 from shelfshare.sources.outputs import OutputFolder
 from tests import brute_force
@@ -37,10 +37,22 @@ def resumed(spark, medium_chain, tmp_path_factory) -> OutputFolder:
 
 def test_a_resumed_review_has_every_row_once(resumed, medium_chain):
     expected = expected_rows(medium_chain, "workbook_opportunity")
-    assert_same_rows(resumed.read("recommendations").drop("cluster_id"), expected)
+    assert_same_rows(resumed.read("recommendations").drop("counting", "pog_opportunity", "cluster_id"), expected)
     assert read_sheet(resumed.spark, resumed.report_path("store")).count() == expected.num_rows
 
 
+def test_a_review_of_ready_space_counts_both_ways_and_lists_a_named_brand(spark, small_chain, output):
+    settings = Settings(segmenting=Segmenting(k=2), reporting=Reporting(COUNTINGS, listed_brand="Pvl"))
+    moves = review_ready_space(Chain(spark, small_chain, settings), output)
+    assert_same_rows(moves.drop("cluster_id"), expected_rows(small_chain, "ready_workbook_moves"))
+    assert moves.select("workbook", "store_number", "dbkey", "cluster_id").distinct().count() == moves.count() / 2 > 0
+    written = {path.stem for path in Path(output.path("reports")).iterdir()}
+    assert written == {"main", "radar", "store", "planogram", "store_excess", "planogram_excess"}
+    fact = expected_rows(small_chain, "ready_workbook_fact").to_pandas().query("brand == 'PRIVATELABEL'")
+    listed = [output.read(name).count() for name in ("over_indexed", "under_indexed")]
+    assert listed == [(fact.brand_index >= 120).sum(), (fact.brand_index <= 80).sum()] != [0, 0]
+
+
 @pytest.mark.parametrize("name", ["main", "store", "radar", "planogram"])
 def test_every_report_has_a_folder_for_each_workbook(resumed, name):
     source = "store_table" if name == "main" else "recommendations"
@@ -78,7 +90,7 @@ def test_a_step_is_only_kept_for_the_same_run_and_settings(spark, output):
 
 def test_the_command_line_takes_a_settings_file(spark, worked_example, tmp_path, output):
     (tmp_path / "review.toml").write_text(
-        '[policy]\npriority_brand = "ACME"\nprotected_brands = ["BOLT"]\n[segmenting]\nk = 2\n'
+        '[policy]\npriority_brand = "Ac me"\nprotected_brands = ["b"]\n[aliases]\nB = "BOLT"\n[segmenting]\nk = 2\n'
     )
     cli.main(["reports", "--input", worked_example, "--output", output.root, "--settings", f"{tmp_path}/review.toml"])
     assert rows_of(output.read("recommendations"), "dollar_opportunity") == [(450,), (550,), (600,), (1400,)]
@@ -109,7 +121,13 @@ def test_mistakes_in_a_settings_file_are_refused(tmp_path, text):
 
 
 @pytest.mark.parametrize(
-    "kind, values", [(Policy, {"under_index": 120}), (PageLayout, {"cuts": (9, 3)}), (Segmenting, {"k": 0})]
+    "kind, values",
+    [
+        (Policy, {"under_index": 120}),
+        (PageLayout, {"cuts": (9, 3)}),
+        (Segmenting, {"k": 0}),
+        (Reporting, {"countings": ("cohort", "net")}),
+    ],
 )
 def test_impossible_settings_are_refused(kind, values):
     with pytest.raises(ValueError):
