@@ -31,6 +31,7 @@ RESTARTABLE_JOBS = {
 JOBS = {
     "placements": extraction.extract_placements,
     "printed-space": extraction.extract_space,
+    "scrape-documents": extraction.scrape_space,
     "workbook-sales": extraction.extract_sales,
     "store-table": extraction.build_store_table,
     "ready-store-table": extraction.build_store_table_from_ready_space,
@@ -79,7 +80,7 @@ def _run_restartable_job(options: Namespace, chain: Chain, output: OutputFolder)
 
 
 def _run_ingest(options: Namespace, chain: Chain, output: OutputFolder) -> None:
-    options.job(options.folder, output)
+    options.job(options.folder, output, chain.settings)
 
 
 def _run_database_ingest(options: Namespace, chain: Chain, output: OutputFolder) -> None:

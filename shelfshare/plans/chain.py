@@ -17,6 +17,7 @@ from shelfshare.sources import inputs
 from shelfshare.workspace import materialize, run_together
 
 TABLES = (
+    "pog_files",
     "pog_tokens",
     "item_master",
     "shelf_positions",
@@ -60,6 +61,11 @@ class Chain:
     def _read(self, table: str, schema: inputs.Schema) -> DataFrame:
         return inputs.read_input(self.spark, self.location(table), schema)
 
+    @cached_property
+    def pog_files(self) -> DataFrame:
+        """Planogram PDF files as they were delivered."""
+        return self._read("pog_files", inputs.FILES)
+
     @cached_property
     def pog_tokens(self) -> DataFrame:
         """The words of printed planograms, with their places on the page."""

@@ -14,6 +14,7 @@ from shelfshare.operators.joins import broadcast_if_small
 from shelfshare.operators.sales import from_shares, sales_rejects
 from shelfshare.plans.chain import Chain
 from shelfshare.sources.outputs import OutputFolder
+from shelfshare.sources.pdf_documents import decode_documents
 from shelfshare.workspace import materialize, run_together, store
 
 BY_WORKBOOK = ("workbook",)
@@ -71,6 +72,20 @@ def extract_space(chain: Chain, output: OutputFolder) -> DataFrame:
     return output.read("space")
 
 
+def scrape_space(chain: Chain, output: OutputFolder) -> DataFrame:
+    """Write ``space`` straight from the PDF files, with the file that each planogram came from.
+
+    Text is split at the column cuts character by character, so cells that touch in print come apart.
+    Unreadable and wordless files go to ``quarantine/documents`` and do not count as holders of their key.
+    """
+    items, decoded = chain.items, decode_documents(chain.pog_files, chain.settings.page.cuts)
+    printed = PrintedPlanograms.read(chain, decoded.tokens)
+    sourced = printed.space(items).join(printed.files.where("reason IS NULL"), "dbkey")
+    table = sourced.select("dbkey", "brand", "file_path", "space", "space_share")
+    output.write_all({"space": table, "quarantine/documents": decoded.unreadable, **printed.quarantine()})
+    return output.read("space")
+
+
 def extract_sales(chain: Chain, output: OutputFolder) -> DataFrame:
     """Write ``sales``, the dollars and share of sales per workbook, store and brand."""
     layout, aliases = chain.settings.workbook, chain.settings.aliases

@@ -8,39 +8,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshare.config import ITEM_MASTER_SHEET, STORE_LIST_SHEET, TableSheet
-from shelfshare.functions.numbers import parse_identifier
+from shelfshare.config import Settings, TableSheet
 from shelfshare.operators.workbooks import sheet_table
+from shelfshare.plans.chain import Chain
 from shelfshare.sources.csv_workbooks import CSV_FILES, read_workbook_folders
 from shelfshare.sources.inputs import InputError
 from shelfshare.sources.jdbc import Database
 from shelfshare.sources.outputs import OutputFolder
-from shelfshare.sources.pdf_documents import PDF_FILES, decode_documents
+from shelfshare.sources.pdf_documents import PDF_FILES, decode_folder
 
 
-def ingest_documents(folder: str, output: OutputFolder) -> DataFrame:
-    """Write the words of all PDF files as ``pog_tokens``, and list the unreadable files."""
+def ingest_documents(folder: str, output: OutputFolder, settings: Settings = Settings()) -> DataFrame:
+    """Write the words of all PDF files as ``pog_tokens``, and list the unreadable files.
+
+    Words that run across a column cut are split there, unless the cuts are to be guessed.
+    """
     _require_files(output.spark, folder, PDF_FILES)
-    decoded = decode_documents(output.spark, folder)
+    decoded = decode_folder(output.spark, folder, () if settings.page.guess_cuts else settings.page.cuts)
     output.write("quarantine/documents", decoded.unreadable)
     return _write("pog_tokens", decoded.tokens, output)
 
 
-def ingest_workbooks(folder: str, output: OutputFolder) -> DataFrame:
-    """Write the rows of all exported sales workbooks as ``workbook_rows``."""
-    return _write("workbook_rows", _sheet_rows(output.spark, folder), output)
+def ingest_workbooks(folder: str, output: OutputFolder, settings: Settings = Settings()) -> DataFrame:
+    """Write the rows of all exported sales workbooks as ``workbook_rows``, which no setting affects."""
+    return _write("workbook_rows", _sheet_rows(folder, output, "sales_sheets"), output)
 
 
-def ingest_item_master(folder: str, output: OutputFolder, sheet: TableSheet = ITEM_MASTER_SHEET) -> DataFrame:
+def ingest_item_master(folder: str, output: OutputFolder, settings: Settings = Settings()) -> DataFrame:
     """Write the exported sheets of article dimensions as ``item_master``."""
-    return _write("item_master", sheet_table(_sheet_rows(output.spark, folder), sheet), output)
+    return _write("item_master", _item_master(_sheet_rows(folder, output, "item_sheets"), settings.items), output)
 
 
-def ingest_store_list(folder: str, output: OutputFolder, sheet: TableSheet = STORE_LIST_SHEET) -> DataFrame:
+def ingest_store_list(folder: str, output: OutputFolder, settings: Settings = Settings()) -> DataFrame:
     """Write the exported lists of stores by planogram as ``store_planograms``."""
-    texts = sheet_table(_sheet_rows(output.spark, folder), sheet)
-    keys = {key: parse_identifier(F.trim(key)) for key in ("store_number", "dbkey")}
-    return _write("store_planograms", texts.withColumns(keys), output)
+    return _write("store_planograms", _store_list(_sheet_rows(folder, output, "store_sheets"), settings.stores), output)
+
+
+def load_master_sheets(item_rows: DataFrame, store_rows: DataFrame, settings: Settings, output: OutputFolder) -> Chain:
+    """Write both tables from the rows of their sheets, and return the chain that reads and cleans them.
+
+    A missing heading in either stops the job before it replaces anything.
+    """
+    items, stores = _item_master(item_rows, settings.items), _store_list(store_rows, settings.stores)
+    output.write_all({"item_master.parquet": items, "store_planograms.parquet": stores})
+    return Chain(output.spark, output.root, settings)
 
 
 def ingest_from_database(
@@ -50,9 +61,20 @@ def ingest_from_database(
     return _write(table, database.read_query(output.spark, query, split_on), output)
 
 
-def _sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
-    _require_files(spark, folder, CSV_FILES)
-    return read_workbook_folders(spark, folder)
+def _item_master(rows: DataFrame, sheet: TableSheet) -> DataFrame:
+    return sheet_table(rows, sheet).dropna("all")
+
+
+def _store_list(rows: DataFrame, sheet: TableSheet) -> DataFrame:
+    keys = {key: F.col(key).try_cast("bigint") for key in ("store_number", "dbkey")}
+    return sheet_table(rows, sheet).dropna("all").withColumns(keys)
+
+
+def _sheet_rows(folder: str, output: OutputFolder, quarantine: str) -> DataFrame:
+    _require_files(output.spark, folder, CSV_FILES)
+    exported = read_workbook_folders(output.spark, folder)
+    output.write(f"quarantine/{quarantine}", exported.unreadable)
+    return exported.rows
 
 
 def _require_files(spark: SparkSession, folder: str, pattern: str) -> None:

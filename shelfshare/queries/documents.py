@@ -9,6 +9,7 @@ from shelfshare.operators import documents, grid
 from shelfshare.plans import extraction
 from shelfshare.plans.chain import Chain
 from shelfshare.sources.outputs import OutputFolder
+from shelfshare.sources.pdf_documents import decode_documents
 from shelfshare.workspace import materialize, run_together
 
 
@@ -61,3 +62,13 @@ def extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def planogram_space_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inches and share of shelf per planogram and brand, from the printed documents and the item master."""
     return extraction.extract_space(Chain(spark, data_dir), OutputFolder.scratch(spark, "space"))
+
+
+def pdf_scraping_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from the delivered PDF files themselves, with the file that each planogram was read from."""
+    return extraction.scrape_space(Chain(spark, data_dir), OutputFolder.scratch(spark, "space"))
+
+
+def unreadable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered PDF files that give no words and must be asked for again, with the reason."""
+    return decode_documents(Chain(spark, data_dir).pog_files).unreadable

@@ -3,25 +3,39 @@
 Sheets have banners, ragged rows and empty rows whose positions matter, and cells with line breaks.
 Spark's CSV reader wants a fixed set of columns, skips empty rows, and gives a whole file to one
 task once cells may span lines. So the files are read as plain lines, which splits a large sheet
-over many tasks, and the lines are put together into records by counting quotation marks.
+over many tasks, and the lines are put together into records by following the quotation marks.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshare.operators.joins import join_lookup
+from shelfshare.sources.files import Location
 from shelfshare.workspace import materialize
 
 CSV_FILES = "*.[cC][sS][vV]"
 
 # A quoted or a bare cell, and the comma after it.
 _CELL = r'("(?:[^"]++|"")*+"|[^,]*),'
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+@dataclass(frozen=True)
+class ExportedWorkbooks:
+    """The outcome of reading a folder. A missing sheet would distort all shares, so its whole workbook is left out."""
 
+    # workbook, sheet, row_no, cells
+    rows: DataFrame
+    # workbook, sheet, reason
+    unreadable: DataFrame
 
-def read_workbook_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of ``workbook, sheet, row_no, cells`` from UTF-8 files in the CSV form of RFC 4180.
+
+def read_workbook_folders(spark: SparkSession, root: str) -> ExportedWorkbooks:
+    """Read UTF-8 files in the CSV form of RFC 4180. A quote within an unquoted cell, such as an inch mark, is text.
 
     ``row_no`` counts a sheet's records from 0, empty ones included, and every cell is its text
     unchanged. A character that cannot be in a file name may be written there as ``%XX``.
@@ -29,22 +43,24 @@ def read_workbook_folders(spark: SparkSession, root: str) -> DataFrame:
     lines = spark.read.text(root, lineSep="\n", pathGlobFilter=CSV_FILES, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
-        "_metadata.file_block_length < _metadata.file_size AS is_part",
         "monotonically_increasing_id() AS position",
         "value AS text",
     )
-    names = F.split("file", "/")
-    return (
-        _with_row_numbers(lines)
-        .groupBy("file", "row_no")
+    counted = materialize(_counted_within_splits(lines))
+    splits = materialize(_splits(counted))
+    unclosed = splits.groupBy("file").agg(F.expr("max_by(ends_inside, split) AS open")).where("open")
+    unreadable = unclosed.select(*_sheet_of_file(), F.lit("unclosed_quote").alias("reason")).union(
+        Location(spark, root).hidden_files(".csv").select(*_sheet_of_file(), F.lit("hidden_name"))
+    )
+    readable = splits.select("*", *_sheet_of_file()).join(unreadable.select("workbook"), "workbook", "left_anti")
+    rows = (
+        join_lookup(counted, readable, ["file", "split"])
+        .selectExpr("*", "int(rows_before + if(starts_inside, ends_from_inside, ends_from_outside)) AS row_no")
+        .groupBy("file", "workbook", "sheet", "row_no")
         .agg(F.array_join(F.expr("sort_array(collect_list(struct(split, position, text))).text"), "\n").alias("record"))
-        .select(
-            _name(F.element_at(names, -2)).alias("workbook"),
-            _name(F.regexp_replace(F.element_at(names, -1), r"\.\w+\z", "")).alias("sheet"),
-            "row_no",
-            _cells(F.col("record")).alias("cells"),
-        )
+        .select("workbook", "sheet", "row_no", _cells(F.col("record")).alias("cells"))
     )
+    return ExportedWorkbooks(rows, unreadable)
 
 
 def filled_cells(rows: DataFrame) -> DataFrame:
@@ -54,43 +70,47 @@ def filled_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_row_numbers(lines: DataFrame) -> DataFrame:
-    """Number the records: one ends at each line up to which the file holds an even number of quotes.
+def _counted_within_splits(lines: DataFrame) -> DataFrame:
+    """A file split does not know whether it starts inside a quoted cell, so it counts its record ends for both cases.
 
-    A file split does not know whether it starts inside quotes, so it counts its record ends for
-    both cases. One summary row per split then settles which case holds and how many came before.
+    Doubled quotes change nothing. A single one at the start of a cell *flips* between inside and outside.
+    Any other *resets* to outside: it either closes a quoted cell or is text in a bare one.
     """
-    so_far = "OVER (PARTITION BY file, split ORDER BY position ROWS UNBOUNDED PRECEDING)"
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier_lines = f"OVER (PARTITION BY file, split ORDER BY position {earlier})"
-    earlier_splits = f"OVER (PARTITION BY file ORDER BY split {earlier})"
-    counted = materialize(
-        lines.selectExpr("*", "length(text) - length(replace(text, '\"', '')) AS quotes")
-        .selectExpr("*", f"sum(quotes) {so_far} % 2 = 0 AS balanced")
-        .selectExpr(
-            "*",
-            f"count_if(balanced) {earlier_lines} AS ends_from_outside",
-            f"count_if(NOT balanced) {earlier_lines} AS ends_from_inside",
-        )
+    in_split = "PARTITION BY file, split ORDER BY position"
+    single = F.regexp_replace("text", r'(?:"")++', "")
+    after_last_reset = F.element_at(F.split(single, r'(?<=[^,])"'), -1)
+    effects = {"resets": single.rlike(r'[^,]"'), "flips": F.regexp_count(after_last_reset, F.lit('"'))}
+    return _with_quote_state(lines.withColumns(effects), in_split).selectExpr(
+        "*",
+        f"count_if(NOT odd) OVER ({in_split} {_EARLIER}) AS ends_from_outside",
+        f"count_if(odd <> was_reset) OVER ({in_split} {_EARLIER}) AS ends_from_inside",
     )
-    splits = (
-        counted.where("is_part")
-        .groupBy("file", "split")
-        .agg(
-            F.expr("sum(quotes) AS quotes"),
-            F.expr("count_if(balanced) AS ends_from_outside"),
-            F.expr("count_if(NOT balanced) AS ends_from_inside"),
-        )
-        .selectExpr("*", f"sum(quotes) {earlier_splits} % 2 = 1 AS starts_inside")
-        .selectExpr(
-            "file",
-            "split",
-            "starts_inside",
-            f"sum(if(starts_inside, ends_from_inside, ends_from_outside)) {earlier_splits} AS rows_before",
-        )
+
+
+def _splits(counted: DataFrame) -> DataFrame:
+    """One summary row per split settles which case holds, and how many records came before."""
+    in_file = "PARTITION BY file ORDER BY split"
+    summaries = counted.groupBy("file", "split").agg(
+        F.expr("any(resets) AS resets"),
+        F.expr("int(max_by(odd, position)) AS flips"),
+        F.expr("count_if(NOT odd) AS from_outside"),
+        F.expr("count_if(odd <> was_reset) AS from_inside"),
     )
-    return join_lookup(counted, splits, ["file", "split"], "left").selectExpr(
-        "*", "int(coalesce(rows_before, 0) + if(starts_inside, ends_from_inside, ends_from_outside)) AS row_no"
+    before = f"coalesce(sum(if(starts_inside, from_inside, from_outside)) OVER ({in_file} {_EARLIER}), 0)"
+    return (
+        _with_quote_state(summaries, in_file)
+        .selectExpr("*", f"lag(odd, 1, false) OVER ({in_file}) AS starts_inside")
+        .selectExpr("file", "split", "starts_inside", "odd AS ends_inside", f"{before} AS rows_before")
+    )
+
+
+def _with_quote_state(steps: DataFrame, order: str) -> DataFrame:
+    """Add whether there ``was_reset`` up to each step, and whether the flips since then are ``odd`` in number."""
+    so_far = f"OVER ({order} ROWS UNBOUNDED PRECEDING)"
+    return (
+        steps.selectExpr("*", f"sum(flips) {so_far} AS all_flips")
+        .selectExpr("*", f"max(if(resets, all_flips - flips, NULL)) {so_far} AS undone")
+        .selectExpr("*", "undone IS NOT NULL AS was_reset", "(all_flips - coalesce(undone, 0)) % 2 = 1 AS odd")
     )
 
 
@@ -100,11 +120,17 @@ def _cells(record: Column) -> Column:
 
     def unquoted(cell: Column) -> Column:
         inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"'), inner).otherwise(cell)
+        return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
 
     return F.transform(F.regexp_extract_all(terminated, F.lit(_CELL)), unquoted)
 
 
+def _sheet_of_file() -> tuple[Column, Column]:
+    names = F.split("file", "/")
+    sheet = F.regexp_replace(F.element_at(names, -1), r"\.\w+\z", "")
+    return _name(F.element_at(names, -2)).alias("workbook"), _name(sheet).alias("sheet")
+
+
 def _name(part_of_uri: Column) -> Column:
     """Undo the escaping of the file's URI, then that within the name itself."""
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
     """A path on the cluster's file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,6 +27,22 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def hidden_files(self, ending: str) -> DataFrame:
+        """The URI, as ``file``, of each file below this folder that Spark's readers pass over without a word.
+
+        They skip every file and folder whose name starts with ``_`` or ``.``. The ``._`` files that macOS
+        puts beside others hold no data and are not listed.
+        """
+        found, level = set(), ""
+        while len(self._system.globStatus(self._path.suffix(f"{level}/*")) or ()):
+            for hidden in self._system.globStatus(self._path.suffix(f"{level}/[_.]*")):
+                below = self._system.listFiles(hidden.getPath(), True)
+                while below.hasNext():
+                    found.add(below.next().getPath().toUri().toString())
+            level += "/*"
+        wanted = [(uri,) for uri in found if uri.lower().endswith(ending) and not uri.split("/")[-1].startswith("._")]
+        return self._spark.createDataFrame(wanted, "file string")
+
     def read_text(self) -> str | None:
         """The content of a small file, or None if there is no such file."""
         if not self.exists():

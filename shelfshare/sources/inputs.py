@@ -11,6 +11,7 @@ from shelfshare.functions.text import column_named
 Schema = Mapping[str, str]
 
 TOKENS: Schema = {"file_path": "string", "page_no": "int", "x": "double", "y": "double", "token": "string"}
+FILES: Schema = {"file_path": "string", "content": "binary"}
 ITEMS: Schema = {"upc": "string", "brand": "string", "width": "string"}
 POSITIONS: Schema = {
     "dbkey": "bigint",

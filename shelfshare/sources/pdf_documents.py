@@ -1,4 +1,4 @@
-"""Decoding a folder of PDF planograms into words with their places on the page.
+"""Decoding PDF planograms into words with their places on the page.
 
 One step cuts each file into its still compressed pages. The pages are then spread over the cluster
 and decoded one by one, so a very long document does not hold up the job.
@@ -6,31 +6,33 @@ and decoded one by one, so a very long document does not hold up the job.
 
 from __future__ import annotations
 
+import pickle
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from functools import partial
+from itertools import batched, groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshare.operators.joins import join_lookup
+from shelfshare.operators.joins import broadcast_if_small, join_lookup
 from shelfshare.sources import pdf_text
+from shelfshare.sources.files import Location
 from shelfshare.workspace import materialize
 
 PDF_FILES = "*.[pP][dD][fF]"
 
 # What a damaged or unsupported file raises.
 _UNREADABLE = (ValueError, LookupError, RecursionError, zlib.error)
-# The width of an average character as a part of the font size. It places the later words of a text run.
-_CHARACTER_WIDTH = 0.5
 _PAGES_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
 class DecodedDocuments:
-    """The outcome of decoding a folder. Every file is decoded whole or not at all."""
+    """The outcome of decoding. Every file is either decoded whole or listed as unreadable."""
 
     # file_path, page_no, x, y, token
     tokens: DataFrame
@@ -38,54 +40,72 @@ class DecodedDocuments:
     unreadable: DataFrame
 
 
-def decode_documents(spark: SparkSession, folder: str) -> DecodedDocuments:
-    """Decode all ``*.pdf`` files in and below ``folder``. See ``pdf_text`` for what can be read."""
+def decode_folder(
+    spark: SparkSession, folder: str, cuts: Sequence[float] = (), max_bytes: int = 2**30
+) -> DecodedDocuments:
+    """Decode all ``*.pdf`` files in and below ``folder``. One task holds a file, so larger ones are set aside."""
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=PDF_FILES, recursiveFileLookup=True)
-    pages = files.select("path", "content").mapInPandas(
-        _split_into_pages, "file_path string, page_no int, top double, streams array<binary>, reason string"
-    )
-    decoded = pages.repartition("file_path", "page_no").mapInPandas(
-        _decode_pages, "file_path string, page_no int, x double, y double, size double, text string, reason string"
-    )
-    runs = materialize(decoded)
-    unreadable = runs.where("reason IS NOT NULL").groupBy("file_path").agg(F.expr("min(reason) AS reason"))
-    characters_before = "aggregate(slice(words, 1, place), 0, (total, word) -> total + length(word) + 1)"
-    tokens = (
-        join_lookup(runs, unreadable, ["file_path"], "left_anti")
-        .selectExpr("*", "split(text, ' ') AS words")
-        .selectExpr("*", "posexplode(words) AS (place, token)")
-        .where("token <> ''")
-        .selectExpr("file_path", "page_no", f"x + {_CHARACTER_WIDTH}D * size * {characters_before} AS x", "y", "token")
+    fits = F.col("length") <= max_bytes
+    decoded = decode_documents(files.where(fits).selectExpr("path AS file_path", "content"), cuts)
+    too_large = files.where(~fits).selectExpr("path", "'too_large'")
+    hidden = Location(spark, folder).hidden_files(".pdf").selectExpr("file", "'hidden_name'")
+    return DecodedDocuments(decoded.tokens, decoded.unreadable.union(too_large).union(hidden))
+
+
+def decode_documents(files: DataFrame, cuts: Sequence[float] = ()) -> DecodedDocuments:
+    """Decode rows of ``file_path`` and ``content``, each path once. See ``pdf_text`` for what can be read.
+
+    With ``cuts``, a word is split where its characters' midpoints lie in different columns, and ``x`` is
+    moved to the column's left edge for a piece that starts just before it.
+    """
+    pages = files.select("file_path", "content").mapInPandas(
+        _split_into_pages, "file_path string, page_no int, page binary, reason string"
     )
-    return DecodedDocuments(tokens, unreadable)
+    spread = pages.dropDuplicates(["file_path", "page_no"])
+    schema = "file_path string, page_no int, x double, y double, token string, reason string"
+    decoded = materialize(spread.mapInPandas(partial(_decode_pages, cuts), schema))
+    outcomes = decoded.selectExpr("file_path", "reason", "token IS NOT NULL AS has_text").distinct()
+    reason = F.expr("coalesce(min(reason), if(any(has_text), NULL, 'no_text')) AS reason")
+    unreadable = broadcast_if_small(outcomes.groupBy("file_path").agg(reason).where("reason IS NOT NULL"))
+    words = decoded.where("token IS NOT NULL").drop("reason")
+    return DecodedDocuments(join_lookup(words, unreadable, ["file_path"], "left_anti"), unreadable)
 
 
 def _split_into_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def pages() -> Iterator[tuple]:
         for files in batches:
             for path, content in files.itertuples(index=False):
+                reason = None
                 try:
-                    for page_no, (top, streams) in enumerate(pdf_text.pages(bytes(content)), start=1):
-                        yield path, page_no, top, streams, None
+                    for page_no, page in enumerate(pdf_text.pages(bytes(content or b"")), start=1):
+                        yield path, page_no, pickle.dumps(page), None
                 except _UNREADABLE as error:
-                    yield path, 0, 0.0, [], _reason(error)
+                    reason = _reason(error)
+                # Page 0 stands for the file itself, so that one without any word is noticed.
+                yield path, 0, None, reason
 
     return _in_frames(pages(), _PAGES_PER_BATCH)
 
 
-def _decode_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def runs() -> Iterator[tuple]:
+def _decode_pages(cuts: Sequence[float], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tokens() -> Iterator[tuple]:
         for pages in batches:
-            for path, page_no, top, streams, reason in pages.itertuples(index=False):
+            for path, page_no, page, reason in pages.itertuples(index=False):
                 try:
-                    for x, y, size, text in pdf_text.text_runs(streams):
-                        yield path, page_no, x, top - y, size, text, None
+                    for word in pdf_text.words(pickle.loads(page)) if page else ():
+                        yield from ((path, page_no, x, word.y, text, None) for x, text in _pieces(word, cuts))
                 except _UNREADABLE as error:
                     reason = _reason(error)
-                if reason:
-                    yield path, page_no, None, None, None, None, reason
+                if reason or not page:
+                    yield path, page_no, None, None, None, reason
+
+    return _in_frames(tokens(), _PAGES_PER_BATCH * 256)
+
 
-    return _in_frames(runs(), _PAGES_PER_BATCH * 256)
+def _pieces(word: pdf_text.Word, cuts: Sequence[float]) -> Iterator[tuple[float, str]]:
+    characters = zip(word.midpoints, word.codes.decode("cp1252", "replace"))
+    for cell, inside in groupby(characters, lambda character: bisect_right(cuts, character[0])):
+        yield max(word.x, float(cuts[cell - 1])) if cell else word.x, "".join(text for _, text in inside)
 
 
 def _in_frames(rows: Iterator[tuple], size: int) -> Iterator[pd.DataFrame]:

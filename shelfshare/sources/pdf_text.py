@@ -1,122 +1,178 @@
 """The small part of PDF (ISO 32000) that report writers use to print a table.
 
-That is upright text in single-byte Western fonts, in plain or deflated page streams. Files with
-encryption, composite fonts or packed objects are refused instead of being misread.
+That is upright text in single-byte Western fonts, in plain or deflated streams of pages and forms.
+Anything else that bears on the text is refused instead of being misread.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from typing import NamedTuple
 
 _REFUSED = {b"/Encrypt": "encrypted", b"/Type0": "composite_font", b"/ObjStm": "packed_objects"}
 _OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:\bstream\r?\n(.*?)endstream\s*)?endobj", re.S)
+_LINK = rb"(\d+)\s+\d+\s+R"
 _ITEM = re.compile(
-    rb"""\( (?: \\. | [^\\()] | \( (?: \\. | [^\\()] )* \) )* \)  # a string, with brackets nested one deep
-       | <[0-9A-Fa-f\s]*>                                        # a string in hexadecimal
-       | /[^\s/\[<(]*                                            # a name
-       | [-+.\d]+                                                # a number
-       | [A-Za-z*'"]+                                            # an operator
+    rb"""%[^\r\n]*                                                 # a comment, which is left out
+       | ( \( (?: \\. | [^\\()] | \( (?: \\. | [^\\()] )* \) )* \)  # a string, with brackets nested one deep
+         | <[0-9A-Fa-f\s]*>                                        # a string in hexadecimal
+         | /[^\s/\[<(]*                                            # a name
+         | [-+.\d]+                                                # a number
+         | [A-Za-z*'"]+ )                                          # an operator
     """,
     re.S | re.X,
 )
 _ESCAPE = re.compile(rb"\\([0-7]{1,3})|\\(\r\n|.)", re.S)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
-# A gap between two strings of more than this many thousandths of the font size is a space.
-_WORD_GAP = 200
+# In thousandths of the font size: an offset that ends a word, and a character whose font gives no width.
+_WORD_GAP, _AVERAGE_WIDTH = 200, 500
 
-# A scale and a shift, each in x and y.
-Placing = tuple[float, float, float, float]
-_UNMOVED: Placing = (1.0, 1.0, 0.0, 0.0)
+type Matrix = tuple[float, ...]
+# A page or form: its deflated streams, its matrix, each font's widths by character code, and its forms.
+type Canvas = tuple[list[bytes], Matrix, dict[bytes, dict[int, float]], dict[bytes, Canvas | None]]
+_UNMOVED = (1.0, 0.0, 0.0, 1.0, 0.0, 0.0)
 
 
 class Unsupported(ValueError):
     """A file that is not of the kind described above. The message is a short reason."""
 
 
-def pages(content: bytes) -> Iterator[tuple[float, list[bytes]]]:
-    """For each page in order, the y of its top edge and its content streams, deflated."""
+class Word(NamedTuple):
+    """Its left edge, its baseline from the top of the page, and the horizontal midpoint of each character."""
+
+    x: float
+    y: float
+    codes: bytearray
+    midpoints: list[float]
+
+
+def pages(content: bytes) -> Iterator[Canvas]:
+    """Each page in order, with all that it takes to read it elsewhere."""
     if not content.startswith(b"%PDF-"):
         raise Unsupported("not_a_pdf")
-    objects = {int(number): (head, stream) for number, head, stream in _OBJECT.findall(content)}
+    if b"%%EOF" not in content[-1024:]:
+        raise Unsupported("damaged")
+    # A match holds only offsets, so the streams are not copied until their page is reached.
+    objects = {int(found[1]): found for found in _OBJECT.finditer(content)}
     for mark, reason in _REFUSED.items():
-        if mark in content[content.rfind(b"endobj") :] or any(mark in head for head, _ in objects.values()):
+        if mark in content[content.rfind(b"endobj") :] or any(mark in found[2] for found in objects.values()):
             raise Unsupported(reason)
 
-    def linked(head: bytes, key: bytes) -> list[tuple[bytes, bytes]]:
+    def linked(head: bytes, key: bytes) -> list[re.Match]:
         links = re.findall(key + rb"\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", head)
-        return [objects[int(number)] for number in re.findall(rb"(\d+)\s+\d+\s+R", links[-1])] if links else []
+        return [objects[int(number)] for number in re.findall(_LINK, links[-1])] if links else []
+
+    def numbers(head: bytes, key: bytes) -> list[float]:
+        here = re.search(key + rb"\s*(\[[^\]]*\]|[-+.\d]+)", head)
+        value = [found[2] for found in linked(head, key)] or [here[1] if here else b""]
+        return [float(number) for number in re.findall(rb"[-+.\d]+", value[0])]
+
+    def named(resources: bytes, key: bytes) -> dict[bytes, re.Match]:
+        entries = [found[2] for found in linked(resources, key)] + re.findall(key + rb"\s*<<(.*?)>>", resources, re.S)
+        return {name: objects[int(n)] for name, n in re.findall(rb"(/[^\s/]+)\s+" + _LINK, b" ".join(entries))}
+
+    def own_resources(head: bytes, inherited: bytes) -> bytes:
+        return b" ".join([head, *(r[2] for r in linked(head, b"/Resources"))]) if b"/Resources" in head else inherited
+
+    def widths(font: bytes) -> dict[int, float]:
+        return dict(enumerate(numbers(font, b"/Widths"), int(sum(numbers(font, b"/FirstChar")))))
 
-    def below(head: bytes, top: float) -> Iterator[tuple[float, list[bytes]]]:
-        if box := re.search(rb"/MediaBox\s*\[([^\]]*)\]", head):
-            top = float(box[1].split()[3])
+    def canvas(streams: list[re.Match], matrix: Matrix, resources: bytes) -> Canvas:
+        fonts = {name: widths(font[2]) for name, font in named(resources, b"/Font").items()}
+        forms = {name: form(found) for name, found in named(resources, b"/XObject").items()}
+        return list(map(_deflated, streams)), matrix, fonts, forms
+
+    def form(found: re.Match) -> Canvas | None:
+        matrix = tuple(numbers(found[2], b"/Matrix")) or _UNMOVED
+        return canvas([found], matrix, own_resources(found[2], b"")) if b"/Form" in found[2] else None
+
+    def below(head: bytes, box: list[float], resources: bytes) -> Iterator[Canvas]:
+        box, resources = numbers(head, b"/MediaBox") or box, own_resources(head, resources)
+        if sum(numbers(head, b"/Rotate")) % 360:
+            raise Unsupported("rotated_content")
         if b"/Kids" not in head:
-            yield top, [_deflated(*stream) for stream in linked(head, b"/Contents")]
-        for kid, _ in linked(head, b"/Kids"):
-            yield from below(kid, top)
+            yield canvas(linked(head, b"/Contents"), (1.0, 0.0, 0.0, -1.0, -box[0], box[3]), resources)
+        for kid in linked(head, b"/Kids"):
+            yield from below(kid[2], box, resources)
 
-    catalog = linked(content, b"/Root")[0][0]
-    return below(linked(catalog, b"/Pages")[0][0], 0.0)
+    catalog = linked(content, b"/Root")[0][2]
+    return below(linked(catalog, b"/Pages")[0][2], [], b"")
 
 
-def text_runs(streams: Sequence[bytes]) -> Iterator[tuple[float, float, float, str]]:
-    """x, y from the bottom, font size and text of each stretch of text on a page."""
-    page, line, saved, size, leading = _UNMOVED, _UNMOVED, [], 0.0, 0.0
-    runs, operands, moved = [], [], True
-    for item in _ITEM.findall(b"\n".join(map(zlib.decompress, streams))):
+def words(canvas: Canvas, placing: Matrix = _UNMOVED, outer_fonts: dict | None = None) -> list[Word]:
+    """The words of a page. A space, a wide offset or a new text position ends a word."""
+    streams, matrix, fonts, forms = canvas
+    fonts, placing = fonts or outer_fonts or {}, _within(placing, matrix)
+    widths, size, leading, spacing, saved = {}, 0.0, 0.0, {b"Tc": 0.0, b"Tw": 0.0, b"Tz": 100.0}, []
+    found, operands, line, cursor, word = [], [], _UNMOVED, 0.0, None
+    for item in filter(None, _ITEM.findall(b"\n".join(map(zlib.decompress, streams)))):
         if item[0] in b"(</+-.0123456789":
             operands.append(item)
             continue
         match item:
             case b"q":
-                saved.append(page)
+                saved.append((placing, widths, size, leading, spacing))
             case b"Q":
-                page = saved.pop()
+                placing, widths, size, leading, spacing = saved.pop()
             case b"cm":
-                page = _within(page, _upright(operands))
-            case b"BT" | b"Tm":
-                line, moved = _upright(operands) if item == b"Tm" else _UNMOVED, True
+                placing = _within(placing, tuple(map(float, operands[-6:])))
+            case b"Do" if forms[operands[-1]]:
+                found += words(forms[operands[-1]], placing, fonts)
             case b"Tf":
-                size = float(operands[-1])
+                widths, size = fonts.get(operands[-2], {}), float(operands[-1])
+            case b"Tc" | b"Tw" | b"Tz":
+                spacing = spacing | {item: float(operands[-1])}
             case b"TL":
                 leading = float(operands[-1])
-            case b"Td" | b"TD":
-                line, moved = _within(line, (1.0, 1.0, float(operands[-2]), float(operands[-1]))), True
-                leading = -float(operands[-1]) if item == b"TD" else leading
-            case b"T*" | b"'" | b'"':
-                line, moved = _within(line, (1.0, 1.0, 0.0, -leading)), True
+            case b"BT" | b"Tm":
+                line, cursor, word = tuple(map(float, operands[-6:])) if item == b"Tm" else _UNMOVED, 0.0, None
+            case b"Td" | b"TD" | b"T*" | b"'" | b'"':
+                shift = tuple(map(float, operands[-2:])) if item in (b"Td", b"TD") else (0.0, -leading)
+                line, cursor, word = _within(line, _UNMOVED[:4] + shift), 0.0, None
+                leading = -shift[1] if item == b"TD" else leading
         if item in (b"Tj", b"TJ", b"'", b'"'):
-            if moved:
-                scale, _, x, y = _within(page, line)
-                runs.append((x, y, size * scale, []))
-            runs[-1][3].extend(map(_shown, operands if item == b"TJ" else operands[-1:]))
-            moved = False
+            scale, tilt, _, _, left, y = _within(placing, line)
+            if tilt or scale <= 0:
+                raise Unsupported("rotated_content")
+            scale *= spacing[b"Tz"] / 100
+            for operand in operands if item == b"TJ" else operands[-1:]:
+                if operand[0] not in b"(<":
+                    cursor -= float(operand) * size / 1000
+                    word = None if abs(float(operand)) > _WORD_GAP else word
+                    continue
+                for code in _string(operand):
+                    width = widths.get(code, _AVERAGE_WIDTH) * size / 1000
+                    if code == ord(" "):
+                        word, cursor = None, cursor + spacing[b"Tw"]
+                    else:
+                        if word is None:
+                            found.append(word := Word(left + scale * cursor, y, bytearray(), []))
+                        word.codes.append(code)
+                        word.midpoints.append(left + scale * (cursor + width / 2))
+                    cursor += width + spacing[b"Tc"]
         operands = []
-    return ((x, y, size, b"".join(parts).decode("cp1252", "replace")) for x, y, size, parts in runs)
+    return found
 
 
-def _deflated(head: bytes, stream: bytes) -> bytes:
-    filters = re.findall(rb"/\w+Decode\b", head)
+def _deflated(stream: re.Match) -> bytes:
+    filters = re.findall(rb"/\w+Decode\b", stream[2])
     if filters not in ([], [b"/FlateDecode"]):
         raise Unsupported("unknown_compression")
-    return stream if filters else zlib.compress(stream, 1)
-
-
-def _upright(operands: list[bytes]) -> Placing:
-    x_scale, x_skew, y_skew, y_scale, x, y = map(float, operands[-6:])
-    if x_skew or y_skew:
-        raise Unsupported("rotated_content")
-    return x_scale, y_scale, x, y
+    if stream[3] is None:
+        raise Unsupported("damaged")
+    return stream[3] if filters else zlib.compress(stream[3], 1)
 
 
-def _within(outer: Placing, inner: Placing) -> Placing:
-    return outer[0] * inner[0], outer[1] * inner[1], outer[0] * inner[2] + outer[2], outer[1] * inner[3] + outer[3]
+def _within(outer: Matrix, inner: Matrix) -> Matrix:
+    a, b, c, d, x, y = outer
+    (p, q), (r, s), (u, v) = ((a * i + c * j, b * i + d * j) for i, j in zip(inner[0::2], inner[1::2]))
+    return p, q, r, s, u + x, v + y
 
 
-def _shown(operand: bytes) -> bytes:
+def _string(operand: bytes) -> bytes:
     if operand.startswith(b"("):
         return _ESCAPE.sub(lambda m: bytes([int(m[1], 8) % 256]) if m[1] else _ESCAPED.get(m[2], m[2]), operand[1:-1])
-    if operand.startswith(b"<"):
-        return bytes.fromhex(operand[1:-1].decode())
-    return b" " if float(operand) < -_WORD_GAP else b""
+    digits = "".join(operand[1:-1].decode().split())
+    return bytes.fromhex(digits + "0" * (len(digits) % 2))

@@ -16,6 +16,7 @@ from shelfshare.sources import inputs
 
 READY_BRANDS = ("zorvi", "quember", "pvl", "tolvane", "old_fennick", "marrowick")
 SCHEMAS = {
+    "pog_files": inputs.FILES,
     "pog_tokens": inputs.TOKENS,
     "item_master": inputs.ITEMS,
     "shelf_positions": inputs.POSITIONS,
@@ -30,6 +31,7 @@ SCHEMAS = {
 }
 ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),

@@ -9,12 +9,15 @@ from pathlib import Path
 import pytest
 
 from shelfshare import cli
-from shelfshare.config import ITEM_MASTER_SHEET
-from shelfshare.plans import ingest, publish
+from shelfshare.config import ITEM_MASTER_SHEET, PageLayout, Settings
+from shelfshare.plans import extraction, ingest, publish
 from shelfshare.plans.chain import Chain
-from shelfshare.sources import catalog, inputs
+from shelfshare.queries.documents import pdf_scraping_job, unreadable_documents
+from shelfshare.sources import catalog, inputs, pdf_text
 from shelfshare.sources.csv_workbooks import read_workbook_folders
 from shelfshare.sources.jdbc import Database
+from shelfshare.sources.pdf_documents import decode_folder
+from tests import tables
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -40,22 +43,48 @@ def test_sheets_are_read_cell_for_cell_wherever_their_files_are_split(spark, tmp
     path.parent.mkdir()
     with path.open("w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file).writerows(rows)
-    assert rows_of(read_workbook_folders(spark, str(tmp_path))) == [
+    assert rows_of(read_workbook_folders(spark, str(tmp_path)).rows) == [
         ("Région 100% A+B", " 1/2 v1.5 ", number, cells or [""]) for number, cells in enumerate(rows)
     ]
 
 
+@pytest.mark.parametrize("split_bytes", ["128m", "61"])
+def test_inch_marks_are_text_and_unreadable_sheets_take_their_workbook_along(tmp_path, output, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    cells, chance = ['3.5" wide', '4"', '2" x 3"', "x", '"5"" deep,\n"', '"\n"', '""'], random.Random(0)
+    loose = "".join(",".join(chance.choices(cells, k=2)) + "\n" for _ in range(40))
+    sheets = {"loose/a": loose, "open/a": 'x\n"y\nz\n', "open/b": "x\n", "hidden/_Zorvi": "x\n", "hidden/b": "x\n"}
+    for name, text in sheets.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / f"{name}.csv").write_text(text)
+    rows = rows_of(ingest.ingest_workbooks(str(tmp_path / "in"), output))
+    assert rows == [("loose", "a", *record) for record in enumerate(csv.reader(loose.splitlines(keepends=True)))]
+    quarantined = rows_of(output.read("quarantine/sales_sheets"))
+    assert quarantined == [("hidden", "_Zorvi", "hidden_name"), ("open", "a", "unclosed_quote")]
+
+
+def test_the_item_sheets_layout_and_width_pattern_are_settings(spark, tmp_path, output):
+    (tmp_path / "in" / "master").mkdir(parents=True)
+    (tmp_path / "in/master/items.csv").write_text('Make,EAN,Size\nZorvi,007,3"\n,,\n')
+    settings = tmp_path / "review.toml"
+    settings.write_text(
+        '[items]\nheader_row = 0\nwidth_pattern = "[0-9]+"\nheadings = {upc = "EAN", brand = "Make", width = "Size"}'
+    )
+    cli.main(["ingest-items", str(tmp_path / "in"), "--output", output.root, "--settings", str(settings)])
+    assert rows_of(Chain(spark, output.root, Settings.from_toml(settings)).items) == [("007", "ZORVI", '3"', 3)]
+
+
 def test_item_master_and_store_list_are_found_by_their_headings(tmp_path, output):
     (tmp_path / "export" / "master").mkdir(parents=True)
     (tmp_path / "export/master/items.csv").write_text("Dimensions\nWidth,Height,UPC,Brand\nin,in\n2.5 in,4,007,Zorvi\n")
     (tmp_path / "export/master/stores.csv").write_text("name,dbkey,Store Number,Desc9\nFour foot,101, 7 ,North\nEnd\n")
     folder = str(tmp_path / "export")
-    items = ingest.ingest_item_master(folder, output, replace(ITEM_MASTER_SHEET, skip_rows=(2,)))
+    items = ingest.ingest_item_master(folder, output, Settings(items=replace(ITEM_MASTER_SHEET, skip_rows=(2,))))
     assert rows_of(items) == [("007", "Zorvi", "2.5 in")]
     ingest.ingest_store_list(folder, output)
     assert rows_of(Chain(output.spark, output.root).store_list) == [(7, 101, "North", "Four foot")]
     with pytest.raises(ValueError, match="no sheet has the headings"):
-        ingest.ingest_item_master(folder, output, replace(ITEM_MASTER_SHEET, header_row=0))
+        ingest.ingest_item_master(folder, output, Settings(items=replace(ITEM_MASTER_SHEET, header_row=0)))
 
 
 @pytest.mark.parametrize("job", [ingest.ingest_documents, ingest.ingest_workbooks])
@@ -95,12 +124,15 @@ def test_documents_are_decoded_whole_or_set_aside(tmp_path, output):
         "cut.pdf": pdf(first)[:90],
         "locked.pdf": pdf(first, extra=b"<</Encrypt 9 0 R>>"),
         "sideways.pdf": pdf(first, b"BT 0 1 -1 0 5 5 Tm (up) Tj ET"),
+        "drawing.pdf": pdf(b"0 0 m 9 9 l S"),
+        "formless.pdf": pdf(first + b" /Fm1 Do"),
+        "_drafts/good-2.pdf": pdf(first),
         "notes.txt": b"not a document",
     }
     for name, content in files.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_bytes(content)
-    tokens = ingest.ingest_documents(str(tmp_path / "in"), output)
+    tokens = ingest.ingest_documents(str(tmp_path / "in"), output, Settings(page=PageLayout(guess_cuts=True)))
     assert tokens.dtypes == list(inputs.TOKENS.items())
     assert rows_of(tokens, "page_no", "y", "x", "token") == [
         (1, 100, 50, "Long"),
@@ -116,7 +148,44 @@ def test_documents_are_decoded_whole_or_set_aside(tmp_path, output):
         "cut.pdf": "damaged",
         "locked.pdf": "encrypted",
         "sideways.pdf": "rotated_content",
+        "drawing.pdf": "no_text",
+        "formless.pdf": "damaged",
+        "good-2.pdf": "hidden_name",
     }
+    oversized = decode_folder(output.spark, str(tmp_path / "in" / "deep"), max_bytes=99)
+    assert rows_of(oversized.unreadable, "reason") == [("too_large",)]
+
+
+def words_of(content: bytes) -> list[tuple]:
+    return [(word.x, word.y, bytes(word.codes)) for page in pdf_text.pages(content) for word in pdf_text.words(page)]
+
+
+def test_wide_offsets_move_words_and_comments_and_rotated_drawings_do_nothing():
+    page = b"q 0 1 -1 0 5 5 cm 0 0 m 9 9 l S Q % (not text) Tj\nBT /F1 10 Tf 50 700 Td [(A)-10000(B)-10000(C)] TJ ET"
+    assert words_of(pdf(page)) == [(50, 100, b"A"), (155, 100, b"B"), (260, 100, b"C")]
+
+
+def test_text_in_a_form_is_placed_by_both_matrices_and_its_fonts_widths():
+    form = b"<</Subtype /Form /Matrix [2 0 0 2 4 0] /Resources <</Font <</F1 4 0 R>> >> >>\nstream\n"
+    form += b"BT /F1 10 Tf 10 300 Td (!! !) Tj ET\nendstream\nendobj\n4 0 obj <</FirstChar 32 /Widths [100 900]>>"
+    content = pdf(b"1 0 0 1 0 -6 cm /Fm1 Do", extra=form)
+    content = content.replace(b"/Kids", b"/Resources <</XObject <</Fm1 3 0 R>> >> /Kids")
+    assert words_of(content) == [(24, 206, b"!!"), (62, 206, b"!")]
+
+
+def test_scraping_parts_touching_cells_and_ignores_a_broken_namesake(spark, tmp_path, output, empty_chain):
+    lines = [tables.HEADINGS, tables.line("1" * 14 + "0001", "", "4"), tables.line("2", "0003", "15")]
+    tokens = tables.page("", 1, [*lines, tables.line("3", "0002", "n/a")])
+    shown = (b"1 0 0 1 %f %f Tm (%s) Tj" % (x, 800 - y, word.encode()) for _, _, x, y, word in tokens)
+    good = ("a/spreads-7.pdf", pdf(b"BT /F1 5 Tf %s ET" % b" ".join(shown)))
+    # The other two files are broken on purpose.
+    files = [good, good, ("b/spreads-7.pdf", good[1][:-9]), ("b/spreads-8.pdf", None)]
+    folder = tables.write(tmp_path / "in", pog_files=files, item_master=tables.worked_rows()["item_master"])
+    space = extraction.scrape_space(Chain(spark, folder), output)
+    assert rows_of(space) == [(7, "ACME", good[0], 10, 0.25), (7, "CORE", good[0], 30, 0.75)]
+    assert rows_of(output.read("quarantine/lines"), "upc") == [("0002",)]
+    assert rows_of(unreadable_documents(spark, folder)) == [(files[2][0], "damaged"), (files[3][0], "not_a_pdf")]
+    assert pdf_scraping_job(spark, empty_chain).isEmpty()
 
 
 @pytest.fixture(scope="module")
