@@ -11,6 +11,12 @@ from shelfshare.sources.outputs import OutputFolder
 from tests import tables
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
@@ -30,13 +36,13 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def small_chain() -> str:
     """A generated chain of about 200 stores."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_chain() -> str:
     """A generated chain of about 2,000 stores."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
