@@ -89,9 +89,16 @@ def revised_sales(ledger: DataFrame, aliases: Mapping[str, str] = BRAND_ALIASES)
     return clean_sales(current_sales(ledger), aliases)
 
 
-def delivery_month() -> Column:
-    """The UTC month in which a revision arrived, such as ``2024-03``, in any session time zone."""
-    return F.expr("substring(string(date_from_unix_date(int(floor(unix_seconds(received_at) / 86400)))), 1, 7)")
+def monthly_deliveries(revisions: DataFrame) -> dict[str, DataFrame]:
+    """The revisions by the UTC month of their arrival, such as ``2024-03``, earliest first.
+
+    Each is a range of ``received_at``, which the scan can use to skip the other months.
+    """
+    month = "trunc(date_from_unix_date(int(floor(unix_seconds(received_at) / 86400))), 'month') AS month"
+    months = revisions.selectExpr(month).dropna().distinct().orderBy("month")
+    ranges = months.selectExpr("date_format(month, 'yyyy-MM')", "unix_date(month)", "unix_date(add_months(month, 1))")
+    in_range = "received_at >= timestamp_seconds({}) AND received_at < timestamp_seconds({})"
+    return {name: revisions.where(in_range.format(86400 * start, 86400 * end)) for name, start, end in ranges.collect()}
 
 
 def index_alerts(old_fact: DataFrame, new_fact: DataFrame, policy: Policy) -> DataFrame:

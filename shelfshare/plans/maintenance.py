@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.operators import revisions
-from shelfshare.operators.joins import distinct_values
 from shelfshare.operators.units import MEASURES, UNIT_KEY, UNIT_LABELS, build_units, to_fact
 from shelfshare.plans.chain import Chain
 from shelfshare.plans.extraction import PrintedPlanograms
@@ -29,9 +28,6 @@ FACT: inputs.Schema = {
     **dict.fromkeys(MEASURES, "double"),
 }
 
-# A century of monthly deliveries.
-_MAX_MONTHS = 1_200
-
 
 @dataclass(frozen=True)
 class SalesLedger:
@@ -56,7 +52,7 @@ class SalesLedger:
         table = self.table
         run_together(
             self.output.spark,
-            lambda: table.replace(revisions.superseding_revisions(table.read(), delivery)),
+            lambda: table.replace(revisions.superseding_revisions(table.read(touching=delivery), delivery)),
             lambda: self.output.write(f"quarantine/revisions/delivery={name}", revisions.unkeyed_revisions(delivery)),
         )
 
@@ -69,13 +65,13 @@ def upsert_revisions(chain: Chain, output: OutputFolder) -> DataFrame:
     """Merge all revisions into the sales ledger, in one delivery per month of arrival."""
     ledger = SalesLedger(output)
     received = chain.sales_revisions
-    _, months = run_together(
+    _, deliveries = run_together(
         chain.spark,
         lambda: ledger.open(chain.store_sales),
-        lambda: distinct_values(received.select(revisions.delivery_month().alias("month")), "month", _MAX_MONTHS),
+        lambda: revisions.monthly_deliveries(received),
     )
-    for month in months:
-        ledger.merge(received.where(revisions.delivery_month() == month), month)
+    for month, delivery in deliveries.items():
+        ledger.merge(delivery, month)
     return ledger.sales()
 
 

@@ -16,6 +16,10 @@ RECOMMENDED_CONF: Mapping[str, str] = {
     # A review runs several hundred distinct stages, many of them repeatedly; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No row of a stream may be too late, so its state only grows. RocksDB keeps it off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

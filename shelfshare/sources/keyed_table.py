@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshare.operators.joins import join_lookup
 from shelfshare.sources.files import Location
 from shelfshare.sources.inputs import Schema, ddl
 
-_VERSION = re.compile(r"(?P<number>\d{10})-(?P<kind>full|patch)-(?P<label>[\w-]*)")
+_VERSION = re.compile(r"(?P<number>\d{10})-(?P<kind>full|patch)-(?P<label>[\w-]*)\.(?P<buckets>\d+)")
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.shelfshare.tableBuckets", "16"
 
 
 class KeyedTable:
@@ -22,6 +23,9 @@ class KeyedTable:
     A folder counts once Spark has marked it with ``_SUCCESS``: a stopped write is invisible and
     readers keep seeing the last complete table. After ``max_patches`` patches the next update is
     written in full, which keeps reads short. There must be one writer at a time.
+
+    Each write has a subfolder per bucket of the first key column, so a reader who names some keys opens
+    only theirs. The number of buckets is that of ``BUCKETS_SETTING`` when the table is first written.
     """
 
     def __init__(
@@ -39,15 +43,18 @@ class KeyedTable:
         if not self._current_versions():
             self.overwrite(first_rows())
 
-    def read(self) -> DataFrame:
-        """The table as of now; empty before the first write. Later updates don't change the result."""
-        versions = self._current_versions()
-        if not versions:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.items())
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
-        rows = self._scan(versions).where("NOT _removal")
+    def read(self, touching: DataFrame | None = None) -> DataFrame:
+        """The table as of now; empty before the first write. Later updates don't change the result.
+
+        With ``touching``, only the buckets are read in which its values of the first key column lie.
+        """
+        versions, buckets = self._current_versions(), None
+        if versions and touching is not None:
+            touched = touching.selectExpr(*self._typed(self.key[:1])).select(self._bucket(versions[0]["buckets"]))
+            buckets = {f"_bucket={bucket}" for (bucket,) in touched.distinct().collect()}
+        rows = self._scan(versions, buckets).where("NOT _removal")
         if len(versions) > 1:
-            patched = self._scan(versions[1:]).groupBy(*self.key).agg(F.expr("max(_version) AS _newest"))
+            patched = self._scan(versions[1:], buckets).groupBy(*self.key).agg(F.expr("max(_version) AS _newest"))
             rows = join_lookup(rows, patched, self.key, "left").where("_version = coalesce(_newest, _version)")
         return rows.select(*self.schema)
 
@@ -78,7 +85,10 @@ class KeyedTable:
 
     def _versions(self) -> list[re.Match[str]]:
         """All writes that were started, oldest first."""
-        return [found for name in self._folder.children() if (found := _VERSION.fullmatch(name))]
+        names = self._folder.children()
+        if any(_VERSION.fullmatch(f"{name}.1") for name in names):
+            raise ValueError(f"{self.path} was written without buckets; build the table again in a new folder")
+        return [found for name in names if (found := _VERSION.fullmatch(name))]
 
     def _current_versions(self) -> list[re.Match[str]]:
         """The last complete full write and the complete patches after it."""
@@ -90,20 +100,31 @@ class KeyedTable:
                     break
         return current
 
-    def _scan(self, versions: Sequence[re.Match[str]]) -> DataFrame:
-        reader = self.spark.read.schema(f"{ddl(self.schema)}, _removal boolean, _version bigint")
-        return reader.parquet(*(f"{self.path}/{version[0]}" for version in versions))
+    def _bucket(self, buckets: str) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), int(buckets))
+
+    def _scan(self, versions: Sequence[re.Match[str]], buckets: Collection[str] | None) -> DataFrame:
+        folders = [
+            f"{self.path}/{version[0]}/{name}"
+            for version in versions
+            for name in Location(self.spark, f"{self.path}/{version[0]}").children()
+            if name.startswith("_bucket=") and (buckets is None or name in buckets)
+        ]
+        return self.spark.read.schema(f"{ddl(self.schema)}, _removal boolean, _version bigint").parquet(*folders)
 
     def _write(self, kind: str, label: str, rows: DataFrame, removals: DataFrame | None = None) -> None:
-        number = 1 + max((int(version["number"]) for version in self._versions()), default=0)
-        name = f"{number:010d}-{kind}-{label}"
+        earlier = self._versions()
+        number = 1 + max((int(version["number"]) for version in earlier), default=0)
+        buckets = earlier[0]["buckets"] if earlier else self.spark.conf.get(BUCKETS_SETTING, DEFAULT_BUCKETS)
+        name = f"{number:010d}-{kind}-{label}.{buckets}"
         if not _VERSION.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-', got {label!r}")
         stored = rows.selectExpr(*self._typed(self.schema), "false AS _removal")
         if removals is not None:
             marks = removals.selectExpr(*self._typed(self.key), "true AS _removal")
             stored = stored.unionByName(marks, allowMissingColumns=True)
-        writer = stored.selectExpr("*", f"{number}L AS _version").write
+        stored = stored.selectExpr("*", f"{number}L AS _version").withColumn("_bucket", self._bucket(buckets))
+        writer = stored.hint("rebalance", "_bucket").write.partitionBy("_bucket")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
 
     def _typed(self, names: Sequence[str] | Schema) -> list[str]:

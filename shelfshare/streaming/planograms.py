@@ -90,7 +90,8 @@ def space_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
         # table, whose joins can be split around a hot UPC.
         output.write("last_positions", batch)
         positions = output.read("last_positions")
-        stored = join_lookup(table.read(), positions.select("dbkey").distinct(), ["dbkey"], "left_semi")
+        touched = positions.select("dbkey").distinct()
+        stored = join_lookup(table.read(touching=touched), touched, ["dbkey"], "left_semi")
         parts = space.placement_space(positions, items).unionByName(stored.drop("space_share"))
         table.replace(space.total_space(parts), label=f"batch-{batch_id}")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfshare.operators import revisions
 from shelfshare.operators.sales import to_shares
-from shelfshare.operators.units import UNIT_KEY, build_units, to_fact
+from shelfshare.operators.units import build_units, to_fact
 from shelfshare.plans.chain import Chain
 from shelfshare.plans.maintenance import SalesLedger
 from shelfshare.sources import inputs
@@ -36,6 +36,8 @@ SALES_SHARES: inputs.Schema = {
     "dollar_sales": "double",
     "sales_share": "double",
 }
+LISTED_UNITS: inputs.Schema = {"store_number": "bigint", "dbkey": "bigint", "state": "string", "pog": "string"}
+INDEXES: inputs.Schema = {"store_number": "bigint", "dbkey": "bigint", "brand": "string", "brand_index": "double"}
 ALERTS: inputs.Schema = {
     "store_number": "bigint",
     "dbkey": "bigint",
@@ -72,17 +74,20 @@ def index_alerts_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
     ``baseline/``. So an alert goes away when a later revision undoes its cause.
     """
     table = KeyedTable(chain.spark, output.path("live_alerts"), ALERTS, ["store_number"])
+    store_list = KeyedTable(chain.spark, output.path("baseline/store_list"), LISTED_UNITS, ["store_number"])
+    indexes = KeyedTable(chain.spark, output.path("baseline/indexes"), INDEXES, ["store_number"])
 
-    def fact_of(sales: DataFrame) -> DataFrame:
-        return to_fact(build_units(sales, output.read("baseline/space"), output.read("baseline/store_list")))
+    def fact_of(sales: DataFrame, stores: DataFrame | None = None) -> DataFrame:
+        return to_fact(build_units(sales, output.read("baseline/space"), store_list.read(touching=stores)))
 
     def write_baseline() -> None:
-        output.write_all({"baseline/space": chain.planned_space, "baseline/store_list": chain.store_list})
-        output.write("baseline/indexes", fact_of(chain.sales).select(*UNIT_KEY, "brand", "brand_index"))
+        output.write("baseline/space", chain.planned_space)
+        store_list.overwrite(chain.store_list)
+        indexes.overwrite(fact_of(chain.sales))
 
     def alerts(sales: DataFrame, stores: DataFrame) -> DataFrame:
-        before = revisions.of_stores(output.read("baseline/indexes"), stores)
-        return revisions.index_alerts(before, fact_of(sales), chain.settings.policy)
+        before = revisions.of_stores(indexes.read(touching=stores), stores)
+        return revisions.index_alerts(before, fact_of(sales, stores), chain.settings.policy)
 
     return _store_feed(chain, inbox, table, lambda: output.run_once("baseline", "written", write_baseline), alerts)
 
@@ -109,7 +114,8 @@ def _store_feed(
             lambda: ledger.merge(batch, f"batch-{batch_id}"),
             lambda: materialize(revisions.revised_stores(batch)),
         )
-        sales = revisions.revised_sales(revisions.of_stores(ledger.table.read(), stores), chain.settings.aliases)
+        figures = revisions.of_stores(ledger.table.read(touching=stores), stores)
+        sales = revisions.revised_sales(figures, chain.settings.aliases)
         table.replace(rows_of(sales, stores), stores)
 
     return Feed(inbox.stream(chain.spark, inputs.REVISIONS), table, update)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfshare.config import Segmenting, Settings
+from shelfshare.operators.revisions import monthly_deliveries
 from shelfshare.plans import maintenance, segmentation
 from shelfshare.plans.chain import Chain
 from shelfshare.sources.keyed_table import KeyedTable
@@ -48,11 +49,26 @@ def test_replays_are_skipped_and_patches_are_folded_in(spark, table):
         for attempt in ("first", "replay"):
             table.replace(notes(spark, f"({number}, '{attempt}')"), label=f"batch-{number}")
     assert rows_of(table.read()) == [(None, "d"), (0, "first"), (1, "first"), (2, "first")]
-    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    in_use = {Path(file).parent.parent.name for file in table.read().inputFiles()}
     superseded = {Path(folder).name for folder in table.superseded_folders()}
     assert len(in_use) == 1 and len(superseded) == 4 and not in_use & superseded
 
 
+def test_a_reader_of_one_key_opens_only_its_bucket(spark, table):
+    table.overwrite(spark.range(500).selectExpr("id", "'old' AS note"))
+    table.replace(spark.range(0, 500, 7).selectExpr("id", "'new' AS note"))
+    part = table.read(touching=spark.range(14, 15))
+    assert len({Path(file).parent.name for file in part.inputFiles()}) == 1 and part.count() < 60
+    assert rows_of(part.where("id = 14")) == [(14, "new")] and part.subtract(table.read()).isEmpty()
+
+
+def test_a_months_range_reaches_the_scan(spark, odd_chain, capsys):
+    monthly_deliveries(Chain(spark, odd_chain).sales_revisions)["2024-03"].explain("formatted")
+    pushed = "GreaterThanOrEqual(received_at,2024-03-01", "LessThan(received_at,2024-04-01"
+    plan = capsys.readouterr().out
+    assert all(condition in plan for condition in pushed)
+
+
 def test_deliveries_may_come_in_any_order_and_twice(spark, odd_chain, output):
     chain, ledger = Chain(spark, odd_chain), maintenance.SalesLedger(output)
     ledger.open(chain.store_sales)
