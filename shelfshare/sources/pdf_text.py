@@ -29,9 +29,9 @@ _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\
 # In thousandths of the font size: an offset that ends a word, and a character whose font gives no width.
 _WORD_GAP, _AVERAGE_WIDTH = 200, 500
 
-type Matrix = tuple[float, ...]
+Matrix = tuple[float, ...]
 # A page or form: its deflated streams, its matrix, each font's widths by character code, and its forms.
-type Canvas = tuple[list[bytes], Matrix, dict[bytes, dict[int, float]], dict[bytes, Canvas | None]]
+Canvas = tuple[list[bytes], Matrix, dict[bytes, dict[int, float]], dict[bytes, "Canvas | None"]]
 _UNMOVED = (1.0, 0.0, 0.0, 1.0, 0.0, 0.0)
 
 

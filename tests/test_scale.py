@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 from functools import partial
 from itertools import permutations
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from shelfshare import workspace
@@ -15,7 +18,8 @@ from shelfshare.operators import joins, sales, space
 from shelfshare.plans.chain import Chain
 from shelfshare.queries import documents, opportunities, segments, store_table
 from shelfshare.queries import sales as sales_queries
-from shelfshare.sources import inputs
+from shelfshare.segmentation import kmeans
+from shelfshare.sources import inputs, pdf_documents
 from tests import tables
 from tests.comparing import assert_same_rows, rows_of
 
@@ -143,6 +147,12 @@ def test_a_upc_that_is_hot_on_both_sides_makes_no_pairs(spark):
     assert rows_of(space.brand_space(placements, items)) == [(1, "ZORVI", 1e12, 1)]
 
 
+@pytest.mark.parametrize("task", [pdf_documents._decode_pages, kmeans._tally])
+def test_tasks_need_no_copy_of_the_package(task, tmp_path):
+    load = "import pickle, sys; sys.modules['shelfshare'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(task), cwd=tmp_path, check=True)
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     stored = workspace.materialize(spark.range(3))._jdf.queryExecution().analyzed().rdd()
     assert workspace.shared_folder(spark) in stored.getCheckpointFile().get()
