@@ -25,7 +25,7 @@ from shelfshare.llm.piece_model import from_piece, serialize, to_piece
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Letters and numbers added after Unicode 16. The regex package knows them; tiktoken takes them for symbols.
 NEWER_CHARACTERS = re.compile(
-    "[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢꟱꭬꭭"
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
     "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
     "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
     "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
@@ -34,6 +34,8 @@ NEWER_CHARACTERS = re.compile(
     "\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
     "\U0003d000-\U0003fc3f]"
 )
+# The UTF-8 bytes of all characters before the first of those.
+_OLDER_BYTES = bytes(range(0xD5))
 # A task remembers the ids of pre-tokens until they number this many or hold this many bytes.
 CACHED_PRE_TOKENS, CACHED_BYTES = 2**18, 2**24
 ROWS_AT_ONCE = 256
@@ -136,7 +138,7 @@ class _Encoder:
     def __call__(self, texts: list[bytes]) -> pa.Array:
         if not 0 < len(self._known) <= CACHED_PRE_TOKENS + len(self._ids) or self._known_bytes > CACHED_BYTES:
             self._known, self._known_bytes = dict(self._whole_tokens), 0
-        split = [self._pre_tokens(text.decode(errors="replace")) for text in texts]
+        split = list(map(self._pre_tokens, texts))
         self._learn(list(set().union(*split).difference(self._known)))
         encoded = [b"".join(map(self._known.__getitem__, pre_tokens)) for pre_tokens in split]
         return to_lists(np.frombuffer(b"".join(encoded), np.int32), [len(ids) // 4 for ids in encoded])
@@ -151,8 +153,9 @@ class _Encoder:
         texts = (token.decode(errors="surrogateescape") for token in self._tokens.to_pylist())
         return {text: token_id.tobytes() for text, token_id in zip(texts, self._ids)}
 
-    def _pre_tokens(self, text: str) -> list[str]:
-        masked, newer = NEWER_CHARACTERS.subn("�", text)
+    def _pre_tokens(self, data: bytes) -> list[str]:
+        text = data.decode(errors="replace")
+        masked, newer = NEWER_CHARACTERS.subn("\ufffd", text) if data.translate(None, _OLDER_BYTES) else (text, 0)
         if not newer and not self._split.groups:
             return self._split.findall(text, concurrent=False)
         return [text[slice(*match.span())] for match in self._split.finditer(masked)]
