@@ -26,7 +26,7 @@ def summarise(blocks: Blocks, labels: Column, cells_per_label: int) -> DataFrame
     def merge(parts: list[np.ndarray]) -> np.ndarray:
         cells = np.concatenate(parts)
         by_label = (cells[cells[:, LABEL] == label] for label in np.unique(cells[:, LABEL]))
-        return np.concatenate([_condense(of_label, cells_per_label) for of_label in by_label])
+        return np.concatenate([condense(of_label, cells_per_label) for of_label in by_label])
 
     def of_block(points: np.ndarray, point_labels: np.ndarray) -> np.ndarray:
         return merge([np.column_stack([point_labels, np.ones(len(points)), np.zeros(len(points)), points])])
@@ -34,7 +34,7 @@ def summarise(blocks: Blocks, labels: Column, cells_per_label: int) -> DataFrame
     return blocks.reduce(block_function(of_block)("points", labels), merge)
 
 
-def _condense(cells: np.ndarray, limit: int) -> np.ndarray:
+def condense(cells: np.ndarray, limit: int) -> np.ndarray:
     """Pool all cells, then keep halving the most scattered pools across their widest axis."""
     weight, points = cells[:, [WEIGHT]], cells[:, MEAN]
     pool, pools = np.zeros(len(cells), dtype=int), 1

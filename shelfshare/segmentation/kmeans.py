@@ -31,7 +31,7 @@ from shelfshare.workspace import store
 
 log = logging.getLogger(__name__)
 
-SEED_CELLS = 512
+SEED_CELLS = 4_096
 # A model has settled when at most this part of its points would be nearer to another cluster's mean.
 TOLERANCE = 0.005
 # The first columns of a tally. Then come the summed offsets from the mean, and the farthest point.

@@ -1,7 +1,8 @@
 """Starting centres for k-means, found on a population's cell summary.
 
-Restarts are what makes k-means reliable, and on a few hundred weighted cells they are nearly free.
-The passes over the real points then start close to a good solution and need only finish it.
+Restarts are what makes k-means reliable, and on a few hundred weighted cells they are nearly free. The
+best one is carried on over all cells of the summary, so the passes over the real points start close to a
+good solution and need only finish it.
 """
 
 from __future__ import annotations
@@ -10,21 +11,23 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from shelfshare.segmentation.cells import MEAN, WEIGHT
-from shelfshare.segmentation.geometry import squared_distances
+from shelfshare.segmentation.cells import MEAN, WEIGHT, condense
+from shelfshare.segmentation.geometry import nearest, squared_distances, sums_by_label
 
+_RESTART_CELLS = 512
 _CANDIDATES = 4
-_MAX_STEPS = 30
+_MAX_STEPS, _MAX_POLISHING_STEPS = 30, 100
 # The restarts have settled when a step lowers no error by more than this part.
 _LEAST_GAIN = 0.002
 
 
 def starting_centres(cells: np.ndarray, ks: Sequence[int], restarts: int, seed: int) -> np.ndarray:
     """For each k, but at most the number of cells: k rows that hold k, then a centre."""
-    weight, points = cells[:, WEIGHT], cells[:, MEAN]
-    feasible = sorted({min(k, len(cells)) for k in ks})
+    coarse = condense(cells, max(_RESTART_CELLS, 4 * max(ks)))
+    weight, points = coarse[:, WEIGHT], coarse[:, MEAN]
+    feasible = sorted({min(k, len(coarse)) for k in ks})
     picks = _spread_out(points, weight, feasible[-1], restarts, np.random.default_rng(seed))
-    fits = ((k, _best_fit(points, weight, points[picks[:, :k]])) for k in feasible)
+    fits = ((k, _polish(cells, _best_fit(points, weight, points[picks[:, :k]]))) for k in feasible)
     return np.concatenate([np.column_stack([np.full(k, k), centres]) for k, centres in fits])
 
 
@@ -61,3 +64,16 @@ def _best_fit(points: np.ndarray, weight: np.ndarray, centres: np.ndarray) -> np
         if (errors >= (1 - _LEAST_GAIN) * previous).all():
             break
     return centres[errors.argmin()]
+
+
+def _polish(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's algorithm on the cells, until none changes sides."""
+    weighted = np.column_stack([cells[:, MEAN] * cells[:, [WEIGHT]], cells[:, WEIGHT]])
+    labels = None
+    for _ in range(_MAX_POLISHING_STEPS):
+        before, labels = labels, nearest(cells[:, MEAN], centres)
+        if np.array_equal(before, labels):
+            break
+        totals = sums_by_label(labels, weighted, len(centres))
+        np.divide(totals[:, :-1], totals[:, -1:], out=centres, where=totals[:, -1:] > 0)
+    return centres
