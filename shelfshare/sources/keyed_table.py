@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +14,31 @@ from shelfshare.operators.joins import join_lookup
 from shelfshare.sources.files import Location
 from shelfshare.sources.inputs import Schema, ddl
 
-_VERSION = re.compile(r"(?P<number>\d{10})-(?P<kind>full|patch)-(?P<label>[\w-]*)\.(?P<buckets>\d+)")
+_VERSION = re.compile(r"(?P<number>\d{10})-(?P<kind>full|patch|fold)-(?P<label>[\w-]*)\.(?P<buckets>\d+)")
 BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.shelfshare.tableBuckets", "16"
 
 
+class _Part(NamedTuple):
+    """What one write holds of one bucket."""
+
+    version: re.Match[str]
+    bucket: int
+
+    @property
+    def is_patch(self) -> bool:
+        return self.version["kind"] == "patch"
+
+
 class KeyedTable:
     """A table kept as one full Parquet write followed by patches, each in a folder of its own.
 
     A patch holds the new rows of the keys that it replaces, so an update costs what it changes.
     A folder counts once Spark has marked it with ``_SUCCESS``: a stopped write is invisible and
-    readers keep seeing the last complete table. After ``max_patches`` patches the next update is
-    written in full, which keeps reads short. There must be one writer at a time.
+    readers keep seeing the last complete table. There must be one writer at a time.
 
     Each write has a subfolder per bucket of the first key column, so a reader who names some keys opens
     only theirs. The number of buckets is that of ``BUCKETS_SETTING`` when the table is first written.
+    A bucket with more than ``max_patches`` patches is *folded*: written anew, without the other buckets.
     """
 
     def __init__(
@@ -40,7 +53,7 @@ class KeyedTable:
 
     def start_with(self, first_rows: Callable[[], DataFrame]) -> None:
         """Write the table's first content, unless a write has completed before."""
-        if not self._current_versions():
+        if not any(self._completed()):
             self.overwrite(first_rows())
 
     def read(self, touching: DataFrame | None = None) -> DataFrame:
@@ -48,15 +61,13 @@ class KeyedTable:
 
         With ``touching``, only the buckets are read in which its values of the first key column lie.
         """
-        versions, buckets = self._current_versions(), None
-        if versions and touching is not None:
-            touched = touching.selectExpr(*self._typed(self.key[:1])).select(self._bucket(versions[0]["buckets"]))
-            buckets = {f"_bucket={bucket}" for (bucket,) in touched.distinct().collect()}
-        rows = self._scan(versions, buckets).where("NOT _removal")
-        if len(versions) > 1:
-            patched = self._scan(versions[1:], buckets).groupBy(*self.key).agg(F.expr("max(_version) AS _newest"))
-            rows = join_lookup(rows, patched, self.key, "left").where("_version = coalesce(_newest, _version)")
-        return rows.select(*self.schema)
+        parts = self._parts()
+        if parts and touching is not None:
+            bucket = self._bucket(parts[0].version["buckets"])
+            touched = touching.selectExpr(*self._typed(self.key[:1])).select(bucket).distinct()
+            buckets = {bucket for (bucket,) in touched.collect()}
+            parts = [part for part in parts if part.bucket in buckets]
+        return self._merge(parts)
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
@@ -68,20 +79,18 @@ class KeyedTable:
         ``keys`` may name further keys, whose rows are removed. An update with the same non-empty
         ``label`` as the last one is a replay and is skipped.
         """
-        versions = self._current_versions()
-        if not versions:
+        last = next(self._completed(), None)
+        if not last:
             self.overwrite(rows, label)
-        elif not label or label != versions[-1]["label"]:
+        elif not label or label != last["label"]:
             self._write("patch", label, rows, keys)
-            if len(versions) > self.max_patches:
-                self.overwrite(self.read(), label)
+            self._fold(label)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer needs, for a retention policy to remove."""
-        versions = self._current_versions()
-        if not versions:
-            return []
-        return [f"{self.path}/{old[0]}" for old in self._versions() if old[0] < versions[0][0]]
+        """Folders that the table no longer needs, for a retention policy to remove in this order."""
+        last, in_use = next(self._completed(), None), {part.version[0] for part in self._parts()}
+        earlier = [version[0] for version in self._versions() if last and version[0] < last[0]]
+        return [f"{self.path}/{name}" for name in earlier if name not in in_use]
 
     def _versions(self) -> list[re.Match[str]]:
         """All writes that were started, oldest first."""
@@ -90,29 +99,52 @@ class KeyedTable:
             raise ValueError(f"{self.path} was written without buckets; build the table again in a new folder")
         return [found for name in names if (found := _VERSION.fullmatch(name))]
 
-    def _current_versions(self) -> list[re.Match[str]]:
-        """The last complete full write and the complete patches after it."""
-        current = []
-        for version in reversed(self._versions()):
-            if self._folder.exists(f"{version[0]}/_SUCCESS"):
-                current.insert(0, version)
-                if version["kind"] == "full":
-                    break
-        return current
+    def _completed(self) -> Iterator[re.Match[str]]:
+        """The writes that succeeded, newest first."""
+        return (version for version in reversed(self._versions()) if self._folder.exists(f"{version[0]}/_SUCCESS"))
+
+    def _parts(self) -> list[_Part]:
+        """Of each bucket, the last write that holds it whole and the patches after that, newest first."""
+        parts, folded = [], set()
+        for version in self._completed():
+            names = Location(self.spark, f"{self.path}/{version[0]}").children()
+            held = {int(name.removeprefix("_bucket=")) for name in names if name.startswith("_bucket=")}
+            parts += [_Part(version, bucket) for bucket in sorted(held - folded)]
+            if version["kind"] == "fold":
+                folded |= held
+            if version["kind"] == "full" or len(folded) == int(version["buckets"]):
+                break
+        return parts
+
+    def _fold(self, label: str) -> None:
+        parts = self._parts()
+        if not parts:
+            return
+        patches, newest = Counter(part.bucket for part in parts if part.is_patch), parts[0].version
+        # A reader lists every write back to the oldest one in use, so even a quiet bucket is moved up at last.
+        horizon = int(newest["number"]) - (self.max_patches + 2) * int(newest["buckets"])
+        due = {bucket for bucket, count in patches.items() if count > self.max_patches}
+        due |= {part.bucket for part in parts if int(part.version["number"]) < horizon}
+        if due:
+            self._write("fold", label, self._merge([part for part in parts if part.bucket in due]), folded=due)
+
+    def _merge(self, parts: Sequence[_Part]) -> DataFrame:
+        rows = self._scan(parts).where("NOT _removal")
+        if patches := [part for part in parts if part.is_patch]:
+            patched = self._scan(patches).groupBy(*self.key).agg(F.expr("max(_version) AS _newest"))
+            rows = join_lookup(rows, patched, self.key, "left").where("_version = coalesce(_newest, _version)")
+        return rows.select(*self.schema)
 
     def _bucket(self, buckets: str) -> Column:
         return F.pmod(F.xxhash64(self.key[0]), int(buckets))
 
-    def _scan(self, versions: Sequence[re.Match[str]], buckets: Collection[str] | None) -> DataFrame:
-        folders = [
-            f"{self.path}/{version[0]}/{name}"
-            for version in versions
-            for name in Location(self.spark, f"{self.path}/{version[0]}").children()
-            if name.startswith("_bucket=") and (buckets is None or name in buckets)
-        ]
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        folders = [f"{self.path}/{part.version[0]}/_bucket={part.bucket}" for part in parts]
         return self.spark.read.schema(f"{ddl(self.schema)}, _removal boolean, _version bigint").parquet(*folders)
 
-    def _write(self, kind: str, label: str, rows: DataFrame, removals: DataFrame | None = None) -> None:
+    def _write(
+        self, kind: str, label: str, rows: DataFrame, removals: DataFrame | None = None, folded: Collection[int] = ()
+    ) -> None:
         earlier = self._versions()
         number = 1 + max((int(version["number"]) for version in earlier), default=0)
         buckets = earlier[0]["buckets"] if earlier else self.spark.conf.get(BUCKETS_SETTING, DEFAULT_BUCKETS)
@@ -124,6 +156,10 @@ class KeyedTable:
             marks = removals.selectExpr(*self._typed(self.key), "true AS _removal")
             stored = stored.unionByName(marks, allowMissingColumns=True)
         stored = stored.selectExpr("*", f"{number}L AS _version").withColumn("_bucket", self._bucket(buckets))
+        if folded:
+            # A bucket that has lost all its rows still needs a subfolder, to supersede its earlier ones.
+            marks = self.spark.range(1).select(F.explode(F.lit(sorted(folded))).alias("_bucket"))
+            stored = stored.unionByName(marks.withColumn("_removal", F.lit(True)), allowMissingColumns=True)
         writer = stored.hint("rebalance", "_bucket").write.partitionBy("_bucket")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
 

@@ -11,7 +11,7 @@ from shelfshare.config import Segmenting, Settings
 from shelfshare.operators.revisions import monthly_deliveries
 from shelfshare.plans import maintenance, segmentation
 from shelfshare.plans.chain import Chain
-from shelfshare.sources.keyed_table import KeyedTable
+from shelfshare.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 from tests.comparing import assert_same_rows, expected_rows, rows_of
 
 
@@ -44,7 +44,10 @@ def test_a_failed_update_leaves_the_last_complete_table(spark, table):
     assert rows_of(table.read()) == [(None, "d"), (1, "x"), (2, "c")]
 
 
-def test_replays_are_skipped_and_patches_are_folded_in(spark, table):
+def test_replays_are_skipped_and_patches_are_folded_in(spark, tmp_path, configure):
+    configure({BUCKETS_SETTING: "1"})
+    table = KeyedTable(spark, str(tmp_path / "table"), {"id": "int", "note": "string"}, ["id"], max_patches=2)
+    table.overwrite(notes(spark, "(1, 'a'), (1, 'b'), (2, 'c'), (NULL, 'd')"))
     for number in range(3):
         for attempt in ("first", "replay"):
             table.replace(notes(spark, f"({number}, '{attempt}')"), label=f"batch-{number}")
@@ -54,6 +57,35 @@ def test_replays_are_skipped_and_patches_are_folded_in(spark, table):
     assert len(in_use) == 1 and len(superseded) == 4 and not in_use & superseded
 
 
+def test_only_the_much_patched_bucket_is_folded(spark, table):
+    table.overwrite(spark.range(500).selectExpr("id", "'old' AS note"))
+    for number in range(4):
+        table.replace(notes(spark, f"(14, 'new {number}')"))
+    (fold,) = Path(table.path).glob("*-fold-*")
+    assert len(list(fold.glob("_bucket=*"))) == 1
+    assert len(table.read(touching=spark.range(14, 15)).inputFiles()) == 2
+    assert dict(rows_of(table.read())) == {**dict.fromkeys(range(500), "old"), 14: "new 3"}
+    assert table.read().count() == 500
+
+
+def test_a_bucket_that_is_folded_without_rows_stays_empty(spark, table):
+    table.overwrite(notes(spark, "(1, 'a')"))
+    for _ in range(3):
+        table.replace(notes(spark, "(1, '')").limit(0), keys=notes(spark, "(1, '')"))
+    assert ["fold" in Path(file).parent.parent.name for file in table.read().inputFiles()] == [True]
+    assert table.read().isEmpty()
+
+
+def test_a_quiet_bucket_does_not_keep_old_writes_in_use_for_ever(spark, tmp_path, configure):
+    configure({BUCKETS_SETTING: "2"})
+    table = KeyedTable(spark, str(tmp_path / "table"), {"id": "int", "note": "string"}, ["id"], max_patches=0)
+    table.overwrite(spark.range(20).selectExpr("id", "'old' AS note"))
+    for number in range(3):
+        table.replace(notes(spark, f"(1, 'new {number}')"))
+    assert "-full-" in Path(table.superseded_folders()[0]).name
+    assert dict(rows_of(table.read())) == {**dict.fromkeys(range(20), "old"), 1: "new 2"}
+
+
 def test_a_reader_of_one_key_opens_only_its_bucket(spark, table):
     table.overwrite(spark.range(500).selectExpr("id", "'old' AS note"))
     table.replace(spark.range(0, 500, 7).selectExpr("id", "'new' AS note"))
