@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from shelfshare.config import PageLayout
 from shelfshare.functions.text import planogram_key
 from shelfshare.operators import documents, grid, space
-from shelfshare.operators.joins import distinct_values, join_lookup
+from shelfshare.operators.joins import join_lookup
 from shelfshare.plans.chain import Chain
 from shelfshare.plans.maintenance import SPACE
 from shelfshare.sources import inputs
 from shelfshare.sources.keyed_table import KeyedTable
 from shelfshare.sources.outputs import OutputFolder
 from shelfshare.streaming.feed import Feed, Inbox
-from shelfshare.workspace import materialize
+from shelfshare.workspace import materialize, run_together
 
 PLACEMENTS: inputs.Schema = {
     "file_path": "string",
@@ -26,45 +26,74 @@ PLACEMENTS: inputs.Schema = {
     "facings": "double",
     "description": "string",
 }
+_LINE: inputs.Schema = {"file_path": "string", "page_no": "int", "row_no": "int", "cells": "array<string>"}
+_KEPT_LINE: inputs.Schema = {"dbkey": "bigint", "batch": "bigint", "digest": "binary", **_LINE}
 
 
 def placements_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
     """Keep ``live_placements`` current as the words of whole pages arrive, in any order.
 
-    A page is turned into lines once, and the lines are kept. Each batch then extracts the
-    planograms that it touches afresh from their lines, because a late page can change a file's
-    header or the first copy of a line, and a second file with the same key withdraws the first.
+    A page is turned into lines once. The lines are kept, and so is the first that each batch brings of a
+    file. A batch extracts its own lines and settles which copy of each comes first, looking up earlier
+    copies by digest. A file is extracted afresh only if a late page changes the text of its header, or a
+    second file with the same key withdraws it.
     """
-    layout = chain.settings.page
+    spark, layout = chain.spark, chain.settings.page
     if layout.guess_cuts:
         raise ValueError("a stream needs configured cuts; guessing them takes the whole document")
-    table = KeyedTable(chain.spark, output.path("live_placements"), PLACEMENTS, ["dbkey"])
+    table = KeyedTable(spark, output.path("live_placements"), PLACEMENTS, ["dbkey", *grid.LINE_KEY])
+    kept_lines = KeyedTable(spark, output.path("kept_lines"), _KEPT_LINE, ["dbkey", "batch"])
+    kept_openings = KeyedTable(spark, output.path("kept_openings"), _KEPT_LINE, ["dbkey", "batch"])
 
     def update(tokens: DataFrame, batch_id: int) -> None:
-        touched = _keep_pages(tokens, layout, output, batch_id)
-        table.replace(_extract_from_kept_pages(touched, layout, output, batch_id), touched)
+        def earlier(kept: KeyedTable, wanted: DataFrame, on: str) -> DataFrame:
+            # Leaving out what a stopped try of this batch has kept makes a replay decide the same.
+            rows = kept.read(touching=wanted).where(F.col("batch") < batch_id)
+            return join_lookup(rows, wanted.select(on).distinct(), [on], "left_semi")
+
+        lines = materialize(_to_keep(grid.clean_lines(grid.build_grid(tokens, layout)), batch_id))
+        arrived = lines.unionByName(tokens.select("file_path").distinct(), allowMissingColumns=True)
+        openings = materialize(_to_keep(_first_lines(arrived), batch_id))
+        known = materialize(earlier(kept_openings, openings, "dbkey"))
+        before = documents.with_file_status(_first_lines(known))
+        files = materialize(documents.with_file_status(_first_lines(known.unionByName(openings))))
+        changed = materialize(before.drop("page_no", "row_no").subtract(files.drop("page_no", "row_no")))
+
+        copies = earlier(kept_lines, lines, "digest").drop("cells")
+        copies = join_lookup(copies, lines.select("digest", "cells"), ["digest"])
+        reopened = materialize(copies.unionByName(earlier(kept_lines, changed, "file_path")))
+        found = _placements(grid.first_copies(lines.unionByName(reopened)), files, layout)
+        label = f"batch-{batch_id}"
+        run_together(
+            spark,
+            lambda: table.replace(found, reopened, label),
+            lambda: kept_lines.replace(lines, label=label),
+            lambda: kept_openings.replace(openings, label=label),
+        )
+
+    return Feed(inbox.stream(spark, inputs.TOKENS), table, update)
+
+
+def _to_keep(lines: DataFrame, batch_id: int) -> DataFrame:
+    """Lines with the columns of ``_KEPT_LINE``. A file without a key can never give placements."""
+    added = {
+        "dbkey": planogram_key(F.col("file_path")),
+        "batch": F.lit(batch_id).cast("bigint"),
+        "digest": F.expr("unhex(sha2(to_json(struct(file_path, cells)), 256))"),
+    }
+    return lines.withColumns(added).where("dbkey IS NOT NULL")
 
-    return Feed(inbox.stream(chain.spark, inputs.TOKENS), table, update)
 
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """The first line of each file; nulls for a file whose rows have no ``cells``."""
+    first = F.expr("min(struct(page_no, row_no, cells)) FILTER (WHERE cells IS NOT NULL) AS first")
+    return lines.groupBy("file_path").agg(first).select("file_path", "first.*")
 
-def _keep_pages(tokens: DataFrame, layout: PageLayout, output: OutputFolder, batch_id: int) -> DataFrame:
-    """Write a batch's clean lines and the names of its files, and return the planogram keys in it."""
-    arrived = {
-        "printed_lines": grid.clean_lines(grid.build_grid(tokens, layout)),
-        "printed_files": tokens.select("file_path").distinct(),
-    }
-    key = planogram_key(F.col("file_path"))
-    output.write_all({f"{name}/batch={batch_id}": rows.withColumn("dbkey", key) for name, rows in arrived.items()})
-    return output.read(f"printed_files/batch={batch_id}").select("dbkey").dropna().distinct()
-
-
-def _extract_from_kept_pages(keys: DataFrame, layout: PageLayout, output: OutputFolder, batch_id: int) -> DataFrame:
-    """The placements of some planograms. Lines are read only from the batches that hold their files."""
-    files = materialize(join_lookup(output.read("printed_files"), keys, ["dbkey"], "left_semi"))
-    kept = output.read("printed_lines").where(F.col("batch").isin(distinct_values(files, "batch", batch_id + 1)))
-    lines = materialize(grid.first_copies(join_lookup(kept, keys, ["dbkey"], "left_semi")))
-    statuses = documents.with_file_status(files.select("file_path").distinct())
-    screened = documents.screen_files(statuses, documents.find_headers(lines, layout))
+
+def _placements(lines: DataFrame, files: DataFrame, layout: PageLayout) -> DataFrame:
+    """The placements in some lines of ``files``, each of which comes with its status and its first line."""
+    headers = documents.find_headers(files.where("cells IS NOT NULL"), layout)
+    screened = documents.screen_files(files.select("file_path", "dbkey", "status"), headers)
     return documents.placements(documents.table_lines(lines, screened))
 
 
