@@ -14,14 +14,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from shelfshare.llm.arrays import runs
+from shelfshare.llm.frames import shuffle_partitions
 
-PARCELS = "station bigint, fields int, records binary"
+PARCELS = "station int, fields int, records binary"
 BATCH_RECORDS = 2**20
 # A batch is split into at most this many parcels, so that parcels stay large however many buckets there are.
 MAX_FANOUT = 4096
+# A task works through at most this many stations, one after the other.
+TASK_STATIONS = 16
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class Exchange:
     def send(self, records: np.ndarray, origin: int, hop: int = 1) -> pa.RecordBatch:
         """Pack records as ``PARCELS``. ``origin`` is any number that differs between senders and not between tries."""
         settled = self.fanout**hop
-        stations = records[0] % settled + origin % self.buckets // settled * settled
+        stations = (records[0] % settled + origin % self.buckets // settled * settled).astype(np.int32)
         order = np.argsort(stations.astype(np.min_scalar_type(self.buckets)), kind="stable")
         starts, counts = runs(stations[order])
         compressor = zstandard.ZstdCompressor(level=1)
@@ -60,14 +63,19 @@ class Exchange:
         def on_bucket(table: pa.Table) -> pa.Table:
             return pa.Table.from_batches([reduce(np.hstack(list(_unpack(table.to_batches()))))])
 
-        return parcels.groupBy("station").applyInArrow(on_bucket, schema)
+        return self._by_station(parcels).applyInArrow(on_bucket, schema)
 
     def _relay(self, parcels: DataFrame, hop: int) -> DataFrame:
         def on_station(station: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for records in in_batches(_unpack(batches)):
                 yield self.send(records, station[0].as_py(), hop)
 
-        return parcels.groupBy("station").applyInArrow(on_station, PARCELS)
+        return self._by_station(parcels).applyInArrow(on_station, PARCELS)
+
+    def _by_station(self, parcels: DataFrame) -> GroupedData:
+        """Deal the stations out in turn, over tasks whose number grows with theirs. Hashing would pile some up."""
+        tasks = max(shuffle_partitions(parcels), math.ceil(self.buckets / TASK_STATIONS))
+        return parcels.repartitionById(min(tasks, self.buckets), "station").groupBy("station")
 
 
 def in_batches(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
