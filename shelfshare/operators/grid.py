@@ -7,6 +7,7 @@ document, so a book of a million pages spreads over the cluster like a million l
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ _COLUMN_SLACK = 6
 _RUN_ON_PITCH = 1.5
 # Compared with the fullest of its kind, a position needs this many starts to count, and a column this many.
 _LEAST_POSITION_SUPPORT, _LEAST_COLUMN_SUPPORT = 0.01, 0.5
+# A position needs this many to mark its column's left edge, so that words of titles and footers don't.
+_LEAST_EDGE_SUPPORT = 0.25
+# A narrow band with this many is firm: it is a column even without a heading.
+_FIRM_SUPPORT = 0.75
+# A word of the headings opens no column if text runs on across its left edge on more than this part of the lines.
+_MOST_CROSSINGS = 0.5
 
 
 def page_and_row(reading_order: str) -> tuple[str, str]:
@@ -45,7 +52,7 @@ def build_grid(tokens: DataFrame, layout: PageLayout = PageLayout()) -> DataFram
     """
     lines = _lines(tokens, layout.line_gap)
     if layout.guess_cuts:
-        return _split_at_own_cuts(materialize(lines))
+        return _split_at_own_cuts(materialize(lines), layout)
     cells = ", ".join(_text_of_cell(number) for number in range(len(layout.cuts) + 1))
     return lines.selectExpr(*LINE_KEY, _placed_words(_cell_number(layout.cuts))).selectExpr(
         *LINE_KEY, computed_once(f"array({cells})", "cells")
@@ -79,10 +86,15 @@ def clean_lines(grid: DataFrame) -> DataFrame:
 def guess_cuts(tokens: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
     """Each document's column cuts, found from where its words start.
 
+    Values that are aligned left start in narrow bands, one per column. Where these bands don't give each
+    heading a column of its own, as with centred or right-aligned numbers, the headings' left edges count.
+
     Returns ``cut_no`` from 1, its position ``x``, and as ``support`` how often that column is
     filled compared with the document's fullest one. A document without a table has no rows.
     """
-    return _cuts_of_lines(materialize(_lines(tokens, layout.line_gap)))
+    found = _cuts_of_lines(materialize(_lines(tokens, layout.line_gap)), layout)
+    numbered = found.selectExpr("file_path", "posexplode(cuts) AS (n, cut)")
+    return numbered.selectExpr("file_path", "n + 1 AS cut_no", "cut.x", "cut.support")
 
 
 def _lines(tokens: DataFrame, line_gap: float) -> DataFrame:
@@ -123,8 +135,8 @@ def _text_of_cell(number: int | str) -> str:
     return f"array_join(filter(words, word -> word.cell = {number}).token, ' ')"
 
 
-def _split_at_own_cuts(lines: DataFrame) -> DataFrame:
-    cuts = _cuts_of_lines(lines).groupBy("file_path").agg(F.expr("collect_list(x) AS cuts"))
+def _split_at_own_cuts(lines: DataFrame, layout: PageLayout) -> DataFrame:
+    cuts = _cuts_of_lines(lines, layout).selectExpr("file_path", "cuts.x AS cuts")
     return (
         join_lookup(lines, cuts, ["file_path"])
         .selectExpr(*LINE_KEY, "cuts", _placed_words("size(filter(cuts, cut -> cut <= word.x))"))
@@ -132,43 +144,122 @@ def _split_at_own_cuts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _cell_starts(lines: DataFrame) -> DataFrame:
-    """The words that open a cell, as opposed to those that run on from the word before.
+def _cuts_of_lines(lines: DataFrame, layout: PageLayout) -> DataFrame:
+    """Each document's ``cuts`` from left to right, as an array of ``x, support``."""
+    steps = materialize(_steps(lines))
+    # A band without a heading is believed only if all are firm: the heading line has then lost a word.
+    bands_fit = """
+        forall(headings, heading -> exists(bands, band -> band.x > heading.before AND band.x <= heading.start))
+        AND (size(bands) = size(headings) OR forall(bands, band -> band.firm))"""
+    own_heading = "array_min(filter(headings, heading -> heading.start >= band.x).x)"
+    by_bands = f"transform(bands, band -> struct(least(band.x, {own_heading}) AS x, band.support AS support))"
+    by_headings = "transform(headings, heading -> struct(heading.x AS x, heading.support AS support))"
+    both = _cuts_at_bands(steps).join(_cuts_at_headings(_heading_words(lines, layout), steps), "file_path", "full")
+    return both.selectExpr("file_path", f"if(headings IS NULL OR {bands_fit}, {by_bands}, {by_headings}) AS cuts")
+
+
+def _steps(lines: DataFrame) -> DataFrame:
+    """How many of a document's ``words`` start at the point ``x`` after one at ``x_before``, and if they ``run_on``.
 
     Words come without widths, so a document's character pitch is read off its most tightly set
-    prose. A word runs on if it follows a word without digits at about that pitch.
+    prose. A word runs on, instead of opening a cell, if it follows a word without digits at about that pitch.
+    Counting per point of page width bounds the rows of a document, however many pages it has.
     """
     steps = lines.selectExpr("file_path", _placed_words(cell="0")).selectExpr(
         "file_path",
         """inline(transform(words, (word, n) -> struct(
-               word.x AS x,
+               double(floor(word.x)) AS x,
+               double(floor(get(words, n - 1).x)) AS x_before,
                if(n > 0 AND words[n - 1].token NOT RLIKE '[0-9]',
                   (word.x - words[n - 1].x) / (length(words[n - 1].token) + 1),
                   NULL) AS pitch)))""",
     )
     prose = steps.groupBy("file_path").agg(F.expr("percentile(round(pitch, 1), 0.1) AS prose_pitch"))
-    return join_lookup(steps, prose, ["file_path"]).where(f"pitch IS NULL OR pitch > {_RUN_ON_PITCH} * prose_pitch")
+    run_on = F.expr(f"coalesce(pitch <= {_RUN_ON_PITCH} * prose_pitch, false) AS run_on")
+    counted = join_lookup(steps, prose, ["file_path"]).groupBy("file_path", "x", "x_before", run_on)
+    return counted.agg(F.expr("count(*) AS words"))
 
 
-def _cuts_of_lines(lines: DataFrame) -> DataFrame:
-    """A column is a narrow band in which a cell starts on most lines.
+def _cuts_at_bands(steps: DataFrame) -> DataFrame:
+    """The cuts before narrow ``bands`` in which a cell starts on most lines.
 
-    Starts are counted per point of page width first, so the windows see at most a few hundred
-    rows of any document. Rare positions are ignored, or stray words would bridge two columns.
+    Rare positions are ignored, or stray words would bridge two columns.
     """
     document = "PARTITION BY file_path"
     return (
-        _cell_starts(lines)
-        .groupBy("file_path", F.expr("double(floor(x)) AS x"))
-        .agg(F.expr("count(*) AS starts"))
+        steps.where("NOT run_on")
+        .groupBy("file_path", "x")
+        .agg(F.expr("sum(words) AS starts"))
         .selectExpr("*", f"starts >= {_LEAST_POSITION_SUPPORT} * max(starts) OVER ({document}) AS common")
         .where("common")
         .selectExpr("*", f"x - lag(x) OVER ({document} ORDER BY x) > {_COLUMN_SLACK} AS after_gap")
         .selectExpr("*", f"count_if(after_gap) OVER ({document} ORDER BY x) AS band")
+        .selectExpr("*", f"starts >= {_LEAST_EDGE_SUPPORT} * max(starts) OVER ({document}, band) AS usual")
         .groupBy("file_path", "band")
-        .agg(F.expr(f"min(x) - {_COLUMN_SLACK} / 2 AS x"), F.expr("sum(starts) AS starts"))
+        .agg(
+            F.expr(f"min(x) FILTER (WHERE usual) - {_COLUMN_SLACK} / 2 AS x"),
+            F.expr("max(x) FILTER (WHERE usual) - min(x) FILTER (WHERE usual) AS width"),
+            F.expr("sum(starts) AS starts"),
+        )
         .selectExpr("*", f"starts / max(starts) OVER ({document}) AS support")
         .where(f"support >= {_LEAST_COLUMN_SUPPORT} AND starts > 1")
-        .selectExpr("file_path", f"row_number() OVER ({document} ORDER BY x) - 1 AS cut_no", "x", "support")
-        .where("cut_no > 0")
+        .selectExpr("*", f"width <= {_COLUMN_SLACK} AND support >= {_FIRM_SUPPORT} AS firm")
+        .transform(_inner_edges, "x, support, firm", "bands")
+    )
+
+
+def _heading_words(lines: DataFrame, layout: PageLayout) -> DataFrame:
+    """The ``start`` of each word in a document's first line that names both UPC and facings.
+
+    The later words of the layout's own headings are left out, since they are known to open no column.
+    """
+    upc, facings, description = (
+        heading.split() for heading in (layout.upc_heading, layout.facings_heading, layout.description_heading)
+    )
+    required = F.lit(upc + facings).cast("array<string>")
+    joined = F.lit([" ".join(pair) for heading in (upc, facings, description) for pair in pairwise(heading)])
+    with_word_before = F.expr("concat_ws(' ', get(words, n - 1).token, word.token)")
+    return (
+        lines.where(F.size(F.array_except(required, F.expr("transform(words, word -> trim(word.token))"))) == 0)
+        .groupBy("file_path")
+        .agg(F.expr(f"min_by(words, {READING_ORDER}) AS words"))
+        .selectExpr("file_path", _placed_words(cell="0"))
+        .selectExpr("*", "posexplode(words) AS (n, word)")
+        .where(~F.array_contains(joined.cast("array<string>"), with_word_before))
+        .selectExpr("file_path", "double(floor(word.x)) AS start")
+        .distinct()
     )
+
+
+def _cuts_at_headings(words: DataFrame, steps: DataFrame) -> DataFrame:
+    """The cuts before ``headings``, each with the heading's ``start`` and that of the one ``before``.
+
+    A word that starts flush with a heading does not run across its edge, however closely it follows.
+    """
+    document = "PARTITION BY file_path"
+    edges = words.selectExpr("*", f"start - {_COLUMN_SLACK} / 2 AS edge")
+    edges = edges.selectExpr("*", f"lead(edge, 1, double('inf')) OVER ({document} ORDER BY edge) AS next_edge")
+    return (
+        join_lookup(steps, edges, ["file_path"])
+        .where("x >= edge AND (x_before IS NULL OR x_before < edge)")
+        .groupBy("file_path", "start", "edge")
+        .agg(
+            F.expr("sum(if(run_on AND abs(x - start) > 1, words, 0)) / sum(words) AS crossings"),
+            F.expr("sum(if(x < next_edge, words, 0)) AS filled"),
+        )
+        .where(f"crossings <= {_MOST_CROSSINGS}")
+        .selectExpr(
+            "file_path",
+            "edge AS x",
+            f"try_divide(filled, max(filled) OVER ({document})) AS support",
+            "start",
+            f"lag(start) OVER ({document} ORDER BY start) AS before",
+        )
+        .transform(_inner_edges, "x, support, start, before", "headings")
+    )
+
+
+def _inner_edges(columns: DataFrame, fields: str, name: str) -> DataFrame:
+    """Each document's columns as a sorted array, without the first, whose left edge cuts nothing."""
+    gathered = columns.groupBy("file_path").agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS edges"))
+    return gathered.where("size(edges) > 1").selectExpr("file_path", f"slice(edges, 2, size(edges)) AS {name}")

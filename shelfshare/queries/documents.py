@@ -49,6 +49,16 @@ def extract_placements_guessing_cuts(spark: SparkSession, data_dir: str) -> Data
     return extraction.extract_placements(chain, OutputFolder.scratch(spark, "placements"))
 
 
+def foreign_layout_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column boundaries of the documents that partners print in layouts of their own."""
+    return grid.guess_cuts(_foreign_layouts(spark, data_dir).pog_tokens)
+
+
+def foreign_layout_placements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed shelf placements of those documents. Refused files and lines are quarantined."""
+    return extraction.extract_placements(_foreign_layouts(spark, data_dir), OutputFolder.scratch(spark, "placements"))
+
+
 def extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses at each cleaning step, to spot wrong cuts or missing articles."""
     chain = Chain(spark, data_dir)
@@ -72,3 +82,8 @@ def pdf_scraping_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreadable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered PDF files that give no words and must be asked for again, with the reason."""
     return decode_documents(Chain(spark, data_dir).pog_files).unreadable
+
+
+def _foreign_layouts(spark: SparkSession, data_dir: str) -> Chain:
+    words = {"pog_tokens": f"{data_dir}/layout_tokens.parquet"}
+    return Chain(spark, data_dir, Settings(page=PageLayout(guess_cuts=True)), words)
