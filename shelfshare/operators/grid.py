@@ -147,10 +147,11 @@ def _split_at_own_cuts(lines: DataFrame, layout: PageLayout) -> DataFrame:
 def _cuts_of_lines(lines: DataFrame, layout: PageLayout) -> DataFrame:
     """Each document's ``cuts`` from left to right, as an array of ``x, support``."""
     steps = materialize(_steps(lines))
-    # A band without a heading is believed only if all are firm: the heading line has then lost a word.
-    bands_fit = """
-        forall(headings, heading -> exists(bands, band -> band.x > heading.before AND band.x <= heading.start))
-        AND (size(bands) = size(headings) OR forall(bands, band -> band.firm))"""
+    has_band = "exists(bands, band -> band.x > heading.before AND band.x <= heading.start)"
+    # A firm band without a heading means that the heading line has lost a word.
+    is_column = f"band.firm OR exists(headings, heading -> abs(heading.x - band.x) <= {_COLUMN_SLACK})"
+    bands_fit = f"""forall(headings, heading -> {has_band})
+        AND (size(bands) = size(headings) OR forall(bands, band -> {is_column}))"""
     own_heading = "array_min(filter(headings, heading -> heading.start >= band.x).x)"
     by_bands = f"transform(bands, band -> struct(least(band.x, {own_heading}) AS x, band.support AS support))"
     by_headings = "transform(headings, heading -> struct(heading.x AS x, heading.support AS support))"
@@ -203,7 +204,7 @@ def _cuts_at_bands(steps: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"starts / max(starts) OVER ({document}) AS support")
         .where(f"support >= {_LEAST_COLUMN_SUPPORT} AND starts > 1")
-        .selectExpr("*", f"width <= {_COLUMN_SLACK} AND support >= {_FIRM_SUPPORT} AS firm")
+        .selectExpr("*", f"width <= 2 * {_COLUMN_SLACK} AND support >= {_FIRM_SUPPORT} AS firm")
         .transform(_inner_edges, "x, support, firm", "bands")
     )
 
