@@ -150,12 +150,13 @@ def _cuts_of_lines(lines: DataFrame, layout: PageLayout) -> DataFrame:
     has_band = "exists(bands, band -> band.x > heading.before AND band.x <= heading.start)"
     # A firm band without a heading means that the heading line has lost a word.
     is_column = f"band.firm OR exists(headings, heading -> abs(heading.x - band.x) <= {_COLUMN_SLACK})"
-    bands_fit = f"""forall(headings, heading -> {has_band})
-        AND (size(bands) = size(headings) OR forall(bands, band -> {is_column}))"""
+    believed = f"if(headings IS NULL OR size(bands) = size(headings), bands, filter(bands, band -> {is_column}))"
+    bands_fit = f"forall(headings, heading -> {has_band})"
     own_heading = "array_min(filter(headings, heading -> heading.start >= band.x).x)"
     by_bands = f"transform(bands, band -> struct(least(band.x, {own_heading}) AS x, band.support AS support))"
     by_headings = "transform(headings, heading -> struct(heading.x AS x, heading.support AS support))"
     both = _cuts_at_bands(steps).join(_cuts_at_headings(_heading_words(lines, layout), steps), "file_path", "full")
+    both = both.withColumn("bands", F.expr(believed))
     return both.selectExpr("file_path", f"if(headings IS NULL OR {bands_fit}, {by_bands}, {by_headings}) AS cuts")
 
 
