@@ -211,9 +211,10 @@ def _cuts_at_bands(steps: DataFrame) -> DataFrame:
 
 
 def _heading_words(lines: DataFrame, layout: PageLayout) -> DataFrame:
-    """The ``start`` of each word in a document's first line that names both UPC and facings.
+    """The ``start`` of each word in a document's usual line that names both UPC and facings.
 
-    The later words of the layout's own headings are left out, since they are known to open no column.
+    Pages repeat that line, and any copy may have lost a word. So its most frequent wording counts, and of equally
+    frequent ones the fullest. The later words of the layout's own headings are left out, since they open no column.
     """
     upc, facings, description = (
         heading.split() for heading in (layout.upc_heading, layout.facings_heading, layout.description_heading)
@@ -223,9 +224,11 @@ def _heading_words(lines: DataFrame, layout: PageLayout) -> DataFrame:
     with_word_before = F.expr("concat_ws(' ', get(words, n - 1).token, word.token)")
     return (
         lines.where(F.size(F.array_except(required, F.expr("transform(words, word -> trim(word.token))"))) == 0)
+        .selectExpr("file_path", f"{READING_ORDER} AS place", _placed_words(cell="0"))
+        .groupBy("file_path", F.col("words.token"))
+        .agg(F.expr("min_by(words, place) AS words"), F.expr("count(*) AS copies"), F.expr("min(place) AS place"))
         .groupBy("file_path")
-        .agg(F.expr(f"min_by(words, {READING_ORDER}) AS words"))
-        .selectExpr("file_path", _placed_words(cell="0"))
+        .agg(F.expr("max_by(words, struct(copies, size(words), -place)) AS words"))
         .selectExpr("*", "posexplode(words) AS (n, word)")
         .where(~F.array_contains(joined.cast("array<string>"), with_word_before))
         .selectExpr("file_path", "double(floor(word.x)) AS start")
