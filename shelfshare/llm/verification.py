@@ -8,7 +8,7 @@ therefore never listed:
    family in linear time.
 2. A hub's matching and other sets form two *sides*. A set visits each side with which it still shares
    a group, once, however many groups that are. Sides and their visitors are cut into tiles of bounded
-   size, and a tile verifies the pairs that share a group and are not yet connected.
+   size, and a tile measures its overlaps as a product of incidence matrices.
 
 The second step takes time in proportion to the candidate pairs that are alike without being similar.
 """
@@ -23,13 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfshare.llm.arrays import from_lists, lookup, offsets_of, owners_of, ranges
+from shelfshare.llm.arrays import from_lists, owners_of, runs
 from shelfshare.operators.joins import join_lookup
 from shelfshare.workspace import store
 
 # Either edge of a tile has about this many shingles, and no more than about this many sets.
 TILE_SHINGLES = 2**19
 TILE_SETS = 256
+# An incidence matrix has at most this many cells, few enough for sums over a row to be exact as 32-bit floats.
+MATRIX_CELLS = 2**22
 
 
 def verified_links(candidates: DataFrame, threshold: Fraction) -> DataFrame:
@@ -42,7 +44,7 @@ def verified_links(candidates: DataFrame, threshold: Fraction) -> DataFrame:
     to_hubs = placed.where("matches").select(F.col("text_id").alias("a"), F.col("hub").alias("b"))
 
     def on_tile(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, threshold)
+        return _spanning_links(tile, threshold)
 
     tiles = _tiles(placed, sets).groupBy("side", "tile_row", "tile_column")
     return to_hubs.unionByName(tiles.applyInArrow(on_tile, "a bigint, b bigint"))
@@ -88,8 +90,7 @@ def _tiles(placed: DataFrame, sets: DataFrame) -> DataFrame:
         F.expr("ceil(sum(load) FILTER (WHERE NOT visitor))").alias("tile_rows"),
         F.expr("ceil(sum(load) FILTER (WHERE visitor))").alias("tile_columns"),
     )
-    seated = join_lookup(seats, store(grids.where("tile_columns > 0")), ["side"])
-    seated = seated.join(placed.select("text_id", "groups"), "text_id").join(sets, "text_id")
+    seated = join_lookup(seats, store(grids.where("tile_columns > 0")), ["side"]).join(sets, "text_id")
 
     def lines(count: str, in_all: Column) -> Column:
         own = F.array(F.pmod(F.xxhash64("text_id"), count))
@@ -100,37 +101,52 @@ def _tiles(placed: DataFrame, sets: DataFrame) -> DataFrame:
     return seated.drop("load", "tile_rows", "tile_columns")
 
 
-def _links_in_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """A spanning forest of the similar pairs of a visitor and a resident that share a group."""
-    text_id, visitor = tile["text_id"].to_numpy(), tile["visitor"].to_numpy()
-    at_home = pc.equal(tile["home"], tile["side"]).to_numpy()
-    hashes, sizes = from_lists(tile["shingles"])
-    vocabulary, shingles = np.unique(hashes, return_inverse=True)
-    groups, group_counts = from_lists(tile["groups"])
-    set_starts, group_starts = offsets_of(sizes), offsets_of(group_counts)
-
-    holders = owners_of(group_counts)
-    postings = np.flatnonzero(~visitor[holders])
-    postings = postings[np.argsort(groups[postings])]
-    posted_groups, posted_rows = groups[postings], holders[postings]
-
-    component, marked, links = text_id.copy(), np.zeros(len(vocabulary), bool), []
-    for row in np.flatnonzero(visitor):
-        shares_group = np.zeros(len(text_id), bool)
-        shares_group[posted_rows[lookup(posted_groups, groups[group_starts[row] : group_starts[row + 1]])]] = True
-        if at_home[row]:
-            shares_group &= text_id < text_id[row]
-        sizes_allow = _similar(np.minimum(sizes, sizes[row]), sizes + sizes[row], threshold)
-        others = np.flatnonzero(shares_group & sizes_allow & (component != component[row]))
-        if not len(others):
-            continue
-        own = shingles[set_starts[row] : set_starts[row + 1]]
-        marked[own] = True
-        in_common = marked[shingles[ranges(set_starts[others], sizes[others])]]
-        marked[own] = False
-        common = np.add.reduceat(in_common, offsets_of(sizes[others])[:-1], dtype=np.int64)
-        similar = others[_similar(common, sizes[others] + sizes[row], threshold)]
-        joined, firsts = np.unique(component[similar], return_index=True)
-        links += [(text_id[row], other) for other in text_id[similar[firsts]]]
+def _spanning_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """A spanning forest of a tile's similar pairs."""
+    text_id = tile["text_id"].to_numpy()
+    visitors, residents = _similar_pairs(tile, threshold)
+    component, links = text_id.copy(), []
+    for at, count in zip(*runs(visitors)):
+        row, similar = visitors[at], residents[at : at + count]
+        apart = similar[component[similar] != component[row]]
+        joined, firsts = np.unique(component[apart], return_index=True)
+        links += [(text_id[row], other) for other in text_id[apart[firsts]]]
         component[np.isin(component, joined)] = component[row]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+
+def _similar_pairs(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each visitor and resident that are similar, in order of visitor.
+
+    Two sets of one side visit each other, so only the visit of the later one counts.
+    """
+    text_id, visitor = tile["text_id"].to_numpy(), tile["visitor"].to_numpy()
+    visitors, residents = np.flatnonzero(visitor), np.flatnonzero(~visitor)
+    shingles = tile["shingles"].combine_chunks()
+    _, sizes = from_lists(shingles)
+    common = _overlaps(shingles.take(visitors), shingles.take(residents))
+    away = pc.not_equal(tile["home"], tile["side"]).to_numpy()
+    counts = away[visitors, None] | (text_id[residents] < text_id[visitors, None])
+    rows, columns = np.nonzero(counts & _similar(common, sizes[visitors, None] + sizes[residents], threshold))
+    return visitors[rows], residents[columns]
+
+
+def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """How many elements each left set has in common with each right one."""
+    shared = np.intersect1d(left.flatten(), right.flatten())
+    width = max(MATRIX_CELLS // max(len(left), len(right)), 1)
+    common = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, len(shared), width):
+        strip = shared[start : start + width]
+        common += (_incidence(left, strip) @ _incidence(right, strip).T).astype(np.int64)
+    return common
+
+
+def _incidence(sets: pa.ListArray, strip: np.ndarray) -> np.ndarray:
+    """A row per set, with a 1 for each element of the sorted ``strip`` that it holds."""
+    elements, sizes = from_lists(sets)
+    columns = np.searchsorted(strip, elements)
+    held = strip.take(columns, mode="clip") == elements
+    matrix = np.zeros((len(sets), len(strip)), np.float32)
+    matrix[owners_of(sizes)[held], columns[held]] = 1
+    return matrix
