@@ -36,20 +36,33 @@ def remove_common_lines(
     """
     if batches < 1:
         raise ValueError("there must be at least one batch")
-    document = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
+    origin = {
+        unused_name(docs, "document"): F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)),
+        unused_name(docs, "text_hash"): F.hash("text"),
+    }
     hashes = text_function(partial(_line_hashes, min_length), "array<binary>")
-    lines = store(docs.select(document.alias("document"), F.explode(hashes("text")).alias("hash")))
-    repeats = store(lines.join(_first_holders(lines, batches, fanout), ["hash", "document"], "left_anti").distinct())
-    common = repeats.groupBy("hash").count().where(F.col("count") + 1 >= min_documents)
-    unwanted = join_lookup(repeats, common, ["hash"], "left_semi").groupBy("document").agg(F.collect_list("hash"))
+    lines = store(docs.select(*origin.values(), F.explode(hashes("text"))).toDF("document", "text_hash", "hash"))
+    unwanted = _unwanted_lines(lines, _first_holders(lines, batches, fanout), min_documents)
 
-    key, found = unused_name(docs, "document"), unused_name(docs, "found")
-    rows = docs.withColumn(key, document).join(unwanted.toDF(key, found), key, "left")
+    found = unused_name(docs, "found")
+    rows = docs.withColumns(origin).join(unwanted.toDF(*origin, found), list(origin), "left")
     drop = text_function(_drop_lines, "n_lines bigint, n_dropped bigint, kept_text binary")
-    rows = with_fields(rows, drop("text", found)).drop(key, found)
+    rows = with_fields(rows, drop("text", found)).drop(*origin, found)
     return rows.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
+def _unwanted_lines(lines: DataFrame, first_holders: DataFrame, min_documents: int) -> DataFrame:
+    """For each ``document`` and ``text_hash``, the hashes of the lines to drop.
+
+    The lists are per text, since any number of rows may share an id or have none. They are stored, because
+    a join that follows an aggregation by its own key cannot split a much repeated row over several tasks.
+    """
+    repeats = store(lines.join(first_holders, ["hash", "document"], "left_anti").distinct())
+    later_holders = repeats.groupBy("hash").agg(F.count_distinct("document").alias("holders"))
+    unwanted = join_lookup(repeats, later_holders.where(F.col("holders") + 1 >= min_documents), ["hash"], "left_semi")
+    return store(unwanted.groupBy("document", "text_hash").agg(F.collect_list("hash").alias("hashes")))
+
+
 def _first_holders(lines: DataFrame, batches: int, fanout: int) -> DataFrame:
     """Each ``hash`` with the largest ``document`` that has it."""
     cuts = F.percentile_approx("document", [number / batches for number in range(batches)])

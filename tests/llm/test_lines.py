@@ -7,7 +7,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from shelfshare.llm.lines import remove_common_lines
+from shelfshare.llm.lines import _drop_lines, remove_common_lines
 from shelfshare.llm.sorted_runs import SortedRuns
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, in_order, odd_documents
@@ -56,6 +56,18 @@ def test_odd_rows_and_the_edges_of_the_key(spark):
     assert_as_defined(spark, odd_documents() + rows)
 
 
+def test_a_row_is_sent_only_its_own_lines_however_many_rows_share_its_id(spark, monkeypatch):
+    def drop_at_most_one(texts, unwanted, drop=_drop_lines):
+        if max(unwanted.value_lengths().fill_null(0).to_pylist()) > 1:
+            raise ValueError("a row was sent the lines of other rows")
+        return drop(texts, unwanted)
+
+    monkeypatch.setattr("shelfshare.llm.lines._drop_lines", drop_at_most_one)
+    rows = [(doc_id, f"three documents have line {n}\nown") for doc_id in (None, 7, 8) for n in range(50)]
+    rows += [(doc_id, f"many rows of two documents have this\n{n}") for doc_id in (7, 8) for n in range(5)]
+    assert_as_defined(spark, rows, batches=2)
+
+
 def test_runs_are_sorted_levelled_and_never_shuffled(spark):
     tables_before = spark.catalog.listTables()
     with SortedRuns(spark, buckets=3, fanout=2) as seen:
