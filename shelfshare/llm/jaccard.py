@@ -14,7 +14,7 @@ from shelfshare.llm.corpus import Corpus
 from shelfshare.llm.frames import text_function, unused_name
 from shelfshare.llm.partenum import PartEnum, rarest_groups
 from shelfshare.llm.shared_keys import Keys, exchange_for, find_shared
-from shelfshare.llm.verification import verified_links
+from shelfshare.llm.verification import link_counts, verified_links
 from shelfshare.llm.words import shingle_sets
 from shelfshare.operators.joins import join_lookup
 from shelfshare.workspace import store
@@ -47,11 +47,33 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words
     return corpus.without(_first_of_component(corpus, threshold, shingle_words).where("row_key != first"))
 
 
-def _first_of_component(corpus: Corpus, threshold: float, shingle_words: int) -> DataFrame:
-    """For the ``row_key`` of each document with words, that of the ``first`` document in its component."""
+def count_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
+    """Add ``n_links``, the number of other rows that ``group_near_duplicates`` links directly with this one.
+
+    Exact copies and repeated rows count, whatever their ``doc_id``. A null text or one without words has 0.
+
+    Exact copies cost nothing and no pair is listed, but every two near copies are compared. So unlike
+    grouping, this takes time in proportion to the square of the largest family of different texts.
+    """
+    exact, corpus = _exact_threshold(threshold, shingle_words), Corpus(docs)
+    copies = corpus.catalogue.where("representative").select("text_id", "copies")
+    to_other_texts = link_counts(_candidates(corpus, PartEnum(exact), shingle_words), copies, exact)
+    counted = join_lookup(corpus.catalogue, to_other_texts, ["text_id"], "left").selectExpr(
+        "row_key", "if(has_words, copies - 1, 0) + coalesce(n_links, 0) AS n_links"
+    )
+    found = unused_name(docs, "found")
+    return corpus.annotate(counted, found).withColumn("n_links", F.col(found)["n_links"]).drop(found)
+
+
+def _exact_threshold(threshold: float, shingle_words: int) -> Fraction:
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
-    exact = Fraction(threshold).limit_denominator(10**6)
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _first_of_component(corpus: Corpus, threshold: float, shingle_words: int) -> DataFrame:
+    """For the ``row_key`` of each document with words, that of the ``first`` document in its component."""
+    exact = _exact_threshold(threshold, shingle_words)
     roots = connected_components(verified_links(_candidates(corpus, PartEnum(exact), shingle_words), exact))
     members = join_lookup(corpus.catalogue.where("has_words"), roots.toDF("text_id", "root"), ["text_id"], "left")
     members = members.select("row_key", F.coalesce("root", "text_id").alias("root"))

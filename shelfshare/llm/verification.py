@@ -50,6 +50,25 @@ def verified_links(candidates: DataFrame, threshold: Fraction) -> DataFrame:
     return to_hubs.unionByName(tiles.applyInArrow(on_tile, "a bigint, b bigint"))
 
 
+def link_counts(candidates: DataFrame, copies: DataFrame, threshold: Fraction) -> DataFrame:
+    """``text_id`` and ``n_links``, the sum of the ``copies`` of all other candidates that are similar to it.
+
+    A hub settles nothing here, so every pair that shares a group is measured. Only sums leave a tile.
+    """
+    sets = candidates.select("text_id", "shingles")
+    sizes = sets.select("text_id", F.size("shingles").alias("size"), F.lit(False).alias("matches"))
+    placed = store(_choose_hubs(candidates).join(sizes, "text_id"))
+
+    def on_tile(tile: pa.Table) -> pa.Table:
+        ends, n_links = np.stack(_similar_pairs(tile, threshold)), np.zeros(tile.num_rows, np.int64)
+        np.add.at(n_links, ends, tile["copies"].to_numpy()[ends[::-1]])
+        return pa.table({"text_id": tile["text_id"], "n_links": n_links})
+
+    tiles = _tiles(placed, sets.join(copies, "text_id")).groupBy("side", "tile_row", "tile_column")
+    counted = tiles.applyInArrow(on_tile, "text_id bigint, n_links bigint")
+    return counted.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
+
+
 def _similar[T: (Column, np.ndarray)](common: T, total: T, threshold: Fraction) -> T:
     """The Jaccard test in whole numbers, from the size of the intersection and the sum of both sizes."""
     return common * threshold.denominator >= (total - common) * threshold.numerator

@@ -14,7 +14,7 @@ Document = tuple[int | None, str | None]
 CLASHING_NAMES = [
     *"row_key row_key_ text_id copies copy found result digest size first root group hash text_hash document count".split(),
     *"row draw source rank target offset cuts shard Slot features quality Score predicted labels original".split(),
-    *"n_words n_lines kept_text component_id n_shingles leaks contaminated token_ids item_id".split(),
+    *"n_words n_lines kept_text component_id n_shingles n_links leaks contaminated token_ids item_id".split(),
     "a.b",
     "two `words`",
 ]

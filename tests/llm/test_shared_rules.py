@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfshare.llm.bpe import BytePairCodec, tokenize
 from shelfshare.llm.decontamination import find_contamination
-from shelfshare.llm.jaccard import group_near_duplicates
+from shelfshare.llm.jaccard import count_near_duplicates, group_near_duplicates
 from shelfshare.llm.licenses import scan_licenses
 from shelfshare.llm.lines import remove_common_lines
 from shelfshare.llm.quality import score_quality, train_quality_model
@@ -19,6 +19,7 @@ from tests.llm.corpora import CLASHING_NAMES, documents, prose, text
 OPERATORS = {
     "repeats": remove_repeats,
     "near_duplicates": group_near_duplicates,
+    "links": count_near_duplicates,
     "shards": lambda docs: assign_shards(docs, 2),
     "quality": lambda docs: score_quality(docs, train_quality_model(docs, docs.withColumn("quality", docs.doc_id % 2))),
     "licenses": scan_licenses,
