@@ -41,7 +41,9 @@ def remove_common_lines(
         unused_name(docs, "text_hash"): F.hash("text"),
     }
     hashes = text_function(partial(_line_hashes, min_length), "array<binary>")
-    lines = store(docs.select(*origin.values(), F.explode(hashes("text"))).toDF("document", "text_hash", "hash"))
+    # In one projection with the explode, the whole text would be hashed again for each of its lines.
+    hashed = docs.select(*origin.values(), hashes("text")).toDF("document", "text_hash", "hashes")
+    lines = store(hashed.select("document", "text_hash", F.explode("hashes").alias("hash")))
     unwanted = _unwanted_lines(lines, _first_holders(lines, batches, fanout), min_documents)
 
     found = unused_name(docs, "found")
