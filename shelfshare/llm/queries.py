@@ -7,6 +7,7 @@ compared without moving the corpus.
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,16 +17,20 @@ from shelfshare.llm.additive_model import AdditiveModel
 from shelfshare.llm.bpe import BytePairCodec, read_ranks
 from shelfshare.llm.decontamination import find_contamination
 from shelfshare.llm.frames import text_bytes, with_fields
+from shelfshare.llm.infilling import fill_in_middle, restore
 from shelfshare.llm.jaccard import group_near_duplicates
 from shelfshare.llm.licenses import scan_licenses
 from shelfshare.llm.lines import remove_common_lines
+from shelfshare.llm.manifest import Manifest
 from shelfshare.llm.quality import score_quality, train_quality_model
 from shelfshare.llm.search import quantize, top_inner_products
 from shelfshare.llm.sharding import assign_shards
 from shelfshare.llm.substrings import remove_repeats
 from shelfshare.llm.url_rules import site_rule
 from shelfshare.llm.urls import judge_urls
+from shelfshare.llm.warc import read_archives, resolve_revisits, write_archives
 from shelfshare.sources.inputs import Schema, read_input
+from shelfshare.workspace import new_folder
 
 TABLES: dict[str, Schema] = {
     "documents": {"doc_id": "bigint", "text": "string"},
@@ -117,9 +122,45 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The needed columns of one of ``TABLES``."""
-    return read_input(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+def merkle_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the corpus's manifest, and a drill that shows the manifest to catch tampering.
+
+    For the drill, a fifth of the documents are offered with A-Z lower-cased. Those that this changes fail.
+    """
+    docs = read_table(spark, data_dir, "documents", source="string", lang="string", n_chars="bigint")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    offered = docs.withColumn("text", F.when(_id_checksum() % 5 == 0, lowered).otherwise(F.col("text")))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    checked = Manifest.build(docs, arity=16).verify(offered).withColumn("proof_sha256", F.sha2(siblings, 256))
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as it comes back from web archives that hold a payload once. Gaps go to ``quarantine`` beside them."""
+    folder = new_folder(spark, "web-archives")
+    write_archives(read_table(spark, data_dir, "pages", html="string"), f"{folder}/archives", min_revisit_bytes=0)
+    salvage = read_archives(spark, f"{folder}/archives")
+    salvage.gaps.write.parquet(f"{folder}/quarantine")
+    pages = resolve_revisits(salvage.records)
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example, and the text that is rebuilt from that example."""
+    return fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, **further: str) -> DataFrame:
+    """The usual columns of one of ``TABLES``, and ``further`` ones with their types."""
+    return read_input(spark, f"{data_dir}/{name}.parquet", {**TABLES[name], **further})
 
 
 def quality_model(docs: DataFrame, data_dir: str) -> AdditiveModel:
@@ -136,4 +177,8 @@ def multilingual_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
 
 
 def _held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    return (_id_checksum() % 3).eqNullSafe(1)
+
+
+def _id_checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))

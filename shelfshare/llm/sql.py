@@ -69,3 +69,85 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (WHERE dropped) AS n_dropped
     sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (WHERE NOT dropped), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+# The CRC-32 of a row's decimal id, bit by bit. The constants are all ones and the reversed polynomial.
+_ID_CHECKSUM = """xor(4294967295, list_reduce(
+    flatten(list_transform(string_split(doc_id::VARCHAR, ''),
+        lambda digit: list_transform(range(8), lambda place: (ascii(digit) >> place) & 1))),
+    lambda crc, low: xor(crc >> 1, 3988292384 * (xor(crc, low) & 1)), 4294967295))"""
+_FRAMED = " || ".join(
+    f"coalesce(strlen({field}::VARCHAR) || ':' || {field}, '-')"
+    for field in ("doc_id", "source", "lang", "n_chars", "{text}")
+)
+# Every row climbs its {tree} from {start}, gathering its siblings. A row is at the root once ``width`` is 1.
+_CLIMB = """
+    SELECT {tree} AS tree, id, digest, digest AS node, offered AS folded, '' AS siblings,
+        row_number() OVER (PARTITION BY {tree} ORDER BY id NULLS FIRST) - 1 AS place,
+        count(*) OVER (PARTITION BY {tree}) AS width, []::STRUCT(l VARCHAR, r VARCHAR)[] AS steps
+    FROM {start}
+    UNION ALL
+    SELECT tree, id, digest, sha256(run), sha256(l || folded || r), siblings || l || r, place // 16,
+        (width + 15) // 16, list_append(steps, struct_pack(l, r))
+    FROM (
+        SELECT climber.*, run, left(run, 64 * (place % 16)) AS l, substr(run, 64 * (place % 16) + 65) AS r
+        FROM {name} climber JOIN (
+            SELECT tree, place // 16 AS parent, string_agg(node, '' ORDER BY place) AS run
+            FROM (SELECT DISTINCT tree, place, node FROM {name}) GROUP BY ALL
+        ) runs ON runs.tree IS NOT DISTINCT FROM climber.tree AND parent = place // 16
+        WHERE width > 1
+    )"""
+
+MANIFEST_WITH_TAMPERING_DRILL = f"""
+WITH RECURSIVE leaves AS (
+    SELECT doc_id AS id, source, sha256({_FRAMED.format(text="text")}) AS digest,
+        if({_ID_CHECKSUM} % 5 = 0, sha256({_FRAMED.format(text=_LOWER.format("text"))}), digest) AS offered
+    FROM documents
+),
+below AS ({_CLIMB.format(name="below", start="leaves", tree="source")}),
+subroots AS (SELECT DISTINCT tree AS id, node AS digest, node AS offered FROM below WHERE width = 1),
+crown AS ({_CLIMB.format(name="crown", start="subroots", tree="''::VARCHAR")})
+SELECT below.id AS doc_id, below.digest AS leaf, below.node AS subroot, crown.node AS root,
+    sha256(below.siblings || crown.siblings) AS proof_sha256,
+    list_reduce(list_transform(crown.steps, lambda step: step.l || '*' || step.r),
+        lambda so_far, step: sha256(replace(step, '*', so_far)), below.folded) AS folded_root,
+    folded_root = root AS verified
+FROM below JOIN crown ON crown.id IS NOT DISTINCT FROM below.tree WHERE below.width = 1 AND crown.width = 1
+"""
+
+ARCHIVED_PAGES = """
+WITH hashed AS (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS digits,
+        nullif(min(page_id) OVER (PARTITION BY payload), page_id) AS refers_to
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+SELECT page_id, payload_bytes,
+    array_to_string(list_transform(range(32), lambda n: substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567',
+        1 + ((('0x' || substr(digits, n // 8 * 10 + 1, 10))::BIGINT >> (35 - n % 8 * 5)) & 31), 1)), ''
+    ) AS payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM hashed
+"""
+
+INFILLING_EXAMPLES = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[A-Za-z]+|[^A-Za-z]') AS units,
+        len(units) AS n,
+        list_transform(range(4), lambda i: ('0x' || substr(sha256('1:' || doc_id), 8 * i + 1, 8))::BIGINT) AS h
+    FROM documents
+),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+             WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+        coalesce(array_to_string(units[1:low], ''), '') AS head,
+        coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(units[high + 1:n], ''), '') AS tail
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                     WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle ELSE body END) AS output_sha256,
+    sha256(body) AS restored_sha256
+FROM cut
+"""

@@ -10,6 +10,9 @@ STATEMENTS = {
     queries.jaccard_join: sql.NEAR_DUPLICATE_GROUPS,
     queries.top_k_search: sql.HIGHEST_INNER_PRODUCTS,
     queries.line_dedup: sql.TEXTS_WITHOUT_COMMON_LINES,
+    queries.merkle_manifest: sql.MANIFEST_WITH_TAMPERING_DRILL,
+    queries.warc_round_trip: sql.ARCHIVED_PAGES,
+    queries.infilling_examples: sql.INFILLING_EXAMPLES,
 }
 
 

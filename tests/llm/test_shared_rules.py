@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfshare.llm.bpe import BytePairCodec, tokenize
 from shelfshare.llm.decontamination import find_contamination
+from shelfshare.llm.infilling import fill_in_middle
 from shelfshare.llm.jaccard import count_near_duplicates, group_near_duplicates
 from shelfshare.llm.licenses import scan_licenses
 from shelfshare.llm.lines import remove_common_lines
@@ -26,6 +27,7 @@ OPERATORS = {
     "tokens": lambda docs: tokenize(docs, BytePairCodec({bytes([byte]): byte for byte in range(256)})),
     "contamination": lambda docs: find_contamination(docs, docs.withColumn("item_id", docs.doc_id)),
     "lines": remove_common_lines,
+    "infilling": fill_in_middle,
 }
 
 
