@@ -17,10 +17,10 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
 from shelfshare.llm.arrays import runs
-from shelfshare.llm.frames import shuffle_partitions
+from shelfshare.llm.frames import release_memory, shuffle_partitions
 
 PARCELS = "station int, fields int, records binary"
-BATCH_RECORDS = 2**20
+BATCH_RECORDS = 2**18
 # A batch is split into at most this many parcels, so that parcels stay large however many buckets there are.
 MAX_FANOUT = 4096
 # A task works through at most this many stations, one after the other.
@@ -61,7 +61,9 @@ class Exchange:
             parcels = self._relay(parcels, hop)
 
         def on_bucket(table: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([reduce(np.hstack(list(_unpack(table.to_batches()))))])
+            reduced = reduce(np.hstack(list(_unpack(table.to_batches()))))
+            release_memory()
+            return pa.Table.from_batches([reduced])
 
         return self._by_station(parcels).applyInArrow(on_bucket, schema)
 

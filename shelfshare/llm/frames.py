@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -34,12 +36,24 @@ def text_function(function: Callable[..., pa.Array], returns: DataType | str) ->
     def on_batch(*columns: pa.Array) -> pa.Array:
         texts, *others = columns
         parts = [function(texts[part].to_pylist(), *(other[part] for other in others)) for part in slices(texts)]
+        release_memory()
         return pa.concat_arrays(parts)
 
     udf = F.arrow_udf(on_batch, returns)
     return lambda text, *others: udf(text_bytes(text), *others)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps idle Python workers for later tasks, and their allocators would hold on to the most that
+    any earlier batch needed. An executor would then pay for the peaks of all its workers at once.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}

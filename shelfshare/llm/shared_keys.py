@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from shelfshare.llm.arrays import mix, ranges, runs
 from shelfshare.llm.corpus import Corpus
 from shelfshare.llm.exchange import PARCELS, Exchange, in_batches
-from shelfshare.llm.frames import shuffle_partitions, slices
+from shelfshare.llm.frames import release_memory, shuffle_partitions, slices
 
 # A bucket takes the fingerprints of about this much text.
 BUCKET_TEXT_BYTES = 8 * 2**20
@@ -64,6 +64,7 @@ def find_shared(
         found = (keys_of(batch[part]) for batch in batches for part in slices(batch["text"]))
         for records in in_batches(_address(keys, exchange.buckets) for keys in found):
             yield exchange.send(_spread_crowds(records, exchange.buckets), origin=int(records[-1].sum()))
+        release_memory()
 
     def reply(records: np.ndarray) -> pa.RecordBatch:
         shared = _shared(records)[: 4 if with_groups else 2]
