@@ -40,6 +40,8 @@ class PageLayout:
     upc_heading: str = "UPC#"
     facings_heading: str = "Fac..."
     description_heading: str = "Long Description"
+    # One task holds a PDF file while it cuts it into pages, so a larger one is set aside. This is Spark's own limit.
+    max_file_bytes: int = 2**31 - 1
 
     def __post_init__(self) -> None:
         if not self.cuts or list(self.cuts) != sorted(set(self.cuts)):
@@ -82,6 +84,12 @@ class TableSheet:
     headings: Mapping[str, str]
     header_row: int = 0
     skip_rows: tuple[int, ...] = ()
+    # The names of sheets that hold something else, such as notes. Any other sheet must have the headings.
+    skip_sheets: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        if isinstance(self.skip_sheets, str):
+            raise ValueError("skip_sheets must be a list of names, not one text")
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.config import BRAND_ALIASES, WIDTH_PATTERN
-from shelfshare.functions.numbers import finite, parse_width
+from shelfshare.functions.numbers import finite, parse_width, repeatable_sum
 from shelfshare.functions.text import brand_key, column_named
 from shelfshare.operators.joins import join_lookup
 from shelfshare.operators.shares import brand_share
@@ -48,15 +48,20 @@ def placement_space(placements: DataFrame, items: DataFrame) -> DataFrame:
     A UPC that the master lists several times counts once per listing. Adding up its widths first
     gives the same total as pairing every placement with every listing, without making the pairs.
     """
-    widths = items.where("brand IS NOT NULL").groupBy("upc", "brand").agg(F.expr("sum(width) AS width"))
-    return join_lookup(placements, widths, ["upc"]).selectExpr("dbkey", "brand", "facings * width AS space")
+    measured = join_lookup(placements, article_widths(items), ["upc"])
+    return measured.selectExpr("dbkey", "brand", "facings * width AS space")
+
+
+def article_widths(items: DataFrame) -> DataFrame:
+    """The summed ``width`` of each ``upc`` and ``brand`` in the item master."""
+    return items.where("brand IS NOT NULL").groupBy("upc", "brand").agg(repeatable_sum(F.col("width")).alias("width"))
 
 
 def total_space(parts: DataFrame) -> DataFrame:
     """Add up rows of ``dbkey, brand, space``. A brand with no known width is there with 0 inches."""
     return (
         parts.groupBy("dbkey", "brand")
-        .agg(F.expr("coalesce(sum(space), 0D) AS space"))
+        .agg(F.coalesce(repeatable_sum(F.col("space")), F.lit(0.0)).alias("space"))
         .withColumn("space_share", brand_share("space", ["dbkey"]))
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshare.operators.joins import join_lookup
-from shelfshare.sources.files import Location
+from shelfshare.sources.listing import hidden_files
 from shelfshare.workspace import materialize
 
 CSV_FILES = "*.[cC][sS][vV]"
@@ -49,8 +49,9 @@ def read_workbook_folders(spark: SparkSession, root: str) -> ExportedWorkbooks:
     counted = materialize(_counted_within_splits(lines))
     splits = materialize(_splits(counted))
     unclosed = splits.groupBy("file").agg(F.expr("max_by(ends_inside, split) AS open")).where("open")
+    hidden = hidden_files(spark, root, ".csv").selectExpr("replace(path, '%', '%25') AS file")
     unreadable = unclosed.select(*_sheet_of_file(), F.lit("unclosed_quote").alias("reason")).union(
-        Location(spark, root).hidden_files(".csv").select(*_sheet_of_file(), F.lit("hidden_name"))
+        hidden.select(*_sheet_of_file(), F.lit("hidden_name"))
     )
     readable = splits.select("*", *_sheet_of_file()).join(unreadable.select("workbook"), "workbook", "left_anti")
     rows = (

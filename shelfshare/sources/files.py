@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -27,21 +27,20 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def hidden_files(self, ending: str) -> DataFrame:
-        """The URI, as ``file``, of each file below this folder that Spark's readers pass over without a word.
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
-        They skip every file and folder whose name starts with ``_`` or ``.``. The ``._`` files that macOS
-        puts beside others hold no data and are not listed.
-        """
+    def hidden_files(self) -> set[str]:
+        """The files below a name that starts with ``_`` or ``.``. This is for file systems that tasks cannot list."""
         found, level = set(), ""
         while len(self._system.globStatus(self._path.suffix(f"{level}/*")) or ()):
             for hidden in self._system.globStatus(self._path.suffix(f"{level}/[_.]*")):
                 below = self._system.listFiles(hidden.getPath(), True)
                 while below.hasNext():
-                    found.add(below.next().getPath().toUri().toString())
+                    found.add(below.next().getPath().toString())
             level += "/*"
-        wanted = [(uri,) for uri in found if uri.lower().endswith(ending) and not uri.split("/")[-1].startswith("._")]
-        return self._spark.createDataFrame(wanted, "file string")
+        return found
 
     def read_text(self) -> str | None:
         """The content of a small file, or None if there is no such file."""

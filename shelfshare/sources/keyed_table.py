@@ -1,10 +1,12 @@
-"""Replacing the rows of some keys in a stored Parquet table without rewriting the rest."""
+"""Reading and replacing the rows of some keys in a stored Parquet table without touching the rest."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +16,20 @@ from shelfshare.operators.joins import join_lookup
 from shelfshare.sources.files import Location
 from shelfshare.sources.inputs import Schema, ddl
 
-_VERSION = re.compile(r"(?P<number>\d{10})-(?P<kind>full|patch|fold)-(?P<label>[\w-]*)\.(?P<buckets>\d+)")
+_VERSION = re.compile(
+    r"(?P<number>\d{10})-(?P<kind>full|patch|fold)(?P<since>\d*)-(?P<label>[\w-]*)\.(?P<buckets>\d+)"
+)
 BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.shelfshare.tableBuckets", "16"
+# Parquet can skip single pages by their statistics, so this is what looking up one key costs.
+PAGE_ROWS = 128
+# A reader may name this many keys, at eight bytes each on Spark's driver. More are found by a scan.
+MAX_LOOKUPS = 16_384
+# A bucket is written anew once its patches have grown to this part of its size.
+FOLD_SHARE = 0.5
+# A slot has this many bits of the key's hash below its bucket.
+_HASH_BITS = 40
+# A longer filter than this costs more to compile than a further scan does.
+_LOOKUPS_PER_SCAN = 512
 
 
 class _Part(NamedTuple):
@@ -24,6 +38,10 @@ class _Part(NamedTuple):
     version: re.Match[str]
     bucket: int
 
+    @property
+    def number(self) -> int:
+        return int(self.version["number"])
+
     @property
     def is_patch(self) -> bool:
         return self.version["kind"] == "patch"
@@ -36,9 +54,12 @@ class KeyedTable:
     A folder counts once Spark has marked it with ``_SUCCESS``: a stopped write is invisible and
     readers keep seeing the last complete table. There must be one writer at a time.
 
-    Each write has a subfolder per bucket of the first key column, so a reader who names some keys opens
-    only theirs. The number of buckets is that of ``BUCKETS_SETTING`` when the table is first written.
-    A bucket with more than ``max_patches`` patches is *folded*: written anew, without the other buckets.
+    Every write is sorted by *slot*, a hash of the first key column, in small pages. A reader who names
+    some keys hands their slots to Parquet, which skips all other pages, so a lookup costs what it finds.
+
+    Ranges of slots form *buckets* with a subfolder each, as many as ``BUCKETS_SETTING`` says at the first
+    write. When a bucket has more than ``max_patches`` patches, the newest are combined into one. Only
+    once they are large is the bucket *folded*: written anew, without the other buckets.
     """
 
     def __init__(
@@ -51,23 +72,26 @@ class KeyedTable:
         self.max_patches = max_patches
         self._folder = Location(spark, self.path)
 
+    def exists(self) -> bool:
+        """Whether a write has completed."""
+        return any(self._completed())
+
     def start_with(self, first_rows: Callable[[], DataFrame]) -> None:
-        """Write the table's first content, unless a write has completed before."""
-        if not any(self._completed()):
+        """Write the table's first content, unless it has some."""
+        if not self.exists():
             self.overwrite(first_rows())
 
     def read(self, touching: DataFrame | None = None) -> DataFrame:
         """The table as of now; empty before the first write. Later updates don't change the result.
 
-        With ``touching``, only the buckets are read in which its values of the first key column lie.
+        With ``touching``, rows may be left out whose first key column has none of its values there.
         """
         parts = self._parts()
-        if parts and touching is not None:
-            bucket = self._bucket(parts[0].version["buckets"])
-            touched = touching.selectExpr(*self._typed(self.key[:1])).select(bucket).distinct()
-            buckets = {bucket for (bucket,) in touched.collect()}
-            parts = [part for part in parts if part.bucket in buckets]
-        return self._merge(parts)
+        if not parts or touching is None:
+            return self._merge(parts)
+        keys = touching.selectExpr(*self._typed(self.key[:1])).select(self._slot(parts[0].version["buckets"]))
+        slots = [slot for (slot,) in keys.distinct().orderBy("_slot").limit(MAX_LOOKUPS + 1).collect()]
+        return self._merge(parts, slots if len(slots) <= MAX_LOOKUPS else None)
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
@@ -84,7 +108,7 @@ class KeyedTable:
             self.overwrite(rows, label)
         elif not label or label != last["label"]:
             self._write("patch", label, rows, keys)
-            self._fold(label)
+            self._compact(label)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer needs, for a retention policy to remove in this order."""
@@ -101,46 +125,88 @@ class KeyedTable:
 
     def _completed(self) -> Iterator[re.Match[str]]:
         """The writes that succeeded, newest first."""
-        return (version for version in reversed(self._versions()) if self._folder.exists(f"{version[0]}/_SUCCESS"))
+        return filter(self._succeeded, reversed(self._versions()))
+
+    def _succeeded(self, version: re.Match[str]) -> bool:
+        return self._folder.exists(f"{version[0]}/_SUCCESS")
 
     def _parts(self) -> list[_Part]:
         """Of each bucket, the last write that holds it whole and the patches after that, newest first."""
-        parts, folded = [], set()
-        for version in self._completed():
+        parts, folded, combined_since = [], set(), float("inf")
+        for version in reversed(self._versions()):
+            is_combined = version["kind"] == "patch" and int(version["number"]) >= combined_since
+            if is_combined or not self._succeeded(version):
+                continue
             names = Location(self.spark, f"{self.path}/{version[0]}").children()
             held = {int(name.removeprefix("_bucket=")) for name in names if name.startswith("_bucket=")}
             parts += [_Part(version, bucket) for bucket in sorted(held - folded)]
+            if version["since"]:
+                combined_since = int(version["since"])
             if version["kind"] == "fold":
                 folded |= held
             if version["kind"] == "full" or len(folded) == int(version["buckets"]):
                 break
         return parts
 
-    def _fold(self, label: str) -> None:
+    def _compact(self, label: str) -> None:
         parts = self._parts()
-        if not parts:
+        if not (crowded := self._crowded(parts)):
             return
-        patches, newest = Counter(part.bucket for part in parts if part.is_patch), parts[0].version
-        # A reader lists every write back to the oldest one in use, so even a quiet bucket is moved up at last.
-        horizon = int(newest["number"]) - (self.max_patches + 2) * int(newest["buckets"])
-        due = {bucket for bucket, count in patches.items() if count > self.max_patches}
-        due |= {part.bucket for part in parts if int(part.version["number"]) < horizon}
-        if due:
+        sizes = {self._path_of(part): Location(self.spark, self._path_of(part)).size() for part in parts}
+        excess = Counter()
+        for part in parts:
+            excess[part.bucket] += sizes[self._path_of(part)] * (1 if part.is_patch else -FOLD_SHARE)
+        if due := {bucket for bucket in crowded if excess[bucket] >= 0} | self._left_behind(parts):
             self._write("fold", label, self._merge([part for part in parts if part.bucket in due]), folded=due)
-
-    def _merge(self, parts: Sequence[_Part]) -> DataFrame:
-        rows = self._scan(parts).where("NOT _removal")
+        patches = [part for part in parts if part.is_patch and part.bucket not in due]
+        if self._crowded(patches):
+            by_write = Counter()
+            for part in patches:
+                by_write[part.number] += sizes[self._path_of(part)]
+            since = _start_of_tier(by_write)
+            tier = [part for part in patches if part.number >= since]
+            removed = self._scan(tier).where("_removal").select(*self.key).distinct()
+            self._write(f"patch{since}", label, self._merge(tier), removed)
+
+    def _crowded(self, parts: Sequence[_Part]) -> set[int]:
+        patches = Counter(part.bucket for part in parts if part.is_patch)
+        return {bucket for bucket, count in patches.items() if count > self.max_patches}
+
+    def _left_behind(self, parts: Sequence[_Part]) -> set[int]:
+        """A reader lists every fold back to the oldest write in use, so even a quiet bucket is moved up at last."""
+        folds = [int(version["number"]) for version in self._versions() if version["kind"] == "fold"]
+        most = (self.max_patches + 1) * int(parts[0].version["buckets"])
+        return {part.bucket for part in parts if len(folds) >= most and part.number < folds[-most]}
+
+    def _merge(self, parts: Sequence[_Part], slots: Sequence[int] | None = None) -> DataFrame:
+        rows = self._scan(parts, slots).where("NOT _removal")
+        if slots:
+            # Files from before there were slots are read whole, so their other keys must go here.
+            rows = rows.withColumn("_slot", F.coalesce("_slot", self._slot(parts[0].version["buckets"])))
+            rows = rows.where(f"_slot IN ({', '.join(map(str, slots))})")
         if patches := [part for part in parts if part.is_patch]:
-            patched = self._scan(patches).groupBy(*self.key).agg(F.expr("max(_version) AS _newest"))
+            patched = self._scan(patches, slots).groupBy(*self.key).agg(F.expr("max(_version) AS _newest"))
             rows = join_lookup(rows, patched, self.key, "left").where("_version = coalesce(_newest, _version)")
         return rows.select(*self.schema)
 
-    def _bucket(self, buckets: str) -> Column:
-        return F.pmod(F.xxhash64(self.key[0]), int(buckets))
-
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        folders = [f"{self.path}/{part.version[0]}/_bucket={part.bucket}" for part in parts]
-        return self.spark.read.schema(f"{ddl(self.schema)}, _removal boolean, _version bigint").parquet(*folders)
+    def _scan(self, parts: Sequence[_Part], slots: Sequence[int] | None = None) -> DataFrame:
+        if slots is None:
+            stored = f"{ddl(self.schema)}, _removal boolean, _version bigint, _slot bigint"
+            return self.spark.read.schema(stored).parquet(*map(self._path_of, parts))
+        scans = []
+        for some in batched(slots, _LOOKUPS_PER_SCAN):
+            buckets = {slot >> _HASH_BITS for slot in some}
+            wanted = f"_slot IS NULL OR {_any_of('_slot', some)}"
+            scans.append(self._scan([part for part in parts if part.bucket in buckets]).where(wanted))
+        return reduce(DataFrame.union, scans) if scans else self._scan([])
+
+    def _slot(self, buckets: str) -> Column:
+        hashed = F.xxhash64(self.key[0])
+        bucket = F.shiftleft(F.pmod(hashed, int(buckets)), _HASH_BITS)
+        return (bucket + F.shiftrightunsigned(hashed, 64 - _HASH_BITS)).alias("_slot")
+
+    def _path_of(self, part: _Part) -> str:
+        return f"{self.path}/{part.version[0]}/_bucket={part.bucket}"
 
     def _write(
         self, kind: str, label: str, rows: DataFrame, removals: DataFrame | None = None, folded: Collection[int] = ()
@@ -155,13 +221,35 @@ class KeyedTable:
         if removals is not None:
             marks = removals.selectExpr(*self._typed(self.key), "true AS _removal")
             stored = stored.unionByName(marks, allowMissingColumns=True)
-        stored = stored.selectExpr("*", f"{number}L AS _version").withColumn("_bucket", self._bucket(buckets))
+        stored = stored.select("*", F.expr(f"{number}L AS _version"), self._slot(buckets))
         if folded:
             # A bucket that has lost all its rows still needs a subfolder, to supersede its earlier ones.
-            marks = self.spark.range(1).select(F.explode(F.lit(sorted(folded))).alias("_bucket"))
-            stored = stored.unionByName(marks.withColumn("_removal", F.lit(True)), allowMissingColumns=True)
-        writer = stored.hint("rebalance", "_bucket").write.partitionBy("_bucket")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
+            firsts = F.lit([bucket << _HASH_BITS for bucket in sorted(folded)])
+            marks = self.spark.range(1).select(F.explode(firsts).alias("_slot"), F.lit(True).alias("_removal"))
+            stored = stored.unionByName(marks, allowMissingColumns=True)
+        # Files must not overlap, or a lookup would cost a page of each. Only a very large key is split by origin.
+        placed = stored.selectExpr("*", f"shiftright(_slot, {_HASH_BITS}) AS _bucket", "spark_partition_id() AS _from")
+        ordered = placed.repartitionByRange("_slot", "_from").drop("_from").sortWithinPartitions("_bucket", "_slot")
+        options = {"parquet.page.row.count.limit": PAGE_ROWS, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        ordered.write.partitionBy("_bucket").options(**options).parquet(f"{self.path}/{name}")
 
     def _typed(self, names: Sequence[str] | Schema) -> list[str]:
         return [f"CAST({name} AS {self.schema[name]}) AS {name}" for name in names]
+
+
+def _any_of(column: str, values: Sequence[int]) -> str:
+    """SQL for a search among ascending values. Of a long IN list, Parquet would check only the two ends."""
+    if len(values) <= 8:
+        return f"{column} IN ({', '.join(f'{value}L' for value in values)})"
+    lower, upper = values[: len(values) // 2], values[len(values) // 2 :]
+    sides = (f"{column} {sign} {upper[0]}L AND {_any_of(column, half)}" for sign, half in (("<", lower), (">=", upper)))
+    return f"({' OR '.join(sides)})"
+
+
+def _start_of_tier(sizes: Counter[int]) -> int:
+    """The oldest write to combine with all newer ones. One that is larger than those together waits its turn."""
+    numbers = sorted(sizes, reverse=True)
+    taken = 2
+    while taken < len(numbers) and sizes[numbers[taken]] <= sum(sizes[number] for number in numbers[:taken]):
+        taken += 1
+    return numbers[:taken][-1]

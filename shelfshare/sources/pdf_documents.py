@@ -18,9 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfshare.config import PageLayout
 from shelfshare.operators.joins import broadcast_if_small, join_lookup
 from shelfshare.sources import pdf_text
-from shelfshare.sources.files import Location
+from shelfshare.sources.listing import hidden_files
 from shelfshare.workspace import materialize
 
 PDF_FILES = "*.[pP][dD][fF]"
@@ -41,25 +42,27 @@ class DecodedDocuments:
 
 
 def decode_folder(
-    spark: SparkSession, folder: str, cuts: Sequence[float] = (), max_bytes: int = 2**30
+    spark: SparkSession, folder: str, cuts: Sequence[float] = (), max_bytes: int = PageLayout.max_file_bytes
 ) -> DecodedDocuments:
-    """Decode all ``*.pdf`` files in and below ``folder``. One task holds a file, so larger ones are set aside."""
+    """Decode all ``*.pdf`` files in and below ``folder``. Those above ``max_bytes`` are not even opened."""
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=PDF_FILES, recursiveFileLookup=True)
     fits = F.col("length") <= max_bytes
-    decoded = decode_documents(files.where(fits).selectExpr("path AS file_path", "content"), cuts)
+    decoded = decode_documents(files.where(fits).selectExpr("path AS file_path", "content"), cuts, max_bytes)
     too_large = files.where(~fits).selectExpr("path", "'too_large'")
-    hidden = Location(spark, folder).hidden_files(".pdf").selectExpr("file", "'hidden_name'")
+    hidden = hidden_files(spark, folder, ".pdf").selectExpr("path", "'hidden_name'")
     return DecodedDocuments(decoded.tokens, decoded.unreadable.union(too_large).union(hidden))
 
 
-def decode_documents(files: DataFrame, cuts: Sequence[float] = ()) -> DecodedDocuments:
+def decode_documents(
+    files: DataFrame, cuts: Sequence[float] = (), max_bytes: int = PageLayout.max_file_bytes
+) -> DecodedDocuments:
     """Decode rows of ``file_path`` and ``content``, each path once. See ``pdf_text`` for what can be read.
 
     With ``cuts``, a word is split where its characters' midpoints lie in different columns, and ``x`` is
-    moved to the column's left edge for a piece that starts just before it.
+    moved to the column's left edge for a piece that starts just before it. Places are rounded to three decimals.
     """
     pages = files.select("file_path", "content").mapInPandas(
-        _split_into_pages, "file_path string, page_no int, page binary, reason string"
+        partial(_split_into_pages, max_bytes), "file_path string, page_no int, page binary, reason string"
     )
     spread = pages.dropDuplicates(["file_path", "page_no"])
     schema = "file_path string, page_no int, x double, y double, token string, reason string"
@@ -71,12 +74,14 @@ def decode_documents(files: DataFrame, cuts: Sequence[float] = ()) -> DecodedDoc
     return DecodedDocuments(join_lookup(words, unreadable, ["file_path"], "left_anti"), unreadable)
 
 
-def _split_into_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _split_into_pages(max_bytes: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def pages() -> Iterator[tuple]:
         for files in batches:
             for path, content in files.itertuples(index=False):
                 reason = None
                 try:
+                    if len(content or b"") > max_bytes:
+                        raise pdf_text.Unsupported("too_large")
                     for page_no, page in enumerate(pdf_text.pages(bytes(content or b"")), start=1):
                         yield path, page_no, pickle.dumps(page), None
                 except _UNREADABLE as error:
@@ -103,8 +108,7 @@ def _decode_pages(cuts: Sequence[float], batches: Iterator[pd.DataFrame]) -> Ite
 
 
 def _pieces(word: pdf_text.Word, cuts: Sequence[float]) -> Iterator[tuple[float, str]]:
-    characters = zip(word.midpoints, word.codes.decode("cp1252", "replace"))
-    for cell, inside in groupby(characters, lambda character: bisect_right(cuts, character[0])):
+    for cell, inside in groupby(zip(word.midpoints, word.text), lambda character: bisect_right(cuts, character[0])):
         yield max(word.x, float(cuts[cell - 1])) if cell else word.x, "".join(text for _, text in inside)
 
 

@@ -1,7 +1,7 @@
 """The small part of PDF (ISO 32000) that report writers use to print a table.
 
-That is upright text in single-byte Western fonts, in plain or deflated streams of pages and forms.
-Anything else that bears on the text is refused instead of being misread.
+That is upright text in simple fonts that state their widths and use the Windows Western encoding, in plain or
+deflated streams of pages and forms. Anything else that bears on the text is refused instead of being misread.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from copy import copy
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 _REFUSED = {b"/Encrypt": "encrypted", b"/Type0": "composite_font", b"/ObjStm": "packed_objects"}
@@ -20,18 +22,27 @@ _ITEM = re.compile(
          | <[0-9A-Fa-f\s]*>                                        # a string in hexadecimal
          | /[^\s/\[<(]*                                            # a name
          | [-+.\d]+                                                # a number
-         | [A-Za-z*'"]+ )                                          # an operator
+         | [A-Za-z*'"]+                                            # an operator
+         | [()] )                                                  # a bracket of a string that nests deeper
     """,
     re.S | re.X,
 )
 _ESCAPE = re.compile(rb"\\([0-7]{1,3})|\\(\r\n|.)", re.S)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
-# In thousandths of the font size: an offset that ends a word, and a character whose font gives no width.
-_WORD_GAP, _AVERAGE_WIDTH = 200, 500
+# An inline image, text that stands for other text, and the brackets of a deeply nested string.
+_UNREAD = {b"BI", b"/ActualText", b"(", b")"}
+_SETS = {b"Tc": "spacing", b"Tw": "word_spacing", b"Tz": "stretch", b"TL": "leading", b"Ts": "rise"}
+_FONT_KINDS = (b"Type1", b"MMType1", b"TrueType")
+# The codes to which the Windows Western encoding gives no character.
+_UNDEFINED = re.compile(rb"[\x00-\x1f\x7f\x81\x8d\x8f\x90\x9d]")
+# A gap of more than this part of the font size parts two words. Places that differ by less than the second are equal.
+_WORD_GAP, _ROUNDING = 0.1, 1e-6
 
 Matrix = tuple[float, ...]
-# A page or form: its deflated streams, its matrix, each font's widths by character code, and its forms.
-Canvas = tuple[list[bytes], Matrix, dict[bytes, dict[int, float]], dict[bytes, "Canvas | None"]]
+# A font's widths by character code, or the reason why its text cannot be read.
+Font = dict[int, float] | str
+# A page or form: its deflated streams, its matrix, its fonts and its forms.
+Canvas = tuple[list[bytes], Matrix, dict[bytes, Font], dict[bytes, "Canvas | None"]]
 _UNMOVED = (1.0, 0.0, 0.0, 1.0, 0.0, 0.0)
 
 
@@ -44,10 +55,59 @@ class Word(NamedTuple):
 
     x: float
     y: float
-    codes: bytearray
+    text: str
     midpoints: list[float]
 
 
+class _Run(NamedTuple):
+    """Characters that were printed in one go without a gap, or a single space."""
+
+    y: float
+    left: float
+    right: float
+    widest_gap: float
+    codes: bytes
+    midpoints: list[float]
+
+
+@dataclass
+class _Pen:
+    """Where and how the next character is printed."""
+
+    placing: Matrix = _UNMOVED
+    line: Matrix = _UNMOVED
+    cursor: float = 0.0
+    font: Font = "unknown_font"
+    size: float = 0.0
+    spacing: float = 0.0
+    word_spacing: float = 0.0
+    stretch: float = 100.0
+    leading: float = 0.0
+    rise: float = 0.0
+
+    def show(self, codes: bytes) -> Iterator[_Run]:
+        """A font is judged only here, so one that a file declares and never uses does no harm."""
+        if isinstance(self.font, str):
+            raise Unsupported(self.font)
+        if _UNDEFINED.search(codes):
+            raise Unsupported("unknown_encoding")
+        if not self.font.keys() >= set(codes):
+            raise Unsupported("unknown_widths")
+        scale, tilt, _, downwards, origin, y = _within(self.placing, self.line)
+        scale *= self.stretch / 100
+        if tilt or min(scale, -downwards, self.size) <= 0:
+            raise Unsupported("rotated_content")
+        y, widest_gap = round(y + downwards * self.rise, 3), _WORD_GAP * self.size * -downwards + _ROUNDING
+        for piece in re.findall(b"." if self.spacing * scale > widest_gap else b" |[^ ]+", codes):
+            left, midpoints = origin + scale * self.cursor, []
+            for code in piece:
+                width = self.font[code] * self.size / 1000
+                midpoints.append(origin + scale * (self.cursor + width / 2))
+                self.cursor += width + self.spacing
+            yield _Run(y, left, origin + scale * (self.cursor - self.spacing), widest_gap, piece, midpoints)
+            self.cursor += self.word_spacing * (piece == b" ")
+
+
 def pages(content: bytes) -> Iterator[Canvas]:
     """Each page in order, with all that it takes to read it elsewhere."""
     if not content.startswith(b"%PDF-"):
@@ -76,13 +136,19 @@ def pages(content: bytes) -> Iterator[Canvas]:
     def own_resources(head: bytes, inherited: bytes) -> bytes:
         return b" ".join([head, *(r[2] for r in linked(head, b"/Resources"))]) if b"/Resources" in head else inherited
 
-    def widths(font: bytes) -> dict[int, float]:
-        return dict(enumerate(numbers(font, b"/Widths"), int(sum(numbers(font, b"/FirstChar")))))
+    def font(head: bytes) -> Font:
+        encoding = b" ".join([head, *(found[2] for found in linked(head, b"/Encoding"))])
+        if b"".join(re.findall(rb"/Subtype\s*/(\w+)", head)) not in _FONT_KINDS:
+            return "unknown_font"
+        if b"/WinAnsiEncoding" not in encoding or b"/Differences" in encoding or b"/ToUnicode" in head:
+            return "unknown_encoding"
+        first = numbers(head, b"/FirstChar")
+        return dict(enumerate(numbers(head, b"/Widths"), int(first[0]))) if first else {}
 
     def canvas(streams: list[re.Match], matrix: Matrix, resources: bytes) -> Canvas:
-        fonts = {name: widths(font[2]) for name, font in named(resources, b"/Font").items()}
+        fonts = {name: font(found[2]) for name, found in named(resources, b"/Font").items()}
         forms = {name: form(found) for name, found in named(resources, b"/XObject").items()}
-        return list(map(_deflated, streams)), matrix, fonts, forms
+        return [_deflated(stream, numbers(stream[2], b"/Length")) for stream in streams], matrix, fonts, forms
 
     def form(found: re.Match) -> Canvas | None:
         matrix = tuple(numbers(found[2], b"/Matrix")) or _UNMOVED
@@ -93,7 +159,9 @@ def pages(content: bytes) -> Iterator[Canvas]:
         if sum(numbers(head, b"/Rotate")) % 360:
             raise Unsupported("rotated_content")
         if b"/Kids" not in head:
-            yield canvas(linked(head, b"/Contents"), (1.0, 0.0, 0.0, -1.0, -box[0], box[3]), resources)
+            unit = sum(numbers(head, b"/UserUnit")) or 1.0
+            from_top_left = unit, 0.0, 0.0, -unit, -unit * min(box[0], box[2]), unit * max(box[1], box[3])
+            yield canvas(linked(head, b"/Contents"), from_top_left, resources)
         for kid in linked(head, b"/Kids"):
             yield from below(kid[2], box, resources)
 
@@ -101,66 +169,74 @@ def pages(content: bytes) -> Iterator[Canvas]:
     return below(linked(catalog, b"/Pages")[0][2], [], b"")
 
 
-def words(canvas: Canvas, placing: Matrix = _UNMOVED, outer_fonts: dict | None = None) -> list[Word]:
-    """The words of a page. A space, a wide offset or a new text position ends a word."""
+def words(page: Canvas) -> list[Word]:
+    """The longest stretches of a baseline without a space or a gap, in whatever order they were drawn."""
+    stretches, last, reach = [], None, 0.0
+    for run in sorted(_runs(page, _Pen(), {})):
+        if run.codes == b" ":
+            # A space that only trails into the next word's first character does not part that word.
+            last = last if last and last.y == run.y and run.left < last.midpoints[-1] else None
+            continue
+        if last and last.y == run.y and run.left - reach <= run.widest_gap:
+            stretches[-1].append(run)
+            reach = max(reach, run.right)
+        else:
+            stretches.append([run])
+            reach = run.right
+        last = run
+    return list(map(_word, stretches))
+
+
+def _word(runs: list[_Run]) -> Word:
+    text = b"".join(run.codes for run in runs).decode("cp1252")
+    return Word(round(runs[0].left, 3), runs[0].y, text, [middle for run in runs for middle in run.midpoints])
+
+
+def _runs(canvas: Canvas, pen: _Pen, outer_fonts: dict[bytes, Font]) -> Iterator[_Run]:
     streams, matrix, fonts, forms = canvas
-    fonts, placing = fonts or outer_fonts or {}, _within(placing, matrix)
-    widths, size, leading, spacing, saved = {}, 0.0, 0.0, {b"Tc": 0.0, b"Tw": 0.0, b"Tz": 100.0}, []
-    found, operands, line, cursor, word = [], [], _UNMOVED, 0.0, None
+    fonts, pen, saved, operands = fonts or outer_fonts, replace(pen, placing=_within(pen.placing, matrix)), [], []
     for item in filter(None, _ITEM.findall(b"\n".join(map(zlib.decompress, streams)))):
+        if item in _UNREAD:
+            raise Unsupported("unknown_content")
         if item[0] in b"(</+-.0123456789":
             operands.append(item)
             continue
         match item:
             case b"q":
-                saved.append((placing, widths, size, leading, spacing))
+                saved.append(copy(pen))
             case b"Q":
-                placing, widths, size, leading, spacing = saved.pop()
+                pen = saved.pop()
             case b"cm":
-                placing = _within(placing, tuple(map(float, operands[-6:])))
+                pen.placing = _within(pen.placing, tuple(map(float, operands[-6:])))
             case b"Do" if forms[operands[-1]]:
-                found += words(forms[operands[-1]], placing, fonts)
+                yield from _runs(forms[operands[-1]], pen, fonts)
             case b"Tf":
-                widths, size = fonts.get(operands[-2], {}), float(operands[-1])
-            case b"Tc" | b"Tw" | b"Tz":
-                spacing = spacing | {item: float(operands[-1])}
-            case b"TL":
-                leading = float(operands[-1])
+                pen.font, pen.size = fonts.get(operands[-2], "unknown_font"), float(operands[-1])
+            case b"Tc" | b"Tw" | b"Tz" | b"TL" | b"Ts":
+                setattr(pen, _SETS[item], float(operands[-1]))
             case b"BT" | b"Tm":
-                line, cursor, word = tuple(map(float, operands[-6:])) if item == b"Tm" else _UNMOVED, 0.0, None
+                pen.line, pen.cursor = tuple(map(float, operands[-6:])) if item == b"Tm" else _UNMOVED, 0.0
             case b"Td" | b"TD" | b"T*" | b"'" | b'"':
-                shift = tuple(map(float, operands[-2:])) if item in (b"Td", b"TD") else (0.0, -leading)
-                line, cursor, word = _within(line, _UNMOVED[:4] + shift), 0.0, None
-                leading = -shift[1] if item == b"TD" else leading
+                shift = tuple(map(float, operands[-2:])) if item in (b"Td", b"TD") else (0.0, -pen.leading)
+                pen.line, pen.cursor = _within(pen.line, _UNMOVED[:4] + shift), 0.0
+                pen.leading = -shift[1] if item == b"TD" else pen.leading
+        if item == b'"':
+            pen.word_spacing, pen.spacing = map(float, operands[-3:-1])
         if item in (b"Tj", b"TJ", b"'", b'"'):
-            scale, tilt, _, _, left, y = _within(placing, line)
-            if tilt or scale <= 0:
-                raise Unsupported("rotated_content")
-            scale *= spacing[b"Tz"] / 100
             for operand in operands if item == b"TJ" else operands[-1:]:
-                if operand[0] not in b"(<":
-                    cursor -= float(operand) * size / 1000
-                    word = None if abs(float(operand)) > _WORD_GAP else word
-                    continue
-                for code in _string(operand):
-                    width = widths.get(code, _AVERAGE_WIDTH) * size / 1000
-                    if code == ord(" "):
-                        word, cursor = None, cursor + spacing[b"Tw"]
-                    else:
-                        if word is None:
-                            found.append(word := Word(left + scale * cursor, y, bytearray(), []))
-                        word.codes.append(code)
-                        word.midpoints.append(left + scale * (cursor + width / 2))
-                    cursor += width + spacing[b"Tc"]
+                if operand[0] in b"(<":
+                    yield from pen.show(_string(operand))
+                else:
+                    pen.cursor -= float(operand) * pen.size / 1000
         operands = []
-    return found
 
 
-def _deflated(stream: re.Match) -> bytes:
+def _deflated(stream: re.Match, length: list[float]) -> bytes:
     filters = re.findall(rb"/\w+Decode\b", stream[2])
-    if filters not in ([], [b"/FlateDecode"]):
+    if (b"/Filter" in stream[2] and filters != [b"/FlateDecode"]) or b"/Predictor" in stream[2]:
         raise Unsupported("unknown_compression")
-    if stream[3] is None:
+    # Up to a line end may follow the bytes that are counted.
+    if stream[3] is None or not 0 <= len(stream[3]) - length[0] <= 2:
         raise Unsupported("damaged")
     return stream[3] if filters else zlib.compress(stream[3], 1)
 

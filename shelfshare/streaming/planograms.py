@@ -26,17 +26,20 @@ PLACEMENTS: inputs.Schema = {
     "facings": "double",
     "description": "string",
 }
-_LINE: inputs.Schema = {"file_path": "string", "page_no": "int", "row_no": "int", "cells": "array<string>"}
-_KEPT_LINE: inputs.Schema = {"dbkey": "bigint", "batch": "bigint", "digest": "binary", **_LINE}
+_PLACE: inputs.Schema = {"file_path": "string", "page_no": "int", "row_no": "int"}
+_KEPT_LINE: inputs.Schema = {"dbkey": "bigint", "batch": "bigint", **_PLACE, "cells": "array<string>"}
+_INDEXED_LINE: inputs.Schema = {"digest": "binary", "batch": "bigint", "dbkey": "bigint", **_PLACE}
+_DIGEST = "unhex(sha2(to_json(struct(file_path, cells)), 256))"
+_WIDTHS: inputs.Schema = {"upc": "string", "brand": "string", "width": "double"}
 
 
 def placements_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
     """Keep ``live_placements`` current as the words of whole pages arrive, in any order.
 
-    A page is turned into lines once. The lines are kept, and so is the first that each batch brings of a
-    file. A batch extracts its own lines and settles which copy of each comes first, looking up earlier
-    copies by digest. A file is extracted afresh only if a late page changes the text of its header, or a
-    second file with the same key withdraws it.
+    A page is turned into lines once. A batch extracts its own lines and settles which copy of each comes
+    first, looking up earlier copies in an index by digest, so a page of a long book costs no more than one of
+    a leaflet. Only lines that come first so far are kept. They are read again only if a late page changes the
+    text of their file's header, or a second file with the same key withdraws it.
     """
     spark, layout = chain.spark, chain.settings.page
     if layout.guess_cuts:
@@ -44,6 +47,10 @@ def placements_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
     table = KeyedTable(spark, output.path("live_placements"), PLACEMENTS, ["dbkey", *grid.LINE_KEY])
     kept_lines = KeyedTable(spark, output.path("kept_lines"), _KEPT_LINE, ["dbkey", "batch"])
     kept_openings = KeyedTable(spark, output.path("kept_openings"), _KEPT_LINE, ["dbkey", "batch"])
+    line_index = KeyedTable(spark, output.path("line_index"), _INDEXED_LINE, ["digest", "batch"])
+    # A feed that was started before there was an index gets one from the lines that it has kept.
+    if kept_lines.exists():
+        line_index.start_with(lambda: kept_lines.read().withColumn("digest", F.expr(_DIGEST)))
 
     def update(tokens: DataFrame, batch_id: int) -> None:
         def earlier(kept: KeyedTable, wanted: DataFrame, on: str) -> DataFrame:
@@ -53,33 +60,35 @@ def placements_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
 
         lines = materialize(_to_keep(grid.clean_lines(grid.build_grid(tokens, layout)), batch_id))
         arrived = lines.unionByName(tokens.select("file_path").distinct(), allowMissingColumns=True)
-        openings = materialize(_to_keep(_first_lines(arrived), batch_id))
+        openings = materialize(_to_keep(_first_lines(arrived), batch_id).drop("digest"))
         known = materialize(earlier(kept_openings, openings, "dbkey"))
         before = documents.with_file_status(_first_lines(known))
         files = materialize(documents.with_file_status(_first_lines(known.unionByName(openings))))
         changed = materialize(before.drop("page_no", "row_no").subtract(files.drop("page_no", "row_no")))
 
-        copies = earlier(kept_lines, lines, "digest").drop("cells")
-        copies = join_lookup(copies, lines.select("digest", "cells"), ["digest"])
-        reopened = materialize(copies.unionByName(earlier(kept_lines, changed, "file_path")))
-        found = _placements(grid.first_copies(lines.unionByName(reopened)), files, layout)
+        copies = join_lookup(earlier(line_index, lines, "digest"), lines.select("digest", "cells"), ["digest"])
+        reopened = materialize(copies.drop("digest").unionByName(earlier(kept_lines, changed, "file_path")))
+        firsts = materialize(grid.first_copies(lines.drop("digest").unionByName(reopened)))
+        leading = lines.join(firsts, list(grid.LINE_KEY), "left_semi")
+        moved = _to_keep(files.select(*_PLACE, "cells").subtract(known.select(*_PLACE, "cells")), batch_id)
         label = f"batch-{batch_id}"
         run_together(
             spark,
-            lambda: table.replace(found, reopened, label),
-            lambda: kept_lines.replace(lines, label=label),
-            lambda: kept_openings.replace(openings, label=label),
+            lambda: table.replace(_placements(firsts, files, layout), reopened, label),
+            lambda: line_index.replace(leading, label=label),
+            lambda: kept_lines.replace(leading, label=label),
+            lambda: kept_openings.replace(moved, label=label),
         )
 
     return Feed(inbox.stream(spark, inputs.TOKENS), table, update)
 
 
 def _to_keep(lines: DataFrame, batch_id: int) -> DataFrame:
-    """Lines with the columns of ``_KEPT_LINE``. A file without a key can never give placements."""
+    """Lines with the columns that are kept and indexed. A file without a key can never give placements."""
     added = {
         "dbkey": planogram_key(F.col("file_path")),
         "batch": F.lit(batch_id).cast("bigint"),
-        "digest": F.expr("unhex(sha2(to_json(struct(file_path, cells)), 256))"),
+        "digest": F.expr(_DIGEST),
     }
     return lines.withColumns(added).where("dbkey IS NOT NULL")
 
@@ -98,13 +107,14 @@ def _placements(lines: DataFrame, files: DataFrame, layout: PageLayout) -> DataF
 
 
 def space_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
-    """Keep ``live_space`` current as shelf positions arrive. The item master is taken as fixed.
+    """Keep ``live_space`` current as shelf positions arrive. The item master is that of the first start.
 
     Spark's state store lets each position through once, and each batch adds the inches of its new
     positions to the stored totals. An addition must not be repeated, so it carries its batch id.
     """
     table = KeyedTable(chain.spark, output.path("live_space"), SPACE, ["dbkey"])
-    items = chain.items
+    widths = KeyedTable(chain.spark, f"{table.path}/widths", _WIDTHS, ["upc"])
+    widths.start_with(lambda: space.article_widths(chain.items))
     new_positions = (
         inbox.stream(chain.spark, inputs.POSITIONS)
         .where("upc IS NOT NULL")
@@ -121,7 +131,7 @@ def space_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
         positions = output.read("last_positions")
         touched = positions.select("dbkey").distinct()
         stored = join_lookup(table.read(touching=touched), touched, ["dbkey"], "left_semi")
-        parts = space.placement_space(positions, items).unionByName(stored.drop("space_share"))
-        table.replace(space.total_space(parts), label=f"batch-{batch_id}")
+        added = space.placement_space(positions, widths.read(touching=positions))
+        table.replace(space.total_space(added.unionByName(stored.drop("space_share"))), label=f"batch-{batch_id}")
 
     return Feed(new_positions, table, update)

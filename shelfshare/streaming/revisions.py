@@ -12,7 +12,7 @@ from shelfshare.operators import revisions
 from shelfshare.operators.sales import to_shares
 from shelfshare.operators.units import build_units, to_fact
 from shelfshare.plans.chain import Chain
-from shelfshare.plans.maintenance import SalesLedger
+from shelfshare.plans.maintenance import SPACE, SalesLedger
 from shelfshare.sources import inputs
 from shelfshare.sources.keyed_table import KeyedTable
 from shelfshare.sources.outputs import OutputFolder
@@ -76,12 +76,13 @@ def index_alerts_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
     table = KeyedTable(chain.spark, output.path("live_alerts"), ALERTS, ["store_number"])
     store_list = KeyedTable(chain.spark, output.path("baseline/store_list"), LISTED_UNITS, ["store_number"])
     indexes = KeyedTable(chain.spark, output.path("baseline/indexes"), INDEXES, ["store_number"])
+    space = KeyedTable(chain.spark, output.path("baseline/planogram_space"), SPACE, ["dbkey"])
 
     def fact_of(sales: DataFrame, stores: DataFrame | None = None) -> DataFrame:
-        return to_fact(build_units(sales, output.read("baseline/space"), store_list.read(touching=stores)))
+        listed = store_list.read(touching=stores)
+        return to_fact(build_units(sales, space.read(touching=None if stores is None else listed), listed))
 
     def write_baseline() -> None:
-        output.write("baseline/space", chain.planned_space)
         store_list.overwrite(chain.store_list)
         indexes.overwrite(fact_of(chain.sales))
 
@@ -89,7 +90,11 @@ def index_alerts_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
         before = revisions.of_stores(indexes.read(touching=stores), stores)
         return revisions.index_alerts(before, fact_of(sales, stores), chain.settings.policy)
 
-    return _store_feed(chain, inbox, table, lambda: output.run_once("baseline", "written", write_baseline), alerts)
+    def start() -> None:
+        space.start_with(lambda: chain.planned_space)
+        output.run_once("baseline", "written", write_baseline)
+
+    return _store_feed(chain, inbox, table, start, alerts)
 
 
 def _store_feed(

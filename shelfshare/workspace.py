@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SIDE_BY_SIDE = "shelfshare-together"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,8 +59,11 @@ def store(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have the queries in this block delete their shuffle files when they end, unless the session has a choice."""
-    if spark.conf.get(RELEASE_SHUFFLES, None) is not None:
+    """Have the queries in this block delete their shuffle files when they end, unless the session has a choice.
+
+    The setting holds for the whole session, so it is left alone while other queries run side by side.
+    """
+    if threading.current_thread().name.startswith(_SIDE_BY_SIDE) or spark.conf.get(RELEASE_SHUFFLES, None) is not None:
         yield
         return
     spark.conf.set(RELEASE_SHUFFLES, "true")
@@ -73,6 +78,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. A failure is raised once all of them have ended.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1), thread_name_prefix=_SIDE_BY_SIDE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

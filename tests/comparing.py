@@ -40,6 +40,22 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a query and count the rows that its file scans decode, which is before any filter of Spark's own."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        return sum(below(node.children().apply(child)) for child in range(node.children().size()))
+
+    again = frame.select("*")
+    again.collect()
+    return below(again._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any order and up to rounding in the last digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

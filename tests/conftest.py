@@ -4,9 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfshare.session import build_session
+from shelfshare.sources.keyed_table import KeyedTable
 from shelfshare.sources.outputs import OutputFolder
 from tests import tables
 
@@ -68,6 +69,19 @@ def output(spark, tmp_path) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def table_reads(monkeypatch) -> list[DataFrame]:
+    """All that is read from keyed tables from now on."""
+    reads, read = [], KeyedTable.read
+
+    def recorded(table: KeyedTable, touching: DataFrame | None = None) -> DataFrame:
+        reads.append(rows := read(table, touching))
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", recorded)
+    return reads
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the end of the test."""

@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import csv
 import random
-import zlib
 from dataclasses import replace
 from pathlib import Path
 
@@ -19,6 +18,7 @@ from shelfshare.sources.jdbc import Database
 from shelfshare.sources.pdf_documents import decode_folder
 from tests import tables
 from tests.comparing import assert_same_rows, rows_of
+from tests.pdf_files import pdf, stream
 
 
 def test_a_missing_column_stops_the_read(spark, odd_chain):
@@ -102,28 +102,16 @@ def test_an_output_never_replaces_what_someone_else_put_there(spark, output):
     assert theirs.read_text() == "keep"
 
 
-def pdf(*contents: bytes, extra: bytes = b"") -> bytes:
-    """A made-up PDF file whose pages are stored last to first; the second and later ones are deflated."""
-    kids = b" ".join(b"%d 0 R" % (90 - 2 * number) for number in range(len(contents)))
-    objects = {1: b"<</Type /Catalog /Pages 2 0 R>>", 2: b"<</MediaBox [0 0 600 800] /Kids [%s]>>" % kids, 3: extra}
-    for number, content in enumerate(contents):
-        head, body = (b"/Filter /FlateDecode", zlib.compress(content)) if number else (b"", content)
-        objects[90 - 2 * number] = b"<</Type /Page /Parent 2 0 R /Contents [%d 0 R]>>" % (91 - 2 * number)
-        objects[91 - 2 * number] = b"<<%s /Length %d>>\nstream\n%s\nendstream" % (head, len(body), body)
-    body = b"".join(b"%d 0 obj\n%s\nendobj\n" % item for item in sorted(objects.items()))
-    return b"%PDF-1.4\n" + body + b"trailer <</Root 1 0 R>>\n%%EOF"
-
-
 def test_documents_are_decoded_whole_or_set_aside(tmp_path, output):
     first = b"BT /F1 10 Tf 12 TL 50 700 Td (Long Text) Tj 100 0 Td [(D\\351)5(l)-300(\\(x\\))] TJ <4F4B> ' ET"
-    second = b"q 2 0 0 2 10 0 cm BT /F1 5 Tf 1 0 0 1 20 300 Tm (scaled) Tj ET Q BT 5 5 Td (plain) Tj ET"
+    second = b"q 2 0 0 2 10 0 cm BT /F1 5 Tf 1 0 0 1 20 300 Tm (scaled) Tj ET Q BT /F1 5 Tf 5 5 Td (plain) Tj ET"
     # Apart from the first, these files are broken or unsupported on purpose.
     files = {
         "deep/good-1.PDF": pdf(first, second),
         "text.pdf": b"hello",
         "cut.pdf": pdf(first)[:90],
         "locked.pdf": pdf(first, extra=b"<</Encrypt 9 0 R>>"),
-        "sideways.pdf": pdf(first, b"BT 0 1 -1 0 5 5 Tm (up) Tj ET"),
+        "sideways.pdf": pdf(first, b"BT /F1 5 Tf 0 1 -1 0 5 5 Tm (up) Tj ET"),
         "drawing.pdf": pdf(b"0 0 m 9 9 l S"),
         "formless.pdf": pdf(first + b" /Fm1 Do"),
         "_drafts/good-2.pdf": pdf(first),
@@ -157,7 +145,7 @@ def test_documents_are_decoded_whole_or_set_aside(tmp_path, output):
 
 
 def words_of(content: bytes) -> list[tuple]:
-    return [(word.x, word.y, bytes(word.codes)) for page in pdf_text.pages(content) for word in pdf_text.words(page)]
+    return [(word.x, word.y, word.text.encode()) for page in pdf_text.pages(content) for word in pdf_text.words(page)]
 
 
 def test_wide_offsets_move_words_and_comments_and_rotated_drawings_do_nothing():
@@ -166,10 +154,10 @@ def test_wide_offsets_move_words_and_comments_and_rotated_drawings_do_nothing():
 
 
 def test_text_in_a_form_is_placed_by_both_matrices_and_its_fonts_widths():
-    form = b"<</Subtype /Form /Matrix [2 0 0 2 4 0] /Resources <</Font <</F1 4 0 R>> >> >>\nstream\n"
-    form += b"BT /F1 10 Tf 10 300 Td (!! !) Tj ET\nendstream\nendobj\n4 0 obj <</FirstChar 32 /Widths [100 900]>>"
-    content = pdf(b"1 0 0 1 0 -6 cm /Fm1 Do", extra=form)
-    content = content.replace(b"/Kids", b"/Resources <</XObject <</Fm1 3 0 R>> >> /Kids")
+    head = b"/Subtype /Form /Matrix [2 0 0 2 4 0] /Resources <</Font <</F1 4 0 R>> >>"
+    form = stream(head, b"BT /F1 10 Tf 10 300 Td (!! !) Tj ET")
+    form += b"\nendobj\n4 0 obj <</Subtype /TrueType /Encoding /WinAnsiEncoding /FirstChar 32 /Widths [100 900]>>"
+    content = pdf(b"1 0 0 1 0 -6 cm /Fm1 Do", extra=form, resources=b"/XObject <</Fm1 3 0 R>>")
     assert words_of(content) == [(24, 206, b"!!"), (62, 206, b"!")]
 
 

@@ -11,8 +11,9 @@ from shelfshare.config import Segmenting, Settings
 from shelfshare.operators.revisions import monthly_deliveries
 from shelfshare.plans import maintenance, segmentation
 from shelfshare.plans.chain import Chain
-from shelfshare.sources.keyed_table import BUCKETS_SETTING, KeyedTable
-from tests.comparing import assert_same_rows, expected_rows, rows_of
+from shelfshare.sources import keyed_table
+from shelfshare.sources.keyed_table import BUCKETS_SETTING, PAGE_ROWS, KeyedTable
+from tests.comparing import assert_same_rows, expected_rows, rows_of, rows_scanned
 
 
 @pytest.fixture
@@ -94,6 +95,51 @@ def test_a_reader_of_one_key_opens_only_its_bucket(spark, table):
     assert rows_of(part.where("id = 14")) == [(14, "new")] and part.subtract(table.read()).isEmpty()
 
 
+def test_a_lookup_costs_a_page_per_key_however_large_the_table(spark, table):
+    wanted, scanned = spark.range(0, 200 * 97, 97), []
+    for size in (200_000, 2_000_000):
+        table.overwrite(spark.range(size).selectExpr("id div 10 AS id", "'old' AS note"))
+        table.replace(spark.range(0, 1000).selectExpr("id", "'new' AS note"))
+        found = table.read(touching=wanted)
+        assert rows_of(found.groupBy("note").count()) == [("new", 11), ("old", 1890)]
+        scanned.append(rows_scanned(found))
+    assert max(scanned) < 1.3 * 200 * PAGE_ROWS and scanned[1] < 1.15 * scanned[0]
+
+
+@pytest.mark.parametrize("most", [10, 10_000])
+def test_any_number_of_keys_is_found(spark, table, monkeypatch, most):
+    monkeypatch.setattr(keyed_table, "MAX_LOOKUPS", most)
+    table.overwrite(spark.range(3_000).selectExpr("id", "'old' AS note"))
+    table.replace(notes(spark, "(0, 'new')"), keys=spark.range(0, 3_000, 10))
+    wanted = spark.range(0, 3_000, 2)
+    found = table.read(touching=wanted).join(wanted, "id", "left_semi")
+    assert rows_of(found) == [(0, "new")] + [(number, "old") for number in range(0, 3_000, 2) if number % 10]
+    assert table.read(touching=wanted.limit(0)).inputFiles() == []
+
+
+def test_files_without_slots_are_still_read(spark, tmp_path):
+    older = notes(spark, "(1, 'a'), (2, 'b')").selectExpr("*", "false AS _removal", "1L AS _version", "0 AS _bucket")
+    older.write.partitionBy("_bucket").parquet(f"{tmp_path}/table/0000000001-full-.1")
+    table = KeyedTable(spark, f"{tmp_path}/table", {"id": "int", "note": "string"}, ["id"])
+    table.replace(notes(spark, "(2, 'c')"))
+    assert [rows_of(table.read(touching=spark.range(n, n + 1))) for n in (1, 2)] == [[(1, "a")], [(2, "c")]]
+
+
+def test_small_patches_of_a_large_table_are_combined_and_the_table_is_not_rewritten(spark, tmp_path, configure):
+    configure({BUCKETS_SETTING: "2"})
+    table = KeyedTable(spark, str(tmp_path / "table"), {"id": "int", "note": "string"}, ["id"], max_patches=2)
+    table.overwrite(spark.range(50_000).selectExpr("id", "'old' AS note"))
+    expected = dict.fromkeys(range(50_000), "old")
+    for number, count in enumerate([3_000, 9, 9, 9, 9]):
+        removed = 100 * number, 100 * number + 200
+        table.replace(spark.range(count).selectExpr("id", f"'{number}' AS note"), keys=spark.range(*removed))
+        kept = {key: note for key, note in expected.items() if key not in range(*removed)}
+        expected = kept | dict.fromkeys(range(count), str(number))
+    assert rows_of(table.read()) == sorted(expected.items())
+    in_use = sorted({Path(file).parent.parent.name for file in table.read().inputFiles()})
+    assert len(in_use) == 3 and in_use[:2] == ["0000000001-full-.2", "0000000002-patch-.2"]
+
+
 def test_a_months_range_reaches_the_scan(spark, odd_chain, capsys):
     monthly_deliveries(Chain(spark, odd_chain).sales_revisions)["2024-03"].explain("formatted")
     pushed = "GreaterThanOrEqual(received_at,2024-03-01", "LessThan(received_at,2024-04-01"
