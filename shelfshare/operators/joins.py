@@ -56,7 +56,12 @@ def measure_lookup(
     metrics = [F.expr(f"{figure} AS {name}") for name, figure in figures.items()]
     stored = keep(lookup.observe(observation, *metrics))
     measured = observation.get
-    return (F.broadcast(stored) if measured["bytes"] <= BROADCAST_BYTES else stored), measured
+    return broadcast_if_within(stored, measured["bytes"]), measured
+
+
+def broadcast_if_within(lookup: DataFrame, most_bytes: int) -> DataFrame:
+    """Mark a table for broadcast if a known bound on its size allows."""
+    return F.broadcast(lookup) if most_bytes <= BROADCAST_BYTES else lookup
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -83,13 +83,16 @@ def _usable(sales: DataFrame) -> DataFrame:
 
 def _fold(usable: DataFrame, store: Sequence[str], aliases: Mapping[str, str]) -> DataFrame:
     """Each consistent store with its ``labels`` and its sorted ``brands``, each with its ``amount``."""
+    labels = "struct(geography, price_zone)"
     return (
-        _product_extremes(usable, store)
+        # With the labels among the keys, the raw rows meet only in a hash table and are never sorted.
+        usable.groupBy(*store, "product", "geography", "price_zone")
+        .agg(F.expr("min(dollar_sales) AS low"), F.expr("max(dollar_sales) AS high"))
         .groupBy(*store, brand_key(product_brand(F.col("product")), aliases).alias("brand"))
         .agg(
-            repeatable_sum(F.col("low.dollar_sales")).alias("amount"),
-            F.expr("min(low.labels) AS labels"),
-            F.expr("every(low = high) AND min(low.labels) = max(low.labels) AS consistent"),
+            repeatable_sum(F.col("low")).alias("amount"),
+            F.expr(f"min({labels}) AS labels"),
+            F.expr(f"every(low = high) AND min({labels}) = max({labels}) AS consistent"),
         )
         .groupBy(*store)
         .agg(

@@ -9,18 +9,18 @@ makes every result repeatable.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType
 
-from shelfshare.operators.joins import join_lookup
+from shelfshare.operators.joins import broadcast_if_within, join_lookup
 from shelfshare.segmentation.features import Features
 from shelfshare.workspace import materialize
 
@@ -34,19 +34,28 @@ BLOCKS_PER_TASK = 64
 MAX_TASKS = 200_000
 # How many summaries one step of the tree merges.
 FAN_IN = 32
+# Room for a few figures beside a vector, and for what Spark needs to lay it out.
+_FIGURES_PER_VECTOR = 8
 
 
 def block_function(kernel: Callable[..., Any], returns: DataType = MATRIX) -> Callable[..., Column]:
-    """Make a column function of ``kernel``, which gets a row's array columns as NumPy arrays."""
+    """Make a column function of ``kernel``, which gets a row's array columns as NumPy arrays.
+
+    It returns an array, or for a struct a tuple of them.
+    """
     arrow_type = to_arrow_type(returns)
 
     def apply(*columns: pa.Array) -> pa.Array:
         results = (kernel(*map(_from_arrow, row)) for row in zip(*columns))
-        return pa.chunked_array(([result.tolist()] for result in results), arrow_type).combine_chunks()
+        return pa.chunked_array(([_to_lists(result)] for result in results), arrow_type).combine_chunks()
 
     return F.arrow_udf(apply, returns)
 
 
+def _to_lists(result: np.ndarray | tuple[np.ndarray, ...]) -> list | tuple[list, ...]:
+    return tuple(part.tolist() for part in result) if isinstance(result, tuple) else result.tolist()
+
+
 def _from_arrow(cell: pa.Scalar) -> Any:
     """A vector, a matrix or a list of matrices, by the depth of the array; a scalar as it is."""
     if not pa.types.is_list(cell.type):
@@ -68,58 +77,72 @@ class Blocks:
     total_blocks: int
     # The number of blocks of the largest population.
     most_blocks: int
+    # No point has more coordinates than this.
+    dimensions: int
 
     @classmethod
     def pack(cls, features: Features, scaled: bool = False) -> Blocks:
-        """Shuffle the points into their blocks, once for all later passes."""
-        total_blocks = features.populations + features.total_size // BLOCK_SIZE
+        """Shuffle the points into their blocks. Before several passes, the blocks should be ``stored``."""
+        points = features.points.withColumnRenamed("scaled" if scaled else "shares", "point")
+        return cls.of(points, features.populations, features.total_size, features.largest_size, features.most_brands)
+
+    @classmethod
+    def of(cls, points: DataFrame, populations: int, total_size: int, largest_size: int, dimensions: int) -> Blocks:
+        """The same for any rows of ``population``, ``population_size``, ``member`` and ``point``."""
+        total_blocks = populations + total_size // BLOCK_SIZE
+        block_no = f"pmod(xxhash64(member), ceil(population_size / {BLOCK_SIZE})) AS block_no"
         frame = (
-            features.points.selectExpr(
-                "population",
-                f"pmod(xxhash64(member), ceil(population_size / {BLOCK_SIZE})) AS block_no",
-                f"struct(member, {'scaled' if scaled else 'shares'} AS point) AS entry",
-            )
-            .transform(_spread, total_blocks)
-            .groupBy("population", "block_no")
+            _by_block(points.selectExpr("population", block_no, "struct(member, point) AS entry"), total_blocks)
             .agg(F.expr("sort_array(collect_list(entry)) AS entries"))
             .selectExpr("population", "block_no", "entries.member AS members", "entries.point AS points")
         )
-        most_blocks = math.ceil(features.largest_size / BLOCK_SIZE)
-        return cls(materialize(frame), features.populations, total_blocks, most_blocks)
+        return cls(frame, populations, total_blocks, math.ceil(largest_size / BLOCK_SIZE), dimensions)
 
     def meet(self, models: DataFrame) -> Blocks:
         """Add the columns of its population's row in ``models`` to each block; without one it drops out."""
         return replace(self, frame=join_lookup(self.frame, models, ["population"]))
 
+    def hand_out(self, models: DataFrame, vectors: int) -> DataFrame:
+        """Ready ``models`` for one ``meet``, if none holds more than ``vectors`` points with a few figures each.
+
+        That bounds their size without computing them, so making and using them can be one query.
+        """
+        return broadcast_if_within(models, self.populations * vectors * 8 * (self.dimensions + _FIGURES_PER_VECTOR))
+
     def with_column(self, name: str, value: Column) -> Blocks:
         """Add or replace a column of the blocks."""
         return replace(self, frame=self.frame.withColumn(name, value))
 
     def stored(self, *extra: str) -> Blocks:
         """Checkpoint the blocks with their ``extra`` columns, leaving behind what ``meet`` added."""
-        kept = self.frame.select("population", "block_no", "members", "points", *extra)
+        kept = self.frame.selectExpr("population", "block_no", "members", "points", *extra)
         return replace(self, frame=materialize(kept))
 
-    def reduce(self, summary: Column, merge: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
-        """One ``summary`` matrix per population, merged from those of its blocks in block order."""
+    def reduce(
+        self, summary: Column, merge: Callable[[list[np.ndarray]], np.ndarray], carry: Sequence[str] = ()
+    ) -> DataFrame:
+        """One ``summary`` matrix per population, merged from those of its blocks in block order.
+
+        ``carry`` names columns that are the same in all blocks of a population. They ride along, which saves a join.
+        """
         merged = block_function(lambda parts: parts[0] if len(parts) == 1 else merge(parts))
-        level = self.frame.select("population", "block_no", summary.alias("summary"))
-        covered = 1
+        level = self.frame.select("population", "block_no", *carry, summary.alias("summary"))
+        carried, covered = [F.first(name).alias(name) for name in carry], 1
         while covered < self.most_blocks:
             covered *= FAN_IN
+            parts = level.withColumn("part", F.struct("block_no", "summary"))
+            parts = parts.selectExpr("population", *carry, "part", f"block_no div {FAN_IN} AS block_no")
             level = (
-                level.withColumn("part", F.struct("block_no", "summary"))
-                .selectExpr("population", "part", f"block_no div {FAN_IN} AS block_no")
-                .transform(_spread, self.populations + self.total_blocks // covered)
-                .groupBy("population", "block_no")
-                .agg(F.expr("sort_array(collect_list(part)).summary AS parts"))
-                .select("population", "block_no", merged("parts").alias("summary"))
+                _by_block(parts, self.populations + self.total_blocks // covered)
+                .agg(F.expr("sort_array(collect_list(part)).summary AS parts"), *carried)
+                .select("population", "block_no", *carry, merged("parts").alias("summary"))
             )
         return level.drop("block_no")
 
 
-def _spread(rows: DataFrame, blocks: int) -> DataFrame:
-    """Partition by block, sizing the tasks by the number of blocks: their cost is in arithmetic, not in bytes."""
+def _by_block(rows: DataFrame, blocks: int) -> GroupedData:
+    """Group by block, sizing the tasks by the number of blocks: their cost is in arithmetic, not in bytes."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(blocks, cores), min(blocks // BLOCKS_PER_TASK, MAX_TASKS), 1)
-    return rows.repartition(tasks, "population", "block_no")
+    dealt = rows.selectExpr("*", f"int(pmod(hash(population) + block_no, {tasks})) AS task")
+    return dealt.repartitionById(tasks, "task").groupBy("task", "population", "block_no")

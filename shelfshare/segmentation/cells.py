@@ -7,6 +7,8 @@ each gets a cell of its own and the summary is exact.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
@@ -22,16 +24,19 @@ _NO_VARIANCE = 1e-18
 
 def summarise(blocks: Blocks, labels: Column, cells_per_label: int) -> DataFrame:
     """The ``summary`` of each population. Points with different ``labels`` never share a cell."""
+    of_block = block_function(partial(cells_of, limit=cells_per_label))("points", labels)
+    return blocks.reduce(of_block, partial(merge_cells, limit=cells_per_label))
+
 
-    def merge(parts: list[np.ndarray]) -> np.ndarray:
-        cells = np.concatenate(parts)
-        by_label = (cells[cells[:, LABEL] == label] for label in np.unique(cells[:, LABEL]))
-        return np.concatenate([condense(of_label, cells_per_label) for of_label in by_label])
+def cells_of(points: np.ndarray, labels: np.ndarray, limit: int) -> np.ndarray:
+    """The summary of one block, with at most ``limit`` cells per label."""
+    return merge_cells([np.column_stack([labels, np.ones(len(points)), np.zeros(len(points)), points])], limit)
 
-    def of_block(points: np.ndarray, point_labels: np.ndarray) -> np.ndarray:
-        return merge([np.column_stack([point_labels, np.ones(len(points)), np.zeros(len(points)), points])])
 
-    return blocks.reduce(block_function(of_block)("points", labels), merge)
+def merge_cells(parts: list[np.ndarray], limit: int) -> np.ndarray:
+    """Several summaries as one, in order of label."""
+    cells = np.concatenate(parts)
+    return np.concatenate([condense(cells[cells[:, LABEL] == label], limit) for label in np.unique(cells[:, LABEL])])
 
 
 def condense(cells: np.ndarray, limit: int) -> np.ndarray:

@@ -28,6 +28,7 @@ class Features:
     populations: int
     total_size: int
     largest_size: int
+    most_brands: int
 
 
 def unit_mixes(units: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -76,7 +77,7 @@ def build_features(mixes: DataFrame, by: str | None = None, max_brands: int = Se
         )
     )
     brands = ranges.selectExpr("population", "ranges.brand AS brands")
-    return Features(points, brands, measured["populations"], measured["total_size"], measured["largest_size"])
+    return Features(points, brands, *map(measured.get, ("populations", "total_size", "largest_size", "most_brands")))
 
 
 def scaled_shares(mixes: DataFrame) -> DataFrame:

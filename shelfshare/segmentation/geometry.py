@@ -8,6 +8,13 @@ import numpy as np
 _TIE = 1e-11
 # A matrix product loses too many digits on a squared distance below this part of the point's squared length.
 _CANCELLED = 1e-4
+# A matrix of distances has at most about this many entries.
+_MATRIX_CELLS = 2**22
+
+
+def squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    """The squared length of each row."""
+    return np.einsum("ij,ij->i", vectors, vectors)
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -15,19 +22,23 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
     Pairs that are close together and far from the origin are measured by their differences.
     """
-    lengths = (points**2).sum(axis=1)
+    lengths = squared_lengths(points)
     left = np.column_stack([points, lengths, np.ones(len(points))])
-    right = np.vstack([-2 * others.T, np.ones(len(others)), (others**2).sum(axis=1)])
+    right = np.vstack([-2 * others.T, np.ones(len(others)), squared_lengths(others)])
     distances = left @ right
     rows, columns = np.divmod(np.flatnonzero(distances < _CANCELLED * lengths[:, None]), len(others))
-    distances[rows, columns] = ((points[rows] - others[columns]) ** 2).sum(axis=1)
+    distances[rows, columns] = squared_lengths(points[rows] - others[columns])
     return distances
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each point's nearest centre, the first of equally near ones."""
-    distances = squared_distances(points, centres)
-    return (distances <= distances.min(axis=1, keepdims=True) * (1 + _TIE)).argmax(axis=1)
+    if len(points) > 1 and len(points) * len(centres) > _MATRIX_CELLS:
+        return np.concatenate([nearest(half, centres) for half in np.array_split(points, 2)])
+    # With a row per centre, every step runs along the points, which is several times faster.
+    distances = squared_distances(centres, points)
+    countdown = np.arange(len(centres), 0, -1, dtype=np.min_scalar_type(len(centres)))[:, None]
+    return len(centres) - ((distances <= distances.min(axis=0) * (1 + _TIE)) * countdown).max(axis=0).astype(int)
 
 
 def sums_by_label(labels: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.functions.arrays import computed_once
-from shelfshare.operators.joins import broadcast_if_small, join_lookup, measure_lookup
+from shelfshare.operators.joins import measure_lookup
 from shelfshare.segmentation.blocks import LABELS, Blocks, block_function
 from shelfshare.segmentation.cells import summarise
-from shelfshare.segmentation.geometry import nearest, sums_by_label
+from shelfshare.segmentation.geometry import nearest, squared_lengths, sums_by_label
 from shelfshare.segmentation.knee import with_knee
 from shelfshare.segmentation.seeding import starting_centres
 from shelfshare.workspace import store
@@ -55,20 +55,23 @@ def models_from(starts: DataFrame) -> DataFrame:
             0L AS size,
             0D AS error,
             0 AS settled)) AS clusters"""
-    return broadcast_if_small(starts.selectExpr("population", clusters))
+    return starts.selectExpr("population", clusters)
 
 
-def settle(blocks: Blocks, models: DataFrame, max_passes: int) -> DataFrame:
-    """Run Lloyd's algorithm on all points until every k of every population has settled with no empty cluster."""
-    models, unsettled = _iterate(blocks, models, max_passes, TOLERANCE, refill=True)
+def settle(blocks: Blocks, models: DataFrame, most_clusters: int, max_passes: int) -> DataFrame:
+    """Run Lloyd's algorithm on all points until every k of every population has settled with no empty cluster.
+
+    ``most_clusters`` bounds the clusters of one population, over all its values of k.
+    """
+    models, unsettled = _iterate(blocks, models, most_clusters, max_passes, TOLERANCE, refill=True)
     if unsettled:
         raise ValueError(f"k-means has not settled for {unsettled} populations in {max_passes} passes")
     return models
 
 
-def move_centres(blocks: Blocks, models: DataFrame, passes: int) -> DataFrame:
+def move_centres(blocks: Blocks, models: DataFrame, most_clusters: int, passes: int) -> DataFrame:
     """Run this many passes, or fewer if no point moves any more. A cluster that empties keeps its last mean."""
-    return _iterate(blocks, models, passes, tolerance=0, refill=False)[0]
+    return _iterate(blocks, models, most_clusters, passes, tolerance=0, refill=False)[0]
 
 
 def error_curves(models: DataFrame) -> DataFrame:
@@ -96,9 +99,9 @@ def in_order(models: DataFrame) -> DataFrame:
     return models.selectExpr("population", f"{ordered}.cluster AS clusters")
 
 
-def assign(blocks: Blocks, models: DataFrame, to: str = "centre") -> Blocks:
-    """Add ``labels``: for each point, the place in ``clusters`` of the nearest ``centre`` or ``mean``."""
-    return blocks.meet(models).with_column("labels", block_function(nearest, LABELS)("points", f"clusters.{to}"))
+def assign(blocks: Blocks, models: DataFrame) -> Blocks:
+    """Add ``labels``: for each point, the place in ``clusters`` of the nearest mean."""
+    return blocks.meet(models).with_column("labels", block_function(nearest, LABELS)("points", "clusters.mean"))
 
 
 def _with_curve(models: DataFrame) -> DataFrame:
@@ -111,11 +114,19 @@ def _with_curve(models: DataFrame) -> DataFrame:
     return with_knee(curves, "errors")
 
 
-def _iterate(blocks: Blocks, models: DataFrame, passes: int, tolerance: float, refill: bool) -> tuple[DataFrame, int]:
+def _iterate(
+    blocks: Blocks, models: DataFrame, most_clusters: int, passes: int, tolerance: float, refill: bool
+) -> tuple[DataFrame, int]:
     is_settled, unsettled = "array_min(clusters.settled) = 1", blocks.populations
     for pass_no in range(1, passes + 1):
-        advanced = _advance(blocks, models.where(f"NOT {is_settled}"), tolerance, refill)
-        if blocks.populations > 1:
+        some_rest = unsettled < blocks.populations
+        moving = blocks.hand_out(models.where(f"NOT {is_settled}") if some_rest else models, 2 * most_clusters)
+        advanced = _advance(blocks, moving, tolerance, refill)
+        if pass_no == 1 < passes:
+            # Nothing can settle in the first pass, so it runs in one query with the second.
+            models = advanced
+            continue
+        if some_rest:
             advanced = advanced.unionByName(models.where(is_settled)).hint("rebalance")
         # A checkpoint would hand on its size estimate, whose digits multiply with each pass until planning stalls.
         models, measured = measure_lookup(advanced, store, unsettled=f"count_if(NOT {is_settled})")
@@ -129,7 +140,7 @@ def _iterate(blocks: Blocks, models: DataFrame, passes: int, tolerance: float, r
 def _advance(blocks: Blocks, models: DataFrame, tolerance: float, refill: bool) -> DataFrame:
     """One pass: assign the points to the last means and take the new ones."""
     model = [f"clusters.{field}" for field in ("k", "settled", "centre", "mean")]
-    tallies = blocks.meet(models).reduce(block_function(_tally)("points", *model), _merge_tallies)
+    tallies = blocks.meet(models).reduce(block_function(_tally)("points", *model), _merge_tallies, carry=["clusters"])
     update = block_function(partial(_update, tolerance=tolerance, refill=refill))
     clusters = """
         zip_with(clusters, updated, (c, new) -> struct(
@@ -139,11 +150,8 @@ def _advance(blocks: Blocks, models: DataFrame, tolerance: float, refill: bool)
             bigint(new[0]) AS size,
             new[1] AS error,
             int(new[2]) AS settled)) AS clusters"""
-    return (
-        join_lookup(tallies, models, ["population"])
-        .withColumn("updated", update("summary", "clusters.size", "clusters.error", *model))
-        .selectExpr("population", clusters)
-    )
+    updated = tallies.withColumn("updated", update("summary", "clusters.size", "clusters.error", *model))
+    return updated.selectExpr("population", clusters)
 
 
 def _tally(
@@ -155,7 +163,7 @@ def _tally(
         own = means[ks == k]
         labels = nearest(points, own)
         offsets = points - own[labels]
-        errors = (offsets**2).sum(axis=1)
+        errors = squared_lengths(offsets)
         before = labels if np.array_equal(own, centres[ks == k]) else nearest(points, centres[ks == k])
         largest, farthest = np.zeros(k), np.zeros_like(own)
         np.maximum.at(largest, labels, errors)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfshare.operators.joins import broadcast_if_small
 from shelfshare.segmentation.blocks import Blocks, block_function
 
 # A variance below the first figure, or below this part of the largest, is rounding noise.
@@ -27,13 +28,11 @@ def principal_components(blocks: Blocks) -> DataFrame:
     its largest loading is positive; one without variance is all zeros.
     """
     moments = blocks.reduce(block_function(_moments)("points"), _merge_moments)
-    return broadcast_if_small(
-        moments.select("population", "summary", block_function(_components)("summary").alias("found")).selectExpr(
-            "population",
-            "summary[1] AS mean",
-            "transform(found, component -> component[0]) AS variances",
-            "transform(found, component -> slice(component, 2, size(component))) AS axes",
-        )
+    return moments.select("population", "summary", block_function(_components)("summary").alias("found")).selectExpr(
+        "population",
+        "summary[1] AS mean",
+        "transform(found, component -> component[0]) AS variances",
+        "transform(found, component -> slice(component, 2, size(component))) AS axes",
     )
 
 
@@ -47,8 +46,11 @@ def explained_variance(components: DataFrame) -> DataFrame:
 
 
 def project(blocks: Blocks, components: DataFrame, count: int) -> Blocks:
-    """Replace the points by their centred scores on the first ``count`` axes, 0 for a missing axis."""
-    return _project(blocks, components.withColumn("kept", F.lit(count)))
+    """Replace the points by their centred scores on the first ``count`` axes, 0 for a missing axis.
+
+    The blocks also get the columns of their components.
+    """
+    return replace(_project(blocks, components.withColumn("kept", F.lit(count))), dimensions=count)
 
 
 def project_keeping(blocks: Blocks, components: DataFrame, fraction: float) -> Blocks:
@@ -58,7 +60,8 @@ def project_keeping(blocks: Blocks, components: DataFrame, fraction: float) -> B
 
 
 def _project(blocks: Blocks, components: DataFrame) -> Blocks:
-    return blocks.meet(components).with_column("points", block_function(_scores)("points", "mean", "axes", "kept"))
+    met = blocks.meet(blocks.hand_out(components, blocks.dimensions + 2))
+    return met.with_column("points", block_function(_scores)("points", "mean", "axes", "kept"))
 
 
 def _moments(points: np.ndarray) -> np.ndarray:

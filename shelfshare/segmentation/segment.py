@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from shelfshare.config import Segmenting
 from shelfshare.functions.text import text_array
-from shelfshare.operators.joins import broadcast_if_small, join_lookup
+from shelfshare.operators.joins import join_lookup
 from shelfshare.operators.units import UNIT_KEY, to_fact
 from shelfshare.segmentation import kmeans, pca
 from shelfshare.segmentation.blocks import Blocks
 from shelfshare.segmentation.features import Features, build_features
-from shelfshare.segmentation.silhouette import overall_silhouettes, silhouettes
+from shelfshare.segmentation.silhouette import label_and_summarise, mean_silhouettes
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,7 +34,8 @@ class Segmentation:
 
     def explained_variance(self) -> DataFrame:
         """``component`` and the ``cumulative_percent`` of variance that it and those before explain."""
-        return self._named(pca.explained_variance(self._components))
+        components = self._points.frame.where("block_no = 0") if self.settings.components else self._components
+        return self._named(pca.explained_variance(components))
 
     def points(self) -> DataFrame:
         """Each member with the ``point`` on which it is clustered."""
@@ -60,28 +61,35 @@ class Segmentation:
         """Each member with its ``point``, its ``cluster_id``, that cluster's mean as ``centre``, and ``k``."""
         return self._named(self._members)
 
-    def scored_members(self) -> DataFrame:
-        """``members`` with the ``silhouette`` of their segmentation."""
-        return self._named(join_lookup(self._members, self._quality.drop("k"), ["population"]))
+    def scored_members(self, quality: DataFrame | None = None) -> DataFrame:
+        """``members`` with the ``silhouette`` of their segmentation, from a stored ``quality`` if one is given."""
+        silhouettes = (self.quality() if quality is None else quality).drop("k")
+        if self.by is None:
+            return self.members().withColumn("silhouette", silhouettes.scalar())
+        return join_lookup(self.members(), silhouettes, [self.by])
 
     def centres(self) -> DataFrame:
         """Each cluster's ``size`` and ``centre``, whose coordinates are named in ``axes``."""
-        axes = self._component_names if self.settings.components else F.col("brands")
-        return self._named(
-            join_lookup(self._models, self._features.brands, ["population"])
-            .select("population", axes.alias("axes"), F.posexplode("clusters").alias("cluster_id", "cluster"))
-            .selectExpr("population", "cluster_id", "cluster.size", "axes", "cluster.mean AS centre")
-        )
+        if self.settings.components:
+            models = self._models.withColumn("axes", self._component_names)
+        else:
+            models = join_lookup(self._models, self._features.brands.toDF("population", "axes"), ["population"])
+        clusters = models.selectExpr("population", "axes", "posexplode(clusters) AS (cluster_id, one)")
+        return self._named(clusters.selectExpr("population", "cluster_id", "one.size", "axes", "one.mean AS centre"))
 
     def quality(self) -> DataFrame:
         """``k`` and the mean ``silhouette``, which is null for a single cluster."""
-        return self._named(self._quality)
+        return self._named(mean_silhouettes(self._labelled, max(self._ks), self.settings.silhouette_cells))
 
     def _named(self, rows: DataFrame) -> DataFrame:
         if self.by is None:
             return rows.drop("population")
         return rows.withColumnRenamed("population", self.by)
 
+    @property
+    def _ks(self) -> Sequence[int]:
+        return [self.settings.k] if self.settings.k else range(1, self.settings.max_k + 1)
+
     @property
     def _component_names(self) -> Column:
         """``pc1``, ``pc2`` and so on, with leading zeros where it takes them to sort in order."""
@@ -103,41 +111,35 @@ class Segmentation:
     @cached_property
     def _points(self) -> Blocks:
         if not self.settings.components:
-            return self._shares
-        return pca.project(self._shares, self._components, self.settings.components).stored()
+            return self._shares.stored()
+        # Finding the components and projecting on them read the same shuffle, so the shares are never stored.
+        return pca.project(self._shares, self._components, self.settings.components).stored("variances")
 
     @cached_property
     def _candidates(self) -> DataFrame:
         """A model for every k in question, each fitted on all points."""
         settings = self.settings
-        ks = [settings.k] if settings.k else range(1, settings.max_k + 1)
-        starts = kmeans.seed_models(self._points, ks, settings.restarts, settings.seed)
-        return kmeans.settle(self._points, starts, settings.max_passes)
+        starts = kmeans.seed_models(self._points, self._ks, settings.restarts, settings.seed)
+        return kmeans.settle(self._points, starts, sum(self._ks), settings.max_passes)
 
     @cached_property
     def _models(self) -> DataFrame:
         chosen = self._candidates if self.settings.k else kmeans.at_knee(self._candidates, self.settings.fallback_k)
-        return broadcast_if_small(kmeans.in_order(chosen))
+        return kmeans.in_order(chosen)
 
     @cached_property
     def _labelled(self) -> Blocks:
-        return kmeans.assign(self._points, self._models).stored("labels")
+        return label_and_summarise(self._points, self._models, self.settings.silhouette_cells)
 
     @cached_property
     def _members(self) -> DataFrame:
-        blocks = self._labelled.meet(self._models.selectExpr("population", "clusters.mean AS means"))
-        entries = blocks.frame.selectExpr(
+        entries = self._labelled.frame.selectExpr(
             "population", "means", "inline(arrays_zip(members, points, labels)) AS (member, point, cluster_id)"
         )
         return entries.selectExpr(
             "population", "member.*", "point", "cluster_id", "means[cluster_id] AS centre", "size(means) AS k"
         )
 
-    @cached_property
-    def _quality(self) -> DataFrame:
-        scores = silhouettes(self._labelled, self.settings.k or self.settings.max_k, self.settings.silhouette_cells)
-        return broadcast_if_small(overall_silhouettes(scores))
-
 
 def with_clusters(units: DataFrame, members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Give each unit the ``cluster_id`` of the member with its key."""

@@ -5,80 +5,79 @@ all pairs of points. Here each cluster is first summarised in cells and every po
 against these. The result is exact while a cluster has no more distinct points than cells, and
 within a few thousandths beyond. MLlib's evaluator is no substitute: it uses squared distances,
 which give much higher scores.
+
+Only the nearest other cluster counts. By the triangle inequality, the mean distance to a cluster's points
+is at least the distance to their mean, so most clusters are ruled out without a look at their cells.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfshare.functions.numbers import repeatable_sum
-from shelfshare.operators.joins import broadcast_if_small
-from shelfshare.segmentation.blocks import Blocks, block_function
-from shelfshare.segmentation.cells import LABEL, MEAN, SPREAD, WEIGHT, summarise
-from shelfshare.segmentation.geometry import squared_distances
+from shelfshare.segmentation.blocks import LABELS, MATRIX, Blocks, block_function
+from shelfshare.segmentation.cells import LABEL, MEAN, SPREAD, WEIGHT, cells_of, merge_cells
+from shelfshare.segmentation.geometry import nearest, squared_distances
 
-# The cells of this many clusters share a row, so a row stays small however many clusters there are.
-LABELS_PER_ROW = 32
+# Bounds are widened by this part, so that rounding never rules out the nearest cluster.
+SLACK = 1e-9
 
 
-def silhouettes(labelled: Blocks, most_labels: int, cells_per_cluster: int) -> DataFrame:
-    """One row per ``population`` and ``label``, with the cluster's ``size`` and the ``total`` of its scores.
+def label_and_summarise(blocks: Blocks, models: DataFrame, cells_per_cluster: int) -> Blocks:
+    """In one pass, store with each block its ``labels``, the ``cells`` of its points and the clusters' ``means``."""
 
-    The blocks are stored, and their ``labels`` are below ``most_labels``.
-    """
-    rows = max(math.ceil(most_labels / LABELS_PER_ROW), 1)
-    cells = broadcast_if_small(_cells_by_label_range(labelled, rows, cells_per_cluster))
-    # What a block learns from the rows of cells is merged as if these were the blocks of a population.
-    met = labelled.meet(cells).frame.selectExpr(
-        "struct(population, block_no) AS population", "row AS block_no", "points", "labels", "cells"
-    )
-    distances = Blocks(met, labelled.total_blocks, labelled.total_blocks * rows, rows).reduce(
-        block_function(_mean_distances)("points", "labels", "cells"), np.minimum.reduce
-    )
-    points = distances.selectExpr(
-        "population.population", "inline(arrays_zip(summary[0], summary[1], summary[2])) AS (label, a, b)"
-    )
-    score = F.expr("if(greatest(a, b) IN (0D, double('inf')), 0D, (b - a) / greatest(a, b))")
-    return points.groupBy("population", F.col("label").cast("int")).agg(
-        F.count("*").alias("size"), repeatable_sum(score).alias("total")
-    )
-
-
-def overall_silhouettes(by_label: DataFrame) -> DataFrame:
-    """Each population's ``k`` and mean ``silhouette``, which is null if there is only one cluster."""
-    mean = F.when(F.count("*") > 1, repeatable_sum(F.col("total")) / F.sum("size"))
-    return by_label.groupBy("population").agg(F.expr("int(count(*)) AS k"), mean.alias("silhouette"))
+    def both(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        labels = nearest(points, centres)
+        return labels, cells_of(points, labels, cells_per_cluster)
 
+    found = block_function(both, StructType().add("labels", LABELS).add("cells", MATRIX))("points", "clusters.centre")
+    return blocks.meet(models).with_column("found", found).stored("found.*", "clusters.mean AS means")
 
-def _cells_by_label_range(labelled: Blocks, rows: int, cells_per_cluster: int) -> DataFrame:
-    row_numbers = f"transform(labels, label -> label div {LABELS_PER_ROW})"
-    parts = (
-        labelled.frame.selectExpr("*", f"explode(array_distinct({row_numbers})) AS row")
-        .selectExpr("*", f"filter(arrays_zip(points, labels), p -> p.labels div {LABELS_PER_ROW} = row) AS own")
-        .selectExpr("struct(population, row) AS population", "block_no", "own.points", "own.labels")
-    )
-    ranges = replace(labelled, frame=parts, populations=labelled.populations * rows)
-    return summarise(ranges, F.col("labels"), cells_per_cluster).selectExpr("population.*", "summary AS cells")
+
+def mean_silhouettes(labelled: Blocks, most_clusters: int, cells_per_cluster: int) -> DataFrame:
+    """Each population's ``k`` and mean ``silhouette``, which is null if there is only one cluster."""
+    cells = labelled.reduce(F.col("cells"), partial(merge_cells, limit=cells_per_cluster))
+    met = labelled.meet(labelled.hand_out(cells, most_clusters * cells_per_cluster)).with_column("k", F.size("means"))
+    totals = met.reduce(block_function(_count_and_total)("points", "labels", "summary"), sum, carry=["k"])
+    return totals.selectExpr("population", "k", "if(k > 1, summary[0][1] / summary[0][0], NULL) AS silhouette")
 
 
-def _mean_distances(points: np.ndarray, labels: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """Rows of the labels, the mean distance to the rest of the own cluster, and that to the nearest other one.
+def mean_distances(
+    points: np.ndarray, labels: np.ndarray, cells: np.ndarray, to_beat: np.ndarray | float = np.inf
+) -> np.ndarray:
+    """Two rows: each point's mean distance to the rest of its cluster, and that to the nearest other one.
 
-    A distance is infinite where these cells hold no such points.
+    The first is infinite where these cells hold no such points, and the second is at most ``to_beat``.
     """
-    within, nearest_other = np.full((2, len(points)), np.inf)
-    for label in np.unique(cells[:, LABEL]):
-        of_label, own = cells[cells[:, LABEL] == label], labels == label
-        total, size = _total_distance(points, of_label), of_label[:, WEIGHT].sum()
-        if size > 1:
-            within[own] = total[own] / (size - 1)
-        nearest_other[~own] = np.minimum(nearest_other[~own], total[~own] / size)
-    return np.vstack([labels, within, nearest_other])
+    clusters = merge_cells([cells], limit=1)
+    own, squared = labels[:, None] == clusters[:, LABEL], squared_distances(points, clusters[:, MEAN])
+    # A mean distance is at most the root of the mean squared one.
+    limit = np.minimum(np.where(own, np.inf, squared + clusters[:, SPREAD]).min(axis=1), np.square(to_beat))
+    rivals = ~own & (squared <= limit[:, None] * (1 + SLACK))
+    within, nearest_other = np.full(len(points), np.inf), np.full(len(points), to_beat)
+    for cluster, members, near in zip(clusters, own.T, rivals.T):
+        of_cluster, size = cells[cells[:, LABEL] == cluster[LABEL]], cluster[WEIGHT]
+        if size > 1 and members.any():
+            within[members] = _total_distance(points[members], of_cluster) / (size - 1)
+        if near.any():
+            nearest_other[near] = np.minimum(nearest_other[near], _total_distance(points[near], of_cluster) / size)
+    return np.vstack([within, nearest_other])
+
+
+def scores(within: np.ndarray, nearest_other: np.ndarray) -> np.ndarray:
+    """Each point's silhouette. It is 0 for a lone point, without another cluster, or if both distances are 0."""
+    larger = np.maximum(within, nearest_other)
+    scored, result = (larger > 0) & (larger < np.inf), np.zeros(len(larger))
+    result[scored] = (nearest_other[scored] - within[scored]) / larger[scored]
+    return result
+
+
+def _count_and_total(points: np.ndarray, labels: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    return np.array([[len(points), scores(*mean_distances(points, labels, cells)).sum()]])
 
 
 def _total_distance(points: np.ndarray, cells: np.ndarray) -> np.ndarray:

@@ -3,79 +3,64 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.config import Segmenting
-from shelfshare.functions.numbers import distance
-from shelfshare.functions.text import text_array
-from shelfshare.operators.joins import distinct_values
-from shelfshare.segmentation import kmeans, pca
+from shelfshare.functions.numbers import distance, repeatable_sum
+from shelfshare.operators.joins import join_lookup, measure_lookup
+from shelfshare.operators.numbering import number_rows
+from shelfshare.segmentation import kmeans
 from shelfshare.segmentation.blocks import Blocks, block_function
+from shelfshare.segmentation.districts import Districts
 from shelfshare.segmentation.features import build_features, store_mixes, unit_mixes
 from shelfshare.segmentation.geometry import sums_by_label
-from shelfshare.segmentation.silhouette import overall_silhouettes, silhouettes
+from shelfshare.segmentation.segment import Segmentation
 from shelfshare.workspace import materialize
 
-# Every point is compared with every zone. More than ``max_zones`` are taken for a mistake in the input.
-DEFAULT_MAX_ZONES = 100_000
 
-
-def zone_silhouettes(
-    units: DataFrame, settings: Segmenting = Segmenting(), max_zones: int = DEFAULT_MAX_ZONES
-) -> DataFrame:
+def zone_silhouettes(units: DataFrame, settings: Segmenting = Segmenting()) -> DataFrame:
     """Each price zone's size and mean silhouette on the leading components, and the mean over all units."""
-    mixes = materialize(unit_mixes(units, ["price_zone"]))
-    points = Blocks.pack(build_features(mixes, max_brands=settings.max_brands), settings.scaled)
-    zones = _zones(points, max_zones)
-    if settings.components:
-        points = pca.project(points, pca.principal_components(points), settings.components)
-    labelled = points.with_column("labels", _zone_numbers(zones)).stored("labels")
-    by_zone = materialize(silhouettes(labelled, len(zones), settings.silhouette_cells))
-    return by_zone.join(overall_silhouettes(by_zone), "population").select(
-        F.get(text_array(zones), "label").alias("price_zone"),
-        F.expr("size AS units"),
-        F.expr("if(k > 1, total / size, NULL) AS zone_silhouette"),
-        F.expr("silhouette AS overall_silhouette"),
+    points = Segmentation(materialize(unit_mixes(units, ["price_zone"])), settings).points()
+    zones = materialize(Districts(points, "price_zone", settings.silhouette_cells).silhouettes())
+    overall = zones.select(F.when(F.count("*") > 1, repeatable_sum(F.col("total")) / F.sum("size"))).scalar()
+    return zones.withColumn("overall_silhouette", overall).selectExpr(
+        "price_zone",
+        "size AS units",
+        "if(overall_silhouette IS NULL, NULL, total / size) AS zone_silhouette",
+        "overall_silhouette",
     )
 
 
-def refine_zones(sales: DataFrame, max_moves: int = 20, max_zones: int = DEFAULT_MAX_ZONES) -> DataFrame:
+def refine_zones(sales: DataFrame, max_moves: int = 20, settings: Segmenting = Segmenting()) -> DataFrame:
     """Start k-means from the price zones and give each store the zone that it ends up in.
 
     Stores move to the zone with the nearest mean mix ``max_moves`` times, or until none moves. Ties
     go to the first zone by name, and a zone that empties keeps its last mean. ``distance`` is that
-    to the mean by which the store was last placed.
+    to the mean by which the store was last placed. As in any k-means, a task holds the means of all zones.
     """
-    shares = Blocks.pack(build_features(materialize(store_mixes(sales, ["price_zone"]))))
-    zones = _zones(shares, max_zones)
+    mixes = materialize(store_mixes(sales, ["price_zone"]))
+    numbered = number_rows(mixes.select("price_zone").distinct(), "zone", "price_zone")
+    zones, measured = measure_lookup(numbered, count="count(*)")
+    features = build_features(join_lookup(mixes, zones, ["price_zone"]), max_brands=settings.max_brands)
+    shares = Blocks.pack(features).stored()
 
     def tally(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        return sums_by_label(labels, np.column_stack([np.ones(len(points)), points]), len(zones))
+        return sums_by_label(labels, np.column_stack([np.ones(len(points)), points]), measured["count"])
 
-    starts = shares.reduce(block_function(tally)("points", _zone_numbers(zones)), sum).selectExpr(
+    starts = shares.reduce(block_function(tally)("points", "members.zone"), sum).selectExpr(
         "population",
         """transform(summary, zone -> concat(
                array(double(size(summary))),
                transform(slice(zone, 2, size(zone)), total -> total / zone[0]))) AS starts""",
     )
     # Each pass is one move, and placing the stores by the final means is the last.
-    models = kmeans.move_centres(shares, kmeans.models_from(starts), passes=max_moves - 1)
-    stores = kmeans.assign(shares, models, to="mean").frame.selectExpr(
-        "clusters.mean AS means", "inline(arrays_zip(members, points, labels)) AS (member, point, zone)"
-    )
-    return stores.select(
-        "member.*",
-        F.get(text_array(zones), "zone").alias("fitted_zone"),
-        distance(F.col("point"), F.expr("means[zone]")).alias("distance"),
+    models = kmeans.move_centres(shares, kmeans.models_from(starts), measured["count"], passes=max_moves - 1)
+    entries = "arrays_zip(members, points, labels, transform(labels, label -> clusters[label].mean))"
+    stores = kmeans.assign(shares, models).frame.selectExpr(f"inline({entries}) AS (member, point, zone, mean)")
+    return join_lookup(stores, zones.withColumnRenamed("price_zone", "fitted_zone"), ["zone"]).select(
+        "member.store_number",
+        "member.price_zone",
+        "fitted_zone",
+        distance(F.col("point"), F.col("mean")).alias("distance"),
     )
-
-
-def _zones(blocks: Blocks, max_zones: int) -> list[str]:
-    named = blocks.frame.selectExpr("explode(array_distinct(members.price_zone)) AS price_zone")
-    return distinct_values(named, "price_zone", max_zones)
-
-
-def _zone_numbers(zones: list[str]) -> Column:
-    """For a block, the place of each member's zone in ``zones``."""
-    return F.transform("members", lambda member: F.array_position(text_array(zones), member.price_zone).cast("int") - 1)

@@ -18,7 +18,7 @@ from shelfshare.operators import joins, sales, space
 from shelfshare.plans.chain import Chain
 from shelfshare.queries import documents, opportunities, segments, store_table
 from shelfshare.queries import sales as sales_queries
-from shelfshare.segmentation import kmeans
+from shelfshare.segmentation import blocks, kmeans
 from shelfshare.sources import inputs, pdf_documents
 from tests import tables
 from tests.comparing import assert_same_rows, rows_of
@@ -162,3 +162,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
+
+
+def test_a_segmentation_of_several_blocks_takes_few_jobs(spark, medium_chain, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_SIZE", 500)
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    segments.segment_stores(spark, medium_chain)
+    assert scheduler.numTotalJobs() - before <= 45

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 
 from shelfshare.config import Segmenting
 from shelfshare.operators import joins
-from shelfshare.segmentation import blocks, kmeans
+from shelfshare.segmentation import blocks, districts, geometry, kmeans
 from shelfshare.segmentation.features import build_features
 from shelfshare.segmentation.knee import with_knee
 from shelfshare.segmentation.scoring import SavedSegments
@@ -102,7 +102,7 @@ def test_a_model_that_has_not_settled_is_an_error(spark):
 def test_empty_clusters_start_again_at_far_points(spark):
     points = blocks.Blocks.pack(build_features(mixes(spark, all=[[0.0], [0.1], [5.0], [9.0]])))
     starts = spark.sql("SELECT 'all' AS population, array(array(3D, 0D), array(3D, 99D), array(3D, 99D)) AS starts")
-    settled = kmeans.in_order(kmeans.settle(points, kmeans.models_from(starts), max_passes=9))
+    settled = kmeans.in_order(kmeans.settle(points, kmeans.models_from(starts), most_clusters=3, max_passes=9))
     assert rows_of(settled, "clusters.size") == [([2, 1, 1],)]
 
 
@@ -121,6 +121,37 @@ def test_the_silhouette_of_thousands_of_zones(spark):
     np.testing.assert_allclose(found[:, 3], scores.mean())
 
 
+def zoned(spark, points: np.ndarray, zones: np.ndarray) -> districts.Districts:
+    rows = spark.createDataFrame(pa.table({"id": np.arange(len(points)), "zone": zones, "point": points.tolist()}))
+    return districts.Districts(rows, "zone", cells_per_group=256)
+
+
+@pytest.mark.parametrize("dimensions", [1, 3])
+def test_skipping_far_zones_changes_no_score(spark, monkeypatch, tiny_blocks, dimensions):
+    monkeypatch.setattr(districts, "GROUPS_PER_DISTRICT", 4)
+    monkeypatch.setattr(districts, "BRANCHES", 4)
+    chance = np.random.default_rng(dimensions)
+    zones = np.concatenate([np.arange(201), chance.integers(0, 150, 600), np.zeros(240, int)])
+    spread = chance.choice([0.001, 0.02, 0.5], 201)[zones, None]
+    points = chance.random((201, dimensions))[zones] + spread * chance.normal(size=(len(zones), dimensions))
+    totals = np.bincount(zones, brute_force.silhouette_scores(points, zones))
+    expected = np.column_stack([np.arange(201), np.bincount(zones), totals])
+    np.testing.assert_allclose(rows_of(zoned(spark, points, zones).silhouettes()), expected, atol=1e-7)
+
+
+def test_a_block_visits_a_few_districts_however_many_zones_there_are(spark):
+    for count in (3_000, 30_000):
+        chance, zones = np.random.default_rng(count), np.arange(2 * count) // 2
+        points = chance.random((count, 2))[zones] + chance.normal(0, 0.1 / count**0.5, (2 * count, 2))
+        assert 0 < zoned(spark, points, zones).visits().count() < 16 * count / districts.GROUPS_PER_DISTRICT
+
+
+def test_many_centres_are_compared_in_slices(monkeypatch):
+    monkeypatch.setattr(geometry, "_MATRIX_CELLS", 50)
+    points, centres = np.random.default_rng(5).random((2, 99, 3))
+    assert np.array_equal(geometry.nearest(points, centres), brute_force.distances(points, centres).argmin(axis=1))
+
+
 def test_the_silhouette_of_clusters_far_larger_than_their_cells(spark):
     points = np.random.default_rng(4).dirichlet(np.ones(3), 12_000)
     found = Segmentation(mixes(spark, all=points), Segmenting(k=2)).scored_members().toPandas().sort_values("id")
