@@ -25,6 +25,9 @@ LINE_KEY = (*PAGE_KEY, "row_no")
 # but has to sort for a struct.
 READING_ORDER = "shiftleft(bigint(page_no), 32) + row_no"
 
+# The cell of a ``word`` among its document's own ``cuts``.
+_OWN_CELL = "size(filter(cuts, cut -> cut <= word.x))"
+
 # Words that start within this many points of each other start in the same column.
 _COLUMN_SLACK = 6
 # A word runs on from the one before if it follows at no more than this multiple of the document's pitch.
@@ -38,6 +41,10 @@ _LEAST_EDGE_SUPPORT = 0.25
 _FIRM_SUPPORT = 0.75
 # A word of the headings opens no column if text runs on across its left edge on more than this part of the lines.
 _MOST_CROSSINGS = 0.5
+# However closely it follows, text does not run on if it starts flush with that word on all but this part of them.
+_MOST_NOT_FLUSH = 0.15
+# Compared with a document's long lines, a line of its table has at least this part of their words and their width.
+_TABLE_WORDS, _TABLE_WIDTH = 0.45, 0.55
 
 
 def page_and_row(reading_order: str) -> tuple[str, str]:
@@ -89,12 +96,16 @@ def guess_cuts(tokens: DataFrame, layout: PageLayout = PageLayout()) -> DataFram
     Values that are aligned left start in narrow bands, one per column. Where these bands don't give each
     heading a column of its own, as with centred or right-aligned numbers, the headings' left edges count.
 
-    Returns ``cut_no`` from 1, its position ``x``, and as ``support`` how often that column is
-    filled compared with the document's fullest one. A document without a table has no rows.
+    Returns ``cut_no`` from 1, its position ``x``, and as ``support`` the number of lines with a word in the
+    column that starts there. A document without a table has no rows.
     """
-    found = _cuts_of_lines(materialize(_lines(tokens, layout.line_gap)), layout)
-    numbered = found.selectExpr("file_path", "posexplode(cuts) AS (n, cut)")
-    return numbered.selectExpr("file_path", "n + 1 AS cut_no", "cut.x", "cut.support")
+    lines = materialize(_lines(tokens, layout.line_gap))
+    cuts = materialize(_cuts_of_lines(lines, layout))
+    filled = f"explode(array_distinct(transform(words, word -> {_OWN_CELL}))) AS cut_no"
+    support = join_lookup(lines, cuts, ["file_path"]).selectExpr("file_path", filled).groupBy("file_path", "cut_no")
+    numbered = cuts.selectExpr("file_path", "inline(transform(cuts, (x, n) -> struct(n + 1 AS cut_no, x AS x)))")
+    counted = numbered.join(support.count(), ["file_path", "cut_no"], "left")
+    return counted.selectExpr("file_path", "cut_no", "x", "coalesce(count, 0) AS support")
 
 
 def _lines(tokens: DataFrame, line_gap: float) -> DataFrame:
@@ -136,28 +147,26 @@ def _text_of_cell(number: int | str) -> str:
 
 
 def _split_at_own_cuts(lines: DataFrame, layout: PageLayout) -> DataFrame:
-    cuts = _cuts_of_lines(lines, layout).selectExpr("file_path", "cuts.x AS cuts")
     return (
-        join_lookup(lines, cuts, ["file_path"])
-        .selectExpr(*LINE_KEY, "cuts", _placed_words("size(filter(cuts, cut -> cut <= word.x))"))
+        join_lookup(lines, _cuts_of_lines(lines, layout), ["file_path"])
+        .selectExpr(*LINE_KEY, "cuts", _placed_words(_OWN_CELL))
         .selectExpr(*LINE_KEY, computed_once(f"transform(sequence(0, size(cuts)), n -> {_text_of_cell('n')})", "cells"))
     )
 
 
 def _cuts_of_lines(lines: DataFrame, layout: PageLayout) -> DataFrame:
-    """Each document's ``cuts`` from left to right, as an array of ``x, support``."""
+    """Each document's ``cuts`` from left to right. One without a heading line holds no table and has no row."""
     steps = materialize(_steps(lines))
     has_band = "exists(bands, band -> band.x > heading.before AND band.x <= heading.start)"
     # A firm band without a heading means that the heading line has lost a word.
     is_column = f"band.firm OR exists(headings, heading -> abs(heading.x - band.x) <= {_COLUMN_SLACK})"
-    believed = f"if(headings IS NULL OR size(bands) = size(headings), bands, filter(bands, band -> {is_column}))"
+    believed = f"if(size(bands) = size(headings), bands, filter(coalesce(bands, array()), band -> {is_column}))"
     bands_fit = f"forall(headings, heading -> {has_band})"
     own_heading = "array_min(filter(headings, heading -> heading.start >= band.x).x)"
-    by_bands = f"transform(bands, band -> struct(least(band.x, {own_heading}) AS x, band.support AS support))"
-    by_headings = "transform(headings, heading -> struct(heading.x AS x, heading.support AS support))"
-    both = _cuts_at_bands(steps).join(_cuts_at_headings(_heading_words(lines, layout), steps), "file_path", "full")
+    by_bands = f"transform(bands, band -> least(band.x, {own_heading}))"
+    both = _cuts_at_headings(_heading_words(lines, layout), steps).join(_cuts_at_bands(steps), "file_path", "left")
     both = both.withColumn("bands", F.expr(believed))
-    return both.selectExpr("file_path", f"if(headings IS NULL OR {bands_fit}, {by_bands}, {by_headings}) AS cuts")
+    return both.selectExpr("file_path", f"array_distinct(if({bands_fit}, {by_bands}, headings.x)) AS cuts")
 
 
 def _steps(lines: DataFrame) -> DataFrame:
@@ -206,12 +215,12 @@ def _cuts_at_bands(steps: DataFrame) -> DataFrame:
         .selectExpr("*", f"starts / max(starts) OVER ({document}) AS support")
         .where(f"support >= {_LEAST_COLUMN_SUPPORT} AND starts > 1")
         .selectExpr("*", f"width <= {_COLUMN_SLACK} AND support >= {_FIRM_SUPPORT} AS firm")
-        .transform(_inner_edges, "x, support, firm", "bands")
+        .transform(_inner_edges, "x, firm", "bands")
     )
 
 
 def _heading_words(lines: DataFrame, layout: PageLayout) -> DataFrame:
-    """The ``start`` of each word in a document's usual line that names both UPC and facings.
+    """The ``start`` of each word in a document's usual heading line.
 
     Pages repeat that line, and any copy may have lost a word. So its most frequent wording counts, and of equally
     frequent ones the fullest. The later words of the layout's own headings are left out, since they open no column.
@@ -223,12 +232,12 @@ def _heading_words(lines: DataFrame, layout: PageLayout) -> DataFrame:
     joined = F.lit([" ".join(pair) for heading in (upc, facings, description) for pair in pairwise(heading)])
     with_word_before = F.expr("concat_ws(' ', get(words, n - 1).token, word.token)")
     return (
-        lines.where(F.size(F.array_except(required, F.expr("transform(words, word -> trim(word.token))"))) == 0)
-        .selectExpr("file_path", f"{READING_ORDER} AS place", _placed_words(cell="0"))
-        .groupBy("file_path", F.col("words.token"))
+        _heading_lines(lines, F.size(F.array_except(required, F.expr("transform(words, w -> trim(w.token))"))) == 0)
+        .selectExpr("file_path", "named", f"{READING_ORDER} AS place", _placed_words(cell="0"))
+        .groupBy("file_path", "named", F.col("words.token"))
         .agg(F.expr("min_by(words, place) AS words"), F.expr("count(*) AS copies"), F.expr("min(place) AS place"))
         .groupBy("file_path")
-        .agg(F.expr("max_by(words, struct(copies, size(words), -place)) AS words"))
+        .agg(F.expr("max_by(words, struct(named, copies, size(words), -place)) AS words"))
         .selectExpr("*", "posexplode(words) AS (n, word)")
         .where(~F.array_contains(joined.cast("array<string>"), with_word_before))
         .selectExpr("file_path", "double(floor(word.x)) AS start")
@@ -236,31 +245,43 @@ def _heading_words(lines: DataFrame, layout: PageLayout) -> DataFrame:
     )
 
 
-def _cuts_at_headings(words: DataFrame, steps: DataFrame) -> DataFrame:
-    """The cuts before ``headings``, each with the heading's ``start`` and that of the one ``before``.
+def _heading_lines(lines: DataFrame, named: Column) -> DataFrame:
+    """The lines that are ``named`` as headings, and on each page the topmost of its table, whatever it says.
 
-    A word that starts flush with a heading does not run across its edge, however closely it follows.
+    A table has two or more lines that reach across the page. Titles, footers and captions are shorter.
     """
+    measured = lines.withColumn("named", named).selectExpr(
+        "*", "size(words) AS count", "floor(array_min(words.x)) AS left", "floor(array_max(words.x)) AS right"
+    )
+    long_lines = measured.groupBy("file_path").agg(
+        F.expr("percentile(count, 0.9) AS full_count"),
+        F.expr("percentile(right, 0.9) - percentile(left, 0.1) AS full_width"),
+    )
+    in_table = f"count >= {_TABLE_WORDS} * full_count AND right - left >= {_TABLE_WIDTH} * full_width"
+    page = "OVER (PARTITION BY file_path, page_no)"
+    return (
+        join_lookup(measured, long_lines, ["file_path"])
+        .where(f"named OR {in_table}")
+        .selectExpr("*", f"row_no = min(row_no) {page} AND count(*) {page} > 1 AS topmost")
+        .where("named OR topmost")
+    )
+
+
+def _cuts_at_headings(words: DataFrame, steps: DataFrame) -> DataFrame:
+    """The cuts before ``headings``, each with the heading's ``start`` and that of the one ``before``."""
     document = "PARTITION BY file_path"
     edges = words.selectExpr("*", f"start - {_COLUMN_SLACK} / 2 AS edge")
-    edges = edges.selectExpr("*", f"lead(edge, 1, double('inf')) OVER ({document} ORDER BY edge) AS next_edge")
     return (
         join_lookup(steps, edges, ["file_path"])
         .where("x >= edge AND (x_before IS NULL OR x_before < edge)")
         .groupBy("file_path", "start", "edge")
         .agg(
-            F.expr("sum(if(run_on AND abs(x - start) > 1, words, 0)) / sum(words) AS crossings"),
-            F.expr("sum(if(x < next_edge, words, 0)) AS filled"),
-        )
-        .where(f"crossings <= {_MOST_CROSSINGS}")
-        .selectExpr(
-            "file_path",
-            "edge AS x",
-            f"try_divide(filled, max(filled) OVER ({document})) AS support",
-            "start",
-            f"lag(start) OVER ({document} ORDER BY start) AS before",
+            F.expr("sum(if(run_on, words, 0)) / sum(words) AS crossings"),
+            F.expr("sum(if(run_on AND abs(x - start) > 1, words, 0)) / sum(words) AS not_flush"),
         )
-        .transform(_inner_edges, "x, support, start, before", "headings")
+        .where(f"crossings <= {_MOST_CROSSINGS} OR not_flush <= {_MOST_NOT_FLUSH}")
+        .selectExpr("file_path", "edge AS x", "start", f"lag(start) OVER ({document} ORDER BY start) AS before")
+        .transform(_inner_edges, "x, start, before", "headings")
     )
 
 

@@ -12,10 +12,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfshare.config import BRAND_ALIASES, TableSheet, WorkbookLayout
-from shelfshare.functions.numbers import parse_decimal, parse_identifier
+from shelfshare.config import BRAND_ALIASES, WorkbookLayout
+from shelfshare.functions.numbers import parse_decimal, parse_identifier, repeatable_sum
 from shelfshare.functions.text import brand_key, position_of
-from shelfshare.operators.joins import join_lookup, measure_lookup
+from shelfshare.operators.joins import join_lookup
 from shelfshare.operators.sales import SALES_COLUMNS, clean_sales, sales_rejects, to_shares
 from shelfshare.operators.shares import brand_share
 
@@ -175,7 +175,7 @@ def merged_sales(checked: DataFrame) -> DataFrame:
     return (
         checked.where("reason IS NULL AND brand IS NOT NULL")
         .groupBy("workbook", "store_number", "brand", "listing.geography", "listing.price_zone")
-        .agg(F.expr("sum(dollar_sales) AS dollar_sales"))
+        .agg(repeatable_sum(F.col("dollar_sales")).alias("dollar_sales"))
     )
 
 
@@ -213,21 +213,5 @@ def workbook_sales(records: DataFrame, checked: DataFrame, aliases: Mapping[str,
     return sheets.unionByName(long)
 
 
-def sheet_table(rows: DataFrame, sheet: TableSheet) -> DataFrame:
-    """Stack the tables of all sheets, with the columns found by heading, as text; empty cells are null.
-
-    It is an error if no sheet has all the headings. Other sheets that lack one are passed over.
-    """
-    cells = {f"{column}_cell": position_of(F.col("cells"), heading) for column, heading in sheet.headings.items()}
-    found = rows.where(F.col("row_no") == sheet.header_row).withColumns(cells).select("workbook", "sheet", *cells)
-    headers, measured = measure_lookup(found.dropna(), sheets="count(*)")
-    if not measured["sheets"]:
-        raise ValueError(f"no sheet has the headings {list(sheet.headings.values())} on row {sheet.header_row}")
-    body = rows.where((F.col("row_no") > sheet.header_row) & ~F.col("row_no").isin(list(sheet.skip_rows)))
-    return join_lookup(body, headers, ["workbook", "sheet"]).selectExpr(
-        *(f"nullif(get(cells, {column}_cell), '') AS {column}" for column in sheet.headings)
-    )
-
-
 def _long_rows(records: DataFrame) -> DataFrame:
     return records.where("sheet_role = 'long'").select("workbook", *SALES_COLUMNS)

@@ -78,7 +78,8 @@ def scrape_space(chain: Chain, output: OutputFolder) -> DataFrame:
     Text is split at the column cuts character by character, so cells that touch in print come apart.
     Unreadable and wordless files go to ``quarantine/documents`` and do not count as holders of their key.
     """
-    items, decoded = chain.items, decode_documents(chain.pog_files, chain.settings.page.cuts)
+    items, page = chain.items, chain.settings.page
+    decoded = decode_documents(chain.pog_files, page.cuts, page.max_file_bytes)
     printed = PrintedPlanograms.read(chain, decoded.tokens)
     sourced = printed.space(items).join(printed.files.where("reason IS NULL"), "dbkey")
     table = sourced.select("dbkey", "brand", "file_path", "space", "space_share")

@@ -8,14 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshare.config import Settings, TableSheet
-from shelfshare.operators.workbooks import sheet_table
+from shelfshare.config import Settings
+from shelfshare.operators.master_sheets import sheet_table
 from shelfshare.plans.chain import Chain
-from shelfshare.sources.csv_workbooks import CSV_FILES, read_workbook_folders
+from shelfshare.sources.csv_workbooks import CSV_FILES, ExportedWorkbooks, read_workbook_folders
+from shelfshare.sources.files import Location
 from shelfshare.sources.inputs import InputError
 from shelfshare.sources.jdbc import Database
+from shelfshare.sources.listing import hidden_files
 from shelfshare.sources.outputs import OutputFolder
-from shelfshare.sources.pdf_documents import PDF_FILES, decode_folder
+from shelfshare.sources.pdf_documents import PDF_FILES, DecodedDocuments, decode_documents, decode_folder
+from shelfshare.sources.xlsx import XLSX_FILES, read_spreadsheets
 
 
 def ingest_documents(folder: str, output: OutputFolder, settings: Settings = Settings()) -> DataFrame:
@@ -24,32 +27,37 @@ def ingest_documents(folder: str, output: OutputFolder, settings: Settings = Set
     Words that run across a column cut are split there, unless the cuts are to be guessed.
     """
     _require_files(output.spark, folder, PDF_FILES)
-    decoded = decode_folder(output.spark, folder, () if settings.page.guess_cuts else settings.page.cuts)
-    output.write("quarantine/documents", decoded.unreadable)
-    return _write("pog_tokens", decoded.tokens, output)
+    page = settings.page
+    decoded = decode_folder(output.spark, folder, () if page.guess_cuts else page.cuts, page.max_file_bytes)
+    return _write_decoded(decoded, output)
+
+
+def decode_delivered_files(chain: Chain, output: OutputFolder) -> DataFrame:
+    """Write the whole words of the files in ``pog_files`` as ``pog_tokens``, and list the unreadable files."""
+    return _write_decoded(decode_documents(chain.pog_files, max_bytes=chain.settings.page.max_file_bytes), output)
 
 
 def ingest_workbooks(folder: str, output: OutputFolder, settings: Settings = Settings()) -> DataFrame:
-    """Write the rows of all exported sales workbooks as ``workbook_rows``, which no setting affects."""
+    """Write the rows of all sales workbooks, XLSX or CSV, as ``workbook_rows``, which no setting affects."""
     return _write("workbook_rows", _sheet_rows(folder, output, "sales_sheets"), output)
 
 
 def ingest_item_master(folder: str, output: OutputFolder, settings: Settings = Settings()) -> DataFrame:
     """Write the exported sheets of article dimensions as ``item_master``."""
-    return _write("item_master", _item_master(_sheet_rows(folder, output, "item_sheets"), settings.items), output)
+    return _write("item_master", _item_master(_sheet_rows(folder, output, "item_sheets"), settings), output)
 
 
 def ingest_store_list(folder: str, output: OutputFolder, settings: Settings = Settings()) -> DataFrame:
     """Write the exported lists of stores by planogram as ``store_planograms``."""
-    return _write("store_planograms", _store_list(_sheet_rows(folder, output, "store_sheets"), settings.stores), output)
+    return _write("store_planograms", _store_list(_sheet_rows(folder, output, "store_sheets"), settings), output)
 
 
 def load_master_sheets(item_rows: DataFrame, store_rows: DataFrame, settings: Settings, output: OutputFolder) -> Chain:
     """Write both tables from the rows of their sheets, and return the chain that reads and cleans them.
 
-    A missing heading in either stops the job before it replaces anything.
+    A missing heading in any sheet of either stops the job before it replaces anything.
     """
-    items, stores = _item_master(item_rows, settings.items), _store_list(store_rows, settings.stores)
+    items, stores = _item_master(item_rows, settings), _store_list(store_rows, settings)
     output.write_all({"item_master.parquet": items, "store_planograms.parquet": stores})
     return Chain(output.spark, output.root, settings)
 
@@ -61,29 +69,49 @@ def ingest_from_database(
     return _write(table, database.read_query(output.spark, query, split_on), output)
 
 
-def _item_master(rows: DataFrame, sheet: TableSheet) -> DataFrame:
-    return sheet_table(rows, sheet).dropna("all")
+def _item_master(rows: DataFrame, settings: Settings) -> DataFrame:
+    return sheet_table(rows, settings.items, beside=[settings.stores]).dropna("all")
 
 
-def _store_list(rows: DataFrame, sheet: TableSheet) -> DataFrame:
+def _store_list(rows: DataFrame, settings: Settings) -> DataFrame:
     keys = {key: F.col(key).try_cast("bigint") for key in ("store_number", "dbkey")}
-    return sheet_table(rows, sheet).dropna("all").withColumns(keys)
+    return sheet_table(rows, settings.stores, beside=[settings.items]).dropna("all").withColumns(keys)
 
 
 def _sheet_rows(folder: str, output: OutputFolder, quarantine: str) -> DataFrame:
-    _require_files(output.spark, folder, CSV_FILES)
-    exported = read_workbook_folders(output.spark, folder)
-    output.write(f"quarantine/{quarantine}", exported.unreadable)
-    return exported.rows
+    """The rows of the folder's ``.xlsx`` workbooks and of those that were exported as folders of CSV files."""
+    _require_files(output.spark, folder, f"{{{CSV_FILES},{XLSX_FILES}}}")
+    exported, packed = read_workbook_folders(output.spark, folder), _read_xlsx_workbooks(output.spark, folder)
+    output.write(f"quarantine/{quarantine}", exported.unreadable.union(packed.unreadable))
+    return exported.rows.union(packed.rows)
+
+
+def _read_xlsx_workbooks(spark: SparkSession, folder: str) -> ExportedWorkbooks:
+    """A workbook is named by its file's path within the folder."""
+    workbook = F.substr("path", F.lit(len(Location(spark, folder).absolute()) + 2)).alias("workbook")
+    read = read_spreadsheets(_files(spark, folder, XLSX_FILES))
+    unreadable = read.unreadable.union(hidden_files(spark, folder, ".xlsx").selectExpr("path", "'hidden_name'"))
+    return ExportedWorkbooks(
+        read.rows.select(workbook, "sheet", "row_no", "cells"),
+        unreadable.select(workbook, F.expr("string(NULL) AS sheet"), "reason"),
+    )
+
+
+def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True).select("path")
 
 
 def _require_files(spark: SparkSession, folder: str, pattern: str) -> None:
     """A mistyped folder must not replace a good table by an empty one."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    if files.select("path").isEmpty():
+    if _files(spark, folder, pattern).isEmpty():
         raise InputError(f"{folder} holds no files like {pattern}")
 
 
+def _write_decoded(decoded: DecodedDocuments, output: OutputFolder) -> DataFrame:
+    output.write("quarantine/documents", decoded.unreadable)
+    return _write("pog_tokens", decoded.tokens, output)
+
+
 def _write(table: str, rows: DataFrame, output: OutputFolder) -> DataFrame:
     output.write(f"{table}.parquet", rows)
     return output.read(f"{table}.parquet")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfshare.config import PageLayout, Settings
 from shelfshare.operators import documents, grid
-from shelfshare.plans import extraction
+from shelfshare.operators.space import stack_sources
+from shelfshare.plans import extraction, ingest
 from shelfshare.plans.chain import Chain
 from shelfshare.sources.outputs import OutputFolder
 from shelfshare.sources.pdf_documents import decode_documents
@@ -18,9 +21,16 @@ def planogram_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.list_files(Chain(spark, data_dir).pog_tokens)
 
 
+def decode_planogram_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of the delivered PDF files with their places on the page. Unreadable files are quarantined."""
+    return ingest.decode_delivered_files(Chain(spark, data_dir), OutputFolder.scratch(spark, "words"))
+
+
 def guess_column_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's column boundaries, found from its words, for layouts whose cuts are not configured."""
-    return grid.guess_cuts(Chain(spark, data_dir).pog_tokens)
+    """The column boundaries of the chain's and its partners' documents, found from their words alone."""
+    chains = {"pog_tokens": Chain(spark, data_dir), "layout_tokens": _foreign_layouts(spark, data_dir)}
+    guessed = run_together(spark, *(partial(grid.guess_cuts, chain.pog_tokens) for chain in chains.values()))
+    return stack_sources(dict(zip(chains, guessed)))
 
 
 def tokens_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
