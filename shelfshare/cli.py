@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 
 from shelfshare.config import Settings
-from shelfshare.plans import extraction, ingest, maintenance, publish, review, segmentation
+from shelfshare.plans import extraction, ingest, maintenance, publish, review, segmentation, spreadsheets
 from shelfshare.plans.chain import TABLES, Chain
 from shelfshare.queries.index import QUESTIONS, answer
 from shelfshare.session import build_session
@@ -25,10 +25,12 @@ from shelfshare.streaming.feed import Inbox
 RESTARTABLE_JOBS = {
     "review": review.run_review,
     "ready-review": review.review_ready_space,
+    "spreadsheets": spreadsheets.deliver_spreadsheets,
     "extract": extraction.extract_store_table,
     "reports": review.report_on_planned_space,
 }
 JOBS = {
+    "decode-documents": ingest.decode_delivered_files,
     "placements": extraction.extract_placements,
     "printed-space": extraction.extract_space,
     "scrape-documents": extraction.scrape_space,

@@ -3,26 +3,37 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+import posixpath
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfshare.sources.files import Location
 from shelfshare.sources.inputs import CSV_OPTIONS
+from shelfshare.sources.xlsx import write_spreadsheets
 from shelfshare.workspace import new_folder, run_together
 
 log = logging.getLogger(__name__)
 
-REPORT_FORMATS = ("csv", "parquet")
+REPORT_FORMATS = ("csv", "parquet", "xlsx")
+PUBLISHED = "_PUBLISHED"
+_EDITION = re.compile(r"edition-\d{8}")
 
 
 class OutputFolder:
     """Named outputs under one root. Writing a name again replaces that output, and never anything else.
 
-    Tables are Parquet under ``<root>/<name>``; reports go to ``<root>/reports/<name>.<format>``.
-    Spark moves the files into place when a write has succeeded and then adds ``_SUCCESS``.
+    Tables are Parquet under ``<root>/<name>``. Spark moves the files into place when a write has succeeded
+    and then adds ``_SUCCESS``.
+
+    People read reports while a job runs, so those are never replaced in place. Each run writes a new
+    *edition*, ``<root>/reports/edition-<number>``, and at last adds the empty file ``_PUBLISHED`` to it. The
+    newest edition with that marker is the current one. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, report_format: str = "csv") -> None:
@@ -32,6 +43,7 @@ class OutputFolder:
         self.root = root.rstrip("/")
         self.report_format = report_format
         self._schemas: dict[str, StructType] = {}
+        self._draft: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> OutputFolder:
@@ -43,8 +55,48 @@ class OutputFolder:
         return f"{self.root}/{name}"
 
     def report_path(self, name: str) -> str:
-        """Where the report of this name lies."""
-        return f"{self.root}/reports/{name}.{self.report_format}"
+        """Where a report lies: in the edition that is being written, or else in the last published one that has it.
+
+        For spreadsheets, this is the table that lists their files.
+        """
+        report = f"{name}.{'files' if self.report_format == 'xlsx' else self.report_format}"
+        holding = (edition for edition in self._published() if Location(self.spark, edition).exists(report))
+        if not (edition := self._draft or next(holding, None)):
+            raise FileNotFoundError(f"no report {report} has been published in {self.root}")
+        return f"{edition}/{report}"
+
+    @contextmanager
+    def edition(self, run_id: str | None = None) -> Iterator[str]:
+        """Publish all reports that this block writes in one step, unless it fails. Gives the edition's folder.
+
+        A run with the same id as the last one goes on in that one's edition. An inner block joins the outer.
+        """
+        if self._draft:
+            yield self._draft
+            return
+        draft = next(iter(self._editions()), None)
+        if not (draft and run_id and Location(self.spark, f"{draft}/_RUN").read_text() == run_id):
+            draft = self.path(f"reports/edition-{int(draft[-8:]) + 1 if draft else 1:08d}")
+            Location(self.spark, f"{draft}/_RUN").write_text(run_id or "")
+        self._draft = draft
+        try:
+            yield draft
+        finally:
+            self._draft = None
+        if not Location(self.spark, draft).exists(PUBLISHED):
+            Location(self.spark, f"{draft}/{PUBLISHED}").write_text("")
+            log.info("published %s", draft)
+
+    def superseded_editions(self) -> list[str]:
+        """Editions before the current one in which no report is current, for a retention policy to remove."""
+        superseded, reports = [], set()
+        for edition in self._editions():
+            held = set(Location(self.spark, edition).children())
+            own = {name for name in held if "." in name} if PUBLISHED in held else set()
+            if reports and own <= reports:
+                superseded.append(edition)
+            reports |= own
+        return superseded
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write one table, with a subfolder for each value of ``partition_by``."""
@@ -64,23 +116,37 @@ class OutputFolder:
         return reader.parquet(self.path(name))
 
     def write_report(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write a report for people and dashboards, with a header and no row index."""
+        """Write a report for people and dashboards as CSV or Parquet, with a header and no row index."""
+        if self.report_format == "xlsx":
+            raise ValueError("only the four reports of a review can be written as xlsx")
         writer = _replacing(rows, partition_by).format(self.report_format)
         if self.report_format == "csv":
             writer = writer.options(**CSV_OPTIONS)
-        writer.save(self.claim(self.report_path(name)))
-        log.info("wrote %s", self.report_path(name))
+        self._add_report(name, writer.save)
 
-    def write_report_lines(self, name: str, lines: DataFrame, partition_by: Sequence[str]) -> None:
-        """Write a CSV report whose subfolders differ in their columns, from rows of ``header`` and ``line``.
+    def write_report_lines(self, name: str, headers: DataFrame, lines: DataFrame, partition_by: Sequence[str]) -> None:
+        """Write a CSV report whose subfolders differ in their columns.
 
-        Each subfolder gets one file, which starts with the header of its rows.
+        Each subfolder gets one file, with its ``line`` in ``headers`` and then those in ``lines``.
         """
-        headers = lines.selectExpr(*partition_by, "0 AS place", "header AS line").distinct()
-        files = headers.union(lines.selectExpr(*partition_by, "1 AS place", "line")).repartition(*partition_by)
+        files = headers.selectExpr(*partition_by, "0 AS place", "line")
+        # Opening a file costs more than its size suggests, so the tasks are not left to be merged by size.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        files = files.union(lines.selectExpr(*partition_by, "1 AS place", "line")).repartition(tasks, *partition_by)
         ordered = files.sortWithinPartitions(*partition_by, "place", "line").drop("place")
-        _replacing(ordered, partition_by).text(self.claim(self.report_path(name)))
-        log.info("wrote %s", self.report_path(name))
+        self._add_report(name, _replacing(ordered, partition_by).text)
+
+    def write_spreadsheets(self, name: str, headers: DataFrame, rows: DataFrame) -> None:
+        """Write a report as the files of ``xlsx.write_spreadsheets``, whose names are relative to the edition."""
+        with self.edition() as edition:
+            files = write_spreadsheets(headers, rows, Location(self.spark, edition).absolute())
+            self._add_report(name, _replacing(files, ()).parquet)
+
+    def spreadsheets(self, name: str) -> DataFrame:
+        """The ``path`` and the number of ``rows`` of each file of a report."""
+        listing = Location(self.spark, self.report_path(name)).absolute()
+        files = self.spark.read.schema("file string, rows bigint").parquet(listing)
+        return files.select(F.concat(F.lit(f"{posixpath.dirname(listing)}/"), "file").alias("path"), "rows")
 
     def run_once(self, step: str, run_id: str | None, action: Callable[[], object]) -> None:
         """Run a step of a job unless the same run has completed it here; without an id, always.
@@ -105,6 +171,19 @@ class OutputFolder:
             record.write_text("")
         return path
 
+    def _add_report(self, name: str, save: Callable[[str], None]) -> None:
+        with self.edition():
+            save(self.claim(self.report_path(name)))
+            log.info("wrote %s", self.report_path(name))
+
+    def _editions(self) -> list[str]:
+        """All editions that were started, newest first."""
+        names = Location(self.spark, self.path("reports")).children()
+        return [self.path(f"reports/{name}") for name in reversed(names) if _EDITION.fullmatch(name)]
+
+    def _published(self) -> Iterator[str]:
+        return (edition for edition in self._editions() if Location(self.spark, edition).exists(PUBLISHED))
+
 
 def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """A writer that leaves no partition of an earlier write behind, whatever the session's default."""

@@ -10,10 +10,10 @@ from shelfshare import cli
 from shelfshare.config import COUNTINGS, PageLayout, Policy, Reporting, Segmenting, Settings
 from shelfshare.plans.chain import Chain
 from shelfshare.plans.reports import Reports
-from shelfshare.plans.review import review_ready_space, run_review
+from shelfshare.plans.review import review_ready_space, review_units, run_review
 from shelfshare.sources.inputs import read_sheet
 from shelfshare.sources.outputs import OutputFolder
-from tests import brute_force
+from tests import brute_force, tables
 from tests.comparing import assert_same_rows, expected_rows, rows_of
 
 
@@ -46,13 +46,53 @@ def test_a_review_of_ready_space_counts_both_ways_and_lists_a_named_brand(spark,
     moves = review_ready_space(Chain(spark, small_chain, settings), output)
     assert_same_rows(moves.drop("cluster_id"), expected_rows(small_chain, "ready_workbook_moves"))
     assert moves.select("workbook", "store_number", "dbkey", "cluster_id").distinct().count() == moves.count() / 2 > 0
-    written = {path.stem for path in Path(output.path("reports")).iterdir()}
+    written = {path.stem for path in Path(output.report_path("main")).parent.glob("*.csv")}
     assert written == {"main", "radar", "store", "planogram", "store_excess", "planogram_excess"}
     fact = expected_rows(small_chain, "ready_workbook_fact").to_pandas().query("brand == 'PRIVATELABEL'")
     listed = [output.read(name).count() for name in ("over_indexed", "under_indexed")]
     assert listed == [(fact.brand_index >= 120).sum(), (fact.brand_index <= 80).sum()] != [0, 0]
 
 
+def test_a_review_of_ready_space_worked_by_hand(spark, tmp_path, output):
+    # ZORVI, QUEMBERS, PRIVATELABEL and TOLVANE have 20, 10, 30 and 40 inches.
+    amounts = {1: (400, 50, 150, 400), 2: (300, 100, 400, 200), 3: (100, 100, 600, 200)}
+    sold = ((store, *one) for store, own in amounts.items() for one in zip(("Zorvi", "Quember", "PVL", "Tolvane"), own))
+    rows = [[f"Kelm #{store}", str(store), "Metro", f"Spreads - {brand}", str(amount)] for store, brand, amount in sold]
+    folder = tables.write(
+        tmp_path / "in",
+        ready_space=[(9, 20.0, 0.2, 10.0, 0.1, 30.0, 0.3, 40.0, 0.4)],
+        store_planograms=[(store, 9, "North", "Four foot") for store in amounts],
+        workbook_rows=tables.sheet("spring", "Data", 0, [tables.LONG_HEADINGS, *rows]),
+    )
+    moves = review_ready_space(Chain(spark, folder, Settings(reporting=Reporting(COUNTINGS))), output)
+    figures = (f"round({name}, 6)" for name in ("rate", "space_allocation", "dollar_opportunity", "pog_opportunity"))
+    assert rows_of(moves.selectExpr("counting", "store_number", "recommended_brand", *figures)) == [
+        ("cohort", 1, "ZORVI", 20, 70, 1400, 1225),
+        ("cohort", 2, "ZORVI", 15, 70, 1050, 1225),
+        ("cohort", 3, "PRIVATELABEL", 20, 40, 800, 800),
+        ("excess", 1, "ZORVI", 20, 15, 300, 306.25),
+        ("excess", 2, "ZORVI", 15, 20, 300, 306.25),
+        ("excess", 3, "PRIVATELABEL", 20, 20, 400, 400),
+    ]
+
+
+def test_a_rerun_that_stops_leaves_the_earlier_reports_as_they_were(spark, worked_example, output):
+    def stores_reported() -> list[int]:
+        reports = (read_sheet(spark, output.report_path(name)) for name in ("main", "store", "radar"))
+        return [report.select("store_number").distinct().count() for report in reports]
+
+    units = Chain(spark, worked_example).stored_units
+    settings = Settings(policy=tables.WORKED_POLICY, segmenting=Segmenting(k=1))
+    review_units(units, settings, output)
+    first = str(Path(output.report_path("main")).parent)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Reports, "radar", lambda reports, members: 1 / 0)
+        review_units(units.where("store_number < 3"), settings, output, "autumn")
+    assert stores_reported() == [5, 4, 4] and output.superseded_editions() == []
+    review_units(units.where("store_number < 3"), settings, output, "autumn")
+    assert stores_reported() == [2, 2, 2] and output.superseded_editions() == [first]
+
+
 @pytest.mark.parametrize("name", ["main", "store", "radar", "planogram"])
 def test_every_report_has_a_folder_for_each_workbook(resumed, name):
     source = "store_table" if name == "main" else "recommendations"
