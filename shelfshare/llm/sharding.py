@@ -1,9 +1,12 @@
 """A uniform shuffle into shards of exact sizes (Gustedt, "Efficient sampling of random permutations", 2008).
 
-Rows start in *source* blocks, and each shard is a series of *target* blocks. Under a uniform permutation,
-the numbers of rows that go from each source to each target follow a multivariate hypergeometric law. That
-communication matrix is drawn from the block sizes alone. Each source then permutes its rows and cuts them
-by its row of the matrix, and each target permutes what it receives.
+Rows start in *source* blocks, and the result is a series of *targets*. Under a uniform permutation, the numbers
+of rows that go from each source to each target follow a multivariate hypergeometric law. That communication
+matrix is drawn from the block sizes alone. Each source then permutes its rows and cuts them by its row of the
+matrix, and each target permutes what it receives. The shards are stretches of that order.
+
+Where there are too many blocks for one matrix, a target is a run of blocks, and permutes what it receives in the
+same way, with a matrix of its own. So blocks and matrices keep their size, and only the number of levels grows.
 
 Rows are handled by built-in functions only. No task sorts a whole shard, and only one count per block
 leaves the cluster.
@@ -12,17 +15,24 @@ leaves the cluster.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfshare.functions.text import column_named
+from shelfshare.operators.joins import broadcast_if_within
+from shelfshare.sources.files import Location
+from shelfshare.workspace import new_folder
 
-# Blocks aim at this many rows. Their number is a power of two in this range, which bounds the matrix.
+# Blocks have about this many rows, or fewer where it takes that to make ``MIN_BLOCKS`` of them.
 BLOCK_ROWS = 2**20
-MIN_BLOCKS, MAX_BLOCKS = 256, 2048
+MIN_BLOCKS = 256
+# A matrix has at most this many targets.
+FANOUT = 512
+_ROUTES_PER_FILE = 1024
 
 
 def assign_shards(rows: DataFrame, shards: int, identity: Sequence[str] = ("doc_id",), seed: int = 0) -> DataFrame:
@@ -30,29 +40,37 @@ def assign_shards(rows: DataFrame, shards: int, identity: Sequence[str] = ("doc_
 
     The result depends only on the seed and the ``identity`` columns, not on how the input is laid out.
     Every row gets a slot of its own, also one with nulls; rows of equal identity may swap places between
-    runs. Texts are not looked at, but all columns ride through two shuffles, so leave out unwanted ones.
+    runs. With more shards than rows, the last ones stay empty. Texts are not looked at, but all columns ride
+    through two shuffles, and one more from half a billion rows on, so leave out unwanted ones.
     """
-    if not 1 <= shards <= MAX_BLOCKS:
-        raise ValueError(f"the number of shards must be from 1 to {MAX_BLOCKS}")
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
     draw = F.xxhash64(F.lit(seed), *map(column_named, identity))
-    drawn = rows.select(F.struct(*map(column_named, rows.columns)).alias("row"), draw.alias("draw"))
-    source_sizes = _source_sizes(drawn)
-    shard_sizes = _even_split(source_sizes.sum(), shards)
-    target_sizes = np.array([_even_split(size, -(-len(source_sizes) // shards)) for size in shard_sizes])
-    matrix = communication_matrix(source_sizes, target_sizes.ravel(), np.random.default_rng(seed))
-    first_slots = target_sizes.cumsum(axis=1) - target_sizes
-
-    spark = rows.sparkSession
-    ranked = drawn.withColumn("source", F.pmod("draw", len(source_sizes)))
-    ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("source").orderBy("draw")) - 1)
-    sent = ranked.join(_numbered(spark, matrix.cumsum(axis=1), "source", "cuts"), "source").select(
-        "row", "source", "rank", _count_up_to(F.col("cuts"), F.col("rank"), target_sizes.size).alias("target")
-    )
-    reshuffled = Window.partitionBy("target").orderBy(F.xxhash64(F.lit(seed), "source", "rank"), "source", "rank")
-    placed = sent.withColumn("offset", F.row_number().over(reshuffled) - 1)
-    placed = placed.join(_numbered(spark, first_slots.ravel(), "target", "first_slot"), "target")
-    row = F.col("row").withField("shard", F.expr(f"int(target div {target_sizes.shape[1]})"))
-    return placed.select(row.withField("slot", F.col("first_slot") + F.col("offset")).alias("row")).select("row.*")
+    drawn = rows.select(F.struct(*map(column_named, rows.columns)).alias("row"), draw.alias("place"))
+    total = drawn.count()
+    blocks = max(MIN_BLOCKS, -(-total // BLOCK_ROWS))
+    block_rows = total // blocks + 1
+    placed, sizes = drawn.withColumn("block", F.pmod("place", blocks)), np.zeros(blocks, np.int64)
+    for block, count in placed.groupBy("block").count().collect():
+        sizes[block] = count
+
+    targets, random = (total - block_rows * np.arange(blocks)).clip(0, block_rows), np.random.default_rng(seed)
+    span = FANOUT
+    while span < blocks:
+        span *= FANOUT
+    while span > 1:
+        routes = _route_table(rows.sparkSession, _routes(sizes, targets, span, random))
+        ranked = _permuted(placed, seed, span).join(routes, "block")
+        place = F.col("rank") + F.col("shifts")[_count_up_to(F.col("cuts"), F.col("rank"), FANOUT)]
+        placed = ranked.select("row", place.alias("place")).withColumn("block", F.expr(f"place div {block_rows}"))
+        sizes, span = targets, span // FANOUT
+
+    ordered = _permuted(placed, seed, span).selectExpr("row", f"block * {block_rows} + rank AS place")
+    size, larger = divmod(total, shards)
+    shard = f"if(place < {larger * (size + 1)}, place div {size + 1}, (place - {larger}) div {max(size, 1)})"
+    sharded = ordered.selectExpr("row", f"{shard} AS shard", f"place - shard * {size} - least(shard, {larger}) AS slot")
+    row = F.col("row").withField("shard", F.col("shard").cast("int")).withField("slot", F.col("slot"))
+    return sharded.select(row.alias("row")).select("row.*")
 
 
 def communication_matrix(sources: np.ndarray, targets: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -80,23 +98,34 @@ def _hypergeometric(urn: np.ndarray, wanted: int, random: np.random.Generator) -
     return taken
 
 
-def _source_sizes(drawn: DataFrame) -> np.ndarray:
-    """Rows per source block, counted in the finest blocks and then folded into as many as the total needs."""
-    finest = np.zeros(MAX_BLOCKS, np.int64)
-    for block, count in drawn.groupBy(F.pmod("draw", MAX_BLOCKS)).count().collect():
-        finest[block] = count
-    blocks = np.clip(2 ** int(finest.sum() // BLOCK_ROWS).bit_length(), MIN_BLOCKS, MAX_BLOCKS)
-    return finest.reshape(-1, blocks).sum(axis=0)
-
-
-def _even_split(total: int, parts: int) -> np.ndarray:
-    return total // parts + (np.arange(parts) < total % parts)
-
-
-def _numbered(spark: SparkSession, values: np.ndarray, number: str, name: str) -> DataFrame:
-    """A broadcast table of the items of an array, made from one literal so that no task runs Python."""
-    items = F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + "bigint" + ">" * values.ndim)
-    return F.broadcast(spark.range(1, numPartitions=1).select(F.posexplode(items).alias(number, name)))
+def _routes(sizes: np.ndarray, targets: np.ndarray, span: int, random: np.random.Generator) -> Iterator[dict]:
+    """Within each run of ``span`` blocks: the ranks at which a block is cut, and what takes each piece to its place."""
+    start = 0
+    for first in range(0, len(sizes), span):
+        own = targets[first : first + span]
+        wanted = np.add.reduceat(own, np.arange(0, len(own), span // FANOUT))
+        matrix = communication_matrix(sizes[first : first + span], wanted, random)
+        free = start + wanted.cumsum() - wanted
+        for block, sent in enumerate(matrix, first):
+            free += sent
+            yield {"block": block, "cuts": sent.cumsum().tolist(), "shifts": (free - sent.cumsum()).tolist()}
+        start += wanted.sum()
+
+
+def _route_table(spark: SparkSession, routes: Iterator[dict]) -> DataFrame:
+    """The routes reach the tasks as files in the shared folder, so that none runs Python."""
+    folder, count = new_folder(spark, "routes"), 0
+    for some in batched(routes, _ROUTES_PER_FILE):
+        Location(spark, f"{folder}/{count}.json").write_text("\n".join(map(json.dumps, some)))
+        count += len(some)
+    table = spark.read.schema("block bigint, cuts array<int>, shifts array<bigint>").json(folder)
+    return broadcast_if_within(table, count * FANOUT * 16)
+
+
+def _permuted(placed: DataFrame, seed: int, span: int) -> DataFrame:
+    """Add each row's ``rank`` in a random order of its block."""
+    order = Window.partitionBy("block").orderBy(F.xxhash64(F.lit(seed), F.lit(span), "place"), "place")
+    return placed.withColumn("rank", F.row_number().over(order) - 1)
 
 
 def _count_up_to(ascending: Column, value: Column, length: int) -> Column:

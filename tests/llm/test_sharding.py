@@ -7,6 +7,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from shelfshare.llm import sharding
 from shelfshare.llm.queries import shuffled_shards
 from shelfshare.llm.sharding import assign_shards, communication_matrix
 from tests.comparing import rows_of
@@ -17,7 +18,7 @@ def all_slots(count, shards):
     return [(shard, slot) for shard in range(shards) for slot in range(count // shards + (shard < count % shards))]
 
 
-@pytest.mark.parametrize(("count", "shards"), [(1, 24), (23, 24), (10_007, 24), (700, 1), (1000, 300)])
+@pytest.mark.parametrize(("count", "shards"), [(1, 24), (23, 24), (10_007, 24), (700, 1), (1000, 300), (250_003, 100_000)])
 def test_shards_have_exact_sizes_and_no_gaps(spark, count, shards):
     placed = assign_shards(spark.range(count).toDF("doc_id"), shards).collect()
     assert sorted((row.shard, row.slot) for row in placed) == all_slots(count, shards)
@@ -31,6 +32,27 @@ def test_the_seed_decides_and_the_layout_does_not(spark):
     assert np.abs(np.corrcoef(np.array(first).T)[0, 1:]).max() < 0.08
 
 
+def test_many_blocks_are_shuffled_in_levels_of_small_matrices(spark, monkeypatch):
+    for name, value in {"BLOCK_ROWS": 100, "MIN_BLOCKS": 1, "FANOUT": 6}.items():
+        monkeypatch.setattr(sharding, name, value)
+    drawn = []
+
+    def recorded(*arguments):
+        drawn.append(communication_matrix(*arguments))
+        return drawn[-1]
+
+    monkeypatch.setattr(sharding, "communication_matrix", recorded)
+    rows = spark.range(19_001).selectExpr("id AS doc_id", "pmod(xxhash64(0, id), 191) div 48 AS origin")
+    placed = assign_shards(rows, 7).toPandas()
+    assert sorted(zip(placed.shard, placed.slot)) == all_slots(19_001, 7)
+    assert sum(matrix.sum() for matrix in drawn) == 3 * 19_001
+    assert all(matrix.shape[1] <= 6 and matrix.sum(axis=1).max() < 150 for matrix in drawn)
+    # Where a row ends up says nothing about the block that it started in. 42.3 is the 99.9% point of this statistic.
+    seen = placed.groupby(["origin", "shard"]).size().unstack().to_numpy()
+    expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
+    assert ((seen - expected) ** 2 / expected).sum() < 42.3
+
+
 def test_the_matrix_follows_the_law_of_a_uniform_permutation():
     sources, targets = np.array([3, 0, 2, 1]), np.array([2, 3, 1])
     cells = np.repeat(np.arange(4), sources) * 3
