@@ -1,33 +1,46 @@
 """MaxScore (Turtle and Flood, "Query evaluation: strategies and optimizations", 1995) within one shard.
 
-Each dimension is a term, and its posting list holds every vector's value there. A term can add at most
+Each dimension is a term, and its posting list holds the vectors that are not zero there. A term can add at most
 the query's weight times the list's largest value, or its smallest for a negative weight. The terms of
 lowest bound are *non-essential* as long as all of them together cannot lift a vector past the current
-k-th best score. Only the other lists are traversed in full; the non-essential ones are then probed one
+k-th best score. Only the other lists are traversed; the non-essential ones are then probed one
 by one for the vectors that can still get there. The shard is read in segments with bounds of their own,
 and the scores to beat rise from one segment to the next.
+
+How much that saves depends on the vectors: most of the postings if frequent terms have low weights, and
+about a fifth if the vectors are dense and all terms alike.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 
-from shelfshare.llm.arrays import offsets_of
+from shelfshare.llm.arrays import offsets_of, ranges
 
 SEGMENT_VECTORS = 2048
 QUERIES_AT_ONCE = 256
 # The part of the score to beat that non-essential terms may add up to. Any part is exact; since a
 # traversal is far cheaper per posting than a probe, less than the whole is fastest.
 NON_ESSENTIAL_SHARE = 0.5
-NO_SCORE = np.iinfo(np.int64).min
+# A list that holds more than this part of a segment's vectors is traversed as a plain row of values.
+LONG_LIST = 1 / 16
+NO_SCORE, MAX_SCORE = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 def top_in_shard(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    k: int,
+    read: Counter | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's ``k`` best scores and their rows in ``vectors``, best first and padded with ``NO_SCORE``.
 
-    Ties go to the earlier row. A query is not matched with the vector that has its id.
+    Ties go to the earlier row. A query is not matched with the vector that has its id. A score beyond
+    plus or minus ``MAX_SCORE`` counts as that. ``read`` is given the postings ``traversed`` and ``probed``.
     """
     number_type = _exact_type(queries, vectors)
     scores, rows = np.full((len(queries), k), NO_SCORE), np.zeros((len(queries), k), np.int64)
@@ -35,38 +48,68 @@ def top_in_shard(
     while start < len(vectors):
         # Nothing can be pruned before there are k scores, so the first segments are short.
         end = start + min(max(start, 2 * k), SEGMENT_VECTORS)
-        postings = np.ascontiguousarray(vectors[start:end].T, number_type)
+        segment = Segment(np.ascontiguousarray(vectors[start:end].T, number_type), Counter() if read is None else read)
         for first in range(0, len(queries), QUERIES_AT_ONCE):
             batch = slice(first, first + QUERIES_AT_ONCE)
-            query, row, score = competitive(queries[batch].astype(number_type), postings, scores[batch, -1])
+            query, row, score = segment.competitive(queries[batch].astype(number_type), scores[batch, -1])
             other = query_ids[batch][query] != ids[start + row]
             _keep_best(scores[batch], rows[batch], query[other], start + row[other], score[other])
         start = end
     return scores, rows
 
 
-def competitive(queries: np.ndarray, postings: np.ndarray, to_beat: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Query, vector and exact score of all pairs that beat the query's score; a posting list is a row."""
-    bounds = np.maximum(queries * postings.max(axis=1), queries * postings.min(axis=1)).clip(min=0)
-    terms = np.argsort(bounds, axis=1)
-    # reach[q, n] is the most that the n weakest terms of query q can add.
-    reach = np.pad(np.take_along_axis(bounds, terms, axis=1).cumsum(axis=1), ((0, 0), (1, 0)))
-    non_essential = (reach[:, 1:] <= to_beat[:, None] * NON_ESSENTIAL_SHARE).sum(axis=1)
-    essential = np.argsort(terms, axis=1) >= non_essential[:, None]
-
-    partial = (queries * essential) @ postings
-    needed = to_beat - reach[np.arange(len(queries)), non_essential]
-    query, vector = np.nonzero(partial > needed[:, None])
-    score, unprobed = partial[query, vector], non_essential[query]
-    alive = np.flatnonzero(unprobed)
-    while len(alive):
-        unprobed[alive] -= 1
-        asking, left = query[alive], unprobed[alive]
-        term = terms[asking, left]
-        score[alive] += queries[asking, term] * postings[term, vector[alive]]
-        alive = alive[(left > 0) & (score[alive] + reach[asking, left] > to_beat[asking])]
-    won = (unprobed == 0) & (score > to_beat[query])
-    return query[won], vector[won], score[won].astype(np.int64)
+class Segment:
+    """The posting lists of some vectors. ``values`` has a row per term, which a probe reads at one place."""
+
+    def __init__(self, values: np.ndarray, read: Counter) -> None:
+        self._values, self._read = values, read
+        terms, self._holders = np.nonzero(values)
+        self._lengths = np.bincount(terms, minlength=len(values))
+        self._highest, self._lowest = values.max(axis=1), values.min(axis=1)
+
+    def competitive(self, queries: np.ndarray, to_beat: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Query, vector and exact score of all pairs that beat the query's score."""
+        if queries.dtype == object:
+            to_beat = np.where(to_beat == NO_SCORE, -np.inf, to_beat.astype(object))
+        bounds = np.maximum(queries * self._highest, queries * self._lowest).clip(min=0)
+        terms = np.argsort(bounds, axis=1)
+        # reach[q, n] is the most that the n weakest terms of query q can add.
+        reach = np.hstack([np.zeros((len(queries), 1), bounds.dtype), np.take_along_axis(bounds, terms, 1).cumsum(1)])
+        spare = np.maximum(to_beat * NON_ESSENTIAL_SHARE, -1)
+        non_essential = (reach[:, 1:] <= spare[:, None]).sum(axis=1)
+        essential = np.argsort(terms, axis=1) >= non_essential[:, None]
+
+        partial = self._traverse(queries, essential & (queries != 0))
+        needed = to_beat - reach[np.arange(len(queries)), non_essential]
+        query, vector = np.nonzero(partial > needed[:, None])
+        # waiting[q, n] is the place, from 1, of the strongest of those n terms that the query has, or 0.
+        places = (np.take_along_axis(queries, terms, axis=1) != 0) * np.arange(1, terms.shape[1] + 1)
+        waiting = np.maximum.accumulate(np.pad(places, ((0, 0), (1, 0))), axis=1)
+        score, unprobed = partial[query, vector], waiting[query, non_essential[query]]
+        alive = np.flatnonzero(unprobed)
+        while len(alive):
+            self._read["probed"] += len(alive)
+            asking, place = query[alive], unprobed[alive] - 1
+            term, unprobed[alive] = terms[asking, place], waiting[asking, place]
+            score[alive] += queries[asking, term] * self._values[term, vector[alive]]
+            alive = alive[(unprobed[alive] > 0) & (score[alive] + reach[asking, place] > to_beat[asking])]
+        won = (unprobed == 0) & (score > to_beat[query])
+        return query[won], vector[won], score[won].clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
+
+    def _traverse(self, queries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """What each query's ``wanted`` terms add to each vector's score. No other list is looked at."""
+        partial = np.zeros((len(queries), self._values.shape[1]), queries.dtype)
+        is_long = self._lengths > LONG_LIST * partial.shape[1]
+        for query, own in enumerate(map(np.flatnonzero, wanted & is_long)):
+            lists = self._values.take(own, axis=0)
+            partial[query] = queries[query, own] @ lists
+            self._read["traversed"] += lists.size
+        query, term = np.nonzero(wanted & ~is_long)
+        holder = self._holders[ranges(offsets_of(self._lengths)[term], self._lengths[term])]
+        query, term = np.repeat([query, term], self._lengths[term], axis=1)
+        np.add.at(partial, (query, holder), queries[query, term] * self._values[term, holder])
+        self._read["traversed"] += len(holder)
+        return partial
 
 
 def _keep_best(scores: np.ndarray, rows: np.ndarray, query: np.ndarray, row: np.ndarray, score: np.ndarray) -> None:
@@ -78,8 +121,7 @@ def _keep_best(scores: np.ndarray, rows: np.ndarray, query: np.ndarray, row: np.
 
 
 def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
-    """The fastest type in which no sum is rounded."""
-    largest = (np.abs(queries.astype(float)) @ np.abs(vectors).max(axis=0).astype(float)).max()
-    if largest >= 2**62:
-        raise OverflowError("the inner products of these vectors may not fit in 64 bits; use a smaller scale")
-    return np.float64 if largest < 2**52 else np.int64
+    """The fastest type in which no sum is rounded or overflows; at worst, Python's own integers."""
+    largest = (np.abs(queries.astype(float)) @ np.abs(vectors.astype(float)).max(axis=0)).max()
+    limits = {np.float32: 2**23, np.float64: 2**52, np.int64: 2**61}
+    return next((kind for kind, limit in limits.items() if largest < limit), object)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,14 @@ from shelfshare.workspace import store
 SHARD_COMPONENTS = 2**22
 BLOCK_COMPONENTS = 2**20
 HITS = "query_id bigint, vec_id bigint, score bigint"
+_HUGE = 2**24
 
 
 def quantize(embedding: Column, scale: float) -> Column:
-    """``floor(scale * x)`` of each component; null if the vector is, or holds a null, NaN or infinity."""
+    """``floor(scale * x)`` of each component; null if the vector is, or holds a null, NaN or infinity.
+
+    A component that is too large for 64 bits becomes the largest or smallest integer.
+    """
     finite = F.forall(embedding, lambda x: F.abs(x) < math.inf)
     return F.when(finite, F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)))
 
@@ -31,7 +36,8 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFr
     Both tables have ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to the
     smaller ``vec_id``, and a query never finds its own id. Rows with a null id, vector or component take
     no part. A shorter vector counts as filled up with zeros. An id that occurs repeatedly takes part
-    once, with its greatest vector. Scores that might not fit in 64 bits are an error.
+    once, with its greatest vector. Scores are exact as far as 64 bits reach, and beyond that stay
+    at the largest or smallest value, so a huge vector changes no score but its own.
 
     Every shard is searched by MaxScore for every block of queries, and the shards' lists are merged.
     """
@@ -73,16 +79,23 @@ def _components(rows: DataFrame) -> int:
 
 
 def _search(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    hits = np.zeros((3, 0), np.int64)
-    if block.num_rows and shard.num_rows:
-        shard = shard.sort_by("vec_id")
-        query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-        queries, vectors = _matrix(block["vector"]), _matrix(shard["vector"])
+    hits = [np.zeros((3, 0), np.int64)]
+    for (query_ids, queries), (ids, vectors) in product(_by_magnitude(block), _by_magnitude(shard)):
         width = min(queries.shape[1], vectors.shape[1])
         scores, rows = top_in_shard(query_ids, queries[:, :width], ids, vectors[:, :width], k)
         query, place = np.nonzero(scores != NO_SCORE)
-        hits = query_ids[query], ids[rows[query, place]], scores[query, place]
-    return pa.table(list(hits), ["query_id", "vec_id", "score"])
+        hits.append(np.stack([query_ids[query], ids[rows[query, place]], scores[query, place]]))
+    return pa.table(list(np.hstack(hits)), ["query_id", "vec_id", "score"])
+
+
+def _by_magnitude(rows: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Ascending ids and their vectors. Huge ones need slow arithmetic, so they come apart from the others."""
+    if not rows.num_rows:
+        return []
+    rows = rows.sort_by("vec_id")
+    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
+    huge = ((vectors > _HUGE) | (vectors < -_HUGE)).any(axis=1)
+    return [(ids[chosen], vectors[chosen]) for chosen in (~huge, huge) if chosen.any()]
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
