@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from shelfshare.llm.arrays import offsets_of, runs
+from shelfshare.llm.arrays import from_lists, offsets_of, runs
 
 # Working arrays are some tens of times the size of their text; at this size they stay near the CPU.
 SLICE_BYTES = 2**19
@@ -25,8 +25,9 @@ def text_bytes(text: Column | str = "text") -> Column:
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column into stretches of whole texts that hold about ``SLICE_BYTES`` each."""
-    starts, counts = runs(offsets_of(pc.binary_length(texts).to_numpy())[:-1] // SLICE_BYTES)
+    """Cut a column into stretches of whole texts, or lists of hashes, that hold about ``SLICE_BYTES`` each."""
+    sizes = 8 * from_lists(texts)[1] if pa.types.is_list(texts.type) else pc.binary_length(texts).to_numpy()
+    starts, counts = runs(offsets_of(sizes)[:-1] // SLICE_BYTES)
     return (slice(start, start + count) for start, count in zip(starts.tolist(), counts.tolist()))
 
 

@@ -53,15 +53,16 @@ def find_shared(
     report: Callable[..., pa.RecordBatch],
     schema: str,
     with_groups: bool = False,
+    sliced_by: str = "text",
 ) -> DataFrame:
     """Call ``report(text_id, tag)`` with the occurrences of shared keys; one call has all those of a text.
 
     ``with_groups`` adds two arguments that are the same for all holders of a key: its count, and a
-    number for the group of its holders.
+    number for the group of its holders. ``sliced_by`` is the column that the keys are made from.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (keys_of(batch[part]) for batch in batches for part in slices(batch["text"]))
+        found = (keys_of(batch[part]) for batch in batches for part in slices(batch[sliced_by]))
         for records in in_batches(_address(keys, exchange.buckets) for keys in found):
             yield exchange.send(_spread_crowds(records, exchange.buckets), origin=int(records[-1].sum()))
         release_memory()

@@ -9,8 +9,10 @@ therefore never listed:
 2. A hub's matching and other sets form two *sides*. A set visits each side with which it still shares
    a group, once, however many groups that are. Sides and their visitors are cut into tiles of bounded
    size, and a tile measures its overlaps as a product of incidence matrices.
+3. Pages of one template share groups without being similar. Those that ``boilerplate`` proves *aloof* form
+   small sides of their own, by the few sets with which they share rare shingles, and visit the other sides.
 
-The second step takes time in proportion to the candidate pairs that are alike without being similar.
+What is left takes time in proportion to the pairs that are not similar although they have hardly a rare shingle.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.llm.arrays import from_lists, owners_of, runs
+from shelfshare.llm.boilerplate import aloof_sets
 from shelfshare.operators.joins import join_lookup
 from shelfshare.workspace import store
 
@@ -46,7 +49,7 @@ def verified_links(candidates: DataFrame, threshold: Fraction) -> DataFrame:
     def on_tile(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, threshold)
 
-    tiles = _tiles(placed, sets).groupBy("side", "tile_row", "tile_column")
+    tiles = _tiles(placed, sets, threshold).groupBy("side", "tile_row", "tile_column")
     return to_hubs.unionByName(tiles.applyInArrow(on_tile, "a bigint, b bigint"))
 
 
@@ -64,7 +67,7 @@ def link_counts(candidates: DataFrame, copies: DataFrame, threshold: Fraction) -
         np.add.at(n_links, ends, tile["copies"].to_numpy()[ends[::-1]])
         return pa.table({"text_id": tile["text_id"], "n_links": n_links})
 
-    tiles = _tiles(placed, sets.join(copies, "text_id")).groupBy("side", "tile_row", "tile_column")
+    tiles = _tiles(placed, sets.join(copies, "text_id"), threshold).groupBy("side", "tile_row", "tile_column")
     counted = tiles.applyInArrow(on_tile, "text_id bigint, n_links bigint")
     return counted.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
 
@@ -91,20 +94,40 @@ def _compare_with_hubs(hubs: DataFrame, sets: DataFrame, threshold: Fraction) ->
     return both.select("text_id", "hub", "groups", size.alias("size"), matches.alias("matches"))
 
 
+def _homes(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add each set's side as ``home``, and as ``hosted`` the groups in which others find it.
+
+    Sets visit only higher sides. Aloof ones get the lowest, so they visit all others and are found only in circles.
+    """
+    loose = placed.where("NOT matches").select("text_id", "size")
+    aloof = store(aloof_sets(loose, sets.select("text_id", "shingles"), threshold))
+    circles = _choose_hubs(aloof.selectExpr("text_id", "size(circles) AS weight", "circles AS groups"))
+    apart = aloof.join(circles, "text_id", "left").selectExpr("text_id", "circles", "~coalesce(hub, text_id) AS nook")
+    return placed.join(apart, "text_id", "left").selectExpr(
+        "text_id",
+        "size",
+        "matches",
+        "coalesce(nook, hub * 2 + int(matches)) AS home",
+        "coalesce(circles, groups) AS hosted",
+        "coalesce(array_union(groups, circles), groups) AS groups",
+    )
+
+
 def _seats(placed: DataFrame) -> DataFrame:
     """Each set on its own side, and as a ``visitor`` of every side that it must be compared with."""
     load = F.least(F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / TILE_SETS)), F.lit(1))
-    placed = placed.withColumns({"home": F.col("hub") * 2 + F.col("matches").cast("int"), "load": load})
+    placed = placed.withColumn("load", load)
     members = placed.select("text_id", "home", "load", "matches", F.explode("groups").alias("group"))
-    present = members.groupBy("group", F.col("home").alias("side")).agg(F.count("*").alias("n"))
+    hosts = placed.select(F.col("home").alias("side"), F.explode("hosted").alias("group"))
+    present = hosts.groupBy("group", "side").agg(F.count("*").alias("n"))
     visits = join_lookup(members, present, ["group"]).where("side > home OR (side = home AND n > 1 AND NOT matches)")
     visitors = visits.select("text_id", "home", "load", "side", F.lit(True).alias("visitor")).distinct()
     return visitors.union(placed.select("text_id", "home", "load", "home", F.lit(False)))
 
 
-def _tiles(placed: DataFrame, sets: DataFrame) -> DataFrame:
+def _tiles(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """A side's own sets are dealt into rows and its visitors into columns, so any two meet in one tile."""
-    seats = store(_seats(placed))
+    seats = store(_seats(store(_homes(placed, sets, threshold))))
     grids = seats.groupBy("side").agg(
         F.expr("ceil(sum(load) FILTER (WHERE NOT visitor))").alias("tile_rows"),
         F.expr("ceil(sum(load) FILTER (WHERE visitor))").alias("tile_columns"),
