@@ -2,121 +2,140 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cached_property
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfshare.llm.arrays import lookup, runs
-from shelfshare.llm.frames import text_bytes, text_function
-from shelfshare.llm.tiling import Unmarked, greedy_tiles
-from shelfshare.llm.words import LETTERS_AND_DIGITS, RollingHash, Words
+from shelfshare.functions.text import column_named
+from shelfshare.llm.arrays import distinct_within, to_lists
+from shelfshare.llm.frames import text_bytes, text_function, unused_name, with_fields
+from shelfshare.llm.seed_index import LEAKS, FoldedTexts, Matching, SeedIndex
+from shelfshare.operators.joins import broadcast_if_small, join_lookup
 from shelfshare.workspace import store
 
-TILE = pa.struct({"item_word": pa.int64(), "text_word": pa.int64(), "length": pa.int64()})
-LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(TILE)}))
+# The size of the sieve for a large benchmark. It lets a tenth of all runs of words pass for 14 million seeds.
+SIEVE_BYTES = 2**24
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, min_tile: int = 4, block_bytes: int = 8 * 2**20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_coverage: float = 0.5,
+    min_tile: int = 4,
+    min_words: int = 3,
+    block_bytes: int = 8 * 2**20,
 ) -> DataFrame:
     """Add ``leaks``, the benchmark items (``item_id``, ``text``) that a document holds, and ``contaminated``.
 
     An item has leaked if tiles of at least ``min_tile`` words cover ``min_coverage`` of its words or more.
     A leak has ``item_id``, ``coverage`` and its ``tiles``; the best covered come first, then the smaller
-    id. Words are runs of letters, digits and non-ASCII characters, compared without regard to case.
+    id. Words are runs of letters and digits of any script, compared without regard to case. In Chinese,
+    Japanese, Thai and other scripts without spaces, each character is one.
 
-    Null texts are empty. A text or an item of fewer than ``min_tile`` words matches nothing. Repeated
-    items count once, and each document is judged on its own, whatever its id.
+    An item that is shorter than a tile must be there whole. One of fewer than ``min_words`` would be found
+    everywhere, so it matches nothing; ``unmatchable_items`` lists those. Null texts are empty. Repeated
+    items count once, and each document is judged on its own and whole, whatever its id.
 
-    The benchmark travels to the documents, which are never shuffled. It goes in blocks of about
-    ``block_bytes``, by its measured size, and each further block costs another pass over the documents.
+    A benchmark that measures at most ``block_bytes`` travels to the documents, which are read once and never
+    shuffled. A larger one meets them in a join of seeds. Both give the same result, and neither copies the corpus.
     """
-    if not 0 < min_coverage <= 1 or min_tile < 1:
-        raise ValueError("the coverage must be above 0 and at most 1, and a tile needs a word")
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        leaks = text_function(_SeedIndex(items, min_coverage, min_tile).leaks, from_arrow_type(LEAKS))
-        found = leaks(F.make_valid_utf8("text"))
-        docs = store(docs).withColumn("leaks", F.concat("leaks", found)) if number else docs.withColumn("leaks", found)
+    if not 0 < min_coverage <= 1 or min(min_tile, min_words) < 1:
+        raise ValueError("the coverage must be above 0 and at most 1, and a tile and an item need a word")
+    matching = Matching(min_coverage, min_tile, min_words)
+    items = store(benchmark.select(F.col("item_id").cast("bigint"), _valid_text().alias("text")).distinct())
+    if (items.agg(F.sum(F.length("text") + 8)).first()[0] or 0) <= block_bytes:
+        index = SeedIndex(*items.toArrow().to_pydict().values(), matching)
+        docs = docs.withColumn("leaks", text_function(index.leaks, from_arrow_type(LEAKS))(_valid_text()))
+    else:
+        docs = _with_leaks(docs, _leaks_by_join(docs.select(_valid_text().alias("text")), items, matching))
     ranked = F.transform("leaks", lambda leak: F.struct(-leak["coverage"], leak.alias("leak")))
     return docs.withColumns({"leaks": F.sort_array(ranked)["leak"], "contaminated": F.size("leaks") > 0})
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    items = benchmark.select(F.col("item_id").cast("bigint"), text_bytes(F.make_valid_utf8("text")).alias("text"))
-    items = store(items.distinct())
-    count = (items.agg(F.sum(F.length("text") + 8)).first()[0] or 0) // block_bytes + 1
-    return (items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block).toArrow() for block in range(count))
-
-
-def _folded_words(texts: list[bytes]) -> tuple[Words, RollingHash]:
-    lowered = pc.utf8_lower(pa.array(texts, pa.binary()).view(pa.string()))
-    words = Words(lowered.view(pa.binary()).to_pylist(), LETTERS_AND_DIGITS)
-    return words, RollingHash(words.hashes())
-
-
-class _Seeds:
-    """Every run of ``length`` words of some items, in order of fingerprint."""
-
-    def __init__(self, texts: list[bytes], length: int) -> None:
-        self.words, self.rolling = _folded_words(texts)
-        items, starts = self.words.windows(length)
-        fingerprints = self.rolling(starts, length)
-        order = np.argsort(fingerprints)
-        self.fingerprints, self.items, self.starts = fingerprints[order], items[order], starts[order]
-        self._sieve = np.zeros(2 ** max(20, len(order).bit_length() + 3), bool)
-        self._sieve[fingerprints & (len(self._sieve) - 1)] = True
-
-    def among(self, fingerprints: np.ndarray) -> np.ndarray:
-        """The positions of those fingerprints that are seeds."""
-        likely = np.flatnonzero(self._sieve[fingerprints & (len(self._sieve) - 1)])
-        nearest = np.searchsorted(self.fingerprints, fingerprints[likely])
-        return likely[self.fingerprints.take(nearest, mode="clip") == fingerprints[likely]]
-
-
-class _SeedIndex:
-    """Joins texts to one block of items on their shared seeds, and tiles the pairs that have enough of them."""
-
-    def __init__(self, items: pa.Table, min_coverage: float, min_tile: int) -> None:
-        self._item_ids, self._texts = items["item_id"].to_pylist(), items["text"].to_pylist()
-        self._min_coverage, self._min_tile = min_coverage, min_tile
-
-    def leaks(self, texts: list[bytes]) -> pa.Array:
-        words, rolling = _folded_words(texts)
-        owners, starts = words.windows(self._min_tile)
-        fingerprints = rolling(starts, self._min_tile)
-        seeded = self._seeds.among(fingerprints)
-        leaks = [[] for _ in texts]
-        for at, count in zip(*runs(owners[seeded])):
-            own, text = seeded[at : at + count], owners[seeded[at]]
-            first_word = int(words.firsts[text])
-            for item, item_starts in self._promising_items(np.unique(fingerprints[own])):
-                unmarked = Unmarked(rolling, starts[own], first_word + words.counts[text])
-                leaks[text] += self._tile(item, item_starts, unmarked, first_word)
-        return pa.array(leaks, LEAKS)
-
-    @cached_property
-    def _seeds(self) -> _Seeds:
-        return _Seeds(self._texts, self._min_tile)
-
-    def _promising_items(self, fingerprints: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Every word of a tile lies in a shared seed, so the seeds' coverage bounds that of the tiles."""
-        shared = lookup(self._seeds.fingerprints, fingerprints)
-        shared = shared[np.argsort(self._seeds.starts[shared])]
-        items, starts = self._seeds.items[shared], self._seeds.starts[shared]
-        firsts, counts = runs(items)
-        covered = np.add.reduceat(np.diff(starts, prepend=-self._min_tile).clip(max=self._min_tile), firsts)
-        enough = covered / self._seeds.words.counts[items[firsts]] >= self._min_coverage
-        return ((items[at], starts[at : at + count]) for at, count in zip(firsts[enough], counts[enough]))
-
-    def _tile(self, item: int, starts: np.ndarray, text: Unmarked, first_text_word: int) -> list[tuple]:
-        first, count = int(self._seeds.words.firsts[item]), int(self._seeds.words.counts[item])
-        tiles = greedy_tiles(Unmarked(self._seeds.rolling, starts, first + count), text, self._min_tile)
-        coverage = sum(tile.length for tile in tiles) / count
-        placed = [(tile.item_word - first, tile.text_word - first_text_word, tile.length) for tile in tiles]
-        return [(self._item_ids[item], coverage, placed)] if coverage >= self._min_coverage else []
+def unmatchable_items(benchmark: DataFrame, min_words: int = 3) -> DataFrame:
+    """The rows of a benchmark that are too short for ``find_contamination`` to look for, with their ``n_words``."""
+    count = text_function(lambda texts: pa.array(FoldedTexts(texts).words.counts), "bigint")
+    return benchmark.withColumn("n_words", count(_valid_text())).where(F.col("n_words") < min_words)
+
+
+def _valid_text() -> Column:
+    return text_bytes(F.make_valid_utf8("text"))
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _with_leaks(docs: DataFrame, found: DataFrame) -> DataFrame:
+    digest, leaks = unused_name(docs, "digest"), unused_name(docs, "found")
+    found = broadcast_if_small(found.toDF(digest, leaks))
+    joined = join_lookup(docs.withColumn(digest, _digest(_valid_text())), found, [digest], "left")
+    ordered = joined.select(*map(column_named, docs.columns), leaks)
+    return ordered.withColumn("leaks", F.coalesce(leaks, F.array())).drop(leaks)
+
+
+def _leaks_by_join(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The ``digest`` and ``leaks`` of each distinct text that has any. Only promising pairs are tiled."""
+    seeded = text_function(partial(_item_seeds, matching), "seed_length bigint, needed bigint, seeds array<bigint>")
+    items = store(with_fields(items, seeded("text")).withColumn("item", F.monotonically_increasing_id()))
+    texts = texts.withColumn("digest", _digest(F.col("text")))
+    pairs = store(_promising_pairs(texts, items))
+    suspects = join_lookup(texts, broadcast_if_small(pairs.select("digest").distinct()), ["digest"], "left_semi")
+    paired = join_lookup(pairs, suspects.dropDuplicates(["digest"]), ["digest"])
+    paired = join_lookup(paired, items.selectExpr("item", "item_id", "text AS item_text"), ["item"])
+    tile = text_function(partial(_tile_pairs, matching), from_arrow_type(LEAKS))
+    leaks = paired.select("digest", F.explode(tile("text", "item_id", "item_text")).alias("leak"))
+    return leaks.groupBy("digest").agg(F.collect_list("leak").alias("leaks"))
+
+
+def _promising_pairs(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The texts and items that share enough seeds.
+
+    An item leaves its most common seeds out of the join, up to half of those that it needs, and takes them for
+    granted. So a stock phrase does not pair every text that has it with every such item.
+    """
+    wanted = items.select("item", "needed", F.explode("seeds").alias("seed"))
+    lengths = [length for (length,) in items.where("size(seeds) > 0").select("seed_length").distinct().collect()]
+    sift = text_function(partial(_sifted_seeds, lengths, _sieve(wanted)), "array<bigint>")
+    sifted = store(texts.select("digest", sift("text").alias("seeds")))
+    offered = sifted.where("size(seeds) > 0").dropDuplicates(["digest"]).selectExpr("digest", "explode(seeds) AS seed")
+    kept = (
+        join_lookup(wanted, offered.groupBy("seed").count(), ["seed"])
+        .selectExpr("*", "row_number() OVER (PARTITION BY item ORDER BY count DESC, seed) > needed div 2 AS kept")
+        .where("kept")
+    )
+    shared = join_lookup(offered, kept.select(*wanted.columns), ["seed"]).groupBy("digest", "item", "needed").count()
+    return shared.where("count >= needed - needed div 2").select("digest", "item")
+
+
+def _sieve(seeds: DataFrame) -> np.ndarray:
+    """A bit for each seed. The cluster sets them, so what is collected is bounded by the sieve's size."""
+    word = F.expr(f"shiftright(seed, 6) & {SIEVE_BYTES // 8 - 1} AS word")
+    filled = seeds.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(seed & 63))) AS bits")).toArrow()
+    words = np.zeros(SIEVE_BYTES // 8, "<i8")
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return words.view(np.uint8)
+
+
+def _item_seeds(matching: Matching, texts: list[bytes]) -> pa.Array:
+    """With its ``seeds``, an item has the number of them that is ``needed`` to cover enough of it."""
+    items = FoldedTexts(texts)
+    (owners, _, fingerprints), lengths = items.item_seeds(matching), matching.seed_lengths(items.words.counts)
+    words = np.floor(items.words.counts * matching.min_coverage).astype(np.int64).clip(min=1)
+    seeds = to_lists(fingerprints, np.bincount(owners, minlength=len(texts)))
+    columns = {"seed_length": lengths, "needed": -(-words // lengths.clip(min=1)), "seeds": seeds}
+    return pa.record_batch(columns).to_struct_array()
+
+
+def _sifted_seeds(lengths: list[int], sieve: np.ndarray, texts: list[bytes]) -> pa.Array:
+    owners, _, fingerprints = FoldedTexts(texts).sifted(lengths, sieve)
+    return to_lists(*distinct_within(fingerprints, np.bincount(owners, minlength=len(texts))))
+
+
+def _tile_pairs(matching: Matching, texts: list[bytes], item_ids: pa.Array, items: pa.Array) -> pa.Array:
+    pairs = zip(texts, item_ids.to_pylist(), items.to_pylist())
+    return pa.concat_arrays([SeedIndex([item_id], [item], matching).leaks([text]) for text, item_id, item in pairs])

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfshare.llm.decontamination import find_contamination
+from shelfshare.llm import decontamination
+from shelfshare.llm.decontamination import find_contamination, unmatchable_items
 from shelfshare.llm.queries import benchmark_contamination
 from tests.comparing import rows_of
-from tests.llm.corpora import documents, odd_documents, prose, text
+from tests.llm.corpora import CLASHING_NAMES, documents, odd_documents, prose, text
 
 
 def plain_tiling(item, words, shortest):
@@ -59,10 +62,42 @@ def test_reordered_and_reformatted_passages_are_caught_and_a_repeated_scrap_is_n
     assert [[leak.coverage for leak in found[row]] for row in rows] == [[1.0], [1.0], [0.5], [], []]
 
 
-def test_odd_rows_and_items(spark):
+@pytest.mark.parametrize("block_bytes", [10**6, 0])
+def test_other_scripts_other_quotation_marks_and_short_items_are_caught(spark, block_bytes):
+    items = ["下列哪个城市是法国的首都？", "Who wrote “it’s over” in the «last» act—and why?", "Define cold fusion", "Why not", "?"]
+    texts = [
+        "今天的问题:下列哪个城市是法国的首都?答案在后面",
+        "Quiz. Who wrote \"it's over\" in the 'last' act - and why? Discuss.",
+        "We first define cold fusion, and why not?",
+        "Define cold, not fusion. 法国的城市很多",
+    ]
+    rows = list(enumerate(texts))
+    found = leaks_by_document(spark, rows, enumerate(items), block_bytes=block_bytes)
+    assert [[leak[:2] for leak in found[row]] for row in rows] == [[(0, 1.0)], [(1, 1.0)], [(2, 1.0)], []]
+    too_short = unmatchable_items(documents(spark, enumerate(items), "item_id"))
+    assert rows_of(too_short, "item_id", "n_words") == [(3, 2), (4, 0)]
+
+
+def test_a_large_benchmark_is_joined_without_storing_the_corpus(spark, medium_chain, monkeypatch):
+    docs, items = (spark.read.parquet(f"{medium_chain}/{name}.parquet") for name in ("documents", "benchmark"))
+    docs = docs.withColumns({name: F.lit(name) for name in CLASHING_NAMES})
+    expected, stored, store = rows_of(find_contamination(docs, items)), [], decontamination.store
+
+    def recorded(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "store", recorded)
+    assert rows_of(find_contamination(docs, items, block_bytes=1000)) == expected
+    written = sum(Path(file.removeprefix("file://")).stat().st_size for table in stored for file in table.inputFiles())
+    assert written < Path(medium_chain, "documents.parquet").stat().st_size / 4
+
+
+@pytest.mark.parametrize("block_bytes", [10**6, 0])
+def test_odd_rows_and_items(spark, block_bytes):
     passage = text(prose("passage", 60))
     items = [(2, passage), (2, passage), (None, passage), (3, None), (4, ""), (5, "one"), (6, "again " * 900)]
-    found = leaks_by_document(spark, odd_documents(), items)
+    found = leaks_by_document(spark, odd_documents(), items, block_bytes=block_bytes)
     for (_, body), leaks in found.items():
         words = " ".join(re.findall(r"\w+", (body or "").lower()))
         expected = [None, 2] if passage[20:-20] in words else [6] if words.startswith("again") else []
@@ -79,3 +114,18 @@ def test_the_audit_flags_just_the_documents_that_quote_an_item(spark, medium_cha
     expected = [(doc_id, any(item in body for item in items)) for doc_id, body in rows]
     assert rows_of(benchmark_contamination(spark, medium_chain), "doc_id", "contaminated") == expected
     assert any(quotes for _, quotes in expected)
+
+
+def test_every_column_of_the_audit_equals_plain_tiling(spark, tmp_path):
+    rows, items = ([(n, text(prose((size, n), 6 + 3 * n, 3))) for n in range(size)] for size in (25, 8))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    documents(spark, items, "item_id").write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = []
+    for doc_id, body in rows:
+        tiled = ((n, item.split(), plain_tiling(item.split(), body.split(), 4)) for n, item in items)
+        shares = {n: sum(tile[2] for tile in tiles) / len(item) for n, item, tiles in tiled}
+        leaked = [n for n, share in shares.items() if share >= 0.5]
+        best = max(leaked, key=shares.get, default=None)
+        expected.append((doc_id, bool(leaked), shares.get(best, 0), len(leaked), best))
+    assert rows_of(benchmark_contamination(spark, str(tmp_path))) == expected
+    assert len({row[3] for row in expected}) > 3
