@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import struct
 from hashlib import sha256
 from pathlib import Path
@@ -10,7 +11,7 @@ import pytest
 import tiktoken
 
 from shelfshare.llm import bpe
-from shelfshare.llm.bpe import SPLIT_PATTERN, BytePairCodec, read_ranks, tokenize
+from shelfshare.llm.bpe import BytePairCodec, read_ranks, tokenize
 from shelfshare.llm.queries import VOCABULARY, bpe_round_trip
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, odd_documents
@@ -24,7 +25,9 @@ def ranks():
 
 
 def library_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    described = Path(os.environ["TOKENIZER_DIR"], "README.md").read_text()
+    pattern = re.search('PATTERN = r"""(.*)"""', described)[1]
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def assert_like_the_library(spark, rows, ranks):

@@ -14,7 +14,7 @@ from tests.llm.corpora import CLASHING_NAMES, in_order, odd_documents
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 # By their UTF-8 bytes the last two sort the other way round than by their UTF-16 units.
-SOURCES = [None, "", "a", "B", "é", "￿", "😀"]
+SOURCES = [None, "", "a", "B", "é", "\uffff", "😀"]
 
 
 def digest(*parts: str) -> str:

@@ -53,3 +53,20 @@ def test_a_stage_on_odd_rows_with_clashing_columns(spark, tmp_path, name, droppe
         assert kept.where("lossless").count() == docs.count()
     else:
         assert kept.dtypes == docs.dtypes and kept.exceptAll(docs).isEmpty()
+
+
+def test_the_first_two_stages_take_effect_among_odd_rows_with_clashing_columns(spark, tmp_path):
+    labels = [(1000 + doc_id, int(doc_id < 100)) for doc_id, _ in CLEAN + JUNK]
+    rows = [*odd_documents(), *((1000 + doc_id, body) for doc_id, body in CLEAN + JUNK), *WITH_FOOTER]
+    rows += [(None, JUNK[0][1]), (None, FOOTER), WITH_FOOTER[0]]
+    folder = write_tables(spark, tmp_path, rows, labels, [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns({c: F.lit(c) for c in CLASHING_NAMES})
+
+    good = store(corpus_pipeline.keep_good_quality(spark, docs, folder))
+    assert good.exceptAll(docs).isEmpty() and good.where("text LIKE 'BUY%'").isEmpty()
+    assert good.where("doc_id BETWEEN 1000 AND 1029").count() == len(CLEAN)
+
+    stripped = store(corpus_pipeline.strip_common_lines(spark, docs, folder))
+    changed = [(None, ""), *((n, text(prose(n, 80))) for n in (200, 200, 201))]
+    assert stripped.dtypes == docs.dtypes and stripped.count() == len(rows)
+    assert rows_of(stripped.exceptAll(docs)) == [(*row, len(row[1]), *CLASHING_NAMES) for row in changed]

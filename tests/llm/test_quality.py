@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import math
 import zlib
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -42,6 +44,56 @@ def test_pairs_learn_what_single_features_cannot():
     assert ((without.probabilities(rows[3000:]) >= 0.5) == labels[3000:]).mean() < 0.6
 
 
+def plain_boosting(rows, labels, unseen, boosting):
+    """Trees that are grown and applied row by row, trying a cut between every two values, without bins or tables."""
+    everything, taught = [*rows, *unseen], range(len(rows))
+    log_odds = [math.log((sum(labels) + 1) / (len(labels) - sum(labels) + 1))] * len(everything)
+    cuts = [[(a + b) / 2 for a, b in pairwise(sorted(set(column)))] for column in zip(*rows)]
+
+    def leaf(members):
+        chances = [(labels[n], 1 / (1 + math.exp(-log_odds[n]))) for n in members if n in taught]
+        residual = sum(label - chance for label, chance in chances)
+        return residual / (sum(chance * (1 - chance) for _, chance in chances) + 1), residual
+
+    def gain(leaves):
+        return sum(math.prod(leaf(members)) for members in leaves)
+
+    def halves(members, feature, cut):
+        return [[n for n in members if (everything[n][feature] > cut) == side] for side in (False, True)]
+
+    def tree(members, feature, allowed, depth):
+        if not depth or not allowed:
+            return [members]
+        at = max(range(len(allowed)), key=lambda at: gain(halves(members, feature, allowed[at])))
+        low, high = halves(members, feature, allowed[at])
+        return tree(low, feature, allowed[:at], depth - 1) + tree(high, feature, allowed[at + 1 :], depth - 1)
+
+    def quadrants(pair):
+        choices = product(*([*cuts[feature], math.inf] for feature in pair))
+        split = ((halves(range(len(everything)), pair[0], one), other) for one, other in choices)
+        return max(([part for half in both for part in halves(half, pair[1], cut)] for both, cut in split), key=gain)
+
+    def add(leaves):
+        for members, (value, _) in [(members, leaf(members)) for members in leaves]:
+            for n in members:
+                log_odds[n] += boosting.learning_rate * value
+
+    for feature in list(range(len(cuts))) * boosting.rounds:
+        add(tree(range(len(everything)), feature, cuts[feature], boosting.depth))
+    pairs = sorted(combinations(range(len(cuts)), 2), key=lambda pair: -gain(quadrants(pair)))
+    for pair in pairs[: boosting.pairs] * boosting.rounds:
+        add(quadrants(pair))
+    return [1 / (1 + math.exp(-value)) for value in log_odds]
+
+
+def test_the_tables_give_what_plain_trees_give():
+    random, boosting = np.random.default_rng(1), Boosting(rounds=5, learning_rate=0.3, pairs=2)
+    rows, unseen = random.integers(0, 5, (200, 3)).astype(float), random.uniform(-1, 6, (50, 3))
+    labels = (random.random(200) < 0.1 * rows[:, 0] + 0.5 * ((rows[:, 1] > 1) ^ (rows[:, 2] > 2))).astype(int)
+    expected = plain_boosting(rows.tolist(), labels.tolist(), unseen.tolist(), boosting)
+    assert fit(rows, labels, boosting).probabilities(np.vstack([rows, unseen])) == pytest.approx(expected)
+
+
 def test_features_of_a_worked_example():
     features = {name: values[1] for name, values in text_features([b"", b"Go go go!\nGo go go!\n# 12 12"]).items()}
     expected = {"words": 9, "doubled_words": 1 / 9, "repeated_words": 4 / 9, "repeated_trigrams": 1 / 7}
