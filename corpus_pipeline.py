@@ -24,6 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that the quality classifier rejects.
 
     A null text is judged as an empty one, and repeated rows fare alike. Without labels, all documents stay.
+    A text of any length is scored whole, and no rows give no rows.
     """
     scored = score_quality(_enclosed(docs), quality_model(docs, sf_dir))
     return scored.where("predicted = 1").select("original.*")
@@ -33,6 +34,7 @@ def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Leave each line that three documents share only in the last of them, and bring ``n_chars`` up to date.
 
     Every row stays, also one that loses all its lines. One that loses none is unchanged, null text included.
+    Repeated rows count as one document, all lines of a long text count, and no rows give no rows.
     """
     cut = remove_common_lines(_enclosed(docs))
     changed = F.col("original").withField("text", F.col("kept_text"))
@@ -46,6 +48,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the document with the smallest id of each group of exact and near copies.
 
     Texts that are null or have no words are copies of nothing and stay. A repeated row stays once.
+    A text of any length is compared whole, and no rows give no rows.
     """
     return drop_near_duplicates(docs, threshold=0.75, shingle_words=5)
 
@@ -54,6 +57,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that hold half of a benchmark item or more.
 
     Null and empty texts stay, and repeated rows fare alike. With an empty benchmark, all documents stay.
+    A text of any length is searched whole, and no rows give no rows.
     """
     found = find_contamination(_enclosed(docs), read_table(spark, sf_dir, "benchmark"))
     return found.where("NOT contaminated").select("original.*")
@@ -63,6 +67,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Replace each text by its ``token_ids`` and ``n_tokens``; ``lossless`` tells whether they decode to it.
 
     Every row stays. A null or empty text has no tokens. Columns named like these three are replaced.
+    A text of any length is encoded whole, repeated rows get the same tokens, and no rows give no rows.
     """
     return tokenize(docs, multilingual_codec()).drop("text")
 
