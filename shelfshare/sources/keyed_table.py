@@ -16,9 +16,8 @@ from shelfshare.operators.joins import join_lookup
 from shelfshare.sources.files import Location
 from shelfshare.sources.inputs import Schema, ddl
 
-_VERSION = re.compile(
-    r"(?P<number>\d{10})-(?P<kind>full|patch|fold)(?P<since>\d*)-(?P<label>[\w-]*)\.(?P<buckets>\d+)"
-)
+# A patch with ``since`` combines all patches from that number on.
+_VERSION = re.compile(r"(?P<number>\d{10})-(?P<kind>full|patch|fold)(?P<since>\d*)-(?P<label>[\w-]*)\.(?P<buckets>\d+)")
 BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.shelfshare.tableBuckets", "16"
 # Parquet can skip single pages by their statistics, so this is what looking up one key costs.
 PAGE_ROWS = 128
@@ -135,13 +134,13 @@ class KeyedTable:
         parts, folded, combined_since = [], set(), float("inf")
         for version in reversed(self._versions()):
             is_combined = version["kind"] == "patch" and int(version["number"]) >= combined_since
+            if version["since"] and self._succeeded(version):
+                combined_since = min(combined_since, int(version["since"]))
             if is_combined or not self._succeeded(version):
                 continue
             names = Location(self.spark, f"{self.path}/{version[0]}").children()
             held = {int(name.removeprefix("_bucket=")) for name in names if name.startswith("_bucket=")}
             parts += [_Part(version, bucket) for bucket in sorted(held - folded)]
-            if version["since"]:
-                combined_since = int(version["since"])
             if version["kind"] == "fold":
                 folded |= held
             if version["kind"] == "full" or len(folded) == int(version["buckets"]):

@@ -57,7 +57,9 @@ def latest_sales_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
     table = KeyedTable(chain.spark, output.path("live_figures"), LATEST_SALES, revisions.FIGURE_KEY)
     distinct = inbox.stream(chain.spark, inputs.REVISIONS).dropDuplicates(["revision_id"])
     latest = revisions.latest_revisions(distinct, F.expr("count(*) AS revisions"))
-    return Feed(latest.selectExpr("*", "dollar_sales IS NULL AS withdrawn"), table, lambda rows, _: table.replace(rows))
+    figures = latest.selectExpr("*", "dollar_sales IS NULL AS withdrawn")
+    # Sorting reads its input twice, and the state should be updated only once.
+    return Feed(figures, table, lambda batch, _: table.replace(materialize(batch)))
 
 
 def sales_shares_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:

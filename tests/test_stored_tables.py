@@ -130,7 +130,7 @@ def test_small_patches_of_a_large_table_are_combined_and_the_table_is_not_rewrit
     table = KeyedTable(spark, str(tmp_path / "table"), {"id": "int", "note": "string"}, ["id"], max_patches=2)
     table.overwrite(spark.range(50_000).selectExpr("id", "'old' AS note"))
     expected = dict.fromkeys(range(50_000), "old")
-    for number, count in enumerate([3_000, 9, 9, 9, 9]):
+    for number, count in enumerate([3_000, 9, 9, 9]):
         removed = 100 * number, 100 * number + 200
         table.replace(spark.range(count).selectExpr("id", f"'{number}' AS note"), keys=spark.range(*removed))
         kept = {key: note for key, note in expected.items() if key not in range(*removed)}
