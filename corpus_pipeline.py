@@ -17,7 +17,7 @@ from shelfshare.llm.jaccard import drop_near_duplicates
 from shelfshare.llm.lines import remove_common_lines
 from shelfshare.llm.quality import score_quality
 from shelfshare.llm.queries import multilingual_codec, quality_model, read_table
-from shelfshare.workspace import store
+from shelfshare.workspace import store_alone
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,11 +82,18 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The tokens of the documents that pass all stages. Each stage's result is written to the shared folder."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """The tokens of the documents that pass all stages.
+
+    Each stage's result is written to the shared folder, and removed again once the next one is there.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return spark.read.parquet(f"{sf_dir}/documents.parquet")
+        _, stage = STAGES[count - 1]
+        return store_alone(lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def _enclosed(docs: DataFrame) -> DataFrame:

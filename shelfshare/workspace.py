@@ -8,13 +8,28 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfshare.sources.files import Location
+
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SIDE_BY_SIDE = "shelfshare-together"
+_made_folders: ContextVar[list[_OwnFolder]] = ContextVar("made_folders")
+
+
+class _OwnFolder(Location):
+    """A folder that this run has named at random, so that nothing in it can be anyone else's."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self.location = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.location)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +49,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A location in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = _OwnFolder(spark, label)
+    _made_folders.get([]).append(folder)
+    return folder.location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,6 +74,19 @@ def store(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def store_alone(step: Callable[[], DataFrame]) -> DataFrame:
+    """``store`` the result of a step, then remove what it put into a ``new_folder`` on its way there."""
+    token = _made_folders.set(intermediate := [])
+    try:
+        rows = step()
+    finally:
+        _made_folders.reset(token)
+    stored = store(rows)
+    for folder in intermediate:
+        folder.remove()
+    return stored
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have the queries in this block delete their shuffle files when they end, unless the session has a choice.

@@ -20,6 +20,7 @@ from shelfshare.queries import documents, opportunities, segments, store_table
 from shelfshare.queries import sales as sales_queries
 from shelfshare.segmentation import blocks, kmeans
 from shelfshare.sources import inputs, pdf_documents
+from shelfshare.sources.files import Location
 from tests import tables
 from tests.comparing import assert_same_rows, rows_of
 
@@ -170,3 +171,23 @@ def test_a_segmentation_of_several_blocks_takes_few_jobs(spark, medium_chain, mo
     before = scheduler.numTotalJobs()
     segments.segment_stores(spark, medium_chain)
     assert scheduler.numTotalJobs() - before <= 45
+
+
+def test_a_step_that_is_stored_alone_removes_its_own_tables_and_no_others(spark):
+    earlier, made = workspace.store(spark.range(3)), []
+
+    def step() -> DataFrame:
+        made.extend([workspace.store(earlier), workspace.store_alone(lambda: earlier)])
+        return DataFrame.union(*made)
+
+    assert workspace.store_alone(step).count() == 6 and earlier.count() == 3
+    assert not any(Location(spark, file).exists() for table in made for file in table.inputFiles())
+
+
+def test_queries_side_by_side_leave_the_sessions_settings_alone(spark):
+    def setting_while_storing() -> str | None:
+        with workspace._releasing_shuffles(spark):
+            return spark.conf.get(workspace.RELEASE_SHUFFLES, None)
+
+    assert setting_while_storing() == "true"
+    assert workspace.run_together(spark, setting_while_storing, setting_while_storing) == [None, None]
