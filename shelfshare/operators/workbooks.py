@@ -8,14 +8,16 @@ Rows are only ever grouped by store, so one very large workbook spreads over the
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfshare.config import BRAND_ALIASES, WorkbookLayout
+from shelfshare.config import BRAND_ALIASES, TableSheet, WorkbookLayout
 from shelfshare.functions.numbers import parse_decimal, parse_identifier, repeatable_sum
 from shelfshare.functions.text import brand_key, position_of
 from shelfshare.operators.joins import join_lookup
+from shelfshare.operators.master_sheets import inspect_sheets
 from shelfshare.operators.sales import SALES_COLUMNS, clean_sales, sales_rejects, to_shares
 from shelfshare.operators.shares import brand_share
 
@@ -91,6 +93,30 @@ def workbook_problems(sheets: DataFrame, layout: WorkbookLayout = WorkbookLayout
     return structure.unionByName(headings, allowMissingColumns=True)
 
 
+def heading_faults(rows: DataFrame, sheets: DataFrame, layout: WorkbookLayout = WorkbookLayout()) -> DataFrame:
+    """Each heading that a sheet lacks, with hints for mending it.
+
+    ``similar_cell`` is what may have been meant on the ``expected_row``, and ``found_row`` the first row that
+    has all the sheet's headings. Either is null if there is none.
+    """
+
+    def of_role(role: str) -> DataFrame:
+        header_row = layout.single_sheet_header_row if role == "long" else layout.header_row
+        table = TableSheet({column: layout.headings[column] for column in _NEEDED_COLUMNS[role]}, header_row)
+        lacking = " OR ".join(f"{column}_cell IS NULL" for column in table.headings)
+        faulty = sheets.where(f"sheet_role = '{role}' AND ({lacking})")
+        return inspect_sheets(join_lookup(rows, faulty, ["workbook", "sheet"], "left_semi"), table).selectExpr(
+            "workbook",
+            "sheet",
+            f"'{role}' AS sheet_role",
+            "inline(missing) AS (heading, similar_cell)",
+            f"{header_row:d} AS expected_row",
+            "headings_row AS found_row",
+        )
+
+    return reduce(DataFrame.union, map(of_role, _NEEDED_COLUMNS))
+
+
 def read_records(rows: DataFrame, sheets: DataFrame) -> DataFrame:
     """Every row below a sheet's header, with the sales columns picked by heading and typed.
 

@@ -92,6 +92,12 @@ def workbook_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.workbook_problems(workbooks.describe_sheets(Chain(spark, data_dir).workbook_rows))
 
 
+def sheet_heading_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every heading that a sales sheet lacks, with the misspelt cell or the other row in which to look for it."""
+    chain = Chain(spark, data_dir)
+    return workbooks.heading_faults(chain.workbook_rows, chain.sheets)
+
+
 def workbook_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollars and share of sales per store and brand, from workbooks of either layout."""
     return extraction.extract_sales(Chain(spark, data_dir), OutputFolder.scratch(spark, "workbook-sales"))

@@ -57,7 +57,7 @@ def test_every_sheet_is_accounted_for(spark):
 
 
 def test_the_message_stays_short_however_many_sheets_are_faulty(spark):
-    rows = spark.range(500).selectExpr("'w' AS workbook", "string(id) AS sheet", "1 AS row_no", "array('upc ') AS cells")
+    rows = sheets(spark, *(sheet("many", str(number), 1, [["upc "]]) for number in range(500)))
     with pytest.raises(HeadingError, match=f"(?s)^no sheet has.*but has 'upc '.*and {500 - NAMED_SHEETS} more$"):
         sheet_table(rows, ITEM_MASTER_SHEET)
 

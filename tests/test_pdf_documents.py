@@ -61,7 +61,7 @@ def test_a_file_that_would_be_misread_is_set_aside_with_the_reason(spark, tmp_pa
     # These files are unsupported or broken on purpose.
     refused = {
         "differences": (pdf(shown(b"(ABC) Tj"), font=simple + b"/Encoding " + remapped + WIDTHS), "unknown_encoding"),
-        "linked differences": (pdf(text, font=simple + b"/Encoding 3 0 R" + WIDTHS, extra=remapped), "unknown_encoding"),
+        "linked": (pdf(text, font=simple + b"/Encoding 3 0 R" + WIDTHS, extra=remapped), "unknown_encoding"),
         "mac": (pdf(shown(b"(caf\\216) Tj"), font=FONT.replace(b"WinAnsi", b"MacRoman")), "unknown_encoding"),
         "mapped": (pdf(text, font=FONT + b"/ToUnicode 3 0 R"), "unknown_encoding"),
         "undefined code": (pdf(shown(b"<81> Tj")), "unknown_encoding"),
@@ -106,7 +106,7 @@ def test_cells_that_sample_files_place_one_by_one_are_found_there(delivered, dec
         for page in re.findall(rb"\bstream\n(.*?)\nendstream", content, re.S):
             with suppress(zlib.error):
                 page = zlib.decompress(page)
-            if page.startswith(b"BT") and b"/Contents [" not in content and b"/Form" not in content:
+            if page.startswith(b"BT") and b"/Form" not in content:
                 cells = re.findall(rb"\n1 0 0 1 ([1-5]\d\d) ([\d.]+) Tm \((\w+)[ )]", page)
                 assert {(float(x), round(height - float(y), 3), word.decode()) for x, y, word in cells} <= found
                 checked += len(cells)

@@ -110,7 +110,8 @@ def test_workbooks_of_other_programs_are_ingested_and_broken_ones_set_aside(tmp_
             <Relationship Id="a" Type="{related}/sharedStrings" Target="pool.xml"/>
             <Relationship Id="b" Type="{related}/worksheet" Target="/xl/any.xml"/></Relationships>""",
         "xl/pool.xml": f"<sst {main}><si><t>007</t></si><si><r><t>Kelm </t></r><r><t>#1</t></r></si></sst>",
-        "xl/any.xml": f"""<worksheet {main}><sheetData><row r="9"><c r="B9" t="s"><v>1</v></c><c t="s"><v>0</v></c></row>
+        "xl/any.xml": f"""<worksheet {main}><sheetData>
+            <row r="9"><c r="B9" t="s"><v>1</v></c><c t="s"><v>0</v></c></row>
             <row r="12"><c r="A12" s="1"/><c r="AA12"><f>1/8</f><v>1.25E-1</v></c></row></sheetData></worksheet>""",
     }
     (tmp_path / "in" / "north").mkdir(parents=True)
