@@ -96,7 +96,7 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, folder: str, split_bytes: int = 2**25, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession, folder: str, split_bytes: int = 2**26, max_record_bytes: int = MAX_RECORD_BYTES
 ) -> Salvage:
     """Read all ``ARCHIVES`` in and below a folder, skipping from each damaged place to the next sound record.
 
@@ -108,8 +108,11 @@ def read_archives(
     """
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=ARCHIVES, recursiveFileLookup=True)
     splits = files.where("length > 0").selectExpr("path", f"explode(sequence(0L, length - 1, {split_bytes:d}L))")
+    totals = F.sum(F.ceil(F.col("length") / split_bytes)), F.sum("length")
+    count, size = files.agg(*map(F.zeroifnull, totals)).first()
+    tasks = max(min(count, 4 * spark.sparkContext.defaultParallelism), size // split_bytes, 1)
     scan = partial(_scan_splits, split_bytes, max_record_bytes)
-    found = store(splits.repartition(max(splits.count(), 1)).mapInArrow(scan, from_arrow_schema(_FINDING)))
+    found = store(splits.repartition(tasks).mapInArrow(scan, from_arrow_schema(_FINDING)))
 
     reaches = found.where("reason IS NULL").groupBy("archive", "split").agg(F.expr("max(offset + length) AS reach"))
     earlier = "PARTITION BY archive ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
