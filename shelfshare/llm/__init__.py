@@ -1,4 +1,4 @@
-"""Preparing a text corpus for language-model training: filtering, deduplication, search, sharding, tokens.
+"""Preparing a text corpus for language-model training: archives, filters, deduplication, shards and tokens.
 
 Operators on documents take a DataFrame with ``doc_id`` and ``text`` and return its rows with their
 results added. They share these rules:

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfshare.llm.frames import text_function, with_fields
 from shelfshare.llm.url_rules import Rule, RuleIndex, host_word_rule, pattern_rule
+from shelfshare.operators.joins import broadcast_if_small
 
 # Addresses that seldom lead to prose: advertising, gambling and adult sites; accounts, tills and searches.
 UNWANTED_HOST_WORDS = ("ads", "adserver", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
@@ -66,5 +67,5 @@ def _urls_with_tokens(pages: DataFrame, address: Column, tokens: set[str]) -> di
     """In how many of all URLs each of the rules' tokens occurs."""
     wanted = pages.sparkSession.createDataFrame(pa.table({"token": pa.array(tokens, pa.string())}))
     found = F.array_distinct(F.regexp_extract_all(_lower(address), F.lit("[a-z0-9]+"), 0))
-    occurrences = pages.select(F.explode(found).alias("token")).join(F.broadcast(wanted), "token", "left_semi")
+    occurrences = pages.select(F.explode(found).alias("token")).join(broadcast_if_small(wanted), "token", "left_semi")
     return dict(occurrences.groupBy("token").count().collect())

@@ -64,7 +64,8 @@ def test_reordered_and_reformatted_passages_are_caught_and_a_repeated_scrap_is_n
 
 @pytest.mark.parametrize("block_bytes", [10**6, 0])
 def test_other_scripts_other_quotation_marks_and_short_items_are_caught(spark, block_bytes):
-    items = ["下列哪个城市是法国的首都？", "Who wrote “it’s over” in the «last» act—and why?", "Define cold fusion", "Why not", "?"]
+    items = ["下列哪个城市是法国的首都？", "Who wrote “it’s over” in the «last» act—and why?"]
+    items += ["Define cold fusion", "Why not", "?"]
     texts = [
         "今天的问题:下列哪个城市是法国的首都?答案在后面",
         "Quiz. Who wrote \"it's over\" in the 'last' act - and why? Discuss.",

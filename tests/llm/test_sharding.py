@@ -18,7 +18,7 @@ def all_slots(count, shards):
     return [(shard, slot) for shard in range(shards) for slot in range(count // shards + (shard < count % shards))]
 
 
-@pytest.mark.parametrize(("count", "shards"), [(1, 24), (23, 24), (10_007, 24), (700, 1), (1000, 300), (250_003, 100_000)])
+@pytest.mark.parametrize("count, shards", [(1, 24), (23, 24), (10_007, 24), (700, 1), (1000, 300), (250_003, 100_000)])
 def test_shards_have_exact_sizes_and_no_gaps(spark, count, shards):
     placed = assign_shards(spark.range(count).toDF("doc_id"), shards).collect()
     assert sorted((row.shard, row.slot) for row in placed) == all_slots(count, shards)
