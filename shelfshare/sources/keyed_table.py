@@ -29,6 +29,8 @@ FOLD_SHARE = 0.5
 _HASH_BITS = 40
 # A longer filter than this costs more to compile than a further scan does.
 _LOOKUPS_PER_SCAN = 512
+# The rows of a page take about this much room, or more.
+_PAGE_BYTES = 2_048
 
 
 class _Part(NamedTuple):
@@ -90,7 +92,7 @@ class KeyedTable:
             return self._merge(parts)
         keys = touching.selectExpr(*self._typed(self.key[:1])).select(self._slot(parts[0].version["buckets"]))
         slots = [slot for (slot,) in keys.distinct().orderBy("_slot").limit(MAX_LOOKUPS + 1).collect()]
-        return self._merge(parts, slots if len(slots) <= MAX_LOOKUPS else None)
+        return self._merge(parts, slots if self._pays_to_look_up(len(slots), parts) else None)
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
@@ -147,6 +149,14 @@ class KeyedTable:
                 break
         return parts
 
+    def _pays_to_look_up(self, keys: int, parts: Sequence[_Part]) -> bool:
+        """With more keys than pages, hardly a page would be skipped."""
+        if keys > MAX_LOOKUPS:
+            return False
+        writes = {f"{self.path}/{part.version[0]}" for part in parts}
+        sizes = (Location(self.spark, write).size() for write in writes)
+        return keys <= _LOOKUPS_PER_SCAN or keys * _PAGE_BYTES < sum(sizes)
+
     def _compact(self, label: str) -> None:
         parts = self._parts()
         if not (crowded := self._crowded(parts)):

@@ -109,6 +109,7 @@ def test_a_lookup_costs_a_page_per_key_however_large_the_table(spark, table):
 @pytest.mark.parametrize("most", [10, 10_000])
 def test_any_number_of_keys_is_found(spark, table, monkeypatch, most):
     monkeypatch.setattr(keyed_table, "MAX_LOOKUPS", most)
+    monkeypatch.setattr(keyed_table, "_PAGE_BYTES", 1)
     table.overwrite(spark.range(3_000).selectExpr("id", "'old' AS note"))
     table.replace(notes(spark, "(0, 'new')"), keys=spark.range(0, 3_000, 10))
     wanted = spark.range(0, 3_000, 2)
