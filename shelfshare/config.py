@@ -40,8 +40,8 @@ class PageLayout:
     upc_heading: str = "UPC#"
     facings_heading: str = "Fac..."
     description_heading: str = "Long Description"
-    # One task holds a PDF file while it cuts it into pages, so a larger one is set aside. This is Spark's own limit.
-    max_file_bytes: int = 2**31 - 1
+    # One task holds a PDF file while it cuts it into pages, so a larger one is set aside.
+    max_file_bytes: int = 2**30
 
     def __post_init__(self) -> None:
         if not self.cuts or list(self.cuts) != sorted(set(self.cuts)):

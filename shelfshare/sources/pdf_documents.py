@@ -27,7 +27,7 @@ from shelfshare.workspace import materialize
 PDF_FILES = "*.[pP][dD][fF]"
 
 # What a damaged or unsupported file raises.
-_UNREADABLE = (ValueError, LookupError, RecursionError, zlib.error)
+_UNREADABLE = (ValueError, LookupError, ArithmeticError, RecursionError, zlib.error)
 _PAGES_PER_BATCH = 256
 
 

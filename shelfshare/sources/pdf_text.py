@@ -16,6 +16,7 @@ from typing import NamedTuple
 _REFUSED = {b"/Encrypt": "encrypted", b"/Type0": "composite_font", b"/ObjStm": "packed_objects"}
 _OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:\bstream\r?\n(.*?)endstream\s*)?endobj", re.S)
 _LINK = rb"(\d+)\s+\d+\s+R"
+_FILTER = rb"/\w+Decode\b"
 _ITEM = re.compile(
     rb"""%[^\r\n]*                                                 # a comment, which is left out
        | ( \( (?: \\. | [^\\()] | \( (?: \\. | [^\\()] )* \) )* \)  # a string, with brackets nested one deep
@@ -37,6 +38,8 @@ _FONT_KINDS = (b"Type1", b"MMType1", b"TrueType")
 _UNDEFINED = re.compile(rb"[\x00-\x1f\x7f\x81\x8d\x8f\x90\x9d]")
 # A gap of more than this part of the font size parts two words. Places that differ by less than the second are equal.
 _WORD_GAP, _ROUNDING = 0.1, 1e-6
+# No page comes near this size, and a few kilobytes that inflate without end must not fill the memory.
+MAX_STREAM_BYTES = 2**28
 
 Matrix = tuple[float, ...]
 # A font's widths by character code, or the reason why its text cannot be read.
@@ -161,12 +164,17 @@ def pages(content: bytes) -> Iterator[Canvas]:
         if b"/Kids" not in head:
             unit = sum(numbers(head, b"/UserUnit")) or 1.0
             from_top_left = unit, 0.0, 0.0, -unit, -unit * min(box[0], box[2]), unit * max(box[1], box[3])
-            yield canvas(linked(head, b"/Contents"), from_top_left, resources)
+            on_pages.update(contents := linked(head, b"/Contents"))
+            yield canvas(contents, from_top_left, resources)
         for kid in linked(head, b"/Kids"):
             yield from below(kid[2], box, resources)
 
-    catalog = linked(content, b"/Root")[0][2]
-    return below(linked(catalog, b"/Pages")[0][2], [], b"")
+    catalog, on_pages = linked(content, b"/Root")[0][2], set()
+    yield from below(linked(catalog, b"/Pages")[0][2], [], b"")
+    # A page's streams are checked where it is read. Damage to any other discredits the file just as much.
+    for other in objects.values():
+        if other not in on_pages and re.findall(_FILTER, other[2])[:1] == [b"/FlateDecode"]:
+            _inflated(other[3] or b"")
 
 
 def words(page: Canvas) -> list[Word]:
@@ -195,7 +203,7 @@ def _word(runs: list[_Run]) -> Word:
 def _runs(canvas: Canvas, pen: _Pen, outer_fonts: dict[bytes, Font]) -> Iterator[_Run]:
     streams, matrix, fonts, forms = canvas
     fonts, pen, saved, operands = fonts or outer_fonts, replace(pen, placing=_within(pen.placing, matrix)), [], []
-    for item in filter(None, _ITEM.findall(b"\n".join(map(zlib.decompress, streams)))):
+    for item in filter(None, _ITEM.findall(b"\n".join(map(_inflated, streams)))):
         if item in _UNREAD:
             raise Unsupported("unknown_content")
         if item[0] in b"(</+-.0123456789":
@@ -232,7 +240,7 @@ def _runs(canvas: Canvas, pen: _Pen, outer_fonts: dict[bytes, Font]) -> Iterator
 
 
 def _deflated(stream: re.Match, length: list[float]) -> bytes:
-    filters = re.findall(rb"/\w+Decode\b", stream[2])
+    filters = re.findall(_FILTER, stream[2])
     if (b"/Filter" in stream[2] and filters != [b"/FlateDecode"]) or b"/Predictor" in stream[2]:
         raise Unsupported("unknown_compression")
     # Up to a line end may follow the bytes that are counted.
@@ -241,6 +249,14 @@ def _deflated(stream: re.Match, length: list[float]) -> bytes:
     return stream[3] if filters else zlib.compress(stream[3], 1)
 
 
+def _inflated(stream: bytes) -> bytes:
+    inflater = zlib.decompressobj()
+    content = inflater.decompress(stream, MAX_STREAM_BYTES)
+    if not inflater.eof:
+        raise Unsupported("too_large" if len(content) == MAX_STREAM_BYTES else "damaged")
+    return content
+
+
 def _within(outer: Matrix, inner: Matrix) -> Matrix:
     a, b, c, d, x, y = outer
     (p, q), (r, s), (u, v) = ((a * i + c * j, b * i + d * j) for i, j in zip(inner[0::2], inner[1::2]))

@@ -49,7 +49,9 @@ _READ = pa.schema(
     {"path": pa.string(), "sheet": pa.string(), "row_no": pa.int32(), "cells": pa.list_(pa.string())}
     | {"reason": pa.string()}
 )
-_DAMAGED = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, ArithmeticError, EOFError)
+# What a damaged or encrypted package raises, and what its parts do.
+_DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError)
+_MALFORMED = (ElementTree.ParseError, LookupError, ValueError, ArithmeticError)
 
 
 @dataclass(frozen=True)
@@ -169,7 +171,7 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with open_file(path) as file:
                 try:
                     yield from ((path, *row, None) for row in _workbook_rows(zipfile.ZipFile(file)))
-                except _DAMAGED:
+                except _DAMAGED + _MALFORMED:
                     yield path, None, None, None, "damaged"
 
     return (pa.record_batch(list(zip(*chunk)), _READ) for chunk in batched(rows(), _ROWS_PER_BATCH))
@@ -187,6 +189,8 @@ def _workbook_rows(package: zipfile.ZipFile) -> Iterator[tuple[str, int, list[st
         number = 0
         for row in _elements(package, parts[sheet.attrib[f"{{{_RELATED}}}id"]], "row"):
             number, cells = int(row.get("r", number + 1)), []
+            if not 0 < number < 2**31:
+                raise ValueError("no such row")
             for entry in row:
                 if place := entry.get("r"):
                     column = reduce(lambda n, letter: 26 * n + ord(letter) - 64, place[:3].rstrip("0123456789"), 0)
@@ -215,4 +219,6 @@ def _value(entry: ElementTree.Element, shared: list[str]) -> str | None:
 
 def _text(item: ElementTree.Element) -> str:
     pieces = (run.findtext(f"{{{_MAIN}}}t", "") for run in [item, *item.findall(f"{{{_MAIN}}}r")])
-    return _CODED.sub(lambda found: chr(int(found[1], 16)), "".join(pieces))
+    text, coded = _CODED.subn(lambda found: chr(int(found[1], 16)), "".join(pieces))
+    # The codes are those of UTF-16, so two may make one character.
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace") if coded else text

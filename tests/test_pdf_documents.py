@@ -16,10 +16,10 @@ from shelfshare.config import PageLayout, Settings
 from shelfshare.plans import ingest
 from shelfshare.plans.chain import Chain
 from shelfshare.queries.documents import decode_planogram_documents, pdf_scraping_job, unreadable_documents
-from shelfshare.sources import pdf_text
+from shelfshare.sources import pdf_documents, pdf_text
 from tests import tables
 from tests.comparing import assert_same_rows, expected_rows, rows_of
-from tests.pdf_files import FONT, WIDTHS, pdf
+from tests.pdf_files import FONT, WIDTHS, pdf, stream
 
 
 def shown(text: bytes) -> bytes:
@@ -72,6 +72,7 @@ def test_a_file_that_would_be_misread_is_set_aside_with_the_reason(spark, tmp_pa
         "nested": (pdf(shown(b"(a(b(c))) Tj")), "unknown_content"),
         "mirrored": (pdf(b"1 0 0 -1 0 800 cm " + text), "rotated_content"),
         "shortened": (pdf(text + text).replace(text, b"", 1), "damaged"),
+        "broken logo": (pdf(text, extra=stream(b"/Filter /FlateDecode", zlib.compress(text)[:-9])), "damaged"),
         "large": (pdf(text * 99), "too_large"),
     }
     unused = pdf(text, extra=b"<</Subtype /Type3>>").replace(b"/F1 5 0 R", b"/F1 5 0 R /F2 3 0 R")
@@ -81,6 +82,20 @@ def test_a_file_that_would_be_misread_is_set_aside_with_the_reason(spark, tmp_pa
     assert dict(rows_of(output.read("quarantine/documents"))) == {name: why for name, (_, why) in refused.items()}
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.tuples(st.floats(0, 1), st.integers(0, 9), st.text("0123456789.-/()<>[]\\ RTQq", max_size=4))))
+def test_no_damage_stops_a_task(edits):
+    # The file is corrupted on purpose, in its page and in its structure by turns.
+    page = b"q 1 0 0 1 5 5 cm " + shown(b"[(a\\051)-9<42>] TJ 9 TL (c d) '") + b" Q"
+    content = pdf(page)
+    for number, (where, lost, inserted) in enumerate(edits):
+        before = content if number % 2 else page
+        after = before[: int(where * len(before))] + inserted.encode() + before[int(where * len(before)) + lost :]
+        page, content = (page, after) if number % 2 else (after, pdf(after, font=FONT.replace(b"500 " * 150, b"")))
+    pages = pdf_documents._split_into_pages(10**6, [pd.DataFrame([("a.pdf", content)])])
+    assert sum(map(len, pdf_documents._decode_pages((60,), pages))) > 0
+
+
 @pytest.fixture(scope="module")
 def delivered(medium_chain) -> dict[str, bytes | None]:
     return dict(pd.read_parquet(f"{medium_chain}/pog_files.parquet").values)
