@@ -7,7 +7,6 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from shelfshare.operators.units import UNIT_KEY
