@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfshare.llm import queries, sql
 from tests.comparing import assert_same_rows, run_sql
+from tests.llm.corpora import odd_documents
 
 STATEMENTS = {
     queries.substring_dedup: sql.TEXTS_WITHOUT_REPEATS,
@@ -19,3 +22,16 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(spark, medium_chain, query):
     assert_same_rows(query(spark, medium_chain), run_sql(medium_chain, STATEMENTS[query]))
+
+
+@pytest.mark.parametrize("count", [0, 400])
+@pytest.mark.parametrize("query", [queries.merkle_manifest, queries.warc_round_trip, queries.infilling_examples])
+def test_query_matches_its_sql_on_odd_rows_and_on_none(spark, tmp_path, query, count):
+    odd = [body for _, body in odd_documents() if len(body or "") < 10_000] + ["A<M>b", "<P"]
+    ids = pa.array([7 * number - 99 for number in range(count)], pa.int64())
+    texts = pa.array([odd[number % len(odd)] for number in range(count)], pa.string())
+    sources = pa.array([[None, "", "É", f"s{number % 90}"][number % 4] for number in range(count)], pa.string())
+    labels = {"lang": sources[::-1], "source": sources, "n_chars": pa.nulls(count, pa.int64())}
+    pq.write_table(pa.table({"doc_id": ids, "text": texts, **labels}), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"page_id": ids[::-1], "url": sources, "html": texts}), tmp_path / "pages.parquet")
+    assert_same_rows(query(spark, str(tmp_path)), run_sql(str(tmp_path), STATEMENTS[query]))
