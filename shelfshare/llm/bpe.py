@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.llm.arrays import from_lists, to_lists
-from shelfshare.llm.frames import text_function, with_fields
+from shelfshare.llm.frames import release_memory, text_function, with_fields
 from shelfshare.llm.piece_model import from_piece, serialize, to_piece
 
 # The split into pre-tokens that the GPT-2 family of vocabularies was built with.
@@ -143,6 +143,12 @@ class _Encoder:
         encoded = [b"".join(map(self._known.__getitem__, pre_tokens)) for pre_tokens in split]
         return to_lists(np.frombuffer(b"".join(encoded), np.int32), [len(ids) // 4 for ids in encoded])
 
+    def __del__(self) -> None:
+        """A worker outlives its task, and should not wait for the next one with the memory of this cache."""
+        if vars(self).get("_known"):
+            vars(self).clear()
+            release_memory()
+
     @cached_property
     def _processor(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self._model)
