@@ -22,11 +22,12 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfshare.llm.arrays import from_lists, owners_of, runs
 from shelfshare.llm.boilerplate import aloof_sets
+from shelfshare.llm.frames import shuffle_partitions
 from shelfshare.operators.joins import join_lookup
 from shelfshare.workspace import store
 
@@ -49,7 +50,7 @@ def verified_links(candidates: DataFrame, threshold: Fraction) -> DataFrame:
     def on_tile(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, threshold)
 
-    tiles = _tiles(placed, sets, threshold).groupBy("side", "tile_row", "tile_column")
+    tiles = _by_tile(_tiles(placed, sets, threshold))
     return to_hubs.unionByName(tiles.applyInArrow(on_tile, "a bigint, b bigint"))
 
 
@@ -67,7 +68,7 @@ def link_counts(candidates: DataFrame, copies: DataFrame, threshold: Fraction) -
         np.add.at(n_links, ends, tile["copies"].to_numpy()[ends[::-1]])
         return pa.table({"text_id": tile["text_id"], "n_links": n_links})
 
-    tiles = _tiles(placed, sets.join(copies, "text_id"), threshold).groupBy("side", "tile_row", "tile_column")
+    tiles = _by_tile(_tiles(placed, sets.join(copies, "text_id"), threshold))
     counted = tiles.applyInArrow(on_tile, "text_id bigint, n_links bigint")
     return counted.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
 
@@ -140,7 +141,15 @@ def _tiles(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
 
     seated = seated.withColumn("tile_row", lines("tile_rows", F.col("visitor")))
     seated = seated.withColumn("tile_column", lines("tile_columns", ~F.col("visitor")))
-    return seated.drop("load", "tile_rows", "tile_columns")
+    return seated.drop("load", "tile_rows")
+
+
+def _by_tile(tiles: DataFrame) -> GroupedData:
+    """Deal a side's tiles out in turn. Hashing would pile several full ones up in one task."""
+    tasks = shuffle_partitions(tiles)
+    task = F.expr(f"int(pmod(hash(side) + tile_row * tile_columns + tile_column, {tasks}))")
+    dealt = tiles.withColumn("task", task).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "side", "tile_row", "tile_column")
 
 
 def _spanning_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
