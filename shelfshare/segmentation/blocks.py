@@ -41,19 +41,32 @@ _FIGURES_PER_VECTOR = 8
 def block_function(kernel: Callable[..., Any], returns: DataType = MATRIX) -> Callable[..., Column]:
     """Make a column function of ``kernel``, which gets a row's array columns as NumPy arrays.
 
-    It returns an array, or for a struct a tuple of them.
+    It returns an array, or for a struct a tuple of them. Both ways, numbers are handed over as buffers:
+    PyArrow's converters would load pandas into every worker, which takes longer than most kernels do.
     """
     arrow_type = to_arrow_type(returns)
 
     def apply(*columns: pa.Array) -> pa.Array:
         results = (kernel(*map(_from_arrow, row)) for row in zip(*columns))
-        return pa.chunked_array(([_to_lists(result)] for result in results), arrow_type).combine_chunks()
+        return pa.chunked_array([_to_arrow(result, arrow_type) for result in results], arrow_type).combine_chunks()
 
     return F.arrow_udf(apply, returns)
 
 
-def _to_lists(result: np.ndarray | tuple[np.ndarray, ...]) -> list | tuple[list, ...]:
-    return tuple(part.tolist() for part in result) if isinstance(result, tuple) else result.tolist()
+def _to_arrow(result: np.ndarray | tuple[np.ndarray, ...], kind: pa.DataType) -> pa.Array:
+    """A column whose only cell is ``result``."""
+    if not pa.types.is_struct(kind):
+        return _column_of(result[None], kind)
+    fields = [_to_arrow(part, field.type) for part, field in zip(result, kind)]
+    return pa.Array.from_buffers(kind, 1, [None], children=fields)
+
+
+def _column_of(cells: np.ndarray, kind: pa.DataType) -> pa.Array:
+    if not pa.types.is_list(kind):
+        return pa.Array.from_buffers(kind, len(cells), [None, pa.py_buffer(np.ascontiguousarray(cells, str(kind)))])
+    offsets = np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]
+    items = _column_of(cells.reshape(offsets[-1], *cells.shape[2:]), kind.value_type)
+    return pa.Array.from_buffers(kind, len(cells), [None, pa.py_buffer(offsets)], children=[items])
 
 
 def _from_arrow(cell: pa.Scalar) -> Any:
@@ -62,9 +75,9 @@ def _from_arrow(cell: pa.Scalar) -> Any:
         return cell.as_py()
     items = cell.values
     if not pa.types.is_list(items.type):
-        return items.to_numpy()
+        return np.from_dlpack(items)
     if not pa.types.is_list(items.type.value_type):
-        return items.flatten().to_numpy().reshape(len(items), -1)
+        return np.from_dlpack(items.flatten()).reshape(len(items), -1)
     return [_from_arrow(item) for item in items]
 
 

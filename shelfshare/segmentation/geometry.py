@@ -17,28 +17,44 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The squared distance of every point, in rows, to every other one, in columns.
+class PointSet:
+    """Points that are measured against many sets of centres, and prepared for that once."""
+
+    def __init__(self, points: np.ndarray) -> None:
+        self._points = np.ascontiguousarray(points)
+        self._terms = np.vstack([-2 * points.T, np.ones(len(points)), squared_lengths(points)])
+
+    def squared_distances(self, centres: np.ndarray) -> np.ndarray:
+        """The squared distance of every centre, in rows, to every point, in columns.
+
+        Pairs that are close together and far from the origin are measured by their differences.
+        """
+        lengths, terms = squared_lengths(centres), np.ones((len(centres), len(self._terms)))
+        terms[:, :-2], terms[:, -2] = centres, lengths
+        distances = terms @ self._terms
+        cancelled = np.flatnonzero(distances < _CANCELLED * lengths[:, None])
+        rows, columns = np.divmod(cancelled, len(self._points))
+        distances.put(cancelled, squared_lengths(centres.take(rows, axis=0) - self._points.take(columns, axis=0)))
+        return distances
+
+    def nearest(self, centres: np.ndarray) -> np.ndarray:
+        """The number of each point's nearest centre, the first of equally near ones."""
+        if len(self._points) > 1 and len(self._points) * len(centres) > _MATRIX_CELLS:
+            return np.concatenate([PointSet(half).nearest(centres) for half in np.array_split(self._points, 2)])
+        # With a row per centre, every step runs along the points, which is several times faster.
+        distances = self.squared_distances(centres)
+        countdown = np.arange(len(centres), 0, -1, dtype=np.min_scalar_type(len(centres)))[:, None]
+        return len(centres) - ((distances <= distances.min(axis=0) * (1 + _TIE)) * countdown).max(axis=0).astype(int)
+
 
-    Pairs that are close together and far from the origin are measured by their differences.
-    """
-    lengths = squared_lengths(points)
-    left = np.column_stack([points, lengths, np.ones(len(points))])
-    right = np.vstack([-2 * others.T, np.ones(len(others)), squared_lengths(others)])
-    distances = left @ right
-    rows, columns = np.divmod(np.flatnonzero(distances < _CANCELLED * lengths[:, None]), len(others))
-    distances[rows, columns] = squared_lengths(points[rows] - others[columns])
-    return distances
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The squared distance of every point, in rows, to every other one, in columns."""
+    return PointSet(others).squared_distances(points)
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The number of each point's nearest centre, the first of equally near ones."""
-    if len(points) > 1 and len(points) * len(centres) > _MATRIX_CELLS:
-        return np.concatenate([nearest(half, centres) for half in np.array_split(points, 2)])
-    # With a row per centre, every step runs along the points, which is several times faster.
-    distances = squared_distances(centres, points)
-    countdown = np.arange(len(centres), 0, -1, dtype=np.min_scalar_type(len(centres)))[:, None]
-    return len(centres) - ((distances <= distances.min(axis=0) * (1 + _TIE)) * countdown).max(axis=0).astype(int)
+    """``PointSet.nearest`` for points that meet only one set of centres."""
+    return PointSet(points).nearest(centres)
 
 
 def sums_by_label(labels: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:

@@ -24,7 +24,7 @@ from shelfshare.functions.arrays import computed_once
 from shelfshare.operators.joins import measure_lookup
 from shelfshare.segmentation.blocks import LABELS, Blocks, block_function
 from shelfshare.segmentation.cells import summarise
-from shelfshare.segmentation.geometry import nearest, squared_lengths, sums_by_label
+from shelfshare.segmentation.geometry import PointSet, nearest, squared_lengths, sums_by_label
 from shelfshare.segmentation.knee import with_knee
 from shelfshare.segmentation.seeding import starting_centres
 from shelfshare.workspace import store
@@ -138,57 +138,60 @@ def _iterate(
 
 
 def _advance(blocks: Blocks, models: DataFrame, tolerance: float, refill: bool) -> DataFrame:
-    """One pass: assign the points to the last means and take the new ones."""
-    model = [f"clusters.{field}" for field in ("k", "settled", "centre", "mean")]
-    tallies = blocks.meet(models).reduce(block_function(_tally)("points", *model), _merge_tallies, carry=["clusters"])
-    update = block_function(partial(_update, tolerance=tolerance, refill=refill))
+    """One pass: assign the points to the last means and take the new ones.
+
+    A tally carries the model that it is about. Each later step then needs nothing but the result of the one
+    before, and Spark runs such a chain in one Python worker instead of one for each step.
+    """
+    model = (f"clusters.{field}" for field in ("k", "size", "error", "settled", "centre", "mean"))
+    tallies = blocks.meet(models).reduce(block_function(_tally)("points", *model), _merge_tallies)
+    updated = block_function(partial(_update, tolerance=tolerance, refill=refill))("summary")
     clusters = """
-        zip_with(clusters, updated, (c, new) -> struct(
-            c.k AS k,
-            slice(new, 4, size(c.mean)) AS centre,
-            slice(new, 4 + size(c.mean), size(c.mean)) AS mean,
-            bigint(new[0]) AS size,
-            new[1] AS error,
-            int(new[2]) AS settled)) AS clusters"""
-    updated = tallies.withColumn("updated", update("summary", "clusters.size", "clusters.error", *model))
-    return updated.selectExpr("population", clusters)
-
-
-def _tally(
-    points: np.ndarray, ks: np.ndarray, settled: np.ndarray, centres: np.ndarray, means: np.ndarray
-) -> np.ndarray:
-    """A row per mean, about the points nearest to it."""
-    tallies = np.zeros((len(ks), _VECTORS.start + 2 * points.shape[1]))
+        transform(updated, new -> struct(
+            int(new[0]) AS k,
+            slice(new, 5, size(new) div 2 - 2) AS centre,
+            slice(new, size(new) div 2 + 3, size(new)) AS mean,
+            bigint(new[1]) AS size,
+            new[2] AS error,
+            int(new[3]) AS settled)) AS clusters"""
+    return tallies.select("population", updated.alias("updated")).selectExpr("population", clusters)
+
+
+def _tally(points: np.ndarray, *model: np.ndarray) -> np.ndarray:
+    """A row per cluster. Its first half is about the points nearest to the mean, its second is the ``model``."""
+    ks, _, _, settled, centres, means = model
+    measured, tallies = PointSet(points), np.zeros((len(ks), _VECTORS.start + 2 * points.shape[1]))
     for k in np.unique(ks[settled == 0]):
         own = means[ks == k]
-        labels = nearest(points, own)
-        offsets = points - own[labels]
+        labels = measured.nearest(own)
+        offsets = points - own.take(labels, axis=0)
         errors = squared_lengths(offsets)
-        before = labels if np.array_equal(own, centres[ks == k]) else nearest(points, centres[ks == k])
+        before = labels if np.array_equal(own, centres[ks == k]) else measured.nearest(centres[ks == k])
         largest, farthest = np.zeros(k), np.zeros_like(own)
         np.maximum.at(largest, labels, errors)
         is_farthest = errors == largest[labels]
         farthest[labels[is_farthest]] = points[is_farthest]
         counts = sums_by_label(labels, np.column_stack([np.ones(len(points)), errors, labels != before]), k)
         tallies[ks == k] = np.column_stack([counts, largest, sums_by_label(labels, offsets, k), farthest])
-    return tallies
+    return np.column_stack([tallies, *model])
 
 
 def _merge_tallies(parts: list[np.ndarray]) -> np.ndarray:
-    stacked = np.stack(parts)
+    stacked, models = np.dsplit(np.stack(parts), 2)
     total, extreme = stacked.sum(axis=0), stacked[stacked[:, :, _FARTHEST].argmax(axis=0), np.arange(len(parts[0]))]
     offsets, farthest = np.hsplit(total[:, _VECTORS], 2)[0], np.hsplit(extreme[:, _VECTORS], 2)[1]
-    return np.column_stack([total[:, :_FARTHEST], extreme[:, _FARTHEST], offsets, farthest])
+    return np.column_stack([total[:, :_FARTHEST], extreme[:, _FARTHEST], offsets, farthest, models[0]])
 
 
-def _update(tallies: np.ndarray, *model: np.ndarray, tolerance: float, refill: bool) -> np.ndarray:
-    """A row per cluster: its size, error, whether it has settled, its centre and its mean.
+def _update(summary: np.ndarray, tolerance: float, refill: bool) -> np.ndarray:
+    """A row per cluster: its k, size, error, whether it has settled, its centre and its mean.
 
     If few enough points have moved, the *old* solution stays, because that count is a statement about it:
     so few of its points lie nearer to another mean. With ``refill``, an empty cluster starts again at the
     point that lies farthest from its own mean.
     """
-    sizes, errors, ks, settled, centres, means = map(np.array, model)
+    tallies, model = np.hsplit(summary.copy(), 2)
+    (ks, sizes, errors, settled), (centres, means) = model[:, : _VECTORS.start].T, np.hsplit(model[:, _VECTORS], 2)
     for k in np.unique(ks[settled == 0]):
         own = np.flatnonzero(ks == k)
         tally, complete = tallies[own], sizes[own].all() if refill else sizes[own].any()
@@ -200,4 +203,4 @@ def _update(tallies: np.ndarray, *model: np.ndarray, tolerance: float, refill: b
         means[own] += offsets / tally[:, [_SIZE]].clip(min=1)
         if refill and not sizes[own].all():
             means[own[sizes[own].argmin()]] = farthest[tally[:, _FARTHEST].argmax()]
-    return np.column_stack([sizes, errors, settled, centres, means])
+    return np.column_stack([ks, sizes, errors, settled, centres, means])

@@ -28,11 +28,12 @@ def principal_components(blocks: Blocks) -> DataFrame:
     its largest loading is positive; one without variance is all zeros.
     """
     moments = blocks.reduce(block_function(_moments)("points"), _merge_moments)
-    return moments.select("population", "summary", block_function(_components)("summary").alias("found")).selectExpr(
+    found = moments.select("population", block_function(_components)("summary").alias("found"))
+    return found.selectExpr(
         "population",
-        "summary[1] AS mean",
-        "transform(found, component -> component[0]) AS variances",
-        "transform(found, component -> slice(component, 2, size(component))) AS axes",
+        "slice(found[0], 2, size(found[0])) AS mean",
+        "transform(slice(found, 2, size(found)), component -> component[0]) AS variances",
+        "transform(slice(found, 2, size(found)), component -> slice(component, 2, size(component))) AS axes",
     )
 
 
@@ -85,14 +86,14 @@ def _merge_moments(parts: list[np.ndarray]) -> np.ndarray:
 
 
 def _components(moments: np.ndarray) -> np.ndarray:
-    """A row per component: its variance, then its axis."""
+    """A row with the count and the mean, and one per component with its variance and its axis."""
     count = int(moments[0, 0])
     _, singular_values, axes = np.linalg.svd(moments[2:], full_matrices=False)
     variances, axes = singular_values[:count] ** 2 / count, axes[:count]
     leading = np.isclose(abs(axes), abs(axes).max(axis=1, keepdims=True), rtol=1e-9, atol=0).argmax(axis=1)
     signs = np.sign(axes[np.arange(len(axes)), leading])
     varies = variances > max(_NO_VARIANCE, _NO_RELATIVE_VARIANCE * variances[0])
-    return np.column_stack([variances, axes * signs[:, None]]) * varies[:, None]
+    return np.vstack([[count, *moments[1]], np.column_stack([variances, axes * signs[:, None]]) * varies[:, None]])
 
 
 def _scores(points: np.ndarray, mean: np.ndarray, axes: np.ndarray, kept: int) -> np.ndarray:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 import numpy as np
 
 from shelfshare.segmentation.cells import MEAN, WEIGHT, condense
-from shelfshare.segmentation.geometry import nearest, squared_distances, sums_by_label
+from shelfshare.segmentation.geometry import PointSet, squared_distances, sums_by_label
 
 _RESTART_CELLS = 512
 _CANDIDATES = 4
@@ -51,29 +51,32 @@ def _spread_out(
 
 
 def _best_fit(points: np.ndarray, weight: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Let the centres of all restarts settle side by side, and return those with the least error."""
+    """Let the centres of all restarts settle side by side, and return those with the least error.
+
+    A restart whose centres a step has left where they were would stay there, so it sits out the later steps.
+    """
     restarts, k, width = centres.shape
-    weighted = np.column_stack([points * weight[:, None], weight])
-    errors = np.full(restarts, np.inf)
+    measured, weighted = PointSet(points), np.column_stack([points * weight[:, None], weight])
+    errors, moving = np.full(restarts, np.inf), np.arange(restarts)
     for _ in range(_MAX_STEPS):
-        distances = squared_distances(centres.reshape(-1, width), points).reshape(restarts, k, -1)
+        before, previous = centres[moving], errors.copy()
+        distances = measured.squared_distances(before.reshape(-1, width)).reshape(len(moving), k, -1)
         least = distances.min(axis=1)
-        totals = (distances == least[:, None]).astype(float) @ weighted
-        np.divide(totals[..., :-1], totals[..., -1:], out=centres, where=totals[..., -1:] > 0)
-        previous, errors = errors, least @ weight
-        if (errors >= (1 - _LEAST_GAIN) * previous).all():
+        totals = np.equal(distances, least[:, None], out=distances) @ weighted
+        after = np.divide(totals[..., :-1], totals[..., -1:], out=before.copy(), where=totals[..., -1:] > 0)
+        centres[moving], errors[moving] = after, least @ weight
+        moving = moving[(after != before).any(axis=(1, 2))]
+        if not len(moving) or (errors >= (1 - _LEAST_GAIN) * previous).all():
             break
     return centres[errors.argmin()]
 
 
 def _polish(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's algorithm on the cells, until none changes sides."""
-    weighted = np.column_stack([cells[:, MEAN] * cells[:, [WEIGHT]], cells[:, WEIGHT]])
-    labels = None
+    """Lloyd's algorithm on the cells, until no centre moves."""
+    measured, weighted = PointSet(cells[:, MEAN]), np.vstack([cells[:, MEAN].T * cells[:, WEIGHT], cells[:, WEIGHT]]).T
     for _ in range(_MAX_POLISHING_STEPS):
-        before, labels = labels, nearest(cells[:, MEAN], centres)
-        if np.array_equal(before, labels):
-            break
-        totals = sums_by_label(labels, weighted, len(centres))
+        before, totals = centres.copy(), sums_by_label(measured.nearest(centres), weighted, len(centres))
         np.divide(totals[:, :-1], totals[:, -1:], out=centres, where=totals[:, -1:] > 0)
+        if np.array_equal(before, centres):
+            break
     return centres
