@@ -111,6 +111,11 @@ def extract_store_table(chain: Chain, output: OutputFolder, run_id: str | None =
 
     Started again with the same ``run_id``, it keeps the steps that had been completed.
     """
+    return write_store_table(output, extract_units(chain, output, run_id))
+
+
+def extract_units(chain: Chain, output: OutputFolder, run_id: str | None = None) -> str | None:
+    """Write ``space``, ``sales`` and the ``units`` of every workbook. Returns the run's key, for its later steps."""
     # Opening all four inputs first makes a missing column stop the job before any work is done.
     run_together(
         chain.spark,
@@ -125,11 +130,12 @@ def extract_store_table(chain: Chain, output: OutputFolder, run_id: str | None =
         lambda: output.run_once("space", run, lambda: extract_space(chain, output)),
         lambda: output.run_once("sales", run, lambda: extract_sales(chain, output)),
     )
-    return _join_workbook_sales(chain, output, run)
+    _join_workbook_sales(chain, output, run)
+    return run
 
 
-def extract_ready_store_table(chain: Chain, output: OutputFolder, run_id: str | None = None) -> DataFrame:
-    """The same tables as ``extract_store_table``, with ready-made space figures in place of printed planograms."""
+def extract_ready_units(chain: Chain, output: OutputFolder, run_id: str | None = None) -> str | None:
+    """The same as ``extract_units``, with ready-made space figures in place of printed planograms."""
     run_together(chain.spark, lambda: chain.ready_space, lambda: chain.workbook_rows, lambda: chain.store_planograms)
     ready = {
         "space": space.ready_space(chain.ready_space, chain.settings.aliases),
@@ -141,7 +147,15 @@ def extract_ready_store_table(chain: Chain, output: OutputFolder, run_id: str |
         lambda: output.run_once("space", run, lambda: output.write_all(ready)),
         lambda: output.run_once("sales", run, lambda: extract_sales(chain, output)),
     )
-    return _join_workbook_sales(chain, output, run)
+    _join_workbook_sales(chain, output, run)
+    return run
+
+
+def write_store_table(output: OutputFolder, run_key: str | None = None) -> DataFrame:
+    """Write the extracted ``units`` as the ``store_table``, with one row per unit and brand."""
+    fact = units.to_fact(output.read("units"), BY_WORKBOOK)
+    output.run_once("store_table", run_key, lambda: output.write("store_table", fact))
+    return output.read("store_table")
 
 
 def build_store_table(chain: Chain, output: OutputFolder) -> DataFrame:
@@ -170,11 +184,9 @@ def quarantine_sales(chain: Chain, output: OutputFolder) -> DataFrame:
     return output.read("quarantine/sales_rows")
 
 
-def _join_workbook_sales(chain: Chain, output: OutputFolder, run: str | None) -> DataFrame:
+def _join_workbook_sales(chain: Chain, output: OutputFolder, run: str | None) -> None:
     def join() -> None:
         stores = from_shares(output.read("sales"), BY_WORKBOOK)
         output.write("units", units.build_units(stores, output.read("space"), chain.store_list, BY_WORKBOOK))
-        output.write("store_table", units.to_fact(output.read("units"), BY_WORKBOOK))
 
-    output.run_once("store_table", run, join)
-    return output.read("store_table")
+    output.run_once("units", run, join)

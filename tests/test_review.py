@@ -8,6 +8,7 @@ import pytest
 
 from shelfshare import cli
 from shelfshare.config import COUNTINGS, PageLayout, Policy, Reporting, Segmenting, Settings
+from shelfshare.plans import review
 from shelfshare.plans.chain import Chain
 from shelfshare.plans.reports import Reports
 from shelfshare.plans.review import review_ready_space, review_units, run_review
@@ -41,6 +42,17 @@ def test_a_resumed_review_has_every_row_once(resumed, medium_chain):
     assert read_sheet(resumed.spark, resumed.report_path("store")).count() == expected.num_rows
 
 
+def test_a_store_table_that_was_not_written_is_made_up_for_alone(spark, small_chain, output):
+    chain = Chain(spark, small_chain, Settings(segmenting=Segmenting(k=2)))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(review, "write_store_table", lambda output, run_key: 1 / 0)
+        review_ready_space(chain, output, "spring")
+    completed = data_files(output, "sales", "units", "segments", "reports")
+    review_ready_space(chain, output, "spring")
+    assert completed and completed == data_files(output, "sales", "units", "segments", "reports")
+    assert output.read("store_table").count() == expected_rows(small_chain, "ready_workbook_fact").num_rows > 0
+
+
 def test_a_review_of_ready_space_counts_both_ways_and_lists_a_named_brand(spark, small_chain, output):
     settings = Settings(segmenting=Segmenting(k=2), reporting=Reporting(COUNTINGS, listed_brand="Pvl"))
     moves = review_ready_space(Chain(spark, small_chain, settings), output)
