@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,8 @@ RECOMMENDED_CONF: Mapping[str, str] = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
     # A review runs several hundred distinct stages, many of them repeatedly; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session. Otherwise, executors ask the driver about every name that they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No row of a stream may be too late, so its state only grows. RocksDB keeps it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,11 +28,13 @@ RECOMMENDED_CONF: Mapping[str, str] = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# Python workers answer sooner through a socket file. A cluster's temporary folders may have too long a path for one.
+_LOCAL_CONF: Mapping[str, str] = {"spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower()}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
     builder = SparkSession.builder.appName("shelfshare")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=_LOCAL_CONF if master.startswith("local") else {})
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
