@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshare.sources.files import Location
-from shelfshare.sources.task_files import file_system
+from shelfshare.sources.task_files import file_system, reachable
 from shelfshare.workspace import store
 
 log = logging.getLogger(__name__)
@@ -44,12 +44,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 def hidden_files(spark: SparkSession, root: str, ending: str) -> DataFrame:
     """The ``path`` of each hidden file with this ending, but for the ``._`` files of macOS, which hold no data."""
     folder = Location(spark, root)
-    try:
-        system, path = file_system(folder.absolute())
-        reachable = system.get_file_info(path).type != fs.FileType.NotFound
-    except (OSError, pa.ArrowException):
-        reachable = False
-    if reachable:
+    if reachable(folder.absolute()):
         files = list_files(spark, root).where("hidden").select("path")
     else:
         log.warning("tasks cannot list %s, so Spark's driver looks for its hidden files", root)

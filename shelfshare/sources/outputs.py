@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from shelfshare.sources.files import Location
 from shelfshare.sources.inputs import CSV_OPTIONS
+from shelfshare.sources.task_files import reachable, write_lines
 from shelfshare.sources.xlsx import write_spreadsheets
 from shelfshare.workspace import new_folder, run_together
 
@@ -124,17 +125,29 @@ class OutputFolder:
             writer = writer.options(**CSV_OPTIONS)
         self._add_report(name, writer.save)
 
-    def write_report_lines(self, name: str, headers: DataFrame, lines: DataFrame, partition_by: Sequence[str]) -> None:
-        """Write a CSV report whose subfolders differ in their columns.
+    def write_report_lines(self, name: str, headers: DataFrame, lines: DataFrame) -> None:
+        """Write a CSV report whose reviews differ in their columns, as ``review=<review>/part-<part>.csv``.
 
-        Each subfolder gets one file, with its ``line`` in ``headers`` and then those in ``lines``.
+        Each file has its ``line`` in ``headers`` and then those in ``lines``. Spark's CSV writer needs the same
+        columns throughout, so tasks write the files. Where they cannot, Spark writes the same lines as ``.txt``.
         """
-        files = headers.selectExpr(*partition_by, "0 AS place", "line")
+        file = ["review", "part"]
+        placed = headers.selectExpr(*file, "0 AS place", "line").union(lines.selectExpr(*file, "1 AS place", "line"))
         # Opening a file costs more than its size suggests, so the tasks are not left to be merged by size.
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        files = files.union(lines.selectExpr(*partition_by, "1 AS place", "line")).repartition(tasks, *partition_by)
-        ordered = files.sortWithinPartitions(*partition_by, "place", "line").drop("place")
-        self._add_report(name, _replacing(ordered, partition_by).text)
+        ordered = placed.repartition(tasks, *file).sortWithinPartitions(*file, "place", "line").drop("place")
+
+        def save(path: str) -> None:
+            folder, unwritten = Location(self.spark, path).absolute(), ordered
+            if reachable(posixpath.dirname(folder)):
+                named = ordered.selectExpr("printf('review=%s/part-%05d.csv', review, part) AS file", "binary(line)")
+                unwritten = named.mapInArrow(partial(write_lines, folder), ordered.schema)
+            else:
+                log.warning("tasks cannot write to %s, so the names of its CSV files end in .txt", path)
+            # Even without rows, this replaces an earlier try and marks the report once all tasks have ended.
+            _replacing(unwritten, file).text(path)
+
+        self._add_report(name, save)
 
     def write_spreadsheets(self, name: str, headers: DataFrame, rows: DataFrame) -> None:
         """Write a report as the files of ``xlsx.write_spreadsheets``, whose names are relative to the edition."""

@@ -11,6 +11,8 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyarrow import fs
 _LOCATION = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*)", re.S)
 # What PyArrow calls the schemes that Hadoop names differently.
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_LINES_PER_BATCH = 512
 
 
 def file_system(location: str) -> tuple[fs.FileSystem, str]:
@@ -30,6 +33,15 @@ def file_system(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}://{parts['host'] or ''}{quote(parts['path'])}")
 
 
+def reachable(location: str) -> bool:
+    """Whether tasks can get at a file or folder that exists."""
+    try:
+        system, path = file_system(location)
+        return system.get_file_info(path).type != fs.FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def open_file(location: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
     system, path = file_system(location)
@@ -46,3 +58,14 @@ def new_file(location: str) -> Iterator[pa.NativeFile]:
     with system.open_output_stream(unfinished, compression=None, buffer_size=2**20) as stream:
         yield stream
     system.move(unfinished, path)
+
+
+def write_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream rows of a file name and the bytes of a line into those files. A file's rows must come together."""
+    parts = (batch.slice(at, _LINES_PER_BATCH) for batch in batches for at in range(0, len(batch), _LINES_PER_BATCH))
+    rows = (row for part in parts for row in zip(*part.to_pydict().values()))
+    for file, lines in groupby(rows, itemgetter(0)):
+        with new_file(f"{folder}/{file}") as stream:
+            for _, line in lines:
+                stream.write(line + b"\n")
+    yield from ()

@@ -14,6 +14,7 @@ from shelfshare.operators.reshape import melt_brands
 from shelfshare.operators.units import UNIT_KEY, UNIT_LABELS
 from shelfshare.plans.chain import Chain
 from shelfshare.plans.reports import Reports
+from shelfshare.sources import outputs
 from shelfshare.sources.inputs import read_sheet
 from shelfshare.sources.outputs import OutputFolder
 from tests.comparing import assert_same_rows
@@ -101,6 +102,20 @@ def test_another_workbook_with_other_brands_and_donors_changes_no_report(spark,
         assert other.columns.tolist() == [column.replace("CORE", 'C,"R') for column in own.columns]
 
 
+@pytest.mark.parametrize("ending", [".csv", ".txt"])
+def test_each_review_gets_csv_files_of_its_own_and_a_second_try_leaves_no_others(spark, output, monkeypatch, ending):
+    if ending == ".txt":
+        monkeypatch.setattr(outputs, "reachable", lambda location: False)
+    headers = spark.sql("FROM VALUES ('a', 0, 'z,y'), ('a', 1, 'z,y'), ('b', 0, 'x') AS headers(review, part, line)")
+    lines = headers.where("part = 0").withColumn("line", F.lit('"é\n\n""", 1'))
+    with output.edition():
+        output.write_report_lines("main", headers, lines)
+        output.write_report_lines("main", headers.where("review = 'a'"), lines.where("review = 'a'"))
+    folder = Path(output.report_path("main"))
+    files = [(file.suffix, file.read_bytes().decode()) for file in sorted(folder.rglob("part-*"))]
+    assert files == [(ending, 'z,y\n"é\n\n""", 1\n'), (ending, "z,y\n")] and (folder / "_SUCCESS").exists()
+
+
 def test_only_wide_reports_are_limited_in_their_brands(spark, worked_example, tmp_path):
     units = Chain(spark, worked_example).stored_units
     output, few = OutputFolder(spark, str(tmp_path), "parquet"), Reporting(max_brands=3)
