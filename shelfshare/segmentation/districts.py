@@ -31,53 +31,37 @@ BRANCHES = 32
 _CURVE_BITS = 30
 # A box is an array of lowest x, lowest y, highest x and highest y.
 _OVERLAP = "box[0] <= search[2] AND box[1] <= search[3] AND box[2] >= search[0] AND box[3] >= search[1]"
-_BLOCK = ["population", "block_no"]
+BLOCK_KEY = ["population", "block_no"]
 
 
 @dataclass(frozen=True, eq=False)
-class Districts:
+class DistrictMap:
     """The groups that the column ``group`` makes of stored rows with a ``point``. Its values must not be null."""
 
     points: DataFrame
     group: str
-    cells_per_group: int
+    groups_per_district: int
 
-    def silhouettes(self) -> DataFrame:
-        """Each group with its ``size`` and the ``total`` of its points' scores."""
-        visits = join_lookup(self.visits(), self._at_home.frame, _BLOCK)
-        visits = join_lookup(visits, self._districts.selectExpr("population AS district", "summary"), ["district"])
-        gains = block_function(_nearer)("points", "members.label", "summary", F.expr("distances[1]"))
-        nearer = (
-            visits.select(*_BLOCK, F.explode(gains).alias("gain"))
-            .groupBy(*_BLOCK, F.expr("int(gain[0]) AS place"))
-            .agg(F.expr("min(gain[1]) AS distance"))
-            .groupBy(*_BLOCK)
-            .agg(F.expr("collect_list(struct(place, distance)) AS gains"))
-        )
-        blocks = self._at_home.frame.join(nearer, _BLOCK, "left").withColumn("gains", F.coalesce("gains", F.array()))
-        totals = (
-            blocks.withColumn("scores", block_function(_scores, VECTOR)("distances", "gains.place", "gains.distance"))
-            .selectExpr("inline(arrays_zip(members.label, scores)) AS (label, score)")
-            .groupBy("label")
-            .agg(repeatable_sum(F.col("score")).alias("total"))
-        )
-        return totals.join(self._numbered[0], "label").select(self.group, "size", "total")
+    @property
+    def groups(self) -> DataFrame:
+        """Each group's ``label``, ``size`` and district, as ``population``."""
+        return self._measured[0]
 
-    def visits(self) -> DataFrame:
-        """Each block with every other ``district`` in which one of its points may have a nearer group."""
-        levels = [self._districts.selectExpr("population AS district", "box")]
-        while BRANCHES ** len(levels) < self._blocks.populations:
+    def visits(self, searching: DataFrame, districts: DataFrame) -> DataFrame:
+        """Each block with every other ``district`` whose ``box`` overlaps the block's ``search``."""
+        levels = [districts.selectExpr("population AS district", "box")]
+        while BRANCHES ** len(levels) < self.blocks.populations:
             around = F.expr("array(min(box[0]), min(box[1]), max(box[2]), max(box[3])) AS box")
             levels.append(levels[-1].groupBy(F.expr(f"district div {BRANCHES} AS district")).agg(around))
-        visits = self._at_home.frame.selectExpr(*_BLOCK, "search", "0L AS district")
+        visits = searching.selectExpr(*BLOCK_KEY, "search", "0L AS district")
         for level in reversed(levels):
             children = f"explode(sequence(district * {BRANCHES}, (district + 1) * {BRANCHES} - 1)) AS district"
-            visits = join_lookup(visits.selectExpr(*_BLOCK, "search", children), level, ["district"]).where(_OVERLAP)
-        return visits.where("district <> population").select(*_BLOCK, "district")
+            visits = join_lookup(visits.selectExpr(*BLOCK_KEY, "search", children), level, ["district"]).where(_OVERLAP)
+        return visits.where("district <> population").select(*BLOCK_KEY, "district")
 
     @cached_property
-    def _numbered(self) -> tuple[DataFrame, dict[str, int]]:
-        """Each group's ``label``, ``size`` and district, as ``population``, and the figures that blocks need."""
+    def _measured(self) -> tuple[DataFrame, dict[str, int]]:
+        """The groups, and the figures that blocks need."""
         axes = {"x": "point[0]", "y": "coalesce(get(point, 1), 0D)"}
         # Unlike a mean, the middle of the extremes does not depend on the order of the rows.
         middles = (F.expr(f"min({value}) / 2 + max({value}) / 2 AS {axis}") for axis, value in axes.items())
@@ -91,35 +75,76 @@ class Districts:
         curve = F.expr(f"""aggregate(sequence({_CURVE_BITS - 1}, 0), 0L,
                                      (place, bit) -> 4 * place + 2 * getbit(x_step, bit) + getbit(y_step, bit))""")
         numbered = number_rows(groups.withColumns(steps).withColumn("curve", curve), "label", "curve", "x", self.group)
-        district = f"label div {GROUPS_PER_DISTRICT} AS population"
+        district = f"label div {self.groups_per_district} AS population"
         districts = numbered.selectExpr(self.group, "size", "width", "label", district)
         sized = districts.selectExpr("*", "sum(size) OVER (PARTITION BY population) AS population_size")
         figures = {"points": "coalesce(sum(size), 0)", "largest": "coalesce(max(population_size), 0)"}
         return measure_lookup(sized, groups="count(*)", dimensions="coalesce(max(width), 0)", **figures)
 
     @cached_property
-    def _blocks(self) -> Blocks:
-        groups, counted = self._numbered
+    def blocks(self) -> Blocks:
+        """The points by district. Their ``members`` hold the ``label`` in place of the group."""
+        groups, counted = self._measured
         member = F.struct(*(name for name in self.points.columns if name not in ("point", self.group)), "label")
         members = join_lookup(self.points, groups, [self.group]).withColumn("member", member)
-        districts = math.ceil(counted["groups"] / GROUPS_PER_DISTRICT)
+        districts = math.ceil(counted["groups"] / self.groups_per_district)
         return Blocks.of(members, districts, counted["points"], counted["largest"], counted["dimensions"]).stored()
 
+
+@dataclass(frozen=True, eq=False)
+class Districts:
+    """The silhouette of the groups of a ``DistrictMap``."""
+
+    points: DataFrame
+    group: str
+    cells_per_group: int
+
+    def silhouettes(self) -> DataFrame:
+        """Each group with its ``size`` and the ``total`` of its points' scores."""
+        visits = join_lookup(self.visits(), self._at_home.frame, BLOCK_KEY)
+        visits = join_lookup(visits, self._districts.selectExpr("population AS district", "summary"), ["district"])
+        gains = block_function(_nearer)("points", "members.label", "summary", F.expr("distances[1]"))
+        nearer = (
+            visits.select(*BLOCK_KEY, F.explode(gains).alias("gain"))
+            .groupBy(*BLOCK_KEY, F.expr("int(gain[0]) AS place"))
+            .agg(F.expr("min(gain[1]) AS distance"))
+            .groupBy(*BLOCK_KEY)
+            .agg(F.expr("collect_list(struct(place, distance)) AS gains"))
+        )
+        totals = (
+            self._at_home.frame.join(nearer, BLOCK_KEY, "left")
+            .withColumn("gains", F.coalesce("gains", F.array()))
+            .withColumn("scores", block_function(_scores, VECTOR)("distances", "gains.place", "gains.distance"))
+            .selectExpr("inline(arrays_zip(members.label, scores)) AS (label, score)")
+            .groupBy("label")
+            .agg(repeatable_sum(F.col("score")).alias("total"))
+        )
+        return totals.join(self._map.groups, "label").select(self.group, "size", "total")
+
+    def visits(self) -> DataFrame:
+        """Each block with every other ``district`` in which one of its points may have a nearer group."""
+        return self._map.visits(self._at_home.frame, self._districts)
+
+    @cached_property
+    def _map(self) -> DistrictMap:
+        return DistrictMap(self.points, self.group, GROUPS_PER_DISTRICT)
+
     @cached_property
     def _districts(self) -> DataFrame:
-        cells = summarise(self._blocks, F.col("members.label"), self.cells_per_group)
+        cells = summarise(self._map.blocks, F.col("members.label"), self.cells_per_group)
         return broadcast_if_small(cells.withColumn("box", block_function(_box_of_means, VECTOR)("summary")))
 
     @cached_property
     def _at_home(self) -> Blocks:
         """The blocks with their ``distances`` in their own district, and the box to ``search`` for nearer groups."""
-        met = self._blocks.meet(self._districts)
+        met = self._map.blocks.meet(self._districts)
         measured = met.with_column("distances", block_function(mean_distances)("points", "members.label", "summary"))
-        search = block_function(_box, VECTOR)("points", F.expr("distances[1]"))
+        search = block_function(box_around, VECTOR)("points", F.expr("distances[1]"))
         return measured.with_column("search", search).stored("distances", "search")
 
 
-def _box(points: np.ndarray, radii: np.ndarray) -> np.ndarray:
+def box_around(points: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """A box that holds everything within its radius of any of the points."""
     plane = np.pad(points, ((0, 0), (0, 1)))[:, :2]
     reach = radii[:, None] + SLACK * (radii[:, None] + abs(plane))
     return np.concatenate([(plane - reach).min(axis=0), (plane + reach).max(axis=0)])
@@ -127,7 +152,7 @@ def _box(points: np.ndarray, radii: np.ndarray) -> np.ndarray:
 
 def _box_of_means(cells: np.ndarray) -> np.ndarray:
     means = merge_cells([cells], limit=1)[:, MEAN]
-    return _box(means, np.zeros(len(means)))
+    return box_around(means, np.zeros(len(means)))
 
 
 def _nearer(points: np.ndarray, labels: np.ndarray, cells: np.ndarray, to_beat: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 # Squared distances that differ by less than this part differ only by rounding.
-_TIE = 1e-11
+TIE = 1e-11
 # A matrix product loses too many digits on a squared distance below this part of the point's squared length.
 _CANCELLED = 1e-4
 # A matrix of distances has at most about this many entries.
@@ -44,7 +44,7 @@ class PointSet:
         # With a row per centre, every step runs along the points, which is several times faster.
         distances = self.squared_distances(centres)
         countdown = np.arange(len(centres), 0, -1, dtype=np.min_scalar_type(len(centres)))[:, None]
-        return len(centres) - ((distances <= distances.min(axis=0) * (1 + _TIE)) * countdown).max(axis=0).astype(int)
+        return len(centres) - ((distances <= distances.min(axis=0) * (1 + TIE)) * countdown).max(axis=0).astype(int)
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -10,10 +10,10 @@ from shelfshare.config import Segmenting
 from shelfshare.functions.numbers import distance, repeatable_sum
 from shelfshare.operators.joins import join_lookup, measure_lookup
 from shelfshare.operators.numbering import number_rows
-from shelfshare.segmentation import kmeans
+from shelfshare.segmentation import kmeans, regrouping
 from shelfshare.segmentation.blocks import Blocks, block_function
 from shelfshare.segmentation.districts import Districts
-from shelfshare.segmentation.features import build_features, store_mixes, unit_mixes
+from shelfshare.segmentation.features import Features, build_features, store_mixes, unit_mixes
 from shelfshare.segmentation.geometry import sums_by_label
 from shelfshare.segmentation.segment import Segmentation
 from shelfshare.workspace import materialize
@@ -37,16 +37,31 @@ def refine_zones(sales: DataFrame, max_moves: int = 20, settings: Segmenting = S
 
     Stores move to the zone with the nearest mean mix ``max_moves`` times, or until none moves. Ties
     go to the first zone by name, and a zone that empties keeps its last mean. ``distance`` is that
-    to the mean by which the store was last placed. As in any k-means, a task holds the means of all zones.
+    to the mean by which the store was last placed.
+
+    Zones may be of any number. A few travel to the stores together, and many are searched district by district.
     """
+    if max_moves < 1:
+        raise ValueError("stores must be placed at least once")
     mixes = materialize(store_mixes(sales, ["price_zone"]))
     numbered = number_rows(mixes.select("price_zone").distinct(), "zone", "price_zone")
     zones, measured = measure_lookup(numbered, count="count(*)")
     features = build_features(join_lookup(mixes, zones, ["price_zone"]), max_brands=settings.max_brands)
+    if measured["count"] <= regrouping.CENTRES_PER_TASK:
+        stores = _among_few_zones(features, measured["count"], max_moves)
+    else:
+        points = features.points.selectExpr("member", "shares AS point", "member.zone AS group")
+        stores = regrouping.regroup(points, max_moves).withColumnRenamed("group", "zone")
+    fitted = join_lookup(stores, zones.withColumnRenamed("price_zone", "fitted_zone"), ["zone"])
+    return fitted.select("member.store_number", "member.price_zone", "fitted_zone", "distance")
+
+
+def _among_few_zones(features: Features, zone_count: int, max_moves: int) -> DataFrame:
+    """With all means in each task, the stores are shuffled only once."""
     shares = Blocks.pack(features).stored()
 
     def tally(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        return sums_by_label(labels, np.column_stack([np.ones(len(points)), points]), measured["count"])
+        return sums_by_label(labels, np.column_stack([np.ones(len(points)), points]), zone_count)
 
     starts = shares.reduce(block_function(tally)("points", "members.zone"), sum).selectExpr(
         "population",
@@ -55,12 +70,7 @@ def refine_zones(sales: DataFrame, max_moves: int = 20, settings: Segmenting = S
                transform(slice(zone, 2, size(zone)), total -> total / zone[0]))) AS starts""",
     )
     # Each pass is one move, and placing the stores by the final means is the last.
-    models = kmeans.move_centres(shares, kmeans.models_from(starts), measured["count"], passes=max_moves - 1)
+    models = kmeans.move_centres(shares, kmeans.models_from(starts), zone_count, passes=max_moves - 1)
     entries = "arrays_zip(members, points, labels, transform(labels, label -> clusters[label].mean))"
     stores = kmeans.assign(shares, models).frame.selectExpr(f"inline({entries}) AS (member, point, zone, mean)")
-    return join_lookup(stores, zones.withColumnRenamed("price_zone", "fitted_zone"), ["zone"]).select(
-        "member.store_number",
-        "member.price_zone",
-        "fitted_zone",
-        distance(F.col("point"), F.col("mean")).alias("distance"),
-    )
+    return stores.select("member", "zone", distance(F.col("point"), F.col("mean")).alias("distance"))

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 
 from shelfshare.config import Segmenting
 from shelfshare.operators import joins
-from shelfshare.segmentation import blocks, districts, geometry, kmeans
+from shelfshare.segmentation import blocks, districts, geometry, kmeans, regrouping
 from shelfshare.segmentation.features import build_features
 from shelfshare.segmentation.knee import with_knee
 from shelfshare.segmentation.scoring import SavedSegments
@@ -203,3 +203,31 @@ def test_stores_equally_near_two_zones_go_to_the_first(spark):
         SELECT store_number, price_zone, array(struct('X' AS brand, share AS sales_share)) AS sold
         FROM VALUES (1, 'b', 0.1D), (2, 'a', 0.1D), (3, 'c', 0.9D) AS stores(store_number, price_zone, share)""")
     assert rows_of(refine_zones(stores)) == [(1, "b", "a", 0), (2, "a", "a", 0), (3, "c", "c", 0)]
+
+
+def zoned_stores(spark, zones: list[str], points: np.ndarray):
+    sold = [[{"brand": f"B{n}", "sales_share": share} for n, share in enumerate(point)] for point in points.tolist()]
+    return spark.createDataFrame(pa.table({"store_number": range(len(zones)), "price_zone": zones, "sold": sold}))
+
+
+def test_many_zones_are_refined_like_few_and_far_districts_are_not_visited(spark, tiny_blocks, monkeypatch):
+    monkeypatch.setattr(regrouping, "CENTRES_PER_TASK", 8)
+    made, visits = [], districts.DistrictMap.visits
+    monkeypatch.setattr(districts.DistrictMap, "visits", lambda *given: made.append(visits(*given)) or made[-1])
+    # The first brand hardly varies, and a third of the stores start in one zone.
+    draw, start = np.random.default_rng(3), np.concatenate([np.arange(1_600) % 400, np.zeros(800, int)])
+    points = (draw.random((400, 3))[start] + draw.normal(0, 0.02, (len(start), 3))) * [0.001, 1, 1]
+    found = refine_zones(zoned_stores(spark, [f"{zone:03}" for zone in start], points), max_moves=3)
+    labels, centres = brute_force.lloyd(points, start, points[:400], steps=3)
+    _, fitted, distances = zip(*rows_of(found, "store_number", "fitted_zone", "distance"))
+    assert list(map(int, fitted)) == labels.tolist() != start.tolist() and len(set(fitted)) < 400
+    np.testing.assert_allclose(distances, np.linalg.norm(points - centres[labels], axis=1), atol=1e-12)
+    assert len(made) == 3 and 50 < made[-1].count() < 50 * 50 / 3
+
+
+def test_a_tie_between_districts_goes_to_the_first_zone_and_moves_end_early(spark, monkeypatch):
+    monkeypatch.setattr(regrouping, "CENTRES_PER_TASK", 1)
+    moves, place = [], regrouping._place
+    monkeypatch.setattr(regrouping, "_place", lambda *given: moves.append(place(*given)) or moves[-1])
+    stores = zoned_stores(spark, ["b", "a", "c"], np.array([[0.1], [0.1], [0.9]]))
+    assert rows_of(refine_zones(stores)) == [(0, "b", "a", 0), (1, "a", "a", 0), (2, "c", "c", 0)] and len(moves) == 2
