@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfshare.functions.text import column_named
 from shelfshare.llm import merkle
-from shelfshare.operators.joins import join_lookup
+from shelfshare.operators.joins import broadcast_if_small, join_lookup
 from shelfshare.sources.files import Location
 from shelfshare.workspace import store
 
@@ -51,11 +51,10 @@ class Manifest:
         """
         if arity < 2 or not fields:
             raise ValueError("a node needs room for two children, and a leaf needs a field")
-        # The mark before a source's name keeps it apart from a null source, and after it.
-        tree = F.coalesce(F.concat(F.lit(b"="), F.col("source").cast("string").cast("binary")), F.lit(b""))
-        hashed = store(docs.select(tree.alias("tree"), "doc_id", leaf_digest(fields).alias("digest")))
-        leaves = merkle.number_leaves(hashed, ["doc_id", "digest"])
-        levels = merkle.grow(leaves, arity)
+        return cls._crowned(fields, arity, *_source_trees(docs, fields, arity))
+
+    @classmethod
+    def _crowned(cls, fields: Sequence[str], arity: int, leaves: DataFrame, levels: Sequence[DataFrame]) -> Manifest:
         tops = levels[-1].selectExpr("X'' AS tree", "tree AS subtree", "digest")
         subroots = merkle.number_leaves(tops, ["subtree"])
         return cls(tuple(fields), arity, leaves, levels, subroots, merkle.grow(subroots, arity))
@@ -83,6 +82,45 @@ class Manifest:
                 level.write.parquet(f"{folder}/{name}/{number}")
         Location(self.leaves.sparkSession, f"{folder}/manifest.json").write_text(json.dumps(summary))
 
+    def updated(self, docs: DataFrame, withdrawn: Sequence[str | None] = ()) -> Manifest:
+        """The manifest after each source in ``docs`` has been added or replaced whole, and others ``withdrawn``.
+
+        It equals a new ``build`` over the whole dataset, but only ``docs`` are read and only their trees and the
+        crown are grown. None withdraws the null source, and a withdrawn source that is in ``docs`` is replaced.
+        The result reads this manifest's tables until it has been saved and loaded.
+        """
+        leaves, levels = _source_trees(docs, self.fields, self.arity)
+        named = docs.sparkSession.createDataFrame([(source,) for source in withdrawn], "source string")
+        outdated = broadcast_if_small(levels[-1].select("tree").union(named.select(_tree())))
+
+        def merged(old: DataFrame, new: DataFrame) -> DataFrame:
+            return join_lookup(old, outdated, ["tree"], "left_anti").unionByName(new)
+
+        height = max(len(self.levels), len(levels))
+        levels = list(map(merged, merkle.raised(self.levels, height), merkle.raised(levels, height)))
+        return self._crowned(self.fields, self.arity, merged(self.leaves, leaves), [*levels[:-1], store(levels[-1])])
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """``source``, ``doc_id`` and ``change`` (added, removed or changed) of all that differs, found without texts.
+
+        Only the leaves of sources whose subroots differ are compared. A row that moves to another source is
+        removed and added. Rows of one source that share an id count as one, and a further copy counts as added.
+        """
+        if self.fields != earlier.fields:
+            raise ValueError("manifests of different fields cannot be compared")
+
+        def signed(now: DataFrame, then: DataFrame) -> DataFrame:
+            return now.withColumn("gain", F.lit(1)).unionByName(then.withColumn("gain", F.lit(-1)))
+
+        def unmatched(nodes: DataFrame, *key: str) -> DataFrame:
+            return nodes.groupBy(*key, "digest").agg(F.sum("gain").alias("gain")).where("gain <> 0")
+
+        trees = unmatched(signed(self.subroots, earlier.subroots), "subtree").selectExpr("subtree AS tree").distinct()
+        leaves = join_lookup(signed(self.leaves, earlier.leaves), broadcast_if_small(trees), ["tree"], "left_semi")
+        change = F.when(F.min("gain") > 0, "added").when(F.max("gain") < 0, "removed").otherwise("changed")
+        changes = unmatched(leaves, "tree", "doc_id").groupBy("tree", "doc_id").agg(change.alias("change"))
+        return changes.selectExpr("string(substr(nullif(tree, X''), 2)) AS source", "doc_id", "change")
+
     def root(self) -> str | None:
         """The digest to publish."""
         return self.crown[-1].agg(F.max("digest")).first()[0]
@@ -126,3 +164,15 @@ class Manifest:
         entries = parents.join(siblings.toDF(*merkle.NODE_KEY, "entries"), merkle.NODE_KEY)
         proven = merkle.step_down(entries.selectExpr("* EXCEPT (entries)", "inline(entries)"), self.arity)
         return proven.select("doc_id", "leaf", "subroot", "root", "proof", *extra)
+
+
+def _tree() -> Column:
+    """The mark before a source's name keeps it apart from a null source, and after it."""
+    return F.coalesce(F.concat(F.lit(b"="), F.col("source").cast("string").cast("binary")), F.lit(b"")).alias("tree")
+
+
+def _source_trees(docs: DataFrame, fields: Sequence[str], arity: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The numbered leaves, and the levels above them."""
+    hashed = store(docs.select(_tree(), "doc_id", leaf_digest(fields).alias("digest")))
+    leaves = merkle.number_leaves(hashed, ["doc_id", "digest"])
+    return leaves, merkle.grow(leaves, arity)

@@ -56,6 +56,12 @@ def grow(leaves: DataFrame, arity: int) -> list[DataFrame]:
     return levels
 
 
+def raised(levels: Sequence[DataFrame], height: int) -> list[DataFrame]:
+    """The same trees in ``height`` levels, so that they can share their tables with taller ones."""
+    handed_up = levels[-1].withColumn("children", F.lit(None).cast("string"))
+    return [*levels, *[handed_up] * (height - len(levels))]
+
+
 def descend(nodes: DataFrame, levels: Sequence[DataFrame], arity: int) -> DataFrame:
     """Carry ``proof`` and all other columns from the roots, ``nodes``, down to the first of ``levels``.
 

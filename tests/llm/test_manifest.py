@@ -81,10 +81,25 @@ def test_a_saved_manifest_finds_changed_missing_and_added_rows(spark, tmp_path):
         Manifest.load(spark, str(tmp_path))
 
 
+def test_an_update_equals_a_new_build_and_the_changes_are_found(spark):
+    rows = corpus([2, 3, 5, 2, 1])
+    first = Manifest.build(spark.createDataFrame(rows, SCHEMA), arity=3)
+    # "B" loses a row, repeats one and gets one without an id. "é" is edited, and "new" is taller than all others.
+    delivered = [rows[11], rows[11], (None, "B", None, None, None), (*rows[12][:4], "")]
+    delivered += [(number, "new", "fr", 1, "x") for number in range(10)]
+    docs = spark.createDataFrame(delivered, SCHEMA).withColumns({"tree": F.lit(1), "gain": F.lit(1)})
+    second = first.updated(docs, withdrawn=[None, "B", "unknown"])
+    assert rows_of(second.proofs()) == plain_proofs(rows[2:10] + delivered, 3)
+    changes = [(None, -7, "removed"), (None, -14, "removed"), ("B", -77, "removed"), ("é", -91, "changed")]
+    changes += [("B", -84, "added"), ("B", None, "added"), *(("new", number, "added") for number in range(10))]
+    assert rows_of(second.changes_since(first)) == in_order(changes)
+
+
 def test_no_rows_have_no_root(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     manifest = Manifest.build(nothing)
     assert manifest.root() is None and manifest.verify(nothing).collect() == []
+    assert manifest.updated(nothing).root() is None and manifest.changes_since(manifest).isEmpty()
 
 
 def test_one_source_of_equal_rows_is_numbered_by_many_tasks(spark, configure):
