@@ -50,10 +50,12 @@ def _widest_axes_first(points: DataFrame) -> DataFrame:
 
 
 def _means(placed: DataFrame) -> DataFrame:
+    """The mean of equal values is exactly that value, or their group would lose a tie by rounding."""
+    mean = F.when(F.min("value") == F.max("value"), F.min("value"))
     return (
         placed.selectExpr("group", "posexplode(point) AS (axis, value)")
         .groupBy("group", "axis")
-        .agg((repeatable_sum(F.col("value")) / F.count("*")).alias("mean"))
+        .agg(mean.otherwise(repeatable_sum(F.col("value")) / F.count("*")).alias("mean"))
         .groupBy("group")
         .agg(F.expr("sort_array(collect_list(struct(axis, mean))).mean AS new_mean"))
     )

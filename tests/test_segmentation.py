@@ -229,5 +229,7 @@ def test_a_tie_between_districts_goes_to_the_first_zone_and_moves_end_early(spar
     monkeypatch.setattr(regrouping, "CENTRES_PER_TASK", 1)
     moves, place = [], regrouping._place
     monkeypatch.setattr(regrouping, "_place", lambda *given: moves.append(place(*given)) or moves[-1])
-    stores = zoned_stores(spark, ["b", "a", "c"], np.array([[0.1], [0.1], [0.9]]))
-    assert rows_of(refine_zones(stores)) == [(0, "b", "a", 0), (1, "a", "a", 0), (2, "c", "c", 0)] and len(moves) == 2
+    # A third of the sum of three times 0.1 is not 0.1.
+    found = refine_zones(zoned_stores(spark, ["b", "a", "c", "d"], np.array([[0.1], [0.1], [0.9], [0.1]])))
+    assert rows_of(found) == [(0, "b", "a", 0), (1, "a", "a", 0), (2, "c", "c", 0), (3, "d", "a", 0)]
+    assert len(moves) == 2
