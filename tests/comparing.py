@@ -74,3 +74,20 @@ def _in_order(table: pa.Table) -> pd.DataFrame:
     plain = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table]
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return pa.table(plain, table.column_names).sort_by([(field.name, "ascending") for field in fields]).to_pandas()
+
+
+def shuffles_of(frame: DataFrame) -> list[tuple[list[str], int]]:
+    """Run a query and give the column names and the number of rows of each of its shuffles."""
+
+    def below(node) -> list[tuple[list[str], int]]:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        found = [one for child in range(node.children().size()) for one in below(node.children().apply(child))]
+        if kind == "ShuffleExchangeExec":
+            found.append((list(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()))
+        return found
+
+    again = frame.select("*")
+    again.collect()
+    return below(again._jdf.queryExecution().executedPlan())
