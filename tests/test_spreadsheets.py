@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import zipfile
 from pathlib import Path
 from xml.etree import ElementTree
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from shelfshare.operators.units import UNIT_KEY
@@ -127,3 +129,31 @@ def test_workbooks_of_other_programs_are_ingested_and_broken_ones_set_aside(tmp_
     ]
     quarantined = rows_of(output.read("quarantine/sales_sheets"), "workbook", "reason")
     assert quarantined == [("_old.xlsx", "hidden_name"), ("cut.xlsx", "damaged"), ("page.xlsx", "damaged")]
+
+
+@pytest.mark.parametrize("bytes_per_read, rows_parsed", [(2**18, 6), (7, 9)])
+def test_only_rows_with_special_markup_are_parsed_cell_by_cell(monkeypatch, bytes_per_read, rows_parsed):
+    def text(content: str) -> str:
+        return f'<c t="inlineStr"><is><t xml:space="preserve">{content}</t></is></c>'
+
+    plain = f"<c><v>-1.5</v></c><c/>{text('')}{text(' é 😀 ')}<c/>", ["-1.5", None, "", " é 😀 ", None]
+    # The last row is made up to mislead: its text looks like the markup of further rows.
+    lookalike = "</row><row><c><v>7</v></c></row>"
+    rows = [
+        plain,
+        (text("a &amp; b"), ["a & b"]),
+        plain,
+        (text("_x0041_"), ["A"]),
+        (text("a\r\nb"), ["a\nb"]),
+        ("<c><v>1.0E3</v></c>", ["1000"]),
+        ('<c r="B7"><v>2</v></c>', [None, "2"]),
+        plain,
+        (text(f"<![CDATA[{lookalike}]]>"), [lookalike]),
+    ]
+    xlsx._zip_workbook(file := io.BytesIO(), (f"<row>{xml}</row>".encode() for xml, _ in rows))
+    parsed, parse = [], xlsx._parsed_cells
+    monkeypatch.setattr(xlsx, "_parsed_cells", lambda row, shared: parsed.append(row) or parse(row, shared))
+    monkeypatch.setattr(xlsx, "_BYTES_PER_READ", bytes_per_read)
+    found = list(xlsx._workbook_rows(zipfile.ZipFile(file)))
+    assert found == [("Sheet1", number, cells) for number, (_, cells) in enumerate(rows)]
+    assert len(parsed) == rows_parsed
