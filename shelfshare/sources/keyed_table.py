@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshare.operators.joins import join_lookup
+from shelfshare.operators.sieve import sieve
 from shelfshare.sources.files import Location
 from shelfshare.sources.inputs import Schema, ddl
 
@@ -21,7 +22,7 @@ _VERSION = re.compile(r"(?P<number>\d{10})-(?P<kind>full|patch|fold)(?P<since>\d
 BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.shelfshare.tableBuckets", "16"
 # Parquet can skip single pages by their statistics, so this is what looking up one key costs.
 PAGE_ROWS = 128
-# A reader may name this many keys, at eight bytes each on Spark's driver. More are found by a scan.
+# A reader may name this many keys, at eight bytes each on Spark's driver. More are sieved out of a scan.
 MAX_LOOKUPS = 16_384
 # A bucket is written anew once its patches have grown to this part of its size.
 FOLD_SHARE = 0.5
@@ -90,9 +91,10 @@ class KeyedTable:
         parts = self._parts()
         if not parts or touching is None:
             return self._merge(parts)
-        keys = touching.selectExpr(*self._typed(self.key[:1])).select(self._slot(parts[0].version["buckets"]))
-        slots = [slot for (slot,) in keys.distinct().orderBy("_slot").limit(MAX_LOOKUPS + 1).collect()]
-        return self._merge(parts, slots if self._pays_to_look_up(len(slots), parts) else None)
+        keys = touching.selectExpr(*self._typed(self.key[:1]))
+        wanted = keys.select(self._slot(parts[0].version["buckets"])).distinct()
+        slots = [slot for (slot,) in wanted.orderBy("_slot").limit(MAX_LOOKUPS + 1).collect()]
+        return self._merge(parts, slots) if self._pays_to_look_up(len(slots), parts) else self._merge(parts, keys=keys)
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
@@ -187,14 +189,26 @@ class KeyedTable:
         most = (self.max_patches + 1) * int(parts[0].version["buckets"])
         return {part.bucket for part in parts if len(folds) >= most and part.number < folds[-most]}
 
-    def _merge(self, parts: Sequence[_Part], slots: Sequence[int] | None = None) -> DataFrame:
-        rows = self._scan(parts, slots).where("NOT _removal")
-        if slots:
-            # Files from before there were slots are read whole, so their other keys must go here.
-            rows = rows.withColumn("_slot", F.coalesce("_slot", self._slot(parts[0].version["buckets"])))
-            rows = rows.where(f"_slot IN ({', '.join(map(str, slots))})")
+    def _merge(
+        self, parts: Sequence[_Part], slots: Sequence[int] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows in ``parts``. Other ``slots`` and most other ``keys`` are dropped before any shuffle."""
+
+        def scan(some: Sequence[_Part]) -> DataFrame:
+            rows = self._scan(some, slots)
+            return rows if keys is None else sieve(rows, keys, self.key[:1])
+
+        def rows_in(some: Sequence[_Part]) -> DataFrame:
+            rows = scan(some).where("NOT _removal")
+            if slots:
+                # Files from before there were slots are read whole, so their other keys must go here.
+                rows = rows.withColumn("_slot", F.coalesce("_slot", self._slot(parts[0].version["buckets"])))
+                rows = rows.where(f"_slot IN ({', '.join(map(str, slots))})")
+            return rows
+
+        rows = rows_in(parts)
         if patches := [part for part in parts if part.is_patch]:
-            patched = self._scan(patches, slots).groupBy(*self.key).agg(F.expr("max(_version) AS _newest"))
+            patched = scan(patches).groupBy(*self.key).agg(F.expr("max(_version) AS _newest"))
             rows = join_lookup(rows, patched, self.key, "left").where("_version = coalesce(_newest, _version)")
         return rows.select(*self.schema)
 
