@@ -206,11 +206,17 @@ class KeyedTable:
                 rows = rows.where(f"_slot IN ({', '.join(map(str, slots))})")
             return rows
 
-        rows = rows_in(parts)
-        if patches := [part for part in parts if part.is_patch]:
-            patched = scan(patches).groupBy(*self.key).agg(F.expr("max(_version) AS _newest"))
-            rows = join_lookup(rows, patched, self.key, "left").where("_version = coalesce(_newest, _version)")
-        return rows.select(*self.schema)
+        if not (patches := [part for part in parts if part.is_patch]):
+            return rows_in(parts).select(*self.schema)
+        patched = scan(patches).groupBy(*self.key).agg(F.expr("max(_version) AS _newest"))
+        if len(self.key) == 1:
+            # Such keys are small beside their rows, so hashing them costs far less than sorting the rows.
+            patched = patched.hint("shuffle_hash")
+        # Nothing supersedes the last patch, so its rows need no join.
+        last = [part for part in patches if part.number == patches[0].number]
+        older = join_lookup(rows_in([part for part in parts if part not in last]), patched, self.key, "left")
+        kept = older.where("_version = coalesce(_newest, _version)")
+        return kept.select(*self.schema).union(rows_in(last).select(*self.schema))
 
     def _scan(self, parts: Sequence[_Part], slots: Sequence[int] | None = None) -> DataFrame:
         if slots is None:
