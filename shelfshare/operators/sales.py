@@ -28,14 +28,15 @@ def clean_sales(sales: DataFrame, aliases: Mapping[str, str] = BRAND_ALIASES, sc
     reports one product with two amounts, or has two labels or price zones, is left out whole,
     since none of its shares could be trusted. ``sales_rejects`` lists all these rows.
 
-    Rows are reduced by product, then brand, then store, so no task sees more of a store than its brands.
+    Rows are reduced by product, then brand, then store. For a usual store that takes one shuffle, and of one with
+    masses of rows no task sees more than its brands. ``sales`` are read twice, so they should be a stored table.
     """
     store = [*scope, "store_number"]
     sold = f"""
         transform(brands, b -> struct(
             b.brand AS brand, b.amount AS dollar_sales, {ratio("b.amount", "total")} AS sales_share))"""
     return (
-        _fold(_usable(sales), store, aliases)
+        within_keys(_usable(sales), store, lambda usable: _fold(usable, store, aliases))
         .selectExpr("*", f"{brand_sum('b.amount')} AS total")
         .selectExpr(*store, "labels.*", computed_once(sold, "sold"))
     )
