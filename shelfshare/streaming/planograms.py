@@ -86,7 +86,8 @@ def placements_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
 def _to_keep(lines: DataFrame, batch_id: int) -> DataFrame:
     """Lines with the columns that are kept and indexed. A file without a key can never give placements."""
     added = {
-        "dbkey": planogram_key(F.col("file_path")),
+        # Without the generator, Spark would push the filter down and parse the path of every token.
+        "dbkey": F.explode(F.array(planogram_key(F.col("file_path")))),
         "batch": F.lit(batch_id).cast("bigint"),
         "digest": F.expr(_DIGEST),
     }
