@@ -152,7 +152,7 @@ def _text_of_cell(number: int | str) -> str:
 
 def _split_at_own_cuts(lines: DataFrame, layout: PageLayout) -> DataFrame:
     return (
-        join_lookup(lines, _cuts_of_lines(lines, layout), ["file_path"])
+        join_lookup(lines, broadcast_if_small(_cuts_of_lines(lines, layout)), ["file_path"])
         .selectExpr(*LINE_KEY, "cuts", _placed_words(_OWN_CELL.format(x="word.x")))
         .selectExpr(*LINE_KEY, computed_once(f"transform(sequence(0, size(cuts)), n -> {_text_of_cell('n')})", "cells"))
     )
