@@ -30,6 +30,8 @@ LABELS = ArrayType(IntegerType())
 
 BLOCK_SIZE = 4_096
 BLOCKS_PER_TASK = 64
+# A Python worker is handed a task's blocks in one batch, so a task gets fewer of them if their points are long.
+BYTES_PER_TASK = 8 * 2**20
 # Beyond this, scheduling costs more than longer tasks do.
 MAX_TASKS = 200_000
 # How many summaries one step of the tree merges.
@@ -104,8 +106,9 @@ class Blocks:
         """The same for any rows of ``population``, ``population_size``, ``member`` and ``point``."""
         total_blocks = populations + total_size // BLOCK_SIZE
         block_no = f"pmod(xxhash64(member), ceil(population_size / {BLOCK_SIZE})) AS block_no"
+        entries = points.selectExpr("population", block_no, "struct(member, point) AS entry")
         frame = (
-            _by_block(points.selectExpr("population", block_no, "struct(member, point) AS entry"), total_blocks)
+            _by_block(entries, total_blocks, total_size * dimensions)
             .agg(F.expr("sort_array(collect_list(entry)) AS entries"))
             .selectExpr("population", "block_no", "entries.member AS members", "entries.point AS points")
         )
@@ -145,17 +148,20 @@ class Blocks:
             covered *= FAN_IN
             parts = level.withColumn("part", F.struct("block_no", "summary"))
             parts = parts.selectExpr("population", *carry, "part", f"block_no div {FAN_IN} AS block_no")
+            # A group holds many summaries, and each may be as large as a block.
+            numbers = self.total_blocks * FAN_IN // covered * BLOCK_SIZE * self.dimensions
             level = (
-                _by_block(parts, self.populations + self.total_blocks // covered)
+                _by_block(parts, self.populations + self.total_blocks // covered, numbers)
                 .agg(F.expr("sort_array(collect_list(part)).summary AS parts"), *carried)
                 .select("population", "block_no", *carry, merged("parts").alias("summary"))
             )
         return level.drop("block_no")
 
 
-def _by_block(rows: DataFrame, blocks: int) -> GroupedData:
-    """Group by block, sizing the tasks by the number of blocks: their cost is in arithmetic, not in bytes."""
+def _by_block(rows: DataFrame, blocks: int, numbers: int) -> GroupedData:
+    """Group by block. A task's time goes by its ``blocks``, and its memory by its part of all their ``numbers``."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(blocks, cores), min(blocks // BLOCKS_PER_TASK, MAX_TASKS), 1)
+    needed = max(blocks // BLOCKS_PER_TASK, math.ceil(8 * numbers / BYTES_PER_TASK))
+    tasks = max(min(blocks, cores), min(blocks, needed, MAX_TASKS), 1)
     dealt = rows.selectExpr("*", f"int(pmod(hash(population) + block_no, {tasks})) AS task")
     return dealt.repartitionById(tasks, "task").groupBy("task", "population", "block_no")

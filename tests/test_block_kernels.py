@@ -76,3 +76,16 @@ def test_a_pass_needs_one_python_worker_per_task(spark, most_blocks, stages):
     middle = (most_blocks - 1) / 2
     found = [(one.k, one.centre, one.mean, one.size) for one in advanced.first().clusters]
     assert found == [(2, [0, 1], [middle, 0], most_blocks), (2, [0, 7], [middle, 8], most_blocks)]
+
+
+@pytest.mark.parametrize("count", [2_000, 8_000])
+def test_a_task_holds_no_more_points_as_the_population_grows(spark, monkeypatch, count):
+    monkeypatch.setattr(blocks, "BLOCK_SIZE", 100)
+    monkeypatch.setattr(blocks, "BYTES_PER_TASK", 500 * 20 * 8)
+    points = spark.range(count).selectExpr(
+        "'all' AS population", f"{count} AS population_size", "id AS member", "array_repeat(double(id), 20) AS point"
+    )
+    packed = Blocks.of(points, populations=1, total_size=count, largest_size=count, dimensions=20).frame
+    per_task = packed.selectExpr("spark_partition_id() AS task", "size(points) AS held").groupBy("task").sum("held")
+    held = [total for _, total in per_task.collect()]
+    assert sum(held) == count and max(held) < 600
