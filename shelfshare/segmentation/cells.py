@@ -20,6 +20,7 @@ LABEL, WEIGHT, SPREAD, MEAN = 0, 1, 2, slice(3, None)
 
 # Points that vary less than this differ only by rounding and count as one.
 _NO_VARIANCE = 1e-18
+_OFFSETS_AT_ONCE = 2**18
 
 
 def summarise(blocks: Blocks, labels: Column, cells_per_label: int) -> DataFrame:
@@ -35,22 +36,35 @@ def cells_of(points: np.ndarray, labels: np.ndarray, limit: int) -> np.ndarray:
 
 def merge_cells(parts: list[np.ndarray], limit: int) -> np.ndarray:
     """Several summaries as one, in order of label."""
-    cells = np.concatenate(parts)
-    return np.concatenate([condense(cells[cells[:, LABEL] == label], limit) for label in np.unique(cells[:, LABEL])])
+    labels = np.unique(np.concatenate([part[:, LABEL] for part in parts]))
+    by_label = (np.concatenate([_labelled(part, label) for part in parts]) for label in labels)
+    return np.concatenate([condense(cells, limit) for cells in by_label])
+
+
+def _labelled(cells: np.ndarray, label: float) -> np.ndarray:
+    """The cells of one label, without a copy if there are no others."""
+    own = cells[:, LABEL] == label
+    return cells if own.all() else cells[own]
 
 
 def condense(cells: np.ndarray, limit: int) -> np.ndarray:
-    """Pool all cells, then keep halving the most scattered pools across their widest axis."""
+    """Pool all cells, then keep halving the most scattered pools across their widest axis.
+
+    Offsets are taken for a few axes at a time, so the work needs little room beside the cells themselves.
+    """
     weight, points = cells[:, [WEIGHT]], cells[:, MEAN]
     pool, pools = np.zeros(len(cells), dtype=int), 1
+    step = max(_OFFSETS_AT_ONCE // len(cells), 1)
     while True:
         pool_weight = sums_by_label(pool, weight, pools)
         # Measuring from one of a pool's own points gives equal points no scatter at any magnitude.
         origin = points[np.unique(pool, return_index=True)[1]]
-        offset = points - origin[pool]
-        to_mean = sums_by_label(pool, weight * offset, pools) / pool_weight
-        offset -= to_mean[pool]
-        scatter = sums_by_label(pool, weight * offset**2, pools)
+        to_mean, scatter = np.empty(origin.shape), np.empty(origin.shape)
+        for axes in (slice(first, first + step) for first in range(0, points.shape[1], step)):
+            offset = points[:, axes] - origin[pool, axes]
+            to_mean[:, axes] = sums_by_label(pool, weight * offset, pools) / pool_weight
+            offset -= to_mean[pool, axes]
+            scatter[:, axes] = sums_by_label(pool, weight * offset**2, pools)
         divisible = np.flatnonzero((scatter > _NO_VARIANCE * pool_weight).any(axis=1))
         ranked = divisible[np.argsort(-scatter[divisible].sum(axis=1), kind="stable")]
         chosen = ranked[: min((pools + 1) // 2, limit - pools)]
@@ -58,7 +72,8 @@ def condense(cells: np.ndarray, limit: int) -> np.ndarray:
             break
         upper_half = np.arange(pools)
         upper_half[chosen] = pools + np.arange(len(chosen))
-        is_upper = offset[np.arange(len(cells)), scatter.argmax(axis=1)[pool]] > 0
+        widest = scatter.argmax(axis=1)[pool]
+        is_upper = points[np.arange(len(cells)), widest] - origin[pool, widest] - to_mean[pool, widest] > 0
         pool, pools = np.where(is_upper, upper_half[pool], pool), pools + len(chosen)
     inner_scatter = sums_by_label(pool, weight * cells[:, [SPREAD]], pools)
     spread = (inner_scatter + scatter.sum(axis=1, keepdims=True)) / pool_weight

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import subprocess
 import sys
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfshare.segmentation import blocks, kmeans, pca, seeding
+from shelfshare.segmentation import blocks, cells, kmeans, pca, seeding
 from shelfshare.segmentation.blocks import Blocks
 
 MATRIX = pa.list_(pa.list_(pa.float64()))
@@ -89,3 +90,16 @@ def test_a_task_holds_no_more_points_as_the_population_grows(spark, monkeypatch,
     per_task = packed.selectExpr("spark_partition_id() AS task", "size(points) AS held").groupBy("task").sum("held")
     held = [total for _, total in per_task.collect()]
     assert sum(held) == count and max(held) < 600
+
+
+def test_merging_summaries_takes_little_room_and_gives_the_same_cells(monkeypatch):
+    random = np.random.default_rng(0)
+    parts = [np.column_stack([np.tile([0, 1, 0], (4_096, 1)), random.random((4_096, 20))]) for _ in range(32)]
+    tracemalloc.start()
+    try:
+        merged, peak = cells.merge_cells(parts, limit=64), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * sum(part.nbytes for part in parts)
+    monkeypatch.setattr(cells, "_OFFSETS_AT_ONCE", 2**40)
+    assert np.array_equal(merged, cells.merge_cells(parts, limit=64))
