pdf_scraping_job: build lines without shuffling the decoded words

Symptom: Scraping 20 MB of PDF files wrote and read 143 MB of shuffle data.
Evidence: 72 MB of that were 4.7 million words being shuffled by page, although the decoder had just produced each page whole.
Fix: A decoded page stays one row and is cut into lines where it lies. Pages are gathered while still compressed, in as many tasks as the files' size needs, which costs one more pass over the files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2643 -> 1928 s, shuffle 1.53 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.50 GB, longest task 154 -> 12 s, peak JVM execution memory of a task 503 -> 126 MB; at 6 GB of input CPU 12251 -> 9063 s, shuffle 11.37 -> 7.16 GB, spill 4.33 -> 0.00 GB, read 1.66 -> 2.87 GB, longest task 380 -> 28 s, peak JVM execution memory of a task 1645 -> 470 MB; with hot keys, at 1 GB of input CPU 2624 -> 1941 s, shuffle 1.53 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.50 GB, longest task 144 -> 11 s, peak JVM execution memory of a task 503 -> 126 MB.

@@ -58,6 +58,8 @@ def build_grid(tokens: DataFrame, layout: PageLayout = PageLayout()) -> DataFram
     """One row per printed line, with the text of its columns in the array ``cells``.
 
     A word goes whole into the column that holds its left edge. A column without words is empty text.
+
+    ``tokens`` has one row per word, or one per page with all its ``words`` as an array of ``x, y, token``.
     """
     lines = _lines(tokens, layout.line_gap)
     if layout.guess_cuts:
@@ -115,10 +117,13 @@ def _lines(tokens: DataFrame, line_gap: float) -> DataFrame:
     """Chain baselines into lines, each with its distinct ``words`` as an array of ``x, y, token``.
 
     Words are shuffled once, by page, into as many tasks as their number needs. They are then grouped by
-    baseline, so that the window over a page sees a few rows per line instead of every word.
+    baseline, so that the window over a page sees a few rows per line instead of every word. Words that
+    come as whole pages are together already and stay where they are.
     """
+    if "words" in tokens.columns:
+        return _cut_pages(tokens, line_gap)
     down_the_page = "PARTITION BY file_path, page_no ORDER BY y"
-    words = tokens.where(is_finite(F.col("x")) & is_finite(F.col("y")) & F.expr("trim(token) <> ''"))
+    words = tokens.where(_is_printed(F.col("x"), F.col("y"), F.col("token")))
     return (
         gather(words, PAGE_KEY, tokens.count())
         # Spark sorts groups fastest by the first bytes of their first key, in which paths look alike.
@@ -131,6 +136,28 @@ def _lines(tokens: DataFrame, line_gap: float) -> DataFrame:
     )
 
 
+def _cut_pages(pages: DataFrame, line_gap: float) -> DataFrame:
+    """Sort each page's ``words`` from top to bottom, drop repeats, and start a new line after every gap."""
+    printed = F.filter("words", lambda word: _is_printed(word.x, word.y, word.token))
+    downwards = "sort_array(transform(words, word -> struct(word.y AS y, word.x AS x, word.token AS token)))"
+    once = "filter(words, (word, n) -> n = 0 OR word <> words[n - 1])"
+    after_gap = f"words[n].y - words[n - 1].y > {max(float(line_gap), 0.0)!r}D"
+    bounds = f"filter(sequence(0, size(words)), n -> n = 0 OR n = size(words) OR {after_gap})"
+    spans = "transform(slice(bounds, 2, size(bounds)), (next, n) -> sequence(bounds[n], next - 1))"
+    return (
+        pages.select(*PAGE_KEY, printed.alias("words"))
+        .selectExpr(*PAGE_KEY, computed_once(downwards, "words"))
+        .selectExpr(*PAGE_KEY, computed_once(once, "words"))
+        .selectExpr("*", computed_once(bounds, "bounds"))
+        .selectExpr(*PAGE_KEY, f"posexplode(transform({spans}, span -> transform(span, n -> words[n]))) AS (n, words)")
+        .selectExpr(*PAGE_KEY, "n + 1 AS row_no", "words")
+    )
+
+
+def _is_printed(x: Column, y: Column, token: Column) -> Column:
+    return is_finite(x) & is_finite(y) & (F.trim(token) != "")
+
+
 def _placed_words(cell: str) -> str:
     """SQL for a line's ``words`` from left to right, trimmed, each with the ``cell`` that ``word`` falls into."""
     placed = f"struct(word.x AS x, word.y AS y, trim(word.token) AS token, {cell} AS cell)"

@@ -80,7 +80,7 @@ def scrape_space(chain: Chain, output: OutputFolder) -> DataFrame:
     """
     items, page = chain.items, chain.settings.page
     decoded = decode_documents(chain.pog_files, page.cuts, page.max_file_bytes)
-    printed = PrintedPlanograms.read(chain, decoded.tokens)
+    printed = PrintedPlanograms.read(chain, decoded.pages)
     sourced = printed.space(items).join(printed.files.where("reason IS NULL"), "dbkey")
     table = sourced.select("dbkey", "brand", "file_path", "space", "space_share")
     output.write_all({"space": table, "quarantine/documents": decoded.unreadable, **printed.quarantine()})

@@ -1,7 +1,8 @@
 """Decoding PDF planograms into words with their places on the page.
 
 One step cuts each file into its still compressed pages. The pages are then spread over the cluster
-and decoded one by one, so a very long document does not hold up the job.
+and decoded one by one, so a very long document does not hold up the job. A decoded page stays one row,
+so that later steps find its words together without shuffling them.
 """
 
 from __future__ import annotations
@@ -9,17 +10,19 @@ from __future__ import annotations
 import pickle
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshare.config import PageLayout
+from shelfshare.operators.grid import PAGE_KEY
 from shelfshare.operators.joins import broadcast_if_small, join_lookup
+from shelfshare.operators.shuffles import gather
 from shelfshare.sources import pdf_text
 from shelfshare.sources.listing import hidden_files
 from shelfshare.workspace import materialize
@@ -28,18 +31,25 @@ PDF_FILES = "*.[pP][dD][fF]"
 
 # What a damaged or unsupported file raises.
 _UNREADABLE = (ValueError, LookupError, ArithmeticError, RecursionError, zlib.error)
-_PAGES_PER_BATCH = 256
+_PAGES_PER_BATCH, _WORDS_PER_BATCH = 256, 65_536
+# Even deflated, a word and its place take a few bytes. This only decides into how many tasks the pages go.
+_BYTES_PER_WORD = 4
 
 
 @dataclass(frozen=True)
 class DecodedDocuments:
     """The outcome of decoding. Every file is either decoded whole or listed as unreadable."""
 
-    # file_path, page_no, x, y, token
-    tokens: DataFrame
+    # file_path, page_no, words: each page that has words, with these as an array of x, y, token
+    pages: DataFrame
     # file_path, reason
     unreadable: DataFrame
 
+    @property
+    def tokens(self) -> DataFrame:
+        """One row per word: ``file_path, page_no, x, y, token``."""
+        return self.pages.selectExpr(*PAGE_KEY, "inline(words)")
+
 
 def decode_folder(
     spark: SparkSession, folder: str, cuts: Sequence[float] = (), max_bytes: int = PageLayout.max_file_bytes
@@ -47,10 +57,10 @@ def decode_folder(
     """Decode all ``*.pdf`` files in and below ``folder``. Those above ``max_bytes`` are not even opened."""
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=PDF_FILES, recursiveFileLookup=True)
     fits = F.col("length") <= max_bytes
-    decoded = decode_documents(files.where(fits).selectExpr("path AS file_path", "content"), cuts, max_bytes)
+    decoded = decode_documents(files.where(fits).selectExpr("path AS file_path", "content", "length"), cuts, max_bytes)
     too_large = files.where(~fits).selectExpr("path", "'too_large'")
     hidden = hidden_files(spark, folder, ".pdf").selectExpr("path", "'hidden_name'")
-    return DecodedDocuments(decoded.tokens, decoded.unreadable.union(too_large).union(hidden))
+    return DecodedDocuments(decoded.pages, decoded.unreadable.union(too_large).union(hidden))
 
 
 def decode_documents(
@@ -60,24 +70,28 @@ def decode_documents(
 
     With ``cuts``, a word is split where its characters' midpoints lie in different columns, and ``x`` is
     moved to the column's left edge for a piece that starts just before it. Places are rounded to three decimals.
+
+    The files are measured first, by their column ``length`` if they have one.
     """
+    length = F.col("length") if "length" in files.columns else F.length("content")
+    (total_bytes,) = files.agg(F.zeroifnull(F.sum(length))).first()
     pages = files.select("file_path", "content").mapInPandas(
         partial(_split_into_pages, max_bytes), "file_path string, page_no int, page binary, reason string"
     )
-    spread = pages.dropDuplicates(["file_path", "page_no"])
-    schema = "file_path string, page_no int, x double, y double, token string, reason string"
+    spread = gather(pages, PAGE_KEY, total_bytes // _BYTES_PER_WORD).dropDuplicates(list(PAGE_KEY))
+    schema = "file_path string, page_no int, x array<double>, y array<double>, token array<string>, reason string"
     decoded = materialize(spread.mapInPandas(partial(_decode_pages, cuts), schema))
-    outcomes = decoded.selectExpr("file_path", "reason", "token IS NOT NULL AS has_text").distinct()
+    outcomes = decoded.selectExpr("file_path", "reason", "size(token) > 0 AS has_text")
     reason = F.expr("coalesce(min(reason), if(any(has_text), NULL, 'no_text')) AS reason")
     unreadable = broadcast_if_small(outcomes.groupBy("file_path").agg(reason).where("reason IS NOT NULL"))
-    words = decoded.where("token IS NOT NULL").drop("reason")
-    return DecodedDocuments(join_lookup(words, unreadable, ["file_path"], "left_anti"), unreadable)
+    printed = decoded.where("size(token) > 0").selectExpr(*PAGE_KEY, "arrays_zip(x, y, token) AS words")
+    return DecodedDocuments(join_lookup(printed, unreadable, ["file_path"], "left_anti"), unreadable)
 
 
 def _split_into_pages(max_bytes: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def pages() -> Iterator[tuple]:
         for files in batches:
-            for path, content in files.itertuples(index=False):
+            for path, content in files.drop_duplicates().itertuples(index=False):
                 reason = None
                 try:
                     if len(content or b"") > max_bytes:
@@ -93,18 +107,21 @@ def _split_into_pages(max_bytes: int, batches: Iterator[pd.DataFrame]) -> Iterat
 
 
 def _decode_pages(cuts: Sequence[float], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def tokens() -> Iterator[tuple]:
+    def decoded() -> Iterator[tuple]:
         for pages in batches:
             for path, page_no, page, reason in pages.itertuples(index=False):
+                xs, ys, tokens = [], [], []
                 try:
                     for word in pdf_text.words(pickle.loads(page)) if page else ():
-                        yield from ((path, page_no, x, word.y, text, None) for x, text in _pieces(word, cuts))
+                        for x, text in _pieces(word, cuts):
+                            xs.append(x)
+                            ys.append(word.y)
+                            tokens.append(text)
                 except _UNREADABLE as error:
                     reason = _reason(error)
-                if reason or not page:
-                    yield path, page_no, None, None, None, reason
+                yield path, page_no, xs, ys, tokens, reason
 
-    return _in_frames(tokens(), _PAGES_PER_BATCH * 256)
+    return _in_frames(decoded(), _WORDS_PER_BATCH, weight=lambda page: 1 + len(page[2]))
 
 
 def _pieces(word: pdf_text.Word, cuts: Sequence[float]) -> Iterator[tuple[float, str]]:
@@ -112,8 +129,18 @@ def _pieces(word: pdf_text.Word, cuts: Sequence[float]) -> Iterator[tuple[float,
         yield max(word.x, float(cuts[cell - 1])) if cell else word.x, "".join(text for _, text in inside)
 
 
-def _in_frames(rows: Iterator[tuple], size: int) -> Iterator[pd.DataFrame]:
-    return (pd.DataFrame(list(chunk)) for chunk in batched(rows, size))
+def _in_frames(
+    rows: Iterator[tuple], size: int, weight: Callable[[tuple], int] = lambda row: 1
+) -> Iterator[pd.DataFrame]:
+    chunk, filled = [], 0
+    for row in rows:
+        chunk.append(row)
+        filled += weight(row)
+        if filled >= size:
+            yield pd.DataFrame(chunk)
+            chunk, filled = [], 0
+    if chunk:
+        yield pd.DataFrame(chunk)
 
 
 def _reason(error: Exception) -> str:

@@ -11,12 +11,14 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfshare.config import PageLayout, Settings
+from shelfshare.operators import grid
 from shelfshare.plans import ingest
 from shelfshare.plans.chain import Chain
 from shelfshare.queries.documents import decode_planogram_documents, pdf_scraping_job, unreadable_documents
-from shelfshare.sources import pdf_documents, pdf_text
+from shelfshare.sources import inputs, pdf_documents, pdf_text
 from tests import tables
 from tests.comparing import assert_same_rows, expected_rows, rows_of
 from tests.pdf_files import FONT, WIDTHS, pdf, stream
@@ -96,6 +98,31 @@ def test_no_damage_stops_a_task(edits):
     assert sum(map(len, pdf_documents._decode_pages((60,), pages))) > 0
 
 
+def test_decoded_pages_become_lines_without_a_shuffle(spark):
+    # These files are made up. One comes three times, one has a broken second page, and two hold no text.
+    table = pdf(shown(b"(a b) Tj 0 -1 Td (c) Tj 0 -20 Td (d) Tj"), b"", shown(b"(e) Tj"))
+    files = [*[("table", table)] * 3, ("broken", pdf(shown(b"(f) Tj"), b"Q")), ("blank", pdf(b"")), ("null", None)]
+    decoded = pdf_documents.decode_documents(spark.createDataFrame(files, inputs.ddl(inputs.FILES)))
+    lines = grid.build_grid(decoded.pages)
+    assert "Exchange hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert sorted(rows_of(lines.selectExpr(*grid.LINE_KEY, "trim(array_join(cells, ' '))"))) == [
+        ("table", 1, 1, "a c b"),
+        ("table", 1, 2, "d"),
+        ("table", 3, 1, "e"),
+    ]
+    assert dict(rows_of(decoded.unreadable)) == {"broken": "damaged", "blank": "no_text", "null": "not_a_pdf"}
+
+
+def test_whole_pages_give_the_same_lines_as_single_words(spark, tmp_path):
+    # These words are made up: repeated, blank, null, off the page, and on baselines that chain into one line.
+    odd = [(5.0, 9.0, "a"), (5.0, 9.0, "a"), (5.0, 9.0, "a "), (6.0, 30.0, " "), (7.0, 40.0, None), (None, 9.0, "b")]
+    odd += [(float("inf"), 50.0, "c"), (8.0, float("nan"), "d"), *((99.0 - n, 60.0 + n, str(n)) for n in range(9))]
+    rows = [*tables.odd_tokens(), *(("odd.pdf", 1, *word) for word in odd), ("odd.pdf", 2, 1.0, 1.0, "")]
+    tokens = Chain(spark, tables.write(tmp_path, pog_tokens=rows)).pog_tokens
+    pages = tokens.groupBy(*grid.PAGE_KEY).agg(F.expr("collect_list(struct(x, y, token)) AS words"))
+    assert_same_rows(grid.spread_cells(grid.build_grid(pages)), grid.spread_cells(grid.build_grid(tokens)))
+
+
 @pytest.fixture(scope="module")
 def delivered(medium_chain) -> dict[str, bytes | None]:
     return dict(pd.read_parquet(f"{medium_chain}/pog_files.parquet").values)
