@@ -44,15 +44,16 @@ class SalesLedger:
         """Start the ledger from ``sales``, unless it has been started before."""
         self.table.start_with(lambda: revisions.opening_ledger(sales))
 
-    def merge(self, delivery: DataFrame, name: str) -> None:
+    def merge(self, delivery: DataFrame, name: str, stores: DataFrame | None = None) -> None:
         """Apply the revisions of a delivery that are newer than what is stored, and quarantine unkeyed ones.
 
-        Deliveries may overlap, repeat and come in any order; the ledger ends up the same.
+        Deliveries may overlap, repeat and come in any order; the ledger ends up the same. A caller who
+        has the delivery's revised ``stores`` at hand saves the passes over it that would find them.
         """
-        table = self.table
+        table, touched = self.table, delivery if stores is None else stores
         run_together(
             self.output.spark,
-            lambda: table.replace(revisions.superseding_revisions(table.read(touching=delivery), delivery)),
+            lambda: table.replace(revisions.superseding_revisions(table.read(touching=touched), delivery)),
             lambda: self.output.write(f"quarantine/revisions/delivery={name}", revisions.unkeyed_revisions(delivery)),
         )
 

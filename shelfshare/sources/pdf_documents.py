@@ -124,9 +124,15 @@ def _decode_pages(cuts: Sequence[float], batches: Iterator[pd.DataFrame]) -> Ite
     return _in_frames(decoded(), _WORDS_PER_BATCH, weight=lambda page: 1 + len(page[2]))
 
 
-def _pieces(word: pdf_text.Word, cuts: Sequence[float]) -> Iterator[tuple[float, str]]:
-    for cell, inside in groupby(zip(word.midpoints, word.text), lambda character: bisect_right(cuts, character[0])):
-        yield max(word.x, float(cuts[cell - 1])) if cell else word.x, "".join(text for _, text in inside)
+def _pieces(word: pdf_text.Word, cuts: Sequence[float]) -> list[tuple[float, str]]:
+    if not cuts:
+        return [(word.x, word.text)]
+    pieces, start = [], 0
+    for cell, inside in groupby([bisect_right(cuts, middle) for middle in word.midpoints]):
+        end = start + len(list(inside))
+        pieces.append((max(word.x, float(cuts[cell - 1])) if cell else word.x, word.text[start:end]))
+        start = end
+    return pieces
 
 
 def _in_frames(

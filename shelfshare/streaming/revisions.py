@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,17 +81,17 @@ def index_alerts_feed(chain: Chain, inbox: Inbox, output: OutputFolder) -> Feed:
     indexes = KeyedTable(chain.spark, output.path("baseline/indexes"), INDEXES, ["store_number"])
     space = KeyedTable(chain.spark, output.path("baseline/planogram_space"), SPACE, ["dbkey"])
 
-    def fact_of(sales: DataFrame, stores: DataFrame | None = None) -> DataFrame:
-        listed = store_list.read(touching=stores)
-        return to_fact(build_units(sales, space.read(touching=None if stores is None else listed), listed))
-
     def write_baseline() -> None:
         store_list.overwrite(chain.store_list)
-        indexes.overwrite(fact_of(chain.sales))
+        indexes.overwrite(to_fact(build_units(chain.sales, space.read(), store_list.read())))
 
     def alerts(sales: DataFrame, stores: DataFrame) -> DataFrame:
         before = revisions.of_stores(indexes.read(touching=stores), stores)
-        return revisions.index_alerts(before, fact_of(sales, stores), chain.settings.policy)
+        # The listed units are needed to look up their planograms, and again for the join.
+        listed = materialize(store_list.read(touching=stores))
+        after = to_fact(build_units(sales, space.read(touching=listed), listed))
+        # Sorting reads its input twice, and the indexes should be compared only once.
+        return materialize(revisions.index_alerts(before, after, chain.settings.policy))
 
     def start() -> None:
         space.start_with(lambda: chain.planned_space)
@@ -116,11 +117,13 @@ def _store_feed(
     run_together(chain.spark, start, lambda: ledger.open(chain.store_sales))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        _, stores = run_together(
-            chain.spark,
-            lambda: ledger.merge(batch, f"batch-{batch_id}"),
-            lambda: materialize(revisions.revised_stores(batch)),
-        )
+        # Every use of a batch would read its files again, with all their columns.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            stores = materialize(revisions.revised_stores(batch))
+            ledger.merge(batch, f"batch-{batch_id}", stores)
+        finally:
+            batch.unpersist()
         figures = revisions.of_stores(ledger.table.read(touching=stores), stores)
         sales = revisions.revised_sales(figures, chain.settings.aliases)
         table.replace(rows_of(sales, stores), stores)

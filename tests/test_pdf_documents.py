@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import shutil
+import sys
 import zlib
 from contextlib import suppress
 
@@ -98,6 +99,30 @@ def test_no_damage_stops_a_task(edits):
     assert sum(map(len, pdf_documents._decode_pages((60,), pages))) > 0
 
 
+@pytest.mark.parametrize("cuts", [(), (20, 9000)])
+def test_longer_words_take_no_more_python_calls(cuts):
+    def calls_for(word: bytes) -> int:
+        (page,) = pdf_text.pages(pdf(shown(b"(%s) Tj 0 -9 Td " % word * 20)))
+        events, profiler = [], sys.getprofile()
+        sys.setprofile(lambda frame, event, _: events.append((event, frame.f_globals.get("__package__"))))
+        try:
+            pieces = [text for found in pdf_text.words(page) for _, text in pdf_documents._pieces(found, cuts)]
+        finally:
+            sys.setprofile(profiler)
+        assert pieces == [word.decode()] * 20
+        return events.count(("call", pdf_text.__package__))
+
+    assert 0 < calls_for(b"ab" * 30) == calls_for(b"ab")
+
+
+def test_empty_strings_escapes_and_overprinting_at_a_cut():
+    assert words_of(shown(b"() Tj <> Tj [] TJ Tj")) == []
+    assert words_of(shown(b"(\\(a(b)\\\\\\351) Tj <4 1 4> Tj")) == [(50, 100, "(a(b)\\éA@")]
+    (page,) = pdf_text.pages(pdf(shown(b"(ab) Tj 0 0 Td (ac) Tj")))
+    (word,) = pdf_text.words(page)
+    assert pdf_documents._pieces(word, (55,)) == [(50, "a"), (55, "b"), (50, "a"), (55, "c")]
+
+
 def test_decoded_pages_become_lines_without_a_shuffle(spark):
     # These files are made up. One comes three times, one has a broken second page, and two hold no text.
     table = pdf(shown(b"(a b) Tj 0 -1 Td (c) Tj 0 -20 Td (d) Tj"), b"", shown(b"(e) Tj"))
